@@ -8,7 +8,7 @@ expressions here give the same result in every zone.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(value: date) -> Column:
+    """A date literal. Unlike ``lit``, it takes any year and ignores the JVM's zone and calendar."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def period_number(time: Column, length: timedelta) -> Column:
     """How many whole periods of ``length`` lie between the start of year 1 and ``time``."""
     return F.call_function("div", time - moment(datetime.min), F.lit(length))

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _combine(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _combine(operator.and_, list(conditions) or [F.lit(True)])
+
+
+def _combine(join: Callable[[Column, Column], Column], terms: list[Column]) -> Column:
+    """A balanced tree; a chain of some hundred terms overflows the analyzer's stack."""
+    half = len(terms) // 2
+    return join(_combine(join, terms[:half]), _combine(join, terms[half:])) if half else terms[0]
 
 
 def verdict(passed: Column) -> Column:

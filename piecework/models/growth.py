@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from piecework.functions import clock
 from piecework.layout import FRAGMENT, Layout
 from piecework.operators.fragment import home_fragment
 from piecework.sources.scratch import materialize
@@ -22,7 +23,7 @@ def forecast_intake(rows: DataFrame, layout: Layout, time: str, days_ahead: int)
     daily = materialize(rows.groupBy(home_fragment(layout).alias(FRAGMENT), day).count())
     first, last = (d or date.min for d in daily.agg(F.min("day"), F.max("day")).first())
     days = (last - first).days + 1
-    from_middle = F.datediff("day", F.lit(first)) - (days - 1) / 2
+    from_middle = F.datediff("day", clock.calendar_day(first)) - (days - 1) / 2
     sum_of_squares = days * (days**2 - 1) / 12 or 1
 
     names = daily.limit(1).select(F.explode(F.lit(layout.fragment_names)).alias(FRAGMENT))
@@ -31,7 +32,7 @@ def forecast_intake(rows: DataFrame, layout: Layout, time: str, days_ahead: int)
         (F.sum(from_middle * F.col("count")) / sum_of_squares).alias("daily_growth"),
     )
     expected = F.col("daily_mean") + F.col("daily_growth") * from_middle
-    horizon = F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), days_ahead))
+    horizon = F.sequence(clock.calendar_day(last) + 1, clock.calendar_day(last) + days_ahead)
     return (
         names.join(lines, FRAGMENT, "left")
         .fillna(0.0)

@@ -126,7 +126,7 @@ def minimax_ranges(rows: DataFrame, column: str, parts: int, resolution: int = 4
     counts = rows.groupBy(column).count()
     values = materialize(running_totals(counts, [column], {"_through": F.col("count")}))
     cuts = _minimax_cuts(values.select("_through"), rows.count(), parts, resolution)
-    number = sum((F.col("_through") > cut).cast("int") for cut in cuts) + 1
+    number = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("_through"))) + 1
     return values.groupBy(number.alias("fragment_number")).agg(
         F.min(column).alias(f"{column}_low"),
         F.max(column).alias(f"{column}_high"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from piecework.functions import clock
 from piecework.layout import FRAGMENT, Layout
 from piecework.operators import admission
 from piecework.operators.constraints import require_valid
@@ -128,9 +129,9 @@ def append_by_day(store: Store, feed: DataFrame, rules: TableRules, layout: Layo
     # A key goes to its earliest message, so one look at the stored keys settles all the days.
     new = materialize(_new_readings(store.snapshot(), dated, rules, layout), ["received_day"])
     for day in days:
-        arrivals = new.where(F.col("received_day") == day)
+        arrivals = new.where(F.col("received_day") == clock.calendar_day(day))
         counts = fragment_counts(split_rows(arrivals, layout), layout).select(
-            F.lit(day).alias("received_day"), FRAGMENT, F.col("record_count").alias("added_count")
+            clock.calendar_day(day).alias("received_day"), FRAGMENT, F.col("record_count").alias("added_count")
         )
         with store.transaction() as change:
             append_pieces(change, split(arrivals, layout).map(stamped))

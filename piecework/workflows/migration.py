@@ -35,7 +35,7 @@ def refragment(store: Store, pieces: Pieces, ranges: DataFrame, between: Between
     pieces are published only if they hold exactly that many rows.
     """
     moved = _place(pieces.map(lambda r: r.withColumnRenamed(FRAGMENT, "old_fragment")), ranges, between)
-    all_moved, is_placed = moved.stacked("old_fragment"), F.col(FRAGMENT).isNotNull()
+    all_moved, is_placed = moved.stacked_whole(), F.col(FRAGMENT).isNotNull()
     movements = all_moved.groupBy(
         GROUP, "old_fragment", F.coalesce(FRAGMENT, F.lit(UNPLACED)).alias("new_fragment")
     ).agg(F.count("*").alias("record_count"), F.count_distinct(between.value).alias("value_count"))

@@ -11,10 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from piecework.sources.store import Store
 from piecework.sources.tables import SCHEMAS
 
 SPARK_TYPES = {
@@ -49,6 +50,24 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(_arrow(schema, rows), schema)
 
 
+def reading(vin: str | int, minute: float = 0, speed: int = 50, temp: int = 90) -> tuple:
+    """A row of the source table. A number stands for the short vehicle number made from it."""
+    return at(minute), vin if isinstance(vin, str) else f"VIN{vin:06d}", speed, 40, "Quay", temp
+
+
+def logs(spark: SparkSession, readings: Iterable[Sequence]) -> DataFrame:
+    return frame(spark, "vehicle_logs", readings)
+
+
+def feed(spark: SparkSession, messages: Iterable[tuple[int, datetime, tuple]]) -> DataFrame:
+    """A feed of (message id, time of receipt, reading), each message a batch of its own."""
+    return frame(spark, "reading_feed", [(n, n, time, *row) for n, time, row in messages])
+
+
+def data_files(store: Store, table: str) -> set[str]:
+    return set(store.read(table).inputFiles())
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """A data folder with the given rows; the other input tables are empty."""
     folder.mkdir(exist_ok=True)
@@ -73,11 +92,14 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     )
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Column names, their order and types, and all rows must agree."""
-    expected = database(data_dir).sql(sql)
-    types = [SPARK_TYPES[str(column_type)] for column_type in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types)), (result.dtypes, expected.columns)
-    found, wanted = bag(result), bag(expected.fetchall())
+def assert_same_rows(found: DataFrame | Iterable[Sequence], wanted: Iterable[Sequence]) -> None:
+    found, wanted = bag(found), bag(wanted)
     surplus, missing = list(found - wanted)[:5], list(wanted - found)[:5]
     assert not surplus and not missing, f"surplus rows {surplus}, missing rows {missing}"
+
+
+def assert_matches_sql(dtypes: list[tuple], rows: list[Row], sql: str, data_dir: str) -> None:
+    """Column names, their order and types, and all rows must agree."""
+    expected = database(data_dir).sql(sql)
+    assert dtypes == [(n, SPARK_TYPES[str(t)]) for n, t in zip(expected.columns, expected.types)]
+    assert_same_rows(rows, expected.fetchall())
