@@ -57,7 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             command.add_argument(

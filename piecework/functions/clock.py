@@ -54,8 +54,3 @@ def intervals(time: Column, cuts: Sequence[datetime]) -> list[Column]:
     from_cut = [F.lit(True), *(time >= moment(cut) for cut in cuts)]
     until_cut = [*(time < moment(cut) for cut in cuts), F.lit(True)]
     return [start & end for start, end in zip(from_cut, until_cut)]
-
-
-def within(time: Column, first: datetime | None, last: datetime | None) -> Column:
-    """Whether a time lies between the extremes of some rows; never, if there were no rows."""
-    return time.between(moment(first), moment(last)) if first and last else F.lit(False)

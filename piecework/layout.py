@@ -138,7 +138,9 @@ class Pieces:
     def stacked_whole(self) -> DataFrame:
         """As ``stacked``, with all further columns that the rows carry, such as ``stored_at``."""
         names = dict.fromkeys(name for _, rows in self for name in rows.columns)
-        return self.stacked(*(name for name in names if name not in (FRAGMENT, *self.layout.columns)))
+        return self.stacked(
+            *(name for name in names if name not in (FRAGMENT, *self.layout.columns))
+        )
 
 
 def piece_name(group: Column | None = None) -> Column:

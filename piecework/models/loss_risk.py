@@ -1,4 +1,4 @@
-"""How likely a reading is to be lost: a base rate times a factor per fragment, place and vehicle."""
+"""The chance of losing a reading: a base rate times a factor per fragment, place and vehicle."""
 
 from __future__ import annotations
 
@@ -29,7 +29,8 @@ def fit(store: Store, outcomes: DataFrame) -> Snapshot:
             F.count("*").alias("readings"), F.count_if("was_lost").alias("losses")
         )
     )
-    readings, losses = (total or 0 for total in cells.agg(F.sum("readings"), F.sum("losses")).first())
+    totals = cells.agg(F.sum("readings"), F.sum("losses")).first()
+    readings, losses = (total or 0 for total in totals)
     expected = F.sum(F.col("readings") * F.col("loss_risk"))
     factor = ((F.sum("losses") + _PRIOR_LOSSES) / (expected + _PRIOR_LOSSES)).alias("factor")
     with store.transaction() as change:

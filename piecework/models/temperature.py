@@ -98,7 +98,7 @@ def _fit_line(sums: DataFrame) -> dict[str, float]:
 
 
 def predict(model: Snapshot, readings: DataFrame) -> DataFrame:
-    """``readings`` with ``predicted_temp`` and its ``spread``, whatever is null or unseen in them."""
+    """``readings`` with ``predicted_temp`` and its ``spread``, whatever is null or unseen."""
     line = model.marks[_LINE]
     speed = F.coalesce(_plausible("speed"), "usual_speed", F.lit(line["mean_speed"]))
     offsets = F.coalesce("vehicle_offset", F.lit(0.0)) + F.coalesce("place_offset", F.lit(0.0))
@@ -119,4 +119,5 @@ def suspicion(model: Snapshot, readings: DataFrame, pieces: Pieces) -> DataFrame
     key = pieces.layout.piece_key
     stored = pieces[fleet.DIAGNOSTIC.name].select(*key, "engine_temp").dropna().distinct()
     distance = F.abs(F.col("engine_temp") - F.col("predicted_temp")) / F.col("spread")
-    return predict(model, stored.join(readings, key)).select(*stored.columns, distance.alias("suspicion"))
+    predicted = predict(model, stored.join(readings, key))
+    return predicted.select(*stored.columns, distance.alias("suspicion"))

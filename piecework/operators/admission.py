@@ -41,7 +41,8 @@ def judge_rows(
         .when(position != F.col("_first"), "repeated_key")
         .otherwise("loaded")
     )
-    valid = lookup(rows.where(rules.is_valid()), flag_present(firsts, stored, key, "_is_stored"), key)
+    keys = flag_present(firsts, stored, key, "_is_stored")
+    valid = lookup(rows.where(rules.is_valid()), keys, key)
     return invalid_rows(rows, rules).union(valid.select(*rows.columns, outcome))
 
 
@@ -127,7 +128,7 @@ def _beaten_batches(claims: DataFrame, key: list[str], claims_per_task: int) ->
 
 
 def _contested(claims: DataFrame, key: list[str]) -> DataFrame:
-    """The claims on keys that several batches want, with each such key numbered as a ``contest``."""
+    """The claims on keys that several batches want, each such key numbered as a ``contest``."""
     claims = claims.select(BATCH, *key)
     contests = (
         claims.groupBy(*key)
@@ -157,7 +158,8 @@ def _settle_block() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]
             # The batch that opens a later block may have more claims in the block before.
             is_whole = bool(verdicts) or claims[0].block == 0
             if taken not in found:
-                states.update((c.contest, taken if is_clear and is_whole else unknown) for c in claims)
+                state = taken if is_clear and is_whole else unknown
+                states.update((claim.contest, state) for claim in claims)
             verdicts.append((batch_id, is_clear))
         if verdicts:
             yield pd.DataFrame(verdicts, columns=["batch_id", "is_clear"])

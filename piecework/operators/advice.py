@@ -81,7 +81,7 @@ def rank_designs(
 
 
 def _load_per_vehicle(rows: DataFrame, requests: DataFrame, current: Layout) -> DataFrame:
-    """Per vin: its rows, where they lie now, and the reads of each column set that open or close."""
+    """Per vin: its rows, where they lie now, and the reads per column set that open or close."""
     stored = rows.groupBy("vin").agg(F.count("*").alias("record_count"))
     homes = {
         f"now_in_{number}": F.when(home_fragment(current) == name, F.col("record_count"))
@@ -96,8 +96,8 @@ def _load_per_vehicle(rows: DataFrame, requests: DataFrame, current: Layout) ->
         )
         return valid.groupBy(F.col(bound).alias("vin")).agg(*counts)
 
-    parts = [stored.withColumns(homes), reads(VIN_RANGE.low, "opened"), reads(VIN_RANGE.high, "closed")]
-    events = union_all(parts)
+    opened, closed = reads(VIN_RANGE.low, "opened"), reads(VIN_RANGE.high, "closed")
+    events = union_all([stored.withColumns(homes), opened, closed])
     sums = (F.sum(name).alias(name) for name in events.columns if name != "vin")
     return events.groupBy("vin").agg(*sums).fillna(0)
 
@@ -157,15 +157,17 @@ def _price(fragments: DataFrame, current: Layout, preferences: Preferences) -> D
 
     # A new fragment may take over the current one that most of its rows come from. Of those that
     # would, the one with the most such rows does, and these rows stay where they are.
-    origins = F.array(*(f"now_in_{number}" for number in range(len(current.ranges))))
+    numbers = range(len(current.ranges))
+    origins = F.array(*(f"now_in_{number}" for number in numbers))
     main_origin = F.array_position(origins, F.array_max(origins)) - 1
-    staying = (F.max(F.when(main_origin == n, origins[n]).otherwise(0)) for n in range(len(current.ranges)))
+    staying = (F.max(F.when(main_origin == n, origins[n]).otherwise(0)) for n in numbers)
+    # The first group that a request reads is joined to nothing.
+    unjoined = readers(current.measures) * size * preferences.cost_per_joined_row
     layouts = fragments.groupBy(LAYOUT_NAME).agg(
         F.count("*").alias("fragment_count"),
         F.coalesce(1 - F.try_divide(F.avg(size), F.max(size)), F.lit(0.0)).alias("imbalance"),
         F.coalesce(F.try_divide(sum(staying), F.sum(size)), F.lit(1.0)).alias("_staying"),
-        # The first group that a request reads is joined to nothing.
-        F.sum(readers(current.measures) * size * preferences.cost_per_joined_row).alias("_unjoined"),
+        F.sum(unjoined).alias("_unjoined"),
         *map(group_cost, _column_sets(current.measures)),
     )
     designs = (

@@ -16,16 +16,27 @@ from piecework.functions import clock
 from piecework.functions.logic import all_of, any_of, one_row_each, record
 from piecework.layout import FRAGMENT, GROUP, ColumnGroup, Layout, Pieces, piece_name
 from piecework.operators.fragment import home_fragment
-from piecework.operators.keyed import lookup, repeat_rows, tally, union_all
+from piecework.operators.keyed import repeat_rows, tally, union_all
 from piecework.operators.rebuild import rebuilt_rows
 from piecework.sources.scratch import materialize
 
 MISSING_PIECE = "missing_fragment"
 
 
-def census(pieces: Pieces) -> DataFrame:
-    """One row per fragment and key, with its row count in each group."""
-    return tally({group.count_column: rows for group, rows in pieces}, pieces.layout.piece_key)
+def census(pieces: Pieces, without: DataFrame | None = None) -> DataFrame:
+    """One row per fragment and key, with its row count in each group.
+
+    ``without`` lists keys, each with its ``column_group`` and fragment, to count as if deleted.
+    The functions that build on a census take it too, to preview a deletion without doing it.
+    """
+    key = pieces.layout.piece_key
+    stored = {group.count_column: rows for group, rows in pieces}
+    if without is None:
+        return tally(stored, key)
+    listed = {f"_listed_{g.count_column}": without.where(F.col(GROUP) == g.name) for g, _ in pieces}
+    left = (F.when(F.col(f"_listed_{n}") > 0, 0).otherwise(F.col(n)).alias(n) for n in stored)
+    remaining = tally(stored | listed, key).select(*key, *left)
+    return remaining.where(any_of(map(holds, pieces.layout.groups)))
 
 
 def holds(group: ColumnGroup) -> Column:
@@ -38,25 +49,17 @@ def is_complete(layout: Layout) -> Column:
     return all_of(map(holds, layout.groups))
 
 
-def count_rebuilt(pieces: Pieces) -> DataFrame:
+def count_rebuilt(pieces: Pieces, without: DataFrame | None = None) -> DataFrame:
     """One row with the ``record_count`` that the rebuild would have, found without building it."""
     total = F.coalesce(F.sum(rebuilt_rows(pieces.layout)), F.lit(0))
-    return census(pieces).agg(total.alias("record_count"))
-
-
-def without_keys(pieces: Pieces, targets: DataFrame) -> Pieces:
-    """The pieces as they would be without the ``targets``: keys, each with its group and fragment."""
-    key = pieces.layout.piece_key
-    listed = targets.select(GROUP, *key).distinct()
-    kept = {g.name: r.join(listed.where(F.col(GROUP) == g.name), key, "left_anti") for g, r in pieces}
-    return Pieces(pieces.layout, kept)
+    return census(pieces, without).agg(total.alias("record_count"))
 
 
-def find_losses(pieces: Pieces) -> DataFrame:
+def find_losses(pieces: Pieces, without: DataFrame | None = None) -> DataFrame:
     """One row per key and piece that lacks it; ``error_count`` is the orphans that it left."""
     layout = pieces.layout
     return (
-        census(pieces)
+        census(pieces, without)
         .where(~is_complete(layout))
         .select(*layout.piece_key, one_row_each(_loss(layout, group) for group in layout.groups))
         .where(F.col("error_count").isNotNull())
@@ -78,9 +81,9 @@ def _loss(layout: Layout, absent: ColumnGroup) -> Column:
     )
 
 
-def orphan_report(pieces: Pieces) -> DataFrame:
+def orphan_report(pieces: Pieces, without: DataFrame | None = None) -> DataFrame:
     """One row per orphan and piece that lost its partner: the key, the piece and the columns."""
-    return repeat_rows(find_losses(pieces), "error_count")
+    return repeat_rows(find_losses(pieces, without), "error_count")
 
 
 def loss_summary(losses: DataFrame) -> DataFrame:
@@ -98,9 +101,12 @@ def lenient_orphans(pieces: Pieces, column: str, normal_form: Column) -> DataFra
         key=tuple("_normal" if name == column else name for name in layout.key),
     )
     normalized = Pieces(lenient, pieces.frames).map(lambda r: r.withColumn("_normal", normal_form))
-    losses = find_losses(normalized).select(*lenient.piece_key, MISSING_PIECE)
-    orphans = lookup(normalized.stacked(column), losses, lenient.piece_key)
-    return orphans.select(*layout.piece_key, MISSING_PIECE)
+    key = lenient.piece_key
+    losses = materialize(find_losses(normalized).select(*key, MISSING_PIECE))
+    spellings = normalized.stacked(column).groupBy(*key, column).count()
+    # Spark moves the semi join ahead of the counting when the losses are few.
+    orphans = spellings.join(losses, key, "left_semi").join(losses, key)
+    return repeat_rows(orphans.select(*layout.piece_key, MISSING_PIECE, "count"), "count")
 
 
 def worst_hit(losses: DataFrame, by: str, time: str, top: int = 10) -> DataFrame:
@@ -117,7 +123,7 @@ def worst_hit(losses: DataFrame, by: str, time: str, top: int = 10) -> DataFrame
 
 
 def repeated_keys(pieces: Pieces) -> DataFrame:
-    """Keys stored more than once in a piece, the rows they rebuild to, and whether copies differ."""
+    """Keys that repeat in a piece, the rows they rebuild to, and whether their copies differ."""
     layout = pieces.layout
 
     def copies(group: ColumnGroup) -> Column:

@@ -23,7 +23,7 @@ BOUNDS_SAMPLE_ROWS = 100_000
 
 
 def range_sizes(rows: DataFrame, ranges: DataFrame, between: Between) -> DataFrame:
-    """``ranges`` with their ``record_count``, distinct ``value_count`` and the counts below them."""
+    """``ranges`` with their ``record_count``, distinct ``value_count`` and those below."""
     weights = {"record_count": F.col("count"), "value_count": F.lit(1)}
     return sweep(rows.groupBy(between.value).count(), ranges, between, weights)[1]
 

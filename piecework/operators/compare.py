@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from piecework.functions.hashing import fingerprint
-from piecework.functions.logic import any_of, one_row_each, record, verdict
+from piecework.functions.logic import all_of, any_of, one_row_each, record, verdict
 from piecework.layout import FRAGMENT, GROUP, Pieces, piece_name
 from piecework.operators.audit import census, holds, is_complete
 from piecework.operators.fragment import home_fragment, split_rows
@@ -35,10 +35,10 @@ def expected_rows(source: DataFrame, pieces: Pieces) -> DataFrame:
 
 def mark_lost(source: DataFrame, pieces: Pieces) -> DataFrame:
     """Every source row with ``is_lost``: true unless some fragment can rebuild its key."""
-    key = list(pieces.layout.key)
-    kept = census(pieces).where(is_complete(pieces.layout)).select(*key).distinct()
-    marked = source.join(kept.withColumn("_kept", F.lit(True)), key, "left")
-    return marked.select(*source.columns, F.col("_kept").isNull().alias("is_lost"))
+    key = pieces.layout.key
+    kept = census(pieces).where(is_complete(pieces.layout)).alias("kept")
+    same_key = all_of(F.col(f"kept.{name}") == F.col(f"source.{name}").outer() for name in key)
+    return source.alias("source").withColumn("is_lost", ~kept.where(same_key).exists())
 
 
 def lost_everywhere(source: DataFrame, pieces: Pieces) -> DataFrame:
@@ -90,7 +90,7 @@ def content_diff(source: DataFrame, pieces: Pieces) -> DataFrame:
 def changed_values(source: DataFrame, pieces: Pieces) -> DataFrame:
     """One row per stored value that differs from the source's for its key, both as text."""
     layout = pieces.layout
-    original = source.select(*layout.key, *(F.col(m).alias(f"_source_{m}") for m in layout.measures))
+    original = source.withColumnsRenamed({name: f"_source_{name}" for name in layout.measures})
     differs = {
         name: (F.col(GROUP) == group.name) & ~F.col(name).eqNullSafe(F.col(f"_source_{name}"))
         for group in layout.groups
@@ -115,30 +115,32 @@ def changed_values(source: DataFrame, pieces: Pieces) -> DataFrame:
     )
 
 
-def slice_digests(pieces: Pieces, slices: Mapping[str, Column]) -> DataFrame:
-    """``row_count`` and a ``digest`` of the rows of each piece and slice, whatever their order.
+def digest(columns: Sequence[str]) -> Column:
+    """Aggregates rows into a short text that depends on their values and number, not their order.
 
-    The digest covers the sums of two independent 64-bit row hashes. Sums, unlike exclusive or,
-    notice a row that is stored twice more, and they combine before the shuffle.
+    It covers the sums of two independent 64-bit row hashes. Sums, unlike exclusive or, notice a
+    row that is stored twice more, and they combine before the shuffle.
     """
-    sums = (
-        F.sum(fingerprint(seed, pieces.layout.columns).cast("decimal(28,0)")).cast("string")
-        for seed in (1, 2)
-    )
-    digest = F.md5(F.concat_ws(":", F.count("*").cast("string"), *sums))
+    sums = (F.sum(fingerprint(seed, columns).cast("decimal(28,0)")) for seed in (1, 2))
+    return F.md5(F.concat_ws(":", F.count("*"), *sums)).alias("digest")
+
+
+def slice_digests(pieces: Pieces, slices: Mapping[str, Column]) -> DataFrame:
+    """The ``row_count`` and ``digest`` of each piece and slice."""
     return (
         pieces.stacked()
         .groupBy(piece_name(), *(column.alias(name) for name, column in slices.items()))
-        .agg(F.count("*").alias("row_count"), digest.alias("digest"))
+        .agg(F.count("*").alias("row_count"), digest(pieces.layout.columns))
     )
 
 
 def compare_digests(expected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Two results of ``slice_digests`` side by side, with ``is_equal`` for every slice of either."""
+    """Two results of ``slice_digests`` side by side, with ``is_equal`` for each slice."""
     slice_key = [name for name in expected.columns if name not in ("row_count", "digest")]
 
     def side(digests: DataFrame, name: str) -> DataFrame:
-        return digests.withColumnsRenamed({"row_count": f"{name}_count", "digest": f"{name}_digest"})
+        names = {"row_count": f"{name}_count", "digest": f"{name}_digest"}
+        return digests.withColumnsRenamed(names)
 
     counts, digests = ["expected_count", "stored_count"], ["expected_digest", "stored_digest"]
     return (

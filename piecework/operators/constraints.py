@@ -77,7 +77,7 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def profile_domains(
     rows: DataFrame, by: Sequence[str], domains: Mapping[str, tuple[int, int]]
 ) -> DataFrame:
-    """Per group and measure: rows, nulls, values outside the measure's domain, extremes and mean."""
+    """Per group and measure: rows, nulls, values outside its domain, extremes and mean."""
 
     def profile(name: str) -> Column:
         value, (low, high) = F.col(name), domains[name]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from piecework.layout import FRAGMENT, GROUP, PIECE, Pieces, piece_name
 from piecework.operators.audit import MISSING_PIECE, is_complete
 from piecework.operators.compare import expected_keys
 from piecework.operators.fragment import split_rows
-from piecework.operators.keyed import lookup, union_all
+from piecework.operators.keyed import lookup, tally, union_all
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 _HLL_BITS = 14
@@ -29,7 +29,7 @@ _TRACKED_VALUES = 4096
 
 
 def daily_sketches(pieces: Pieces, column: str, time: str) -> DataFrame:
-    """Per piece and ``day``: the exact ``record_count`` and a HyperLogLog ``sketch`` of a column."""
+    """Per piece and ``day``: the ``record_count`` and a HyperLogLog ``sketch`` of a column."""
     # The sketch ignores empty text, so it is given hashes.
     sketch = F.hll_sketch_agg(F.xxhash64(column), _HLL_BITS)
     days = pieces.stacked().groupBy(piece_name(), F.col(time).cast("date").alias("day"))
@@ -49,38 +49,47 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def key_filters(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A Bloom filter of each fragment's keys, as a table with one row per 64-bit word.
+def filter_sizes(pieces: Pieces) -> DataFrame:
+    """Per fragment, the number of 64-bit ``words`` in the key filter of each of its pieces."""
+    sizes = tally({group.count_column: rows for group, rows in pieces}, [FRAGMENT])
+    largest = F.array_max(F.array(*sizes.columns[1:]))
+    return sizes.select(FRAGMENT, (quotient(largest, _KEYS_PER_WORD) + 1).alias("words"))
+
+
+def key_filter(rows: DataFrame, key: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """A Bloom filter of the keys in each fragment of one group, as a table with a row per word.
 
     All bits of a key lie in one word (Putze, Sanders and Singler, "Cache-, hash- and
     space-efficient Bloom filters", 2007). The filter is thus built by grouping and probed by a
     join, and never has to fit on one machine. It takes about 21 bits per key.
     """
-    sizes = rows.groupBy(FRAGMENT).agg((quotient(F.count("*"), _KEYS_PER_WORD) + 1).alias("words"))
-    placed = lookup(rows, sizes, [FRAGMENT]).groupBy(FRAGMENT, "words", _word(key))
-    return placed.agg(F.bit_or(_bits(key)).alias("bits"))
+    words = rows.join(sizes, FRAGMENT).groupBy(FRAGMENT, _word(key))
+    return words.agg(F.bit_or(_bits(key)).alias("bits"))
 
 
-def surely_absent(rows: DataFrame, key: Sequence[str], filters: DataFrame) -> DataFrame:
-    """The fragments and keys of ``rows`` that the result of ``key_filters`` rules out."""
-    sizes = filters.select(FRAGMENT, "words").distinct()
-    probes = lookup(rows, sizes, [FRAGMENT], "left").select(FRAGMENT, *key, _word(key))
-    unset = _bits(key).bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
-    return probes.join(filters, [FRAGMENT, "word"], "left").where(unset != 0).select(FRAGMENT, *key)
+def screen_for_orphans(
+    pieces: Pieces, sizes: DataFrame, filters: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Keys that a sibling's filter rules out: every one is a true loss, and few are missed.
 
+    The filters are first compared with each other. That leaves about one word per loss, holding
+    the bits that a piece lacks, and rows are checked against those words only.
+    """
+    key, word = pieces.layout.key, [FRAGMENT, "word"]
 
-def screen_for_orphans(pieces: Pieces, filters: dict[str, DataFrame]) -> DataFrame:
-    """Keys that a sibling's filter rules out: every one is a true loss, and few are missed."""
-    key = pieces.layout.key
-    found = (
-        surely_absent(rows, key, filters[sibling.name]).select(
-            piece_name(F.lit(sibling.name)).alias(MISSING_PIECE), *key
-        )
-        for group, rows in pieces
-        for sibling in pieces.layout.groups
-        if sibling != group
+    def gap(group: str) -> Column:
+        own_bits = F.bit_or(F.when(F.col(GROUP) == group, F.col("bits")).otherwise(0))
+        return record(lacking_group=group, lacked=F.bit_or("bits").bitwiseXOR(own_bits))
+
+    tagged = union_all(words.withColumn(GROUP, F.lit(group)) for group, words in filters.items())
+    gaps = tagged.groupBy(*word).agg(one_row_each(map(gap, filters))).where(F.col("lacked") != 0)
+    probes = pieces.stacked().join(sizes, FRAGMENT).select(FRAGMENT, *key, _word(key))
+    return (
+        lookup(probes, gaps, word)
+        .where(_bits(key).bitwiseAND(F.col("lacked")) != 0)
+        .select(piece_name(F.col("lacking_group")).alias(MISSING_PIECE), *key)
+        .distinct()
     )
-    return union_all(found).distinct()
 
 
 def _word(key: Sequence[str]) -> Column:
@@ -88,10 +97,11 @@ def _word(key: Sequence[str]) -> Column:
 
 
 def _bits(key: Sequence[str]) -> Column:
-    """Each six bits of one hash choose a bit of the word; a shift uses only its lowest six."""
+    """Each six bits of one hash choose a bit of the word."""
     hashed, one = F.xxhash64(F.lit("bits"), *key), F.lit(1).cast("long")
     choices = (F.shiftright(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY))
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, c) for c in choices))
+    bits = (F.call_function("shiftleft", one, choice) for choice in choices)
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
 def sampled_loss_rate(

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piecework.functions import clock
-from piecework.functions.logic import all_of
-from piecework.layout import FRAGMENT, GROUP, ColumnGroup, Layout, Pieces
+from piecework.functions.logic import any_of
+from piecework.layout import GROUP, ColumnGroup, Layout, Pieces
 from piecework.operators.audit import census, holds, is_complete
 from piecework.operators.fragment import home_fragment, split_rows
 from piecework.operators.graph import follow_chains
-from piecework.operators.keyed import last_per_key, lookup, union_all
+from piecework.operators.keyed import last_per_key, lookup, subtract_rows, union_all
 from piecework.operators.rebuild import rebuild
 from piecework.operators.timeline import nearest_events
 from piecework.sources.scratch import materialize
@@ -51,40 +51,38 @@ def repair_plan(source: DataFrame, pieces: Pieces) -> DataFrame:
     return union_all(plan(group, rows) for group, rows in pieces)
 
 
-def tidy(pieces: Pieces, arrival: str) -> Pieces:
-    """One row per group and key, in the fragment where it belongs; rows in no range are left out.
+def tidy(pieces: Pieces, arrival: str) -> tuple[Pieces, Pieces]:
+    """One row per group and key, in the fragment where it belongs; and the rest, with a ``reason``.
 
     The copy with the latest ``arrival`` is kept, and on a tie the one with the greatest values.
+    Repeated keys are found from the keys alone, so only their rows are compared.
     """
+    layout, key = pieces.layout, list(pieces.layout.key)
+    has_home = home_fragment(layout).isNotNull()
+    kept, set_aside = {}, {}
+    for group, rows in pieces:
+        repeated = materialize(rows.where(has_home).groupBy(*key).count().where("count > 1"))
+        rivals = materialize(rows.join(repeated, key, "left_semi"))
+        winners = last_per_key(rivals, key, [arrival, *group.columns])
+        unique = rows.join(repeated, key, "left_anti").unionByName(winners)
+        kept[group.name] = split_rows(unique.select(*rows.columns), layout)
+        homeless = rows.where(~has_home).withColumn("reason", F.lit("no_range"))
+        surplus = subtract_rows(rivals, winners).withColumn("reason", F.lit("surplus_copy"))
+        set_aside[group.name] = homeless.unionByName(surplus)
+    return Pieces(layout, kept), Pieces(layout, set_aside)
+
+
+def merge_keys(pieces: Pieces) -> DataFrame:
+    """One whole row per key, with a ``reason`` to doubt it unless each group has it once."""
     layout = pieces.layout
-    latest = {
-        group.name: last_per_key(rows.drop(FRAGMENT), layout.key, [arrival, *group.columns])
-        for group, rows in pieces
-    }
-    return Pieces(layout, latest).map(lambda rows: split_rows(rows, layout))
-
-
-def irregular_keys(pieces: Pieces) -> DataFrame:
-    """The keys that are not in every group exactly once, with the ``reason``."""
-    layout = pieces.layout
-    is_regular = all_of(F.col(group.count_column) == 1 for group in layout.groups)
-    reason = F.when(is_complete(layout), "repeated_key").otherwise("orphan").alias("reason")
-    return census(pieces).where(~is_regular).select(*layout.piece_key, reason)
-
-
-def regroup(pieces: Pieces, layout: Layout) -> Pieces:
-    """Pieces without irregular keys, under the column groups of another ``layout``.
-
-    A new group joins only the old groups that it takes columns from.
-    """
-
-    def assemble(group: ColumnGroup) -> DataFrame:
-        first, *others = (rows for old, rows in pieces if set(old.columns) & set(group.columns))
-        for rows in others:
-            first = first.join(rows, layout.piece_key)
-        return first.select(FRAGMENT, *layout.columns_of(group))
-
-    return Pieces(layout, {group.name: assemble(group) for group in layout.groups})
+    copies = [F.count_if(F.col(GROUP) == name) for name in layout.group_names]
+    reason = (
+        F.when(any_of(count == 0 for count in copies), "orphan")
+        .when(any_of(count > 1 for count in copies), "repeated_key")
+        .alias("reason")
+    )
+    values = (F.max(name).alias(name) for name in layout.measures)
+    return pieces.stacked().groupBy(*layout.piece_key).agg(*values, reason)
 
 
 def shifted_partners(
@@ -109,9 +107,7 @@ def shifted_partners(
     )
 
 
-def best_effort_rebuild(
-    pieces: Pieces, carried: str, time: str, tolerance: timedelta
-) -> DataFrame:
+def best_effort_rebuild(pieces: Pieces, carried: str, time: str, tolerance: timedelta) -> DataFrame:
     """The rebuild plus every orphan, told apart by ``completeness``.
 
     Where the group of the column ``carried`` is absent, ``last_known`` offers that column's latest
@@ -120,7 +116,8 @@ def best_effort_rebuild(
     """
     layout, key = pieces.layout, pieces.layout.piece_key
     owner = next(group for group in layout.groups if carried in group.columns)
-    known = pieces[owner.name].dropna(subset=[carried]).groupBy(*key).agg(F.max(carried).alias("value"))
+    measured = pieces[owner.name].dropna(subset=[carried])
+    known = measured.groupBy(*key).agg(F.max(carried).alias("value"))
     incomplete = census(pieces).where(~is_complete(layout))
     by = [name for name in key if name != time]
     offers = nearest_events(incomplete, known, by, time, tolerance).select(

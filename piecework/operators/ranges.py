@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from piecework.functions.logic import one_row_each, quotient, record
 from piecework.operators.keyed import repeat_rows, union_all
-from piecework.operators.ordering import running_totals
+from piecework.operators.ordering import number_rows, running_totals
 from piecework.sources.scratch import materialize
 
 # At equal values a lower bound sorts before a point and an upper bound after it.
@@ -44,10 +44,9 @@ def sweep(
         # One struct, because the constraints that Spark infers double with each aliased column.
         record(**weights).alias("_weights"),
     )
-    bounds = [record(_at=F.col(between.low), _side=LOW), record(_at=F.col(between.high), _side=HIGH)]
     # The hash lets a bound that many ranges share span several blocks of the sort.
     bound_events = ranges.select(
-        F.struct("*").alias("_range"), F.xxhash64("*").alias("_spread"), one_row_each(bounds)
+        F.struct("*").alias("_range"), F.xxhash64("*").alias("_spread"), _bounds(between)
     )
     events = running_totals(
         union_all([point_events, bound_events]),
@@ -84,33 +83,53 @@ def into_blocks(
 ) -> tuple[DataFrame, DataFrame]:
     """Both inputs with a ``block`` column, which a point and a range holding it share exactly once.
 
-    Blocks are aligned runs of 1, ``fanout``, ``fanout``², ... consecutive points. A point gets one
-    row per block size, and a range fewer than ``2 * fanout`` per size. Totals per block can
-    therefore answer ranges of any width without visiting their points.
+    Points and distinct bounds are numbered together, and blocks are aligned runs of 1, ``fanout``,
+    ``fanout``², ... of those numbers. A point gets one row per block size, and a range fewer than
+    ``2 * fanout`` per size. Totals per block can therefore answer ranges of any width without
+    visiting their points.
     """
-    ranked, spans = sweep(points, ranges, between, {"_points": F.lit(1)})
-    spans = materialize(spans.where(F.col("_points") > 0))
-    widest = spans.agg(F.max("_points")).first()[0] or 1
+    events = [
+        points.withColumns({"_at": F.col(between.value), "_side": F.lit(POINT)}),
+        ranges.select(_bounds(between)).distinct(),
+    ]
+    numbered = number_rows(union_all(events), ["_at", "_side"], "_position")
+    bounds = materialize(
+        numbered.where(F.col("_side") != POINT).select("_side", "_at", "_position")
+    )
+    lows, highs = (bounds.where(F.col("_side") == side).drop("_side") for side in (LOW, HIGH))
+    start, stop = F.col("_low_position") + 1, F.col("_high_position")
+    spans = materialize(
+        ranges.join(lows.toDF(between.low, "_low_position"), between.low)
+        .join(highs.toDF(between.high, "_high_position"), between.high)
+        .where(start < stop)
+    )
+    widest = spans.agg(F.max(stop - start)).first()[0] or 1
     sizes = [1]
     while sizes[-1] * fanout <= widest:
         sizes.append(sizes[-1] * fanout)
     levels = F.posexplode(F.lit(sizes).cast("array<long>")).alias("_level", "_size")
-    start, size = F.col("_points_before"), F.col("_size")
+    size = F.col("_size")
 
     def block(index: Column) -> Column:
         return (index * len(sizes) + F.col("_level")).alias("block")
 
     # A range takes the blocks of one size that it holds, except those inside a larger one.
-    first, end = quotient(start + size - 1, size), quotient(start + F.col("_points"), size)
+    first, end = quotient(start + size - 1, size), quotient(stop, size)
     larger_first = F.least(quotient(first + fanout - 1, fanout) * fanout, end)
     larger_end = F.greatest(quotient(end, fanout) * fanout, larger_first)
     indexes = F.concat(_numbers(first, larger_first), _numbers(larger_end, end))
     covers = spans.select("*", levels).withColumn("_index", F.explode(indexes))
+    members = numbered.where(F.col("_side") == POINT).select("*", levels)
     return (
-        ranked.select("*", levels).select(*points.columns, block(quotient(start, size))),
+        members.select(*points.columns, block(quotient(F.col("_position"), size))),
         covers.select(*ranges.columns, block(F.col("_index"))),
     )
 
 
+def _bounds(between: Between) -> Column:
+    ends = {between.low: LOW, between.high: HIGH}
+    return one_row_each(record(_at=F.col(bound), _side=side) for bound, side in ends.items())
+
+
 def _numbers(start: Column, end: Column) -> Column:
     return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())

@@ -43,7 +43,9 @@ def wants_any(layout: Layout, columns: Iterable[str]) -> Column:
 def route_requests(requests: DataFrame, layout: Layout) -> DataFrame:
     """One row per request and piece that it needs; ``needs_rebuild`` if that takes a join."""
     low, high = F.col(VIN_RANGE.low), F.col(VIN_RANGE.high)
-    fragments = (F.when((low <= r.high) & (high >= r.low), r.name) for r in in_key_order(layout.ranges))
+    fragments = (
+        F.when((low <= r.high) & (high >= r.low), r.name) for r in in_key_order(layout.ranges)
+    )
     groups = (F.when(wants_any(layout, group.columns), group.name) for group in layout.groups)
     return (
         requests.where(low <= high)
@@ -95,7 +97,9 @@ def answer_requests(requests: DataFrame, pieces: Pieces) -> DataFrame:
         F.coalesce(clock.micros(F.col("ts_from")), F.lit(0)).alias("start"),
         F.coalesce(clock.micros(F.col("ts_to")), F.lit(_END_OF_TIME)).alias("end"),
     ).where(F.col("start") < F.col("end"))
-    vehicles, parts = into_blocks(readings.select("vin").distinct(), periods, VIN_RANGE, _VEHICLE_FANOUT)
+    vehicles, parts = into_blocks(
+        readings.select("vin").distinct(), periods, VIN_RANGE, _VEHICLE_FANOUT
+    )
 
     def on_timeline(time: Column) -> Column:
         return record(vehicles=F.col("block"), time=time)
@@ -115,7 +119,9 @@ def answer_requests(requests: DataFrame, pieces: Pieces) -> DataFrame:
         on_timeline(F.col("end") - 1).alias("last"),
     )
     members, covers = into_blocks(moments, spans, Between("moment", "first", "last"), _TIME_FANOUT)
-    block_totals = members.groupBy("block").agg(*_combined_totals())
+    used = materialize(covers.select("block").distinct())
+    all_totals = members.groupBy("block").agg(*_combined_totals())
+    block_totals = all_totals.join(used, "block", "left_semi")
     answers = lookup(covers, block_totals, ["block"]).groupBy("read_id").agg(*_combined_totals())
     return requests.join(answers, "read_id", "left").select(
         "read_id",

@@ -6,6 +6,7 @@ the session's time zone affects the pick.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,40 +27,55 @@ def sample_exact(
     rows: DataFrame, key: Sequence[str], size: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Exactly ``size`` rows without replacement, or all if there are fewer."""
+    ticketed = _with_tickets(rows, key, seed)
     if size <= MERGED_SAMPLE_LIMIT:
-        ticketed = rows.withColumn("_ticket", _ticket(rows, key, seed))
-        return ticketed.orderBy("_ticket", *key).limit(size).drop("_ticket")
-    as_one_stratum = rows.withColumn("_stratum", F.lit(0))
-    return _fill_quotas(as_one_stratum, "_stratum", key, seed, lambda _: F.lit(size)).drop("_stratum")
+        return ticketed.orderBy("_ticket", *key).limit(size).select(*rows.columns)
+    as_one_stratum = ticketed.withColumn("_stratum", F.lit(0))
+    share = size / max(rows.count(), 1)
+    sample = _fill_quotas(as_one_stratum, "_stratum", key, share, quota=lambda _: F.lit(size))
+    return sample.select(*rows.columns)
 
 
 def sample_percent(
     rows: DataFrame, stratum: str, key: Sequence[str], percent: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Exactly ``percent`` in a hundred of each non-null stratum's rows, rounded up."""
-    return _fill_quotas(rows, stratum, key, seed, lambda size: quotient(size * percent + 99, 100))
 
+    def quota(size: Column) -> Column:
+        return quotient(size * percent + 99, 100)
 
-def _ticket(rows: DataFrame, key: Sequence[str], seed: int) -> Column:
-    return lottery_ticket(seed, [rows.schema[name] for name in key])
+    sample = _fill_quotas(_with_tickets(rows, key, seed), stratum, key, percent / 100, quota)
+    return sample.select(*rows.columns)
+
+
+def _with_tickets(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
+    return rows.withColumn("_ticket", lottery_ticket(seed, [rows.schema[name] for name in key]))
 
 
 def _fill_quotas(
-    rows: DataFrame, stratum: str, key: Sequence[str], seed: int, quota: Callable[[Column], Column]
+    rows: DataFrame, stratum: str, key: Sequence[str], share: float, quota: Callable[
+        [Column], Column
+    ]
 ) -> DataFrame:
-    """A histogram of the hashes says how many rows each bucket gives; only those are ranked."""
+    """A histogram of the tickets says how many rows each bucket gives; only those are ranked.
+
+    All tickets beyond twice the expected ``share`` form one last bucket, which keeps the histogram
+    short. Only a very small stratum ever has to draw on it.
+    """
+    buckets = 16**_BUCKET_DIGITS
+    last_bucket = f"{min(math.ceil(2 * share * buckets), buckets - 1):0{_BUCKET_DIGITS}x}"
     bucket = [stratum, "_bucket"]
-    ticketed = rows.withColumn("_ticket", _ticket(rows, key, seed)).withColumn(
-        "_bucket", F.substring("_ticket", 1, _BUCKET_DIGITS)
+    rows = rows.withColumn(
+        "_bucket", F.least(F.substring("_ticket", 1, _BUCKET_DIGITS), F.lit(last_bucket))
     )
     whole = Window.partitionBy(stratum)
     taken_before = F.sum("count").over(whole.orderBy("_bucket")) - F.col("count")
     open_buckets = (
-        ticketed.groupBy(*bucket)
+        rows.groupBy(*bucket)
         .count()
         .select(*bucket, (quota(F.sum("count").over(whole)) - taken_before).alias("_places"))
         .where(F.col("_places") > 0)
     )
     place = F.row_number().over(Window.partitionBy(*bucket).orderBy("_ticket", *key))
-    candidates = lookup(ticketed, open_buckets, bucket).withColumn("_place", place)
-    return candidates.where(F.col("_place") <= F.col("_places")).select(*rows.columns)
+    candidates = lookup(rows, open_buckets, bucket).withColumn("_place", place)
+    return candidates.where(F.col("_place") <= F.col("_places"))

@@ -18,6 +18,17 @@ from piecework.functions import clock
 _TOLERANCES_PER_PERIOD = 6
 
 
+def period_of(time: Column, tolerance: timedelta) -> Column:
+    """The period in which to look for matches within ``tolerance`` of a time."""
+    return clock.period_number(time, tolerance * _TOLERANCES_PER_PERIOD)
+
+
+def periods_in_reach(time: Column, tolerance: timedelta) -> Column:
+    """The one or two periods from which a time can be matched."""
+    ends = (period_of(time + F.lit(shift), tolerance) for shift in (-tolerance, tolerance))
+    return F.array_distinct(F.array(*ends))
+
+
 def nearest_events(
     probes: DataFrame, events: DataFrame, by: Sequence[str], time: str, tolerance: timedelta
 ) -> DataFrame:
@@ -27,16 +38,13 @@ def nearest_events(
     tolerance on that side. An event at the probe's own time counts as both. Each input should
     have one row per key and time.
     """
-    at, length = F.col(time), tolerance * _TOLERANCES_PER_PERIOD
-    periods_in_reach = F.array_distinct(
-        F.array(*(clock.period_number(at + F.lit(d), length) for d in (-tolerance, tolerance)))
-    )
-    timeline = probes.withColumn("_period", clock.period_number(at, length)).unionByName(
+    at = F.col(time)
+    timeline = probes.withColumn("_period", period_of(at, tolerance)).unionByName(
         events.select(
             *by,
             time,
             F.struct(*(name for name in events.columns if name not in by)).alias("_event"),
-            F.explode(periods_in_reach).alias("_period"),
+            F.explode(periods_in_reach(at, tolerance)).alias("_period"),
         ),
         allowMissingColumns=True,
     )

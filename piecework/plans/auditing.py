@@ -68,18 +68,17 @@ def loss_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_report_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the orphans that both groups would have once the pending key deletions are done."""
     pieces, targets = read_found_pieces(spark, data_dir), read_key_deletions(spark, data_dir)
-    return audit.orphan_report(audit.without_keys(pieces, targets))
+    return audit.orphan_report(pieces, without=targets)
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the pending key deletions without doing them: the rebuild before and after, and losses."""
-    before = read_found_pieces(spark, data_dir)
-    after = audit.without_keys(before, read_key_deletions(spark, data_dir))
+    """Score the pending key deletions without doing them: rebuilds before and after, and losses."""
+    pieces, targets = read_found_pieces(spark, data_dir), read_key_deletions(spark, data_dir)
     return verdicts.scorecard(
         count_rows(read_logs(spark, data_dir)),
-        audit.count_rebuilt(before),
-        audit.count_rebuilt(after),
-        audit.loss_summary(audit.find_losses(after)),
+        audit.count_rebuilt(pieces),
+        audit.count_rebuilt(pieces, without=targets),
+        audit.loss_summary(audit.find_losses(pieces, without=targets)),
     )
 
 

@@ -45,7 +45,7 @@ def changed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_digests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a digest per piece, vehicle and day for each side, and find damaged slices from them."""
+    """Store a digest per piece, vehicle and day for each side, and compare the two sides."""
     source, pieces = _source_and_pieces(spark, data_dir)
     slices = {"vin": F.col("vin"), "reading_day": _reading_day()}
     sides = {"ExpectedDigests": split(source, LAYOUT), "StoredDigests": pieces}
@@ -64,7 +64,9 @@ def loss_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_bias_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per place whether lost readings differ from kept ones, which would bias the rebuild."""
     marked = compare.mark_lost(*_source_and_pieces(spark, data_dir))
-    return loss_patterns.loss_bias(marked, "location_name", {"speed": "speed", "temp": "engine_temp"})
+    return loss_patterns.loss_bias(
+        marked, "location_name", {"speed": "speed", "temp": "engine_temp"}
+    )
 
 
 def loss_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def approx_vehicle_counts(
 ) -> DataFrame:
     """Store a small sketch per piece and day, and estimate distinct vehicles from the sketches."""
     sketches = estimates.daily_sketches(read_found_pieces(spark, data_dir), "vin", "ts")
-    counts = estimates.distinct_estimates(Store(spark, output_dir).save("VehicleSketches", sketches))
+    stored = Store(spark, output_dir).save("VehicleSketches", sketches)
+    counts = estimates.distinct_estimates(stored)
     return counts.withColumnRenamed("distinct_estimate", "vehicle_estimate")
 
 
@@ -34,10 +35,12 @@ def approx_orphan_screen(
     """Store a compact filter of each piece's keys, and find nearly all orphans with the filters."""
     pieces = read_found_pieces(spark, data_dir)
     with Store(spark, output_dir).transaction() as change:
+        change.replace("KeyFilterSizes", estimates.filter_sizes(pieces))
+        sizes = change.read("KeyFilterSizes")
         for group, rows in pieces:
-            change.replace(f"{group.name}KeyFilter", estimates.key_filters(rows, LAYOUT.key))
+            change.replace(f"{group.name}KeyFilter", estimates.key_filter(rows, LAYOUT.key, sizes))
     filters = {group: change.read(f"{group}KeyFilter") for group in LAYOUT.group_names}
-    return estimates.screen_for_orphans(pieces, filters)
+    return estimates.screen_for_orphans(pieces, sizes, filters)
 
 
 def sampled_loss_rate(spark: SparkSession, data_dir: str, rate: float = 0.05) -> DataFrame:
@@ -67,8 +70,11 @@ def learn_engine_temp(
     """
     store = Store(spark, output_dir)
     readings = materialize(temperature.circumstances(read_found_pieces(spark, data_dir)))
-    predicted = temperature.predict(temperature.fit(store, readings), readings.where("NOT is_paired"))
-    stored = store.save("TemperatureEstimates", predicted.select(*LAYOUT.piece_key, "predicted_temp"))
+    model = temperature.fit(store, readings)
+    predicted = temperature.predict(model, readings.where("NOT is_paired"))
+    stored = store.save(
+        "TemperatureEstimates", predicted.select(*LAYOUT.piece_key, "predicted_temp")
+    )
     return _with_source_temp(stored, read_logs(spark, data_dir))
 
 

@@ -61,7 +61,9 @@ def union_fragments(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pieces.map(through_separate_tables).stacked()
 
 
-def reconstruct_vertical(spark: SparkSession, data_dir: str, fragment_name: str = "H3") -> DataFrame:
+def reconstruct_vertical(
+    spark: SparkSession, data_dir: str, fragment_name: str = "H3"
+) -> DataFrame:
     """Rebuild one fragment from its own two pieces."""
     return rebuild_fragment(read_found_pieces(spark, data_dir), fragment_name)
 

@@ -44,7 +44,7 @@ def equal_size_ranges(spark: SparkSession, data_dir: str, parts: int = 16) -> Da
 
 
 def minimax_ranges(spark: SparkSession, data_dir: str, parts: int = 8) -> DataFrame:
-    """Find ranges that keep every vehicle whole and make the largest fragment as small as can be."""
+    """Find ranges that keep every vehicle whole and minimise the largest fragment."""
     return _counting_vehicles(balance.minimax_ranges(read_logs(spark, data_dir), "vin", parts))
 
 

@@ -73,7 +73,9 @@ def upsert_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loading.upsert(store, read_table(spark, data_dir, "reading_feed"), RULES)
 
 
-def append_to_pieces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_to_pieces(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add each day's new readings to the source's pieces, never showing half a reading."""
     store = Store(spark, output_dir)
     adopt_pieces(store, split(read_logs(spark, data_dir), LAYOUT))
@@ -108,7 +110,9 @@ def snapshot_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     with store.transaction() as change:
         change.replace("snapshot", working, by_fragment)
         change.replace("working", working.where(F.col(FRAGMENT) != "H3"), by_fragment)
-    tables = (change.read(name).withColumn("table_name", F.lit(name)) for name in ("snapshot", "working"))
+    tables = (
+        change.read(name).withColumn("table_name", F.lit(name)) for name in ("snapshot", "working")
+    )
     return (
         union_all(tables)
         .groupBy("table_name", FRAGMENT)

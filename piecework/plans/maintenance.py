@@ -116,7 +116,7 @@ def refresh_rebuild(
     """Update the stored rebuild and orphan report with the rows that arrived up to each cut-off."""
     store, pieces = Store(spark, output_dir), read_found_pieces(spark, data_dir)
     for step, has_arrived in enumerate(clock.intervals(F.col(STORED_AT), cutoffs), start=1):
-        refresh.refresh(store, step, pieces.where(has_arrived))
+        refresh.refresh(store, step, pieces.where(has_arrived), time="ts")
     return store.read(refresh.HISTORY).withColumnRenamed("step", "round_number")
 
 

@@ -1,4 +1,4 @@
-"""The same operators on other tables: orders, with a numeric key and three groups, and its lines."""
+"""The same operators on other tables: orders (a numeric key, three groups) and their lines."""
 
 from __future__ import annotations
 

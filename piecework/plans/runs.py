@@ -56,7 +56,9 @@ def generated_run_scorecard(
     return drill.drill_scorecard(finished)
 
 
-def scorecard_intact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scorecard_intact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the source for real use, deleting nothing, and certify the pieces as stored."""
     store = Store(spark, output_dir)
     return drill.certify(store, read_logs(spark, data_dir), RULES, LAYOUT)

@@ -50,7 +50,9 @@ def stream_vehicle_state(
 ) -> DataFrame:
     """Keep each vehicle's latest reading current, despite late, repeated and misdated rows."""
     store = Store(spark, output_dir)
-    _replay_feed(store, data_dir, deliveries, lambda s: feed.track_latest(s, store, RULES, "vin", "ts"))
+    _replay_feed(
+        store, data_dir, deliveries, lambda s: feed.track_latest(s, store, RULES, "vin", "ts")
+    )
     return store.read(feed.LATEST).select(MESSAGE, *RULES.columns)
 
 
@@ -97,7 +99,7 @@ def stream_apply_deletes(
     output_dir: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
-    """Apply deletion requests to stored copies of the pieces as they arrive, with a receipt each."""
+    """Apply deletion requests to stored copies of the pieces as they arrive, with receipts."""
     store = Store(spark, output_dir)
     adopt_pieces(store, read_found_pieces(spark, data_dir))
     replay(

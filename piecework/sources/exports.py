@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, TimestampNTZType
 
+from piecework.functions.logic import one_row_each, record
 from piecework.functions.text import from_folder_label, to_folder_label
 from piecework.rules import TableRules
 
@@ -32,12 +33,12 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     text = F.coalesce("raw_text", F.lit(""))
     # Readers drop a byte order mark that opens a file; behind an empty line it stays in its line.
     guarded = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)
-    labelled = lines.select(to_folder_label(F.col("file_name")).alias("export"), guarded.alias("value"))
-    labelled.write.partitionBy("export").text(folder)
+    export = to_folder_label(F.col("file_name")).alias("export")
+    lines.select(export, guarded.alias("value")).write.partitionBy("export").text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``raw_text`` of each line, in plain files or as ``write_lines`` left them."""
+    """``file_name`` and ``raw_text`` of each line, in plain files or from ``write_lines``."""
     lines = spark.read.schema("raw_text string").text(folder, recursiveFileLookup=True)
     label = F.regexp_extract("_metadata.file_path", "/export=([^/]+)/[^/]+$", 1)
     plain_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -55,11 +56,12 @@ def parse_lines(lines: DataFrame, rules: TableRules) -> tuple[DataFrame, DataFra
     closed = F.concat(text, F.lit(","))
     is_record = closed.rlike(rf"\A(?:(?:{_FIELD}),){{{len(rules.columns)}}}\z")
     fields = F.when(is_record, F.regexp_extract_all(closed, F.lit(f"({_FIELD}),")))
-    # Exploding one element keeps the optimizer from splitting the line again for every column.
+    values = {c.name: _value(F.get("_fields", i), c) for i, c in enumerate(rules.schema)}
+    # Each one-element explode keeps the optimizer from repeating its work for every later use.
     typed = (
         lines.where(~text.isin("", ",".join(rules.columns)))
         .withColumn("_fields", F.explode(F.array(fields)))
-        .withColumns({c.name: _value(F.get("_fields", i), c) for i, c in enumerate(rules.schema)})
+        .select("*", one_row_each([record(**values)]))
     )
     is_good = F.col("_fields").isNotNull() & rules.is_valid()
     return (

@@ -25,14 +25,15 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from piecework.functions.text import from_folder_label, to_folder_label
 from piecework.sources.files import Location
 from piecework.sources.scratch import shared_folder
 
 _WRITE_ID = "write_id"
-_FILE_COLUMNS = [StructField("file_path", StringType()), StructField("file_size", LongType())]
+_FILE = "_file"
+_FILE_FIELDS = "struct<file_path: string, file_name: string, file_size: bigint>"
 _CONCURRENT_WRITES = 6
 
 
@@ -51,6 +52,12 @@ class _Table:
         return rows.withColumns({c: convert(F.col(c)) for c in texts}) if texts else rows
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def _within_table(file_uri: str) -> str:
     return file_uri[file_uri.rindex(f"/{_WRITE_ID}=") + 1 :]
 
@@ -71,20 +78,25 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str, with_files: bool = False) -> DataFrame:
-        """The table's rows; ``with_files`` adds each row's ``file_path`` and ``file_size``."""
+    def read(self, name: str) -> DataFrame:
+        return self._read_with_files(name).drop(_FILE)
+
+    def files(self, name: str) -> DataFrame:
+        """One row per file that holds rows of the table: its partition values and ``file_size``."""
+        identity = [*self._tables[name].partition_by, f"{_FILE}.file_name", f"{_FILE}.file_size"]
+        return self._read_with_files(name).select(*identity).distinct().drop("file_name")
+
+    def _read_with_files(self, name: str) -> DataFrame:
         spark, table = self.store.spark, self._tables[name]
         schema = StructType.fromJson(table.schema)
-        extras = _FILE_COLUMNS if with_files else []
         if not table.paths:
-            nulls = (F.lit(None).cast(c.dataType).alias(c.name) for c in [*schema, *extras])
-            return spark.range(1).select(*nulls).limit(0)
+            return no_rows(spark, schema).withColumn(_FILE, F.lit(None).cast(_FILE_FIELDS))
         folder = f"{self.store.root}/{name}"
         rows = (
             spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
             .option("basePath", folder)
             .parquet(*(f"{folder}/{path}" for path in table.paths))
-            .select(*schema.fieldNames(), *(f"_metadata.{c.name}" for c in extras))
+            .select(*schema.fieldNames(), F.col("_metadata").alias(_FILE))
         )
         return table.relabel(rows, from_folder_label)
 
@@ -102,9 +114,9 @@ class Transaction(Snapshot):
         self._pool = pool
         self._writes: dict[str, list[Future]] = defaultdict(list)
 
-    def read(self, name: str, with_files: bool = False) -> DataFrame:
+    def _read_with_files(self, name: str) -> DataFrame:
         self.wait_for(name)
-        return super().read(name, with_files)
+        return super()._read_with_files(name)
 
     def wait_for(self, *names: str) -> None:
         """Block until the writes to these tables are done, and raise if one failed."""
@@ -151,9 +163,9 @@ class Transaction(Snapshot):
 
         The caller appends what should stay, so a change costs only the files that it touches.
         """
-        rows = self.read(name, with_files=True)
+        rows = self._read_with_files(name)
         table = self._tables[name]
-        hits = select(rows).select("file_path").distinct().collect()
+        hits = select(rows).select(f"{_FILE}.file_path").distinct().collect()
         touched = {_within_table(hit.file_path) for hit in hits}
         opened = {path.partition("/")[0] for path in touched}.intersection(table.paths)
         files = (_within_table(uri) for uri in rows.inputFiles())

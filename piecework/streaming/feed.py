@@ -26,6 +26,8 @@ UNROUTED = "Unrouted"
 PASSED = "Passed"
 LATEST = "Latest"
 
+_RECEIVED_DAY = "received_day"
+
 
 def fragment_feed(
     feed: DataFrame, store: Store, rules: TableRules, layout: Layout
@@ -35,14 +37,16 @@ def fragment_feed(
     reason = F.when(rules.is_valid(), "uncovered").otherwise("invalid")
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        messages = materialize(batch.distinct())
+        day = F.col("received_at").cast("date")
+        messages = materialize(batch.distinct().withColumn(_RECEIVED_DAY, day))
         if UNROUTED in change:
-            # A message that comes again keeps its time of receipt, so other files are skipped.
-            first, last = messages.agg(F.min("received_at"), F.max("received_at")).first()
+            # A message that comes again keeps its day of receipt, so Parquet can skip other days.
+            days = [clock.calendar_day(d) for (d,) in messages.select(day).distinct().collect()]
             stored = union_all(change.read(name) for name in (UNROUTED, layout.group_names[0]))
-            nearby = stored.where(clock.within(F.col("received_at"), first, last))
+            nearby = stored.where(F.col(_RECEIVED_DAY).isin(days))
             messages = materialize(absent_from(messages, nearby, [MESSAGE]))
-        append_pieces(change, split(messages.where(is_routable), layout, shared=ARRIVAL_ORDER))
+        routed = split(messages.where(is_routable), layout, shared=[MESSAGE, _RECEIVED_DAY])
+        append_pieces(change, routed)
         change.append(UNROUTED, messages.where(~is_routable).withColumn("destination", reason))
 
     return into_store(feed, store, "fragment_feed", apply)

@@ -16,7 +16,7 @@ from piecework.functions.logic import all_of, any_of, verdict
 from piecework.layout import FRAGMENT, GROUP, STORED_AT, Layout, Pieces, piece_name
 from piecework.operators.audit import MISSING_PIECE
 from piecework.operators.keyed import repeat_rows
-from piecework.operators.timeline import nearest_events
+from piecework.operators.timeline import nearest_events, period_of, periods_in_reach
 from piecework.sources.scratch import materialize
 from piecework.sources.store import Store, Transaction
 from piecework.streaming.sink import into_store
@@ -43,23 +43,32 @@ def pair_halves(
     trail the newest one of its stream by up to ``disorder``.
     """
     layout = streams.layout
+    arrival = F.col(STORED_AT)
+    # Joining within periods of arrival spreads a key that keeps coming over many tasks.
+    periods = {
+        "left": period_of(arrival, patience),
+        "right": F.explode(periods_in_reach(arrival, patience)),
+    }
     # Watermarks need a zoned timestamp after 1970. Only differences matter, so any origin will do.
-    event_time = F.timestamp_micros(clock.micros(F.col(STORED_AT)))
+    event_time = F.timestamp_micros(clock.micros(arrival))
     left, right = (
         streams[group]
-        .withColumn(f"_{side}_time", event_time)
+        .select("*", period.alias("_period"), event_time.alias(f"_{side}_time"))
         .withWatermark(f"_{side}_time", f"{disorder.total_seconds()} seconds")
         .alias(side)
-        for side, group in zip(("left", "right"), layout.group_names, strict=True)
+        for (side, period), group in zip(periods.items(), layout.group_names, strict=True)
     )
-    same_key = all_of(F.col(f"left.{name}") == F.col(f"right.{name}") for name in layout.piece_key)
+    key = [*layout.piece_key, "_period"]
+    same_key = all_of(F.col(f"left.{name}") == F.col(f"right.{name}") for name in key)
     reach = F.expr(f"INTERVAL {patience.total_seconds()} SECONDS")
     in_time = F.col("_right_time").between(F.col("_left_time") - reach, F.col("_left_time") + reach)
     pairs = left.join(right, same_key & in_time).select(
-        *(f"left.{name}" if name in layout.piece_key else name for name in (FRAGMENT, *layout.columns)),
+        *(f"left.{name}" if name in key else name for name in (FRAGMENT, *layout.columns)),
         F.greatest(f"left.{STORED_AT}", f"right.{STORED_AT}").alias("completed_at"),
     )
-    return into_store(pairs, store, "pair_halves", lambda change, batch: change.append(PAIRED, batch))
+    return into_store(
+        pairs, store, "pair_halves", lambda change, batch: change.append(PAIRED, batch)
+    )
 
 
 def alert_on_orphans(
@@ -72,29 +81,43 @@ def alert_on_orphans(
     outer join's state, which would pair all copies of a key and could not be flushed at the end.
     """
     layout = streams.layout
-    first, second = layout.group_names
-    sibling = F.when(F.col(GROUP) == first, second).otherwise(first)
     row = [GROUP, *layout.piece_key, STORED_AT]
+    first, second = layout.group_names
+    expectation = {
+        "awaited": F.when(F.col(GROUP) == first, second).otherwise(first),
+        "due_at": F.col(STORED_AT) + F.lit(patience),
+        "unpaired": F.lit(1).cast("long"),
+    }
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        rows = batch.withColumn("unpaired", F.lit(1))
-        if WAITING in change:
-            rows = rows.union(change.read(WAITING).select(*rows.columns))
-        rows = materialize(rows.groupBy(*row).agg(F.sum("unpaired").alias("unpaired")))
-        seekers = rows.withColumn("awaited", sibling)
-        offers = rows.select(*row).withColumnRenamed(GROUP, "awaited")
-        matched = nearest_events(seekers, offers, ["awaited", *layout.piece_key], STORED_AT, patience)
-        unpaired = F.when(F.coalesce("earlier", "later").isNull(), F.col("unpaired")).otherwise(0)
-        due_at = F.col(STORED_AT) + F.lit(patience)
-        is_overdue = _is_overdue(change, rows)
-        relevant = materialize(
-            matched.select(*row, "awaited", due_at.alias("due_at"), unpaired.alias("unpaired"))
-            .where(~is_overdue | (F.col("unpaired") > 0))
-        )
-        change.append(ALERTS, _alerts(relevant.where(is_overdue), layout))
-        change.replace(WAITING, relevant.where(~is_overdue))
-
-    return into_store(streams.stacked(STORED_AT).select(*row), store, "alert_on_orphans", apply)
+        rows = batch.unionByName(change.read(WAITING)) if WAITING in change else batch
+        is_overdue = _is_overdue(change, batch)
+        doubtful = materialize(_doubtful_keys(rows, layout, patience))
+        copies = rows.groupBy(*row, "awaited", "due_at").agg(F.sum("unpaired").alias("unpaired"))
+        suspects = materialize(copies.join(doubtful, layout.piece_key, "left_semi"))
+        examined = _clear_paired(suspects, layout, patience)
+        paired = rows.join(doubtful, layout.piece_key, "left_anti").withColumn("unpaired", F.lit(0))
+        change.append(ALERTS, _alerts(examined.where(is_overdue), layout))
+        change.replace(WAITING, examined.unionByName(paired).where(~is_overdue))
+
+    arrivals = streams.stacked(STORED_AT).select(*row).withColumns(expectation)
+    return into_store(arrivals, store, "alert_on_orphans", apply)
+
+
+def _doubtful_keys(rows: DataFrame, layout: Layout, patience: timedelta) -> DataFrame:
+    """All but the usual keys, which both groups got with every copy inside one wait."""
+    of_first_group = F.count_if(F.col(GROUP) == layout.group_names[0])
+    is_prompt = F.max(STORED_AT) - F.min(STORED_AT) <= F.lit(patience)
+    is_usual = (of_first_group.between(1, F.count("*") - 1) & is_prompt).alias("is_usual")
+    return rows.groupBy(*layout.piece_key).agg(is_usual).where("NOT is_usual").drop("is_usual")
+
+
+def _clear_paired(rows: DataFrame, layout: Layout, patience: timedelta) -> DataFrame:
+    """``rows`` with ``unpaired`` set to 0 where a partner arrived within the wait."""
+    offers = rows.select(F.col(GROUP).alias("awaited"), *layout.piece_key, STORED_AT)
+    matched = nearest_events(rows, offers, ["awaited", *layout.piece_key], STORED_AT, patience)
+    unpaired = F.when(F.coalesce("earlier", "later").isNull(), F.col("unpaired")).otherwise(0)
+    return matched.withColumn("unpaired", unpaired).select(*rows.columns)
 
 
 def end_waits(store: Store, layout: Layout) -> None:

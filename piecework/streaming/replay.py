@@ -39,7 +39,9 @@ def replay(
         for name, rows in tables.items():
             _deliver(rows.where(is_due), inboxes[name], number)
         streams = {
-            name: spark.readStream.schema(rows.schema).parquet(inboxes[name], recursiveFileLookup=True)
+            name: spark.readStream.schema(rows.schema).parquet(
+                inboxes[name], recursiveFileLookup=True
+            )
             for name, rows in tables.items()
         }
         job(streams).trigger(availableNow=True).start().awaitTermination()

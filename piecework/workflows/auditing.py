@@ -42,7 +42,9 @@ def audit_version(snapshot: Snapshot, layout: Layout) -> DataFrame:
             piece_name=piece_name(F.lit(group.name)),
             record_count=F.sum(group.count_column),
             missing_count=F.count_if(~audit.holds(group)),
-            unexplained_count=F.count_if(~audit.holds(group) & (F.col(f"_removed_{group.name}") == 0)),
+            unexplained_count=F.count_if(
+                ~audit.holds(group) & (F.col(f"_removed_{group.name}") == 0)
+            ),
         )
         for group in layout.groups
     )

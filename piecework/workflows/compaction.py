@@ -16,12 +16,9 @@ SMALL_FILE_BYTES = 2**20
 
 def file_inventory(snapshot: Snapshot, layout: Layout) -> DataFrame:
     """Per piece with rows: its ``files``, how many are ``small_files``, and their ``bytes``."""
-    files = union_all(
-        snapshot.read(group, with_files=True).withColumn(GROUP, F.lit(group))
-        for group in layout.group_names
-    ).select(GROUP, FRAGMENT, "file_path", "file_size")
+    files = (snapshot.files(group).withColumn(GROUP, F.lit(group)) for group in layout.group_names)
     return (
-        files.distinct()
+        union_all(files)
         .groupBy(GROUP, FRAGMENT)
         .agg(
             F.count("*").alias("files"),
@@ -56,15 +53,17 @@ def compact(store: Store, layout: Layout, target_bytes: int = TARGET_FILE_BYTES)
 
 
 def compaction_report(before: Snapshot, after: Snapshot, layout: Layout) -> DataFrame:
-    """Per piece: its rows, keys and key range after a compaction, and its files before and after."""
+    """Per piece: rows, keys and key range after a compaction, and files before and after it."""
     column = layout.range_column
     report = (
         read_pieces(after, layout)
         .stacked()
-        .groupBy(piece_name())
+        .groupBy(piece_name(), *layout.key)
+        .count()
+        .groupBy(PIECE)
         .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct(*layout.key).alias("key_count"),
+            F.sum("count").alias("record_count"),
+            F.count("*").alias("key_count"),
             F.min(column).alias(f"min_{column}"),
             F.max(column).alias(f"max_{column}"),
         )

@@ -57,8 +57,8 @@ def apply_requests(change: Transaction, layout: Layout, requests: DataFrame) ->
 
     def remove_from(group: str) -> DataFrame:
         def with_claims(rows: DataFrame) -> DataFrame:
-            own = readings.where(F.col(GROUP) == group)
-            return rows.join(own, layout.piece_key, "left").join(vehicles, layout.range_column, "left")
+            by_key = rows.join(readings.where(F.col(GROUP) == group), layout.piece_key, "left")
+            return by_key.join(vehicles, layout.range_column, "left")
 
         touched = change.detach(group, lambda rows: with_claims(rows).where(request_id.isNotNull()))
         change.append(group, with_claims(touched).where(request_id.isNull()))

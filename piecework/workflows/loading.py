@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from piecework.functions import clock
 from piecework.layout import FRAGMENT, Layout
@@ -17,11 +18,11 @@ from piecework.operators.fragment import (
     split,
     split_rows,
 )
-from piecework.operators.keyed import absent_from, first_per_key, lookup
+from piecework.operators.keyed import absent_from, first_per_key
 from piecework.rules import TableRules
 from piecework.sources.pieces import append_pieces, read_pieces, replace_pieces, stamped
 from piecework.sources.scratch import materialize
-from piecework.sources.store import Snapshot, Store, Transaction
+from piecework.sources.store import Snapshot, Store, Transaction, no_rows
 
 SOURCE = "Source"
 COUNTS = "Counts"
@@ -78,7 +79,9 @@ def load_messages(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame
     """
     with store.transaction() as change:
         messages = _unseen(feed, change, OUTCOMES)
-        judged = materialize(admission.judge_rows(messages, change.read(SOURCE), rules, ARRIVAL_ORDER))
+        judged = materialize(
+            admission.judge_rows(messages, change.read(SOURCE), rules, ARRIVAL_ORDER)
+        )
         is_loaded = F.col("outcome") == "loaded"
         change.append(SOURCE, judged.where(is_loaded))
         change.append(QUARANTINE, judged.where(~is_loaded))
@@ -95,7 +98,9 @@ def upsert(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
     key = list(rules.key)
     with store.transaction() as change:
         change.append(QUARANTINE, admission.invalid_rows(_unseen(feed, change, QUARANTINE), rules))
-        updates = materialize(admission.judge_updates(feed, change.read(SOURCE), rules, ARRIVAL_ORDER))
+        updates = materialize(
+            admission.judge_updates(feed, change.read(SOURCE), rules, ARRIVAL_ORDER)
+        )
         change.delete(SOURCE, updates.where(F.col("merge_action") == "updated").select(*key))
         change.append(SOURCE, updates)
     merged = change.read(SOURCE).join(updates.select(*key, "merge_action"), key, "left")
@@ -104,18 +109,21 @@ def upsert(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
 
 def _unseen(feed: DataFrame, snapshot: Snapshot, ledger: str) -> DataFrame:
     """Each message of the feed once, except those that the ``ledger`` table already lists."""
-    messages = feed.distinct()
-    return absent_from(messages, snapshot.read(ledger), [MESSAGE]) if ledger in snapshot else messages
+    if ledger not in snapshot:
+        return feed.distinct()
+    return absent_from(materialize(feed.distinct()), snapshot.read(ledger), [MESSAGE])
 
 
 def append_readings(store: Store, feed: DataFrame, rules: TableRules, layout: Layout) -> None:
-    """Add the feed's new keys to all groups of the stored pieces at once, touching no stored file."""
+    """Add the feed's new keys to all groups of the stored pieces at once, rewriting nothing."""
     with store.transaction() as change:
         new = _new_readings(change, feed, rules, layout)
         append_pieces(change, split(new, layout).map(stamped))
 
 
-def _new_readings(snapshot: Snapshot, feed: DataFrame, rules: TableRules, layout: Layout) -> DataFrame:
+def _new_readings(
+    snapshot: Snapshot, feed: DataFrame, rules: TableRules, layout: Layout
+) -> DataFrame:
     """The earliest valid message of each key that lies in a range and that no piece has yet."""
     eligible = feed.where(rules.is_valid() & home_fragment(layout).isNotNull())
     firsts = materialize(first_per_key(eligible, layout.key, ARRIVAL_ORDER))
@@ -123,26 +131,27 @@ def _new_readings(snapshot: Snapshot, feed: DataFrame, rules: TableRules, layout
 
 
 def append_by_day(store: Store, feed: DataFrame, rules: TableRules, layout: Layout) -> DataFrame:
-    """As ``append_readings``, with one transaction per day of receipt; returns ``intake_history``."""
+    """As ``append_readings``, one transaction per day of receipt; returns ``intake_history``."""
     dated = feed.withColumn("received_day", F.col("received_at").cast("date"))
     days = sorted(day for (day,) in dated.select("received_day").distinct().collect())
     # A key goes to its earliest message, so one look at the stored keys settles all the days.
     new = materialize(_new_readings(store.snapshot(), dated, rules, layout), ["received_day"])
-    for day in days:
-        arrivals = new.where(F.col("received_day") == clock.calendar_day(day))
-        counts = fragment_counts(split_rows(arrivals, layout), layout).select(
-            clock.calendar_day(day).alias("received_day"), FRAGMENT, F.col("record_count").alias("added_count")
-        )
+    for day in map(clock.calendar_day, days):
+        arrivals = new.where(F.col("received_day") == day)
+        added = fragment_counts(split_rows(arrivals, layout), layout).toDF(FRAGMENT, "added_count")
         with store.transaction() as change:
             append_pieces(change, split(arrivals, layout).map(stamped))
-            change.append(INTAKE, counts)
+            change.append(INTAKE, added.withColumn("received_day", day))
     return intake_history(store.snapshot(), layout)
 
 
 def intake_history(snapshot: Snapshot, layout: Layout) -> DataFrame:
     """Per day and fragment: the readings added, and the total that the stored pieces then had."""
-    columns = f"received_day date, {FRAGMENT} string, added_count bigint"
-    ledger = snapshot.read(INTAKE) if INTAKE in snapshot else snapshot.store.spark.createDataFrame([], columns)
+    if INTAKE in snapshot:
+        ledger = snapshot.read(INTAKE)
+    else:
+        columns = StructType.fromDDL(f"received_day date, {FRAGMENT} string, added_count bigint")
+        ledger = no_rows(snapshot.store.spark, columns)
     days = ledger.groupBy("received_day", FRAGMENT).agg(F.sum("added_count").alias("added_count"))
     newest_first = Window.partitionBy(FRAGMENT).orderBy(F.desc("received_day"))
     added_later = F.sum("added_count").over(newest_first) - F.col("added_count")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from piecework.layout import FRAGMENT, GROUP, KeyRange, Layout, Pieces, first_overlap
 from piecework.operators import mending
-from piecework.operators.fragment import UNPLACED, home_fragment
-from piecework.operators.keyed import union_all
+from piecework.operators.fragment import UNPLACED, home_fragment, split_columns
+from piecework.operators.keyed import lookup, union_all
 from piecework.operators.ranges import Between, range_join
 from piecework.sources.pieces import read_pieces, replace_pieces
 from piecework.sources.scratch import materialize
@@ -34,7 +34,8 @@ def refragment(store: Store, pieces: Pieces, ranges: DataFrame, between: Between
     Returns the rows and distinct values that went from each old fragment to each new one. The new
     pieces are published only if they hold exactly that many rows.
     """
-    moved = _place(pieces.map(lambda r: r.withColumnRenamed(FRAGMENT, "old_fragment")), ranges, between)
+    leaving = pieces.map(lambda rows: rows.withColumnRenamed(FRAGMENT, "old_fragment"))
+    moved = _place(leaving, ranges, between)
     all_moved, is_placed = moved.stacked_whole(), F.col(FRAGMENT).isNotNull()
     movements = all_moved.groupBy(
         GROUP, "old_fragment", F.coalesce(FRAGMENT, F.lit(UNPLACED)).alias("new_fragment")
@@ -61,8 +62,14 @@ def _place(pieces: Pieces, ranges: DataFrame, between: Between) -> Pieces:
 def _verify_counts(change: Transaction, layout: Layout) -> None:
     planned = change.read(MOVEMENTS).select(GROUP, "new_fragment", "record_count")
     stored = read_pieces(change, layout).stacked().select(GROUP, FRAGMENT, F.lit(-1))
-    balance = planned.union(stored).groupBy(GROUP, "new_fragment").agg(F.sum("record_count").alias("off"))
-    if not balance.where((F.col("new_fragment") != UNPLACED) & (F.col("off") != 0)).isEmpty():
+    mismatches = (
+        planned.union(stored)
+        .where(F.col("new_fragment") != UNPLACED)
+        .groupBy(GROUP, "new_fragment")
+        .agg(F.sum("record_count").alias("shortfall"))
+        .where(F.col("shortfall") != 0)
+    )
+    if not mismatches.isEmpty():
         raise VerificationError("the new pieces do not hold the rows that were moved")
 
 
@@ -73,9 +80,10 @@ def regroup(store: Store, pieces: Pieces, layout: Layout) -> Pieces:
     belong together. All rows of the other keys go to ``Irregular``.
     """
     key = layout.piece_key
-    irregular = materialize(mending.irregular_keys(pieces))
-    regular = pieces.map(lambda rows: rows.join(irregular, key, "left_anti"))
+    merged = materialize(mending.merge_keys(pieces))
+    regular = merged.where(F.col("reason").isNull())
+    irregular = merged.where(F.col("reason").isNotNull()).select(*key, "reason")
     with store.transaction() as change:
-        replace_pieces(change, mending.regroup(regular, layout))
-        change.replace(IRREGULAR, pieces.stacked_whole().join(irregular, key))
+        replace_pieces(change, Pieces(layout, split_columns(regular, layout, [FRAGMENT])))
+        change.replace(IRREGULAR, lookup(pieces.stacked_whole(), irregular, key))
     return read_pieces(change, layout)

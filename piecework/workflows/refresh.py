@@ -5,50 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from piecework.functions import clock
 from piecework.functions.logic import any_of
 from piecework.layout import FRAGMENT, Pieces
 from piecework.operators.audit import orphan_report
-from piecework.operators.keyed import tally
+from piecework.operators.fragment import count_rows
+from piecework.operators.keyed import tally, union_all
 from piecework.operators.rebuild import join_partners, rebuild
 from piecework.sources import scratch
-from piecework.sources.pieces import append_pieces
+from piecework.sources.pieces import append_pieces, read_pieces
 from piecework.sources.store import Store, Transaction
 from piecework.workflows.auditing import REBUILT, REPORT
 
 HISTORY = "RefreshHistory"
 
-_LAST_STEP = "last_refresh"
+_PROGRESS = "refresh"
 
 
-def refresh(store: Store, step: int, arrivals: Pieces) -> None:
+def refresh(store: Store, step: int, arrivals: Pieces, time: str) -> None:
     """Take in the rows of one numbered step. A step that is already done changes nothing.
 
-    Only keys that the arrivals touch are joined and audited again. New pairs are appended to
-    ``Rebuilt``, ``Report`` is brought up to date, and the step's figures go to ``RefreshHistory``.
+    New pairs are appended to ``Rebuilt``, ``Report`` is brought up to date, and the step's figures
+    go to ``RefreshHistory``. ``time`` is the key's time column: a row newer than all stored ones
+    can have no stored partner, so only the few late arrivals are looked up.
     """
-    if step <= store.snapshot().marks.get(_LAST_STEP, 0):
+    progress = store.snapshot().marks.get(_PROGRESS, {"step": 0, "newest": -1})
+    if step <= progress["step"]:
         return
-    layout, key = arrivals.layout, arrivals.layout.piece_key
+    layout, key, micros = arrivals.layout, arrivals.layout.piece_key, clock.micros(F.col(time))
     with scratch.scope(), store.transaction() as change:
-        if _LAST_STEP not in change.marks:
+        if _PROGRESS not in change.marks:
             _start_empty(change, arrivals)
-        keys = scratch.materialize(arrivals.stacked().select(*key).distinct())
-        touched = _with_earlier_rows(change, arrivals, keys)
+        stored, reported = read_pieces(change, layout), change.read(REPORT)
         append_pieces(change, arrivals)
+        late = arrivals.stacked().where(micros <= progress["newest"])
+        late_keys = scratch.materialize(late.select(*key).distinct())
+        earlier = stored.map(lambda rows: rows.join(late_keys, key, "left_semi"))
+        touched = _together(earlier, arrivals)
 
         has_new_row = any_of(F.col(f"_new_{group}") for group in layout.group_names)
         change.append(REBUILT, join_partners(touched).where(has_new_row))
-        reported = change.read(REPORT)
-        change.replace(REPORT, reported.join(keys, key, "left_anti").union(orphan_report(touched)))
-
-        figures = {
-            "arrived_count": arrivals.stacked(),
-            "rebuilt_count": change.read(REBUILT),
-            "orphan_count": change.read(REPORT),
-            "healed_count": reported.join(change.read(REPORT).select(*key).distinct(), key, "left_anti"),
-        }
-        change.append(HISTORY, tally(figures, key=[]).select(F.lit(step).alias("step"), "*"))
-        change.marks[_LAST_STEP] = step
+        untouched = reported.join(late_keys, key, "left_anti")
+        change.replace(REPORT, untouched.unionByName(orphan_report(touched)))
+        arrived, newest = arrivals.stacked().agg(F.count("*"), F.max(micros)).first()
+        figures = _figures(reported, change.read(REPORT), change.read(REBUILT), key)
+        leading = F.lit(step).alias("step"), F.lit(arrived).cast("long").alias("arrived_count")
+        change.append(HISTORY, figures.select(*leading, "*"))
+        change.marks[_PROGRESS] = {"step": step, "newest": max(newest or 0, progress["newest"])}
 
 
 def _start_empty(change: Transaction, arrivals: Pieces) -> None:
@@ -60,12 +63,22 @@ def _start_empty(change: Transaction, arrivals: Pieces) -> None:
     change.create(REPORT, orphan_report(arrivals).schema)
 
 
-def _with_earlier_rows(change: Transaction, arrivals: Pieces, keys: DataFrame) -> Pieces:
-    """The arrivals and the stored rows under the same ``keys``, flagged ``_new_<group>`` or not."""
+def _together(earlier: Pieces, arrivals: Pieces) -> Pieces:
+    """The rows of both, told apart by a flag ``_new_<group>``."""
 
     def combined(group: str) -> DataFrame:
-        earlier = change.read(group).join(keys, keys.columns, "left_semi")
-        flagged = arrivals[group].withColumn(f"_new_{group}", F.lit(True))
-        return flagged.unionByName(earlier.withColumn(f"_new_{group}", F.lit(False)))
+        old = earlier[group].withColumn(f"_new_{group}", F.lit(False))
+        return old.unionByName(arrivals[group].withColumn(f"_new_{group}", F.lit(True)))
 
     return Pieces(arrivals.layout, {group: combined(group) for group in arrivals.frames})
+
+
+def _figures(before: DataFrame, after: DataFrame, rebuilt: DataFrame, key: list[str]) -> DataFrame:
+    """The sizes of the rebuild and the report, and the orphans that have left the report."""
+    healed = F.when(F.col("orphan_count") == 0, F.col("_before"))
+    reports = tally({"_before": before, "orphan_count": after}, key)
+    parts = union_all(
+        [count_rows(rebuilt, "rebuilt_count"), reports.withColumn("healed_count", healed)]
+    )
+    names = ("rebuilt_count", "orphan_count", "healed_count")
+    return parts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))

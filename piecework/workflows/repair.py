@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from piecework.layout import FRAGMENT, GROUP, ColumnGroup, Layout, Pieces, piece_name
 from piecework.operators import mending
-from piecework.operators.compare import content_diff
-from piecework.operators.fragment import home_fragment, split_rows
-from piecework.operators.keyed import absent_from, last_per_key, subtract_rows
+from piecework.operators.compare import digest
+from piecework.operators.fragment import split_rows
+from piecework.operators.keyed import absent_from, last_per_key
+from piecework.operators.rebuild import rebuild
 from piecework.sources.pieces import read_pieces, replace_pieces, stamped
 from piecework.sources.scratch import materialize
 from piecework.sources.store import Store
@@ -23,7 +24,7 @@ class VerificationError(RuntimeError):
 
 
 def restore(store: Store, layout: Layout, group: ColumnGroup, copies: DataFrame) -> DataFrame:
-    """Put back the copy with the latest ``deleted_at`` of each key the group lacks; return those."""
+    """Put back, and return, the latest copy by ``deleted_at`` of each key that the group lacks."""
     latest = materialize(last_per_key(copies, layout.piece_key, ["deleted_at", *group.columns]))
     with store.transaction() as change:
         missing = absent_from(latest, change.read(group.name), layout.piece_key)
@@ -49,25 +50,20 @@ def repair_from_source(store: Store, layout: Layout, source: DataFrame) -> DataF
             removed[group] = change.delete(group, wrong)
             change.append(group, stamped(expected.join(wanted, layout.piece_key, "left_semi")))
         change.append(REPLACED, Pieces(layout, removed).stacked_whole())
-        if not content_diff(expected, read_pieces(change, layout)).isEmpty():
+        rebuilt, checksum = rebuild(read_pieces(change, layout)), digest(layout.columns)
+        found, wanted = rebuilt.agg(checksum).union(expected.agg(checksum)).collect()
+        if found != wanted:
             raise VerificationError("the repaired pieces do not rebuild to the source")
     return plan.select(piece_name(), *layout.key, "stored_rows", "repair_action")
 
 
 def tidy(store: Store, pieces: Pieces, arrival: str) -> Pieces:
-    """Store the pieces with every key once and at home; other rows go to ``SetAside``.
-
-    Rows set aside carry the fragment where they belong, which is null for those in no range.
-    """
-    layout = pieces.layout
+    """Store the pieces with every key once and at home; the other rows go to ``SetAside``."""
+    kept, set_aside = mending.tidy(pieces, arrival)
     with store.transaction() as change:
-        replace_pieces(change, mending.tidy(pieces, arrival))
-        kept = read_pieces(change, layout)
-        everything = pieces.stacked(arrival).withColumn(FRAGMENT, home_fragment(layout))
-        reason = F.when(F.col(FRAGMENT).isNull(), "no_range").otherwise("surplus_copy")
-        surplus = subtract_rows(everything, kept.stacked(arrival))
-        change.append(SET_ASIDE, surplus.withColumn("reason", reason))
-    return kept
+        replace_pieces(change, kept)
+        change.append(SET_ASIDE, set_aside.stacked_whole())
+    return read_pieces(change, pieces.layout)
 
 
 def apply_corrections(store: Store, layout: Layout, corrections: DataFrame) -> DataFrame:
@@ -78,7 +74,10 @@ def apply_corrections(store: Store, layout: Layout, corrections: DataFrame) -> D
     """
     resolved = mending.resolve_corrections(corrections, layout)
     moves = resolved.dropna(subset=["target_fragment"]).withColumnRenamed("old_vin", "vin")
-    rekeyed = {"vin": F.coalesce("final_vin", "vin"), FRAGMENT: F.coalesce("target_fragment", FRAGMENT)}
+    rekeyed = {
+        "vin": F.coalesce("final_vin", "vin"),
+        FRAGMENT: F.coalesce("target_fragment", FRAGMENT),
+    }
     with store.transaction() as change:
         sizes = read_pieces(change, layout).stacked().groupBy("vin").count()
         for group in layout.group_names:

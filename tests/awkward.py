@@ -26,7 +26,9 @@ VINS = [
     "",
 ]
 PLACES = ["Quay", "quay", "Quay ", "Café", "Café", 'Yard, "Gate 4"', "", "x" * 100]
-ODD_FRAGMENTS = ["", "h3", "H3 ", "H1", "H3", "H10", "none", "007", "Hé/3=%*", "_H", "H1_Diagnostic"]
+ODD_FRAGMENTS = [
+    "", "h3", "H3 ", "H1", "H3", "H10", "none", "007", "Hé/3=%*", "_H", "H1_Diagnostic"
+]
 MOMENTS = [
     datetime(1969, 12, 31, 23, 55),
     datetime(2025, 3, 9, 1, 55),
@@ -35,7 +37,7 @@ MOMENTS = [
 ]
 TICK = timedelta(microseconds=1)
 STEPS = [timedelta(seconds=s) + t for s in (0, 1, 2, 300, 600) for t in (timedelta(), TICK)]
-DELAYS = [*STEPS, -timedelta(minutes=10), timedelta(minutes=65), timedelta(minutes=70), timedelta(7)]
+DELAYS = [*STEPS, *(timedelta(minutes=m) for m in (-10, 65, 70)), timedelta(days=7)]
 HEADER = "ts,vin,speed,fuel_level,location_name,engine_temp"
 
 # Export lines, most of them damaged on purpose.
@@ -54,7 +56,10 @@ EXPORT_LINES = [
     "2025-02-25 16:38:12.744," + "\U0001f69a" * 20 + ",1,2," + "é" * 100 + ",3",
     '2025-02-25 16:38:12.744,VIN1,1,2,"' + '""' * 100 + '",3',
     '2025-02-25 16:38:12.744,VIN1,1,2,"' + 'a""' * 20_000 + '",3',
-    *(f"2025-02-25 16:38:12.744,VIN1,1,2,{place},3" for place in ('a"b', '"a"b', '"a', '""', ' "a"')),
+    *(
+        f"2025-02-25 16:38:12.744,VIN1,1,2,{place},3"
+        for place in ('a"b', '"a"b', '"a', '""', ' "a"')
+    ),
     *(f"2025-02-25 16:38:12.744,{vin},1,2,Quay,3" for vin in ("", "V" * 21, "a,b")),
     *(
         f"2025-02-25 16:38:12.744,VIN1,1,2,Quay,{number}"
@@ -105,7 +110,8 @@ def _pieces(dice: _Dice, logs: list[tuple], own: slice) -> list[tuple]:
     rows = []
     for ts, vin, *measures in logs + strays:
         for _ in range(dice.choice([0, 0, 1, 1, 1, 1, 2, 3])):
-            fragment = _home(vin) if _home(vin) and dice.random() < 0.9 else dice.choice(ODD_FRAGMENTS)
+            is_at_home = _home(vin) and dice.random() < 0.9
+            fragment = _home(vin) if is_at_home else dice.choice(ODD_FRAGMENTS)
             values = dice.holed(tuple(measures) if dice.random() < 0.85 else dice.measures())
             row = (fragment, ts, vin, *values[own], ts + dice.choice(DELAYS))
             rows += [row] * dice.choice([1, 1, 1, 1, 1, 2])
@@ -134,7 +140,9 @@ def _delete_requests(dice: _Dice, stored: list[tuple]) -> list[tuple]:
         fragment, ts, vin, *_ = dice.choice(stored[:120])
         kind = dice.choice(["reading"] * 16 + ["vehicle", "Vehicle", "other"])
         group = dice.choice(["Operational", "Diagnostic", "operational"])
-        rows.append((request_id, kind, *dice.holed((fragment, group, vin, ts)), dice.choice(MOMENTS)))
+        rows.append(
+            (request_id, kind, *dice.holed((fragment, group, vin, ts)), dice.choice(MOMENTS))
+        )
     return rows
 
 

@@ -9,7 +9,7 @@ from itertools import combinations, count
 
 
 def batch_outcomes(feed: Iterable[tuple], stored_keys: Iterable[tuple]) -> list[tuple]:
-    """Offer batches one by one. Feed rows are a batch id and the six columns; keys are (ts, vin)."""
+    """Offer batches one by one. Rows are a batch id and the six columns; keys are (ts, vin)."""
     batches = defaultdict(list)
     for batch_id, *reading in feed:
         batches[batch_id].append(reading)

@@ -30,7 +30,9 @@ def drop(*numbers):
 
 
 def alter(number, column, value):
-    return lambda rows: rows.withColumn(column, F.when(is_reading(number), value).otherwise(rows[column]))
+    return lambda rows: rows.withColumn(
+        column, F.when(is_reading(number), value).otherwise(rows[column])
+    )
 
 
 def repeat(number):

@@ -17,8 +17,12 @@ def test_job_parameters_become_typed_options():
 
 
 def test_job_runs_and_its_result_is_stored_and_shown(spark, tmp_path, capsys):
-    arguments = ["loss_summary", "--data-dir", supplied("sf0.001"), "--result-dir", str(tmp_path / "r")]
+    arguments = [
+        "loss_summary", "--data-dir", supplied("sf0.001"), "--result-dir", str(tmp_path / "r")
+    ]
     cli.main([*arguments, "--output-dir", str(tmp_path / "store")])
     assert "H3_Operational" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path / "r")).columns == ["missing_fragment", "error_type", "error_count"]
+    assert spark.read.parquet(str(tmp_path / "r")).columns == [
+        "missing_fragment", "error_type", "error_count"
+    ]
     assert (tmp_path / "store" / "Summary").is_dir()

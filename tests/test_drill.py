@@ -62,7 +62,8 @@ def test_deletion_leaves_the_files_of_other_pieces_alone(standard_run):
             )
             own = {path for path in before if f"fragment_name={fragment}/" in path}
             assert (own <= after) == ((fragment, group.name) != ("H3", "Operational"))
-            assert pq.read_schema(min(own).removeprefix("file://")).names == LAYOUT.columns_of(group)
+            columns_in_file = pq.read_schema(min(own).removeprefix("file://")).names
+            assert columns_in_file == LAYOUT.columns_of(group)
 
 
 def test_generated_readings_are_uniform_and_independent(standard_run):
@@ -112,7 +113,9 @@ def test_crashed_drill_resumes_without_redoing_or_deleting_more(spark, store, mo
 
 def test_new_drill_replaces_the_last_one(spark, store):
     source = logs(spark, SMALL_FLEET)
-    drill.run_drill(store, source, RULES, LAYOUT, STANDARD_DAMAGE, keep_source=True, stop_after="delete")
+    drill.run_drill(
+        store, source, RULES, LAYOUT, STANDARD_DAMAGE, keep_source=True, stop_after="delete"
+    )
     second = drill.run_drill(store, source, RULES, LAYOUT, drill.Damage("H1", "Diagnostic", rows=2))
     assert_same_rows(second.read("Summary"), [("H1_Diagnostic", "Missing Diagnostic Record", 2)])
     assert "Source" not in second
@@ -130,6 +133,7 @@ def test_drill_refuses_bad_input_before_storing_anything(spark, store):
 
 def test_rejected_load_leaves_empty_readable_pieces(spark, store, tmp_path):
     data_dir = write_tables(tmp_path / "in", {"vehicle_logs": [*SMALL_FLEET, reading("V" * 21)]})
-    assert [row.record_count for row in load_and_fragment(spark, data_dir, store.root).collect()] == [0] * 13
+    counts = load_and_fragment(spark, data_dir, store.root).collect()
+    assert [row.record_count for row in counts] == [0] * 13
     piece = read_piece(store.snapshot(), "H1", "Diagnostic")
     assert (piece.columns, piece.count()) == (["ts", "vin", "engine_temp"], 0)

@@ -47,13 +47,15 @@ def data_dirs(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, data_dirs):
-    """The jobs of all selected tests. On tables this small they mostly wait, so several run at once."""
+    """The jobs of all selected tests. On small tables they mostly wait, so several run at once."""
 
     def run(job, dataset):
         result = jobs()[job](spark, data_dirs[dataset])
         return result.dtypes, result.collect()
 
-    selected = (test.callspec.params for test in request.session.items if test.module is request.module)
+    selected = (
+        test.callspec.params for test in request.session.items if test.module is request.module
+    )
     cases = dict.fromkeys((test["job"], test["dataset"]) for test in selected)
     pool = ThreadPoolExecutor(5)
     yield {case: pool.submit(run, *case) for case in cases}
@@ -94,7 +96,9 @@ def test_generated_table_is_as_large_as_the_source(rows, ask):
 @of_job("load_table")
 def test_batches_fare_as_if_offered_one_by_one(rows, ask):
     feed = ask("SELECT * EXCLUDE (message_id, received_at) FROM reading_feed")
-    assert_same_rows(rows, brute_force.batch_outcomes(feed, ask("SELECT ts, vin FROM vehicle_logs")))
+    assert_same_rows(
+        rows, brute_force.batch_outcomes(feed, ask("SELECT ts, vin FROM vehicle_logs"))
+    )
 
 
 @of_job("loss_incidents")
@@ -209,7 +213,8 @@ def test_sampled_rate_is_within_five_standard_errors(rows, ask):
         drawn = row.sample_count
         assert abs(drawn - 0.05 * size) <= 5 * sqrt(0.05 * size) + 1
         if drawn:
-            assert abs(row.loss_estimate - share) <= 5 * sqrt(share * (1 - share) / drawn) + 3 / drawn
+            standard_error = sqrt(share * (1 - share) / drawn)
+            assert abs(row.loss_estimate - share) <= 5 * standard_error + 3 / drawn
         else:
             assert row.loss_estimate is None
 
@@ -218,7 +223,8 @@ def test_sampled_rate_is_within_five_standard_errors(rows, ask):
 def test_lag_percentiles_are_close_in_rank(rows, ask):
     lags = dict(ask("""
         SELECT fragment_name, list(lag ORDER BY lag) FROM (
-            SELECT fragment_name, abs(epoch_us(min(o.stored_at)) - epoch_us(min(d.stored_at))) AS lag
+            SELECT fragment_name,
+                   abs(epoch_us(min(o.stored_at)) - epoch_us(min(d.stored_at))) AS lag
             FROM operational_pieces o JOIN diagnostic_pieces d USING (fragment_name, vin, ts)
             GROUP BY fragment_name, vin, ts
         ) GROUP BY 1"""))
@@ -285,7 +291,9 @@ def test_every_later_reading_gets_a_risk(rows, ask):
 def test_forecast_follows_the_least_squares_line(rows, ask):
     ((first, last),) = ask("SELECT min(ts)::DATE, max(ts)::DATE FROM vehicle_logs")
     assert len({row[:2] for row in rows}) == len(rows) == (4 * 14 if first else 0)
-    daily = Counter(ask(f"SELECT fragment_name, ts::DATE FROM ({result_sql('fragment_horizontal')})"))
+    daily = Counter(
+        ask(f"SELECT fragment_name, ts::DATE FROM ({result_sql('fragment_horizontal')})")
+    )
     for fragment in {row.fragment_name for row in rows}:
         days = range((last - first).days + 1)
         counts = [daily[fragment, first + timedelta(day)] for day in days]

@@ -53,7 +53,8 @@ def test_scaled_bounds_widen_with_the_numbers():
 
 
 def test_every_value_finds_its_range_among_many_with_gaps(spark):
-    ranges = [KeyRange(f"R{n}", f"{n}2", f"{n}6") for n in (7, 1, 4, 3, 9)] + [KeyRange("X", "5", "2")]
+    ranges = [KeyRange(f"R{n}", f"{n}2", f"{n}6") for n in (7, 1, 4, 3, 9)]
+    ranges.append(KeyRange("backwards", "5", "2"))
     values = [f"{n:02d}" for n in range(100)]
     home = home_fragment(replace(LAYOUT, ranges=tuple(ranges)))
     found = frame(spark, "vin string", [(value,) for value in values]).select("vin", home)

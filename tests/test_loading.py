@@ -100,7 +100,9 @@ def test_plain_csv_files_are_loaded_and_bad_lines_kept(spark, store, tmp_path):
     # Made up for the test: a line cut short in transfer.
     bad = "2025-03-12 08:01:00.000,VIN0"
     (tmp_path / "csv").mkdir()
-    (tmp_path / "csv" / "week 1+2.csv").write_bytes("\r\n".join([HEADER, good, "", bad]).encode("utf-8-sig"))
+    (tmp_path / "csv" / "week 1+2.csv").write_bytes(
+        "\r\n".join([HEADER, good, "", bad]).encode("utf-8-sig")
+    )
     imported = load_export_files(spark, "", store.root, csv_dir=str(tmp_path / "csv"))
     assert_same_rows(imported, [("week 1+2.csv", *reading(1))])
     assert_same_rows(store.read("MalformedLines"), [("week 1+2.csv", bad)])

@@ -39,11 +39,13 @@ def stored(store):
     return read_pieces(store.snapshot(), LAYOUT)
 
 
-def test_remaining_and_removed_rows_make_up_the_input_after_any_number_of_runs(spark, store, data_dir, found):
+def test_remaining_and_removed_rows_make_up_the_input_after_any_number_of_runs(
+    spark, store, data_dir, found
+):
     for _ in range(2):
         maintenance.delete_by_keys(spark, data_dir, store.root)
-        removed = bag(store.read("Removed"))
-        assert removed and removed + bag(stored(store).stacked_whole()) == bag(found.stacked_whole())
+        removed, remaining = bag(store.read("Removed")), bag(stored(store).stacked_whole())
+        assert removed and removed + remaining == bag(found.stacked_whole())
 
 
 def test_erased_vehicles_are_in_no_file_of_the_output(spark, store, data_dir, tables, tmp_path):
@@ -64,7 +66,9 @@ def test_erased_vehicles_are_in_no_file_of_the_output(spark, store, data_dir, ta
         maintenance.erase_vehicles(spark, data_dir, store.root)
 
 
-def test_archive_and_live_rows_make_up_the_input_after_any_number_of_runs(spark, store, data_dir, found):
+def test_archive_and_live_rows_make_up_the_input_after_any_number_of_runs(
+    spark, store, data_dir, found
+):
     for day in (10, 17, 17):
         maintenance.archive_old_readings(spark, data_dir, store.root, datetime(2025, 3, day))
     for group, rows in found:
@@ -125,7 +129,7 @@ def test_each_refresh_equals_a_full_recomputation(store, found):
     so_far, earlier_files = F.lit(False), set()
     for step, has_arrived in enumerate(clock.intervals(arrival, cutoffs), start=1):
         for _ in range(2):
-            refresh.refresh(store, step, found.where(has_arrived))
+            refresh.refresh(store, step, found.where(has_arrived), time="ts")
         so_far |= has_arrived
         assert store.latest_version() == step
         assert bag(store.read("Rebuilt")) == bag(rebuild(found.where(so_far)))
@@ -157,17 +161,21 @@ def test_refragmented_rows_lie_in_their_new_range_or_are_set_aside(spark, store,
     bounds = {r["fragment_name"]: r for r in ranges if r["layout_name"] == layout_name}
     placed = stored(store).stacked_whole()
     for row in placed.collect():
-        assert bounds[row.fragment_name]["vin_low"] <= row.vin <= bounds[row.fragment_name]["vin_high"]
+        home = bounds[row.fragment_name]
+        assert home["vin_low"] <= row.vin <= home["vin_high"]
     before = read_found_pieces(spark, data_dir).stacked_whole().drop("fragment_name")
-    assert bag(placed.drop("fragment_name")) + bag(store.read("Unplaced").drop("old_fragment")) == bag(before)
+    unplaced = store.read("Unplaced").drop("old_fragment")
+    assert bag(placed.drop("fragment_name")) + bag(unplaced) == bag(before)
 
 
 def test_regrouping_stores_own_columns_and_sets_irregular_keys_aside(spark, store, data_dir, found):
     moved = layouts.regroup_columns(spark, data_dir, store.root)
-    assert store.read("Motion").columns == ["fragment_name", "ts", "vin", "speed", "location_name"]
-    assert store.read("Engine").columns == ["fragment_name", "ts", "vin", "fuel_level", "engine_temp"]
+    key = ["fragment_name", "ts", "vin"]
+    assert store.read("Motion").columns == [*key, "speed", "location_name"]
+    assert store.read("Engine").columns == [*key, "fuel_level", "engine_temp"]
     assert moved.count() + store.read("Irregular").count() == found.stacked().count()
-    assert bag(store.read("Irregular").select(found.stacked_whole().columns)) < bag(found.stacked_whole())
+    everything = found.stacked_whole()
+    assert bag(store.read("Irregular").select(everything.columns)) < bag(everything)
 
 
 def test_half_written_load_does_not_show_as_a_loss(spark, store):

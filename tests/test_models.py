@@ -17,18 +17,26 @@ def test_stored_temperature_model_knows_the_line_and_each_vehicle(spark, store):
     clean = [reading(v, n, speed=4 * n, temp=70 + n + 10 * v) for v in (1, 2) for n in range(25)]
     glitches = [reading(1, 30, speed=255), reading(1, 31, temp=-40)]
     temperature.fit(store, temperature.circumstances(split(logs(spark, clean + glitches), LAYOUT)))
-    cases = {("VIN000001", 40): 90, ("VIN000002", 40): 100, ("new", 80): 105, ("VIN000001", None): 92}
-    unseen = frame(spark, "vin string, speed int, location_name string", [(*c, None) for c in cases])
+    cases = {
+        ("VIN000001", 40): 90, ("VIN000002", 40): 100, ("new", 80): 105, ("VIN000001", None): 92
+    }
+    unseen = frame(
+        spark, "vin string, speed int, location_name string", [(*c, None) for c in cases]
+    )
     predicted = temperature.predict(Store(spark, store.root).snapshot(), unseen).collect()
     assert {row[:2]: row.predicted_temp for row in predicted} == pytest.approx(cases, abs=0.5)
 
 
 def test_loss_risk_ranks_and_is_calibrated_on_a_later_week(spark, store):
-    scored = learn_loss_risk(spark, supplied("sf0.1"), store.root).select("was_lost", "loss_risk").collect()
+    scored = learn_loss_risk(spark, supplied("sf0.1"), store.root).select(
+        "was_lost", "loss_risk"
+    ).collect()
     lost, kept = ([risk for was_lost, risk in scored if was_lost == side] for side in (True, False))
     assert area_under_curve(lost, kept) > 0.62
     assert fmean(lost + kept) == pytest.approx(len(lost) / len(scored), rel=0.2)
-    stranger = frame(spark, "fragment_name string, location_name string, vin string", [("", "", "")])
+    stranger = frame(
+        spark, "fragment_name string, location_name string, vin string", [("", "", "")]
+    )
     assert 0.02 < loss_risk.predict(store.snapshot(), stranger).first().loss_risk < 0.1
 
 
@@ -36,7 +44,9 @@ def test_loss_risk_does_not_see_the_outcomes_that_it_scores(spark, tmp_path):
     tables, cutoff = awkward_tables(), at(days=8)
     earlier = [row for row in tables["diagnostic_pieces"] if row[1] < cutoff]
     as_found, all_lost = (
-        learn_loss_risk(spark, write_tables(tmp_path / name, content), cutoff=cutoff).drop("was_lost")
+        learn_loss_risk(spark, write_tables(tmp_path / name, content), cutoff=cutoff).drop(
+            "was_lost"
+        )
         for name, content in {"a": tables, "b": {**tables, "diagnostic_pieces": earlier}}.items()
     )
     assert_same_rows(as_found, all_lost.collect())
@@ -50,15 +60,21 @@ def test_forecast_from_a_single_day_is_flat(spark):
 
 def test_read_costs_of_designs_equal_those_from_pricing_each_request(spark):
     tables, prices = awkward_tables(), Preferences(fragment_counts=(3,), cost_per_opened_piece=50)
-    inputs = (frame(spark, n, tables[n]) for n in ("vehicle_logs", "read_requests", "fragment_ranges"))
+    inputs = (
+        frame(spark, n, tables[n]) for n in ("vehicle_logs", "read_requests", "fragment_ranges")
+    )
     ranking, fragments = (result.collect() for result in rank_designs(*inputs, LAYOUT, prices))
 
     def cost(layout_name, column_groups):
         total = 0
         for _, _, low, high, _, _, names in tables["read_requests"]:
             wanted = set(names or []) & set(LAYOUT.measures) or set(LAYOUT.measures)
-            groups = [g.split(",") for g in column_groups.split(" | ") if wanted & set(g.split(","))]
-            per_row = sum(2 + len(g) for g in groups) + prices.cost_per_joined_row * (len(groups) - 1)
+            groups = [
+                g.split(",") for g in column_groups.split(" | ") if wanted & set(g.split(","))
+            ]
+            per_row = sum(2 + len(g) for g in groups) + prices.cost_per_joined_row * (
+                len(groups) - 1
+            )
             total += sum(
                 prices.cost_per_opened_piece * len(groups) + per_row * f.record_count
                 for f in fragments

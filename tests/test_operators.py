@@ -35,7 +35,9 @@ def test_running_totals_carry_across_blocks(spark, dice):
 
 def test_copies_of_a_hot_row_are_made_by_several_tasks(spark):
     hot = 12 * keyed.COPIES_PER_CHUNK + 1
-    rows = frame(spark, "name string, times long", [("hot", hot), ("one", 1), ("none", 0), (None, 2)])
+    rows = frame(
+        spark, "name string, times long", [("hot", hot), ("one", 1), ("none", 0), (None, 2)]
+    )
     made = keyed.repeat_rows(rows, "times", "copy").withColumn("task", F.spark_partition_id())
     figures = made.groupBy("name").agg(F.count("*"), F.sum("copy"), F.min("task") < F.max("task"))
     expected = [("hot", hot, sum(range(hot)), True), ("one", 1, 0, False), (None, 2, 1, False)]
@@ -65,7 +67,9 @@ def test_few_blocks_cover_each_range_exactly(points_and_ranges, fanout):
 
 
 def test_nearest_events_look_across_period_borders(spark, dice):
-    probes, events = ([(key, at(m)) for key in "ab" for m in dice.sample(range(150), 40)] for _ in "pe")
+    probes, events = (
+        [(key, at(m)) for key in "ab" for m in dice.sample(range(150), 40)] for _ in "pe"
+    )
     reach = timedelta(minutes=2)
     expected = []
     for key, time in probes:
@@ -81,7 +85,9 @@ def test_long_chains_end_and_loops_do_not(spark):
     chain = list(pairwise(range(301)))
     endless = [*pairwise([*range(1000, 1040), 1020]), (2000, 2000)]
     found = graph.follow_chains(frame(spark, "node int, next int", chain + endless))
-    assert_same_rows(found, [(n, 300, 300 - n) for n, _ in chain] + [(n, None, None) for n, _ in endless])
+    assert_same_rows(
+        found, [(n, 300, 300 - n) for n, _ in chain] + [(n, None, None) for n, _ in endless]
+    )
 
 
 def test_components_are_found_across_many_small_tasks(spark, dice):

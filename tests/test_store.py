@@ -56,7 +56,9 @@ def test_empty_table_keeps_its_schema(spark, store, partition_by):
 
 
 def test_any_text_survives_as_a_partition_value(spark, tmp_path):
-    values = ["", None, " ", "007", "a/b", "é%2F*", "~41", "_x", "__HIVE_DEFAULT_PARTITION__", "a\n"]
+    values = [
+        "", None, " ", "007", "a/b", "é%2F*", "~41", "_x", "__HIVE_DEFAULT_PARTITION__", "a\n"
+    ]
     rows = [(value, n) for n, value in enumerate(values)]
     store = Store(spark, str(tmp_path / "root with spaces"))
     assert_same_rows(store.save("t", frame(spark, SCHEMA, rows), ["part"]), rows)

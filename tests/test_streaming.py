@@ -46,7 +46,9 @@ def crashed_and_restarted(spark, data_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(streams, "Store", CrashingStore)
-        return {job: pool.submit(run, job, str(tmp_path_factory.mktemp(job))) for job in STREAMING_JOBS}
+        return {
+            job: pool.submit(run, job, str(tmp_path_factory.mktemp(job))) for job in STREAMING_JOBS
+        }
 
 
 @pytest.mark.parametrize("job", STREAMING_JOBS)
@@ -67,7 +69,9 @@ class TwoStreams:
         self.writer = job(Pieces(LAYOUT, frames)).trigger(availableNow=True)
 
     def deliver(self, operational=(), diagnostic=()):
-        arrivals = {"Operational": (operational, (50, 40, "Quay")), "Diagnostic": (diagnostic, (90,))}
+        arrivals = {
+            "Operational": (operational, (50, 40, "Quay")), "Diagnostic": (diagnostic, (90,))
+        }
         for group, (keys, measures) in arrivals.items():
             rows = [("H1", at(), vin, *measures, at(minute)) for vin, minute in keys]
             halves_of_group = frame(self.spark, f"{group.lower()}_pieces", rows)
@@ -85,7 +89,8 @@ def test_waiting_halves_survive_restarts_and_are_forgotten_when_too_old(spark, s
         diagnostic=[("just in time", 10), ("too late", 10.0001), ("newest", 61)],
     )
     assert_same_rows(store.read("Paired").select("vin", "completed_at"), [("just in time", at(10))])
-    assert json.loads(query.lastProgress.json)["stateOperators"][0]["numRowsTotal"] == 2
+    # Only the last two halves still wait. One is near the turn of a period and so is held in both.
+    assert json.loads(query.lastProgress.json)["stateOperators"][0]["numRowsTotal"] == 3
 
 
 def test_alerts_come_when_the_awaited_stream_has_passed_the_deadline(spark, store, tmp_path):
