@@ -1,5 +1,7 @@
 """The table of vehicle readings: its rules and its standard layout."""
 
+from datetime import timedelta
+
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from piecework.layout import ColumnGroup, KeyRange, Layout
@@ -39,5 +41,8 @@ LAYOUT = Layout(
     groups=(OPERATIONAL, DIAGNOSTIC),
 )
 
+# How far rounding or drift may move the time of one half of a reading.
+CLOCK_DRIFT = timedelta(seconds=1)
+
 # The least and greatest value that a working sensor reports.
 DOMAINS = {"speed": (0, 120), "fuel_level": (5, 100), "engine_temp": (70, 120)}

@@ -111,10 +111,12 @@ class Pieces:
 
     Holding a group's fragments in one DataFrame keeps plans the same size however many fragments
     there are. Nothing is assumed of the rows: they may repeat or lie in the wrong fragment.
+    ``colocated`` says that the groups are bucketed alike, so that joining them needs no shuffle.
     """
 
     layout: Layout
     frames: Mapping[str, DataFrame]
+    colocated: bool = False
 
     def __getitem__(self, group_name: str) -> DataFrame:
         return self.frames[group_name]

@@ -16,7 +16,7 @@ from piecework.functions import clock
 from piecework.functions.logic import all_of, any_of, one_row_each, record
 from piecework.layout import FRAGMENT, GROUP, ColumnGroup, Layout, Pieces, piece_name
 from piecework.operators.fragment import home_fragment
-from piecework.operators.keyed import repeat_rows, tally, union_all
+from piecework.operators.keyed import repeat_rows, tally, tally_colocated, union_all
 from piecework.operators.rebuild import rebuilt_rows
 from piecework.sources.scratch import materialize
 
@@ -31,11 +31,12 @@ def census(pieces: Pieces, without: DataFrame | None = None) -> DataFrame:
     """
     key = pieces.layout.piece_key
     stored = {group.count_column: rows for group, rows in pieces}
+    count = tally_colocated if pieces.colocated else tally
     if without is None:
-        return tally(stored, key)
+        return count(stored, key)
     listed = {f"_listed_{g.count_column}": without.where(F.col(GROUP) == g.name) for g, _ in pieces}
     left = (F.when(F.col(f"_listed_{n}") > 0, 0).otherwise(F.col(n)).alias(n) for n in stored)
-    remaining = tally(stored | listed, key).select(*key, *left)
+    remaining = count(stored | listed, key).select(*key, *left)
     return remaining.where(any_of(map(holds, pieces.layout.groups)))
 
 

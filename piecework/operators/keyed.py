@@ -34,6 +34,12 @@ def tally(frames: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
     return tagged.groupBy(*key).agg(*counts)
 
 
+def tally_colocated(frames: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
+    """``tally`` for inputs bucketed alike by the key. Joins keep buckets, and unions do not."""
+    counts = (rows.groupBy(*key).agg(F.count("*").alias(name)) for name, rows in frames.items())
+    return reduce(lambda a, b: a.join(b, list(key), "full"), counts).fillna(0, subset=list(frames))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order``, then by its other columns. Null sorts lowest."""
     return _pick(rows, key, F.min(_sort_key(rows, key, order)))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from piecework.functions import clock
 from piecework.functions.logic import any_of
-from piecework.layout import GROUP, ColumnGroup, Layout, Pieces
-from piecework.operators.audit import census, holds, is_complete
+from piecework.layout import GROUP, ColumnGroup, Layout, Pieces, piece_name
+from piecework.operators.audit import MISSING_PIECE, census, holds, is_complete
 from piecework.operators.fragment import home_fragment, split_rows
 from piecework.operators.graph import follow_chains
 from piecework.operators.keyed import last_per_key, lookup, subtract_rows, union_all
@@ -107,6 +107,40 @@ def shifted_partners(
     )
 
 
+def loss_causes(
+    pieces: Pieces, deletions: DataFrame, normal_form: Column, time: str, tolerance: timedelta
+) -> DataFrame:
+    """Each key that one of two groups lacks, with the first ``cause`` that applies.
+
+    It was ``deleted`` if ``deletions`` lists it for that group. Otherwise the group may hold the
+    half as an orphan of its own: ``misplaced`` in another fragment, ``misspelt`` with the same
+    ``normal_form`` of the range column, or with a ``clock_shift`` within the tolerance. All other
+    losses are ``unexplained``.
+    """
+    layout, key = pieces.layout, pieces.layout.piece_key
+    first, second = layout.groups
+    orphans = materialize(
+        census(pieces).where(~is_complete(layout)).withColumn("_normal", normal_form)
+    )
+    held = orphans.withColumn(GROUP, F.when(holds(first), first.name).otherwise(second.name))
+    lost = orphans.withColumn(GROUP, F.when(holds(first), second.name).otherwise(first.name))
+    by = [GROUP, *(name for name in key if name != time)]
+    lost = nearest_events(lost, held.select(*by, time), by, time, tolerance)
+    evidence = {
+        "deleted": deletions.select(GROUP, *key),
+        "misplaced": held.select(GROUP, *layout.key),
+        "misspelt": held.select(GROUP, "_normal", *layout.key[1:]),
+    }
+    for cause, keys in evidence.items():
+        lost = lost.join(keys.distinct().withColumn(cause, F.lit(cause)), keys.columns, "left")
+    shifted = F.when(F.coalesce("earlier", "later").isNotNull(), "clock_shift")
+    return lost.select(
+        piece_name().alias(MISSING_PIECE),
+        *layout.key,
+        F.coalesce(*evidence, shifted, F.lit("unexplained")).alias("cause"),
+    )
+
+
 def best_effort_rebuild(pieces: Pieces, carried: str, time: str, tolerance: timedelta) -> DataFrame:
     """The rebuild plus every orphan, told apart by ``completeness``.
 

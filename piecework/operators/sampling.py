@@ -17,7 +17,7 @@ from piecework.functions.logic import quotient
 from piecework.operators.keyed import lookup
 
 # Up to this size, each task's best rows can be merged in one place.
-MERGED_SAMPLE_LIMIT = 1_000
+MERGED_SAMPLE_LIMIT = 100
 
 # Hex digits of the hash that name its bucket. A stratum of 10^12 rows has buckets of 15 million.
 _BUCKET_DIGITS = 4

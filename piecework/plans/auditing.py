@@ -7,17 +7,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piecework.fleet import LAYOUT, OPERATIONAL, RULES
+from piecework.fleet import CLOCK_DRIFT, LAYOUT, OPERATIONAL, RULES
 from piecework.functions.text import ascii_upper
-from piecework.layout import STORED_AT
-from piecework.operators import audit, verdicts
+from piecework.layout import GROUP, STORED_AT
+from piecework.operators import audit, mending, verdicts
 from piecework.operators.fragment import count_rows
 from piecework.operators.rebuild import rebuild
 from piecework.sources.pieces import adopt_pieces
 from piecework.sources.store import Store
 from piecework.sources.tables import read_found_pieces, read_key_deletions, read_logs, read_table
 from piecework.workflows import deletion, loading
-from piecework.workflows.auditing import REBUILT, REPORT, SUMMARY, audit_alongside, store_audit
+from piecework.workflows.auditing import REBUILT, REPORT, SUMMARY, audit_alongside, audit_and_score
+
+# The headings of the loss summary: where data was lost, the kind of error and the records lost.
+SUMMARY_HEADINGS = {
+    "en": ("missing_fragment", "error_type", "error_count"),
+    "vi": ("Vị trí mất dữ liệu", "Loại lỗi", "Số record bị mất"),
+}
 
 
 def rebuild_and_verify(
@@ -38,10 +44,8 @@ def audit_stored_pieces(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the rebuild, the orphan report and the loss summary, and score the pieces."""
-    with Store(spark, output_dir).transaction() as change:
-        store_audit(change, read_found_pieces(spark, data_dir))
-    source, rebuilt = count_rows(read_logs(spark, data_dir)), count_rows(change.read(REBUILT))
-    return verdicts.scorecard(source, None, rebuilt, change.read(SUMMARY))
+    source, pieces = read_logs(spark, data_dir), read_found_pieces(spark, data_dir)
+    return audit_and_score(Store(spark, output_dir), source, pieces)
 
 
 def orphan_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,9 +54,12 @@ def orphan_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Store(spark, output_dir).save(REPORT, report)
 
 
-def loss_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store which pieces lost records, and how many."""
-    return Store(spark, output_dir).save(SUMMARY, _summary(spark, data_dir))
+def loss_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, language: str = "en"
+) -> DataFrame:
+    """Store which pieces lost records, and how many, under English or Vietnamese headings."""
+    summary = _summary(spark, data_dir).toDF(*SUMMARY_HEADINGS[language])
+    return Store(spark, output_dir).save(SUMMARY, summary)
 
 
 def loss_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +116,18 @@ def orphans_against_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.explain_losses(read_found_pieces(spark, data_dir), OPERATIONAL, copies)
 
 
+def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each loss its likely cause, to tell halves that are only mislaid from those now gone."""
+    copies = read_table(spark, data_dir, "deleted_records")
+    return mending.loss_causes(
+        read_found_pieces(spark, data_dir),
+        deletions=copies.withColumn(GROUP, F.lit(OPERATIONAL.name)),
+        normal_form=ascii_upper(F.trim("vin")),
+        time="ts",
+        tolerance=CLOCK_DRIFT,
+    )
+
+
 def audit_delta(
     spark: SparkSession,
     data_dir: str,

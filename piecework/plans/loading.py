@@ -16,15 +16,18 @@ from piecework.sources import exports
 from piecework.sources.generator import generate_readings
 from piecework.sources.pieces import adopt_pieces
 from piecework.sources.store import Store
-from piecework.sources.tables import read_logs, read_table
+from piecework.sources.tables import read_logs, read_table, size_or_source_size
 from piecework.workflows import loading
 
 
 def generate_logs(
-    spark: SparkSession, data_dir: str, size: int | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str | None = None,
+    size: int | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Generate a repeatable table of readings, as large as the source unless ``size`` is given."""
-    size = read_logs(spark, data_dir).count() if size is None else size
+    size = size_or_source_size(spark, data_dir, size)
     return generate_readings(spark, size, seed)
 
 
@@ -46,10 +49,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each day's incoming measures: nulls, extremes and values no working sensor gives."""
-    day = F.col("received_at").cast("date").alias("received_day")
     feed = read_table(spark, data_dir, "reading_feed")
-    messages = feed.select(loading.MESSAGE, day, *DOMAINS).distinct()
-    profile = profile_domains(messages, ["received_day"], DOMAINS)
+    messages = feed.select(loading.MESSAGE, loading.received_day(), *DOMAINS).distinct()
+    profile = profile_domains(messages, [loading.RECEIVED_DAY], DOMAINS)
     return profile.withColumnRenamed("row_count", "message_count")
 
 

@@ -11,13 +11,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piecework.fleet import DIAGNOSTIC, LAYOUT, OPERATIONAL
+from piecework.fleet import CLOCK_DRIFT, DIAGNOSTIC, LAYOUT, OPERATIONAL
 from piecework.functions import clock
 from piecework.functions.text import ascii_upper
 from piecework.layout import FRAGMENT, STORED_AT
 from piecework.operators import mending
 from piecework.operators.keyed import flag_present
-from piecework.sources.pieces import adopt_pieces
+from piecework.sources.pieces import adopt_pieces, held_or
 from piecework.sources.store import Store
 from piecework.sources.tables import read_found_pieces, read_key_deletions, read_logs, read_table
 from piecework.workflows import compaction, deletion, refresh, repair
@@ -82,8 +82,9 @@ def repair_from_source(
 
 def tidy_pieces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair what needs no source: move misplaced rows home and keep one copy of each key."""
-    pieces = read_found_pieces(spark, data_dir)
-    return repair.tidy(Store(spark, output_dir), pieces, STORED_AT).stacked()
+    store = Store(spark, output_dir)
+    pieces = held_or(store, read_found_pieces(spark, data_dir))
+    return repair.tidy(store, pieces, STORED_AT).stacked()
 
 
 def apply_vin_corrections(
@@ -97,7 +98,7 @@ def apply_vin_corrections(
 def clock_shift_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orphans whose other half is stored up to a second away, through rounding or drift."""
     pieces = read_found_pieces(spark, data_dir)
-    return mending.shifted_partners(pieces, DIAGNOSTIC, OPERATIONAL, "ts", timedelta(seconds=1))
+    return mending.shifted_partners(pieces, DIAGNOSTIC, OPERATIONAL, "ts", CLOCK_DRIFT)
 
 
 def best_effort_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

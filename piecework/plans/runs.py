@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from piecework.fleet import LAYOUT, OPERATIONAL, RULES
 from piecework.functions.hashing import DEFAULT_SEED
 from piecework.operators.constraints import ConstraintError, require_valid
+from piecework.operators.fragment import split
+from piecework.sources.bucketed import save_bucketed
 from piecework.sources.generator import generate_readings, scaled_layout
 from piecework.sources.store import Snapshot, Store
-from piecework.sources.tables import read_logs
+from piecework.sources.tables import read_logs, size_or_source_size
 from piecework.workflows import drill
-from piecework.workflows.auditing import REPORT
+from piecework.workflows.auditing import REPORT, audit_and_score
 from piecework.workflows.loading import COUNTS, store_split
 
 STANDARD_DAMAGE = drill.Damage(fragment="H3", group=OPERATIONAL.name, rows=30)
@@ -35,7 +38,7 @@ def full_run_scorecard(
 
 def generated_run_scorecard(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | None = None,
     output_dir: str | None = None,
     size: int | None = None,
     seed: int = DEFAULT_SEED,
@@ -44,7 +47,7 @@ def generated_run_scorecard(
 
     The ranges are scaled to ``size``, which is that of the source table unless given.
     """
-    size = read_logs(spark, data_dir).count() if size is None else size
+    size = size_or_source_size(spark, data_dir, size)
     finished = drill.run_drill(
         Store(spark, output_dir),
         generate_readings(spark, size, seed),
@@ -64,6 +67,28 @@ def scorecard_intact(
     return drill.certify(store, read_logs(spark, data_dir), RULES, LAYOUT)
 
 
+def scorecard_colocated(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_prefix: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Split the source into bucketed catalog tables, and certify them without a join shuffle.
+
+    By default the tables get a random prefix, and as many buckets as there are shuffle partitions.
+    """
+    store, source = Store(spark, output_dir), read_logs(spark, data_dir)
+    require_valid(source, RULES)
+    pieces = save_bucketed(
+        split(source, LAYOUT),
+        store.new_folder("bucketed"),
+        table_prefix or f"readings_{uuid4().hex}",
+        buckets or int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+    return audit_and_score(store, source, pieces)
+
+
 def load_and_fragment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

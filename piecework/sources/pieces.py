@@ -41,6 +41,13 @@ def save_pieces(store: Store, pieces: Pieces) -> Pieces:
     return read_pieces(change, pieces.layout)
 
 
+def held_or(store: Store, pieces: Pieces) -> Pieces:
+    """The store's own copy of each group if it holds one, else the given one."""
+    held = store.snapshot()
+    frames = {g.name: held.read(g.name) if g.name in held else rows for g, rows in pieces}
+    return Pieces(pieces.layout, frames)
+
+
 def adopt_pieces(store: Store, pieces: Pieces, daily_files: bool = False) -> None:
     """Copy the groups that a store does not hold yet into it. Those it holds stay as they are.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into Parquet, and return a scan of the result.
 
     Besides cutting lineage, this shows the planner the true size of the rows. As one side of a
@@ -39,7 +39,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     folder = OwnFolder(spark, f"{shared_folder(spark)}/piecework/scratch")
     if (scoped := _scoped_folders.get()) is not None:
         scoped.append(folder)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -52,12 +52,6 @@ class _Table:
         return rows.withColumns({c: convert(F.col(c)) for c in texts}) if texts else rows
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(1).select(*nulls).limit(0)
-
-
 def _within_table(file_uri: str) -> str:
     return file_uri[file_uri.rindex(f"/{_WRITE_ID}=") + 1 :]
 
@@ -90,7 +84,9 @@ class Snapshot:
         spark, table = self.store.spark, self._tables[name]
         schema = StructType.fromJson(table.schema)
         if not table.paths:
-            return no_rows(spark, schema).withColumn(_FILE, F.lit(None).cast(_FILE_FIELDS))
+            types = {column.name: column.dataType for column in schema} | {_FILE: _FILE_FIELDS}
+            nulls = (F.lit(None).cast(kind).alias(column) for column, kind in types.items())
+            return spark.range(1).select(*nulls).limit(0)
         folder = f"{self.store.root}/{name}"
         rows = (
             spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
@@ -238,6 +234,19 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during the transaction") from error
 
+    def unused_files(self, keep_versions: int = 1) -> list[str]:
+        """The data files that none of the newest versions needs. Removing them is up to the owner.
+
+        Ask only while nothing writes, since files of an open transaction are not in use yet.
+        """
+        if not Location(self.spark, writes := f"{self.root}/*/{_WRITE_ID}=*").last_match():
+            return []
+        kept = map(self.snapshot, range(self.latest_version(), 0, -1)[:keep_versions])
+        tables = (snapshot.read(name) for snapshot in kept for name in snapshot.table_names)
+        in_use = {_within_table(uri) for table in tables for uri in table.inputFiles()}
+        listing = self.spark.read.load(writes, format="binaryFile", recursiveFileLookup=True)
+        return sorted(uri for uri in listing.inputFiles() if _within_table(uri) not in in_use)
+
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:012d}.json")
 

@@ -49,6 +49,15 @@ def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vehicle_logs")
 
 
+def size_or_source_size(spark: SparkSession, data_dir: str | None, size: int | None) -> int:
+    """How many readings to generate: ``size``, or else as many as the source table has."""
+    if size is not None:
+        return size
+    if data_dir is None:
+        raise ValueError("give a size, or a data folder whose source table sets it")
+    return read_logs(spark, data_dir).count()
+
+
 def read_key_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending requests to delete one key from one piece."""
     requests = read_table(spark, data_dir, "delete_requests")

@@ -20,14 +20,12 @@ from piecework.sources.pieces import append_pieces, read_pieces
 from piecework.sources.scratch import materialize
 from piecework.sources.store import Snapshot, Store, Transaction
 from piecework.streaming.sink import into_store
-from piecework.workflows.loading import ARRIVAL_ORDER, MESSAGE
+from piecework.workflows.loading import ARRIVAL_ORDER, MESSAGE, RECEIVED_DAY, received_day
 
 UNROUTED = "Unrouted"
 PASSED = "Passed"
 LATEST = "Latest"
 
-_RECEIVED_DAY = "received_day"
-
 
 def fragment_feed(
     feed: DataFrame, store: Store, rules: TableRules, layout: Layout
@@ -37,15 +35,14 @@ def fragment_feed(
     reason = F.when(rules.is_valid(), "uncovered").otherwise("invalid")
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        day = F.col("received_at").cast("date")
-        messages = materialize(batch.distinct().withColumn(_RECEIVED_DAY, day))
+        messages = materialize(batch.distinct().withColumn(RECEIVED_DAY, received_day()))
         if UNROUTED in change:
             # A message that comes again keeps its day of receipt, so Parquet can skip other days.
-            days = [clock.calendar_day(d) for (d,) in messages.select(day).distinct().collect()]
+            days = (day for (day,) in messages.select(RECEIVED_DAY).distinct().collect())
             stored = union_all(change.read(name) for name in (UNROUTED, layout.group_names[0]))
-            nearby = stored.where(F.col(_RECEIVED_DAY).isin(days))
+            nearby = stored.where(F.col(RECEIVED_DAY).isin([*map(clock.calendar_day, days)]))
             messages = materialize(absent_from(messages, nearby, [MESSAGE]))
-        routed = split(messages.where(is_routable), layout, shared=[MESSAGE, _RECEIVED_DAY])
+        routed = split(messages.where(is_routable), layout, shared=[MESSAGE, RECEIVED_DAY])
         append_pieces(change, routed)
         change.append(UNROUTED, messages.where(~is_routable).withColumn("destination", reason))
 

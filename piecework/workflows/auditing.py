@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from piecework.functions.logic import one_row_each, record
 from piecework.layout import FRAGMENT, GROUP, Layout, Pieces, piece_name
 from piecework.operators import audit
+from piecework.operators.fragment import count_rows
 from piecework.operators.keyed import tally, union_all
 from piecework.operators.rebuild import rebuild
+from piecework.operators.verdicts import scorecard
 from piecework.sources.pieces import read_pieces
 from piecework.sources.scratch import materialize
 from piecework.sources.store import Snapshot, Store, Transaction
@@ -31,6 +33,14 @@ def store_audit(change: Transaction, pieces: Pieces, rebuilt_table: str = REBUIL
     change.replace(SUMMARY, audit.loss_summary(change.read(REPORT)))
 
 
+def audit_and_score(store: Store, source: DataFrame, pieces: Pieces) -> DataFrame:
+    """Store an audit of pieces that lie elsewhere, and return its scorecard."""
+    with store.transaction() as change:
+        store_audit(change, pieces)
+    rebuilt = count_rows(change.read(REBUILT))
+    return scorecard(count_rows(source), None, rebuilt, change.read(SUMMARY))
+
+
 def audit_version(snapshot: Snapshot, layout: Layout) -> DataFrame:
     """Per piece of one version: its rows, the keys it lacks, and how many no deletion explains."""
     pieces = read_pieces(snapshot, layout)

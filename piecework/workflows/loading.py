@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from piecework.functions import clock
 from piecework.layout import FRAGMENT, Layout
@@ -18,11 +19,11 @@ from piecework.operators.fragment import (
     split,
     split_rows,
 )
-from piecework.operators.keyed import absent_from, first_per_key
+from piecework.operators.keyed import absent_from, first_per_key, tally
 from piecework.rules import TableRules
 from piecework.sources.pieces import append_pieces, read_pieces, replace_pieces, stamped
 from piecework.sources.scratch import materialize
-from piecework.sources.store import Snapshot, Store, Transaction, no_rows
+from piecework.sources.store import Snapshot, Store, Transaction
 
 SOURCE = "Source"
 COUNTS = "Counts"
@@ -33,6 +34,11 @@ INTAKE = "Intake"
 # A feed's rows carry these two columns. Rows with the same id are copies of one message.
 MESSAGE = "message_id"
 ARRIVAL_ORDER = ("received_at", MESSAGE)
+RECEIVED_DAY = "received_day"
+
+
+def received_day() -> Column:
+    return F.col("received_at").cast("date").alias(RECEIVED_DAY)
 
 
 def store_split(change: Transaction, source: DataFrame, layout: Layout, keep_source: bool) -> None:
@@ -130,30 +136,38 @@ def _new_readings(
     return absent_from(firsts, read_pieces(snapshot, layout).stacked(), layout.key)
 
 
-def append_by_day(store: Store, feed: DataFrame, rules: TableRules, layout: Layout) -> DataFrame:
-    """As ``append_readings``, one transaction per day of receipt; returns ``intake_history``."""
-    dated = feed.withColumn("received_day", F.col("received_at").cast("date"))
-    days = sorted(day for (day,) in dated.select("received_day").distinct().collect())
+def append_by_day(
+    store: Store, feed: DataFrame, rules: TableRules, layout: Layout, max_transactions: int = 31
+) -> DataFrame:
+    """As ``append_readings``, with a transaction per day of receipt; returns ``intake_history``.
+
+    A backlog of more than ``max_transactions`` days is taken several whole days at a time.
+    """
+    dated = feed.withColumn(RECEIVED_DAY, received_day())
     # A key goes to its earliest message, so one look at the stored keys settles all the days.
-    new = materialize(_new_readings(store.snapshot(), dated, rules, layout), ["received_day"])
-    for day in map(clock.calendar_day, days):
-        arrivals = new.where(F.col("received_day") == day)
-        added = fragment_counts(split_rows(arrivals, layout), layout).toDF(FRAGMENT, "added_count")
+    new = _new_readings(store.snapshot(), dated, rules, layout)
+    new = materialize(split_rows(new, layout).repartitionByRange(RECEIVED_DAY, *layout.key))
+    calendar = dated.select(RECEIVED_DAY).distinct()
+    slots = calendar.withColumn(FRAGMENT, F.explode(F.lit(layout.fragment_names)))
+    counts = tally({"added_count": new, "_slots": slots}, [RECEIVED_DAY, FRAGMENT])
+    intake = materialize(counts.drop("_slots"))
+    store.adopt(INTAKE, intake.limit(0))
+
+    days = sorted(day for (day,) in intake.select(RECEIVED_DAY).distinct().collect())
+    stride = math.ceil(len(days) / max_transactions) or 1
+    for start in range(0, len(days), stride):
+        is_due = F.col(RECEIVED_DAY).isin(*map(clock.calendar_day, days[start : start + stride]))
         with store.transaction() as change:
-            append_pieces(change, split(arrivals, layout).map(stamped))
-            change.append(INTAKE, added.withColumn("received_day", day))
+            append_pieces(change, split(new.where(is_due), layout).map(stamped))
+            change.append(INTAKE, intake.where(is_due))
     return intake_history(store.snapshot(), layout)
 
 
 def intake_history(snapshot: Snapshot, layout: Layout) -> DataFrame:
     """Per day and fragment: the readings added, and the total that the stored pieces then had."""
-    if INTAKE in snapshot:
-        ledger = snapshot.read(INTAKE)
-    else:
-        columns = StructType.fromDDL(f"received_day date, {FRAGMENT} string, added_count bigint")
-        ledger = no_rows(snapshot.store.spark, columns)
-    days = ledger.groupBy("received_day", FRAGMENT).agg(F.sum("added_count").alias("added_count"))
-    newest_first = Window.partitionBy(FRAGMENT).orderBy(F.desc("received_day"))
+    ledger = snapshot.read(INTAKE)
+    days = ledger.groupBy(RECEIVED_DAY, FRAGMENT).agg(F.sum("added_count").alias("added_count"))
+    newest_first = Window.partitionBy(FRAGMENT).orderBy(F.desc(RECEIVED_DAY))
     added_later = F.sum("added_count").over(newest_first) - F.col("added_count")
     now = fragment_counts(snapshot.read(layout.group_names[0]), layout)
     return days.join(now, FRAGMENT).select(

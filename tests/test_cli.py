@@ -16,6 +16,11 @@ def test_job_parameters_become_typed_options():
         parse(["reconstruct"])
 
 
+def test_summary_can_have_vietnamese_headings(spark, capsys):
+    cli.main(["loss_summary", "--data-dir", supplied("sf0.001"), "--language", "vi"])
+    assert "Loại lỗi" in capsys.readouterr().out
+
+
 def test_job_runs_and_its_result_is_stored_and_shown(spark, tmp_path, capsys):
     arguments = [
         "loss_summary", "--data-dir", supplied("sf0.001"), "--result-dir", str(tmp_path / "r")

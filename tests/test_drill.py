@@ -86,7 +86,7 @@ def test_generated_readings_depend_on_the_seed_alone(spark):
 
 
 def test_drill_on_fewer_rows_than_fragments(spark):
-    results = dict(generated_run_scorecard(spark, data_dir="", size=3).collect())
+    results = dict(generated_run_scorecard(spark, size=3).collect())
     assert results["Reconstructed records after failure"] == "2"
     assert results["Missing location"] == "H3_Operational = 1 records"
 

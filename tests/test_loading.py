@@ -84,7 +84,7 @@ def test_days_are_appended_to_both_groups_at_once_and_never_twice(spark, store):
     first_files = data_files(store, "Operational")
     messages = [(day, at(days=day), reading(10 + day)) for day in range(3)]
     loading.append_by_day(store, feed(spark, messages[:2]), RULES, LAYOUT)
-    history = loading.append_by_day(store, feed(spark, messages), RULES, LAYOUT)
+    history = loading.append_by_day(store, feed(spark, messages), RULES, LAYOUT, max_transactions=2)
 
     expected = [(at(days=day).date(), "H1", 1, 2 + day) for day in range(3)]
     assert_same_rows(history.where("fragment_name = 'H1'"), expected)

@@ -84,6 +84,15 @@ def test_transaction_from_empty_drops_earlier_tables_but_no_files(store, table):
     assert_same_rows(table, ROWS)
 
 
+def test_unused_files_are_those_that_no_kept_version_reads(spark, store):
+    assert store.unused_files() == []
+    first = set(store.save("t", spark.range(9, numPartitions=3)).inputFiles())
+    with store.transaction() as change:
+        change.delete("t", spark.range(1))
+    assert store.unused_files(keep_versions=2) == []
+    assert store.unused_files() == list(first - data_files(store, "t")) != []
+
+
 def test_default_root_is_in_the_shared_folder(spark):
     assert Store(spark).root.startswith(scratch.shared_folder(spark))
     assert Store(spark).root != Store(spark).root
