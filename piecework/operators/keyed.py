@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from piecework.session import shuffle_partitions
 from piecework.sources.scratch import materialize
 
 COPIES_PER_CHUNK = 100_000
@@ -97,13 +98,12 @@ def repeat_rows(rows: DataFrame, times: str, copy_number: str | None = None) ->
     copies of one row. ``copy_number`` names an optional column that counts them from 0.
     """
     columns = [name for name in rows.columns if name != times]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(COPIES_PER_CHUNK))
     last = F.least(F.col("_start") + COPIES_PER_CHUNK, F.col(times)) - 1
     copies = (
         rows.where(F.col(times) > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(tasks, *columns, "_start")
+        .repartition(shuffle_partitions(rows.sparkSession), *columns, "_start")
         .select(*columns, F.explode(F.sequence("_start", last)).alias("_copy"))
     )
     return copies.withColumnRenamed("_copy", copy_number) if copy_number else copies.drop("_copy")

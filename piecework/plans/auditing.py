@@ -59,7 +59,7 @@ def loss_summary(
 ) -> DataFrame:
     """Store which pieces lost records, and how many, under English or Vietnamese headings."""
     summary = _summary(spark, data_dir).toDF(*SUMMARY_HEADINGS[language])
-    return Store(spark, output_dir).save(SUMMARY, summary)
+    return Store(spark, output_dir).save(SUMMARY, summary).orderBy(summary.columns[0])
 
 
 def loss_locations(spark: SparkSession, data_dir: str) -> DataFrame:

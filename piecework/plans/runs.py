@@ -12,6 +12,7 @@ from piecework.fleet import LAYOUT, OPERATIONAL, RULES
 from piecework.functions.hashing import DEFAULT_SEED
 from piecework.operators.constraints import ConstraintError, require_valid
 from piecework.operators.fragment import split
+from piecework.session import shuffle_partitions
 from piecework.sources.bucketed import save_bucketed
 from piecework.sources.generator import generate_readings, scaled_layout
 from piecework.sources.store import Snapshot, Store
@@ -84,7 +85,7 @@ def scorecard_colocated(
         split(source, LAYOUT),
         store.new_folder("bucketed"),
         table_prefix or f"readings_{uuid4().hex}",
-        buckets or int(spark.conf.get("spark.sql.shuffle.partitions")),
+        buckets or shuffle_partitions(spark),
     )
     return audit_and_score(store, source, pieces)
 

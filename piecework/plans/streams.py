@@ -1,4 +1,4 @@
-"""The streaming jobs, run over the stored tables as a backfill, with a restart midway."""
+"""The streaming jobs, run over the input tables as a backfill, restarting after each delivery."""
 
 from __future__ import annotations
 
@@ -13,16 +13,13 @@ from piecework.sources.pieces import adopt_pieces
 from piecework.sources.store import Store
 from piecework.sources.tables import read_found_pieces, read_logs, read_table
 from piecework.streaming import deletes, feed, halves
-from piecework.streaming.replay import DEFAULT_DELIVERIES, replay
+from piecework.streaming.replay import replay
 from piecework.workflows.deletion import RECEIPTS
 from piecework.workflows.loading import MESSAGE
 
 
 def stream_fragment_feed(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Validate arriving readings and write each to its two pieces, exactly once."""
     store = Store(spark, output_dir)
@@ -31,10 +28,7 @@ def stream_fragment_feed(
 
 
 def stream_enforce_key(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Pass on only the first reading of each key that the source table does not have yet."""
     store, logs = Store(spark, output_dir), read_logs(spark, data_dir)
@@ -43,10 +37,7 @@ def stream_enforce_key(
 
 
 def stream_vehicle_state(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Keep each vehicle's latest reading current, despite late, repeated and misdated rows."""
     store = Store(spark, output_dir)
@@ -57,10 +48,7 @@ def stream_vehicle_state(
 
 
 def stream_reconstruct(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Rebuild readings live, from halves that arrive within ten minutes of each other."""
     store = Store(spark, output_dir)
@@ -69,10 +57,7 @@ def stream_reconstruct(
 
 
 def stream_orphan_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Raise an alert for each half whose other half has not arrived within ten minutes."""
     store = Store(spark, output_dir)
@@ -82,10 +67,7 @@ def stream_orphan_alerts(
 
 
 def stream_hourly_balance(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Check continuously that both pieces of a fragment get equally many rows per hour, in time."""
     store = Store(spark, output_dir)
@@ -94,10 +76,7 @@ def stream_hourly_balance(
 
 
 def stream_apply_deletes(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int | None = None
 ) -> DataFrame:
     """Apply deletion requests to stored copies of the pieces as they arrive, with receipts."""
     store = Store(spark, output_dir)

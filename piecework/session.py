@@ -31,3 +31,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session's owner wants a large shuffle to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

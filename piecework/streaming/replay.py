@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from piecework.functions import clock
 from piecework.operators.keyed import union_all
+from piecework.session import shuffle_partitions
 from piecework.sources.files import Location
 from piecework.sources.store import Store
 
-DEFAULT_DELIVERIES = 2
+# A stream-stream join holds a whole delivery in its state, so deliveries are sized per task.
+_ROWS_PER_TASK = 1_000_000
+_MIN_DELIVERIES = 2
 
 
 def replay(
@@ -22,34 +25,51 @@ def replay(
     tables: Mapping[str, DataFrame],
     arrival: str,
     job: Callable[[dict[str, DataFrame]], DataStreamWriter],
-    deliveries: int = DEFAULT_DELIVERIES,
+    deliveries: int | None = None,
 ) -> None:
     """Run ``job`` on the tables as file streams, in order of their ``arrival`` column.
 
-    The time they cover is cut into equal deliveries, which bounds the job's state. The job is
-    started from its checkpoint for each and stops when it has caught up. Deliveries that an
-    earlier call made are not made again.
+    The rows are cut into about equal deliveries, by default as many as their number calls for.
+    Each is moved into the folder that the job watches; the job then starts from its checkpoint and
+    stops when it has caught up. A store takes one backfill: calling again continues it.
     """
-    spark, time = store.spark, F.col(arrival)
-    times = union_all(rows.select(arrival) for rows in tables.values())
-    first, last = times.agg(F.min(time), F.max(time)).first()
-    cuts = [first + (last - first) * k / deliveries for k in range(1, deliveries)] if first else []
-    inboxes = {name: f"{store.root}/_inbox/{name}" for name in tables}
-    for number, is_due in enumerate(clock.intervals(time, cuts)):
-        for name, rows in tables.items():
-            _deliver(rows.where(is_due), inboxes[name], number)
-        streams = {
-            name: spark.readStream.schema(rows.schema).parquet(
-                inboxes[name], recursiveFileLookup=True
-            )
-            for name, rows in tables.items()
-        }
-        job(streams).trigger(availableNow=True).start().awaitTermination()
-
-
-def _deliver(rows: DataFrame, inbox: str, number: int) -> None:
-    delivery = Location(rows.sparkSession, f"{inbox}/delivery-{number:05d}")
-    if not delivery.exists():
-        draft = Location(rows.sparkSession, f"{inbox}/_draft-{uuid4().hex}")
-        rows.write.parquet(draft.path)
-        delivery.publish(draft)
+    spark = store.spark
+    folder = Location(spark, f"{store.root}/_replay")
+    if not folder.exists():
+        draft = Location(spark, store.new_folder("_drafts"))
+        _cut(tables, arrival, deliveries, draft.path)
+        folder.publish(draft)
+    streams = {
+        name: spark.readStream.schema(rows.schema)
+        .option("recursiveFileLookup", True)
+        .parquet(f"{folder.path}/inbox/{name}")
+        for name, rows in tables.items()
+    }
+    writer = job(streams).trigger(availableNow=True)
+    for number in range(int(Location(spark, f"{folder.path}/deliveries").read_text())):
+        for name in tables:
+            parcel = Location(spark, f"{folder.path}/outbox/{name}/delivery={number}")
+            if parcel.exists():
+                Location(spark, f"{folder.path}/inbox/{name}/{number}").publish(parcel)
+        writer.start().awaitTermination()
+
+
+def _cut(
+    tables: Mapping[str, DataFrame], arrival: str, deliveries: int | None, folder: str
+) -> None:
+    """Write all deliveries to the outbox, in one pass over each table."""
+    time = clock.micros(F.col(arrival))
+    times = union_all(rows.select(time.alias("time")) for rows in tables.values())
+    spark = times.sparkSession
+    if deliveries is None:
+        needed = math.ceil(times.count() / _ROWS_PER_TASK / shuffle_partitions(spark))
+        deliveries = max(needed, _MIN_DELIVERIES)
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = F.lit(times.approxQuantile("time", shares, 0.1 / deliveries)).cast("array<long>")
+    delivery = F.size(F.filter(cuts, lambda cut: cut < time))
+    for name, rows in tables.items():
+        parcels = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        parcels.parquet(f"{folder}/outbox/{name}")
+        # With an empty file to read, the job creates its tables even if no row ever comes.
+        rows.limit(0).write.parquet(f"{folder}/inbox/{name}")
+    Location(spark, f"{folder}/deliveries").publish_text(str(deliveries))
