@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piecework.layout import FRAGMENT
+from piecework.operators.keyed import broadcast_if_small
 from piecework.sources.scratch import materialize
 from piecework.sources.store import Snapshot, Store
 
@@ -52,4 +53,5 @@ def predict(model: Snapshot, readings: DataFrame) -> DataFrame:
 
 def _apply_factor(rows: DataFrame, factors: DataFrame, column: str) -> DataFrame:
     risk = F.least(F.col("loss_risk") * F.coalesce("factor", F.lit(1.0)), F.lit(1.0))
-    return rows.join(factors, column, "left").withColumn("loss_risk", risk).drop("factor")
+    joined = rows.join(broadcast_if_small(factors), column, "left")
+    return joined.withColumn("loss_risk", risk).drop("factor")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from piecework import fleet
 from piecework.layout import GROUP, Pieces
+from piecework.operators.keyed import broadcast_if_small
 from piecework.sources.scratch import materialize
 from piecework.sources.store import Snapshot, Store
 
@@ -104,8 +105,8 @@ def predict(model: Snapshot, readings: DataFrame) -> DataFrame:
     offsets = F.coalesce("vehicle_offset", F.lit(0.0)) + F.coalesce("place_offset", F.lit(0.0))
     spread = F.when(_plausible("speed").isNull(), line["spread_without_speed"])
     return (
-        readings.join(model.read(VEHICLE_TERMS), "vin", "left")
-        .join(model.read(PLACE_TERMS), "location_name", "left")
+        readings.join(broadcast_if_small(model.read(VEHICLE_TERMS)), "vin", "left")
+        .join(broadcast_if_small(model.read(PLACE_TERMS)), "location_name", "left")
         .select(
             *readings.columns,
             (line["intercept"] + line["slope"] * speed + offsets).alias("predicted_temp"),

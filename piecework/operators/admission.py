@@ -10,7 +10,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piecework.operators.keyed import flag_present, last_per_key, lookup, union_all
+from piecework.operators.keyed import (
+    broadcast_if_small,
+    flag_present,
+    last_per_key,
+    lookup,
+    union_all,
+)
 from piecework.rules import TableRules
 from piecework.sources.scratch import materialize
 
@@ -91,7 +97,8 @@ def judge_batches(
         .groupBy(BATCH)
         .agg(F.sum("_rows").alias("row_count"), own_fault.alias("_fault"))
     )
-    sound = claims.join(batches.where(F.col("_fault").isNull()), BATCH, "left_semi")
+    faultless = broadcast_if_small(batches.where(F.col("_fault").isNull()))
+    sound = claims.join(faultless, BATCH, "left_semi")
     beaten = _beaten_batches(sound.select(BATCH, *key), key, claims_per_task)
     outcome = F.coalesce("_fault", "_beaten", F.lit("accepted")).alias("outcome")
     return batches.join(beaten.withColumn("_beaten", F.lit("stored_key")), BATCH, "left").select(

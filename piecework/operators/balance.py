@@ -118,7 +118,7 @@ def approx_range_bounds(
     )
 
 
-def minimax_ranges(rows: DataFrame, column: str, parts: int, resolution: int = 4096) -> DataFrame:
+def minimax_ranges(rows: DataFrame, column: str, parts: int, resolution: int = 256) -> DataFrame:
     """At most ``parts`` ranges that split no value of ``column`` and have the least maximum size.
 
     Each range, from the lowest on, takes as many values as fit into that size.

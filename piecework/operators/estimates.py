@@ -15,7 +15,7 @@ from piecework.layout import FRAGMENT, GROUP, PIECE, Pieces, piece_name
 from piecework.operators.audit import MISSING_PIECE, is_complete
 from piecework.operators.compare import expected_keys
 from piecework.operators.fragment import split_rows
-from piecework.operators.keyed import lookup, tally, union_all
+from piecework.operators.keyed import broadcast_if_small, lookup, tally, union_all
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 _HLL_BITS = 14
@@ -63,7 +63,7 @@ def key_filter(rows: DataFrame, key: Sequence[str], sizes: DataFrame) -> DataFra
     space-efficient Bloom filters", 2007). The filter is thus built by grouping and probed by a
     join, and never has to fit on one machine. It takes about 21 bits per key.
     """
-    words = rows.join(sizes, FRAGMENT).groupBy(FRAGMENT, _word(key))
+    words = rows.join(broadcast_if_small(sizes), FRAGMENT).groupBy(FRAGMENT, _word(key))
     return words.agg(F.bit_or(_bits(key)).alias("bits"))
 
 
@@ -83,7 +83,8 @@ def screen_for_orphans(
 
     tagged = union_all(words.withColumn(GROUP, F.lit(group)) for group, words in filters.items())
     gaps = tagged.groupBy(*word).agg(one_row_each(map(gap, filters))).where(F.col("lacked") != 0)
-    probes = pieces.stacked().join(sizes, FRAGMENT).select(FRAGMENT, *key, _word(key))
+    sized = pieces.stacked().join(broadcast_if_small(sizes), FRAGMENT)
+    probes = sized.select(FRAGMENT, *key, _word(key))
     return (
         lookup(probes, gaps, word)
         .where(_bits(key).bitwiseAND(F.col("lacked")) != 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from piecework.functions.logic import one_row_each, record
 from piecework.layout import FRAGMENT, PIECE, KeyRange, Layout, Pieces, in_key_order, piece_name
-from piecework.operators.keyed import union_all
+from piecework.operators.keyed import broadcast_if_small, union_all
 
 UNPLACED = "unplaced"
 
@@ -71,7 +71,7 @@ def follow_parent(
     ``foreign_key`` maps the children's columns to the parents' key columns.
     """
     homes = parents.select(FRAGMENT, *(F.col(p).alias(c) for c, p in foreign_key.items()))
-    placed = children.join(homes, list(foreign_key), "left")
+    placed = children.join(broadcast_if_small(homes), list(foreign_key), "left")
     return placed.select(F.coalesce(FRAGMENT, F.lit(UNPLACED)).alias(FRAGMENT), *children.columns)
 
 

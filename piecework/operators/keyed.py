@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from piecework.session import shuffle_partitions
 from piecework.sources.scratch import materialize
 
+BROADCAST_BYTES = 8 * 2**20
 COPIES_PER_CHUNK = 100_000
 
 
@@ -82,13 +83,19 @@ def flag_present(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: st
     return lookup(rows, present, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Rows read from files, marked for broadcast if those files are small enough for it."""
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a computed ``table`` with few rows per key.
 
-    The table is materialized, so it is broadcast if it proves small, and adaptive execution
-    splits the hot keys of ``rows`` over many tasks if it does not.
+    The table is materialized and measured. If it is small it is broadcast and ``rows`` stay where
+    they are; if not, adaptive execution splits their hot keys over many tasks.
     """
-    return rows.join(materialize(table), list(key), how)
+    return rows.join(broadcast_if_small(materialize(table)), list(key), how)
 
 
 def repeat_rows(rows: DataFrame, times: str, copy_number: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from piecework.operators.keyed import union_all
 from piecework.sources.pieces import STORED_DAY, read_pieces
 from piecework.sources.store import Snapshot, Store
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 SMALL_FILE_BYTES = 2**20
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from piecework.functions import clock
 from piecework.layout import FRAGMENT, GROUP, Layout, Pieces, piece_name
-from piecework.operators.keyed import first_per_key, tally, union_all
+from piecework.operators.keyed import broadcast_if_small, first_per_key, tally, union_all
 from piecework.sources.pieces import read_pieces
 from piecework.sources.scratch import materialize
 from piecework.sources.store import Snapshot, Store, Transaction
@@ -27,7 +27,7 @@ def delete_keys(store: Store, layout: Layout, targets: DataFrame) -> Pieces:
     ``targets`` has ``column_group``, ``fragment_name`` and the key. All copies of a listed key go,
     and the sibling pieces are not touched.
     """
-    targets = materialize(targets.select(GROUP, *layout.piece_key).distinct())
+    targets = broadcast_if_small(materialize(targets.select(GROUP, *layout.piece_key).distinct()))
     with store.transaction() as change:
         removed = {
             name: change.delete(name, targets.where(F.col(GROUP) == name).drop(GROUP))
@@ -49,7 +49,7 @@ def apply_requests(change: Transaction, layout: Layout, requests: DataFrame) ->
     def earliest(kind: str, target: list[str]) -> DataFrame:
         of_kind = requests.where(F.col("request_kind") == kind).dropna(subset=target)
         claims = of_kind.select(*target, F.struct(*_REQUEST_ORDER).alias(f"_{kind}"))
-        return materialize(first_per_key(claims, target, [f"_{kind}"]))
+        return broadcast_if_small(materialize(first_per_key(claims, target, [f"_{kind}"])))
 
     readings = earliest("reading", [GROUP, *layout.piece_key])
     vehicles = earliest("vehicle", [layout.range_column])
@@ -82,8 +82,9 @@ def erase(
     identified = {name: rows.withColumn("identity", identity) for name, rows in tables.items()}
     with store.transaction() as change:
         for name, rows in tables.items():
-            kept = identified[name].join(doomed, "identity", "left_anti").select(*rows.columns)
-            change.replace(name, kept, partition_by=[FRAGMENT] if FRAGMENT in rows.columns else [])
+            kept = identified[name].join(broadcast_if_small(doomed), "identity", "left_anti")
+            folders = [FRAGMENT] if FRAGMENT in rows.columns else []
+            change.replace(name, kept.select(*rows.columns), partition_by=folders)
         receipts = doomed.join(tally(identified, ["identity"]), "identity", "left")
         change.replace(RECEIPTS, receipts.fillna(0, subset=list(tables)))
     return change.read(RECEIPTS)

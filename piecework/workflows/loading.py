@@ -19,7 +19,7 @@ from piecework.operators.fragment import (
     split,
     split_rows,
 )
-from piecework.operators.keyed import absent_from, first_per_key, tally
+from piecework.operators.keyed import absent_from, broadcast_if_small, first_per_key, tally
 from piecework.rules import TableRules
 from piecework.sources.pieces import append_pieces, read_pieces, replace_pieces, stamped
 from piecework.sources.scratch import materialize
@@ -73,7 +73,7 @@ def load_batches(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
     """Append each batch of the feed whole or not at all, and return every batch's outcome."""
     with store.transaction() as change:
         outcomes = materialize(admission.judge_batches(feed, change.read(SOURCE), rules))
-        accepted = outcomes.where(F.col("outcome") == "accepted")
+        accepted = broadcast_if_small(outcomes.where(F.col("outcome") == "accepted"))
         change.append(SOURCE, feed.join(accepted, admission.BATCH, "left_semi"))
     return outcomes
 

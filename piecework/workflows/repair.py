@@ -9,7 +9,7 @@ from piecework.layout import FRAGMENT, GROUP, ColumnGroup, Layout, Pieces, piece
 from piecework.operators import mending
 from piecework.operators.compare import digest
 from piecework.operators.fragment import split_rows
-from piecework.operators.keyed import absent_from, last_per_key
+from piecework.operators.keyed import absent_from, broadcast_if_small, last_per_key
 from piecework.operators.rebuild import rebuild
 from piecework.sources.pieces import read_pieces, replace_pieces, stamped
 from piecework.sources.scratch import materialize
@@ -73,7 +73,8 @@ def apply_corrections(store: Store, layout: Layout, corrections: DataFrame) -> D
     corrections never ends or ends in no range.
     """
     resolved = mending.resolve_corrections(corrections, layout)
-    moves = resolved.dropna(subset=["target_fragment"]).withColumnRenamed("old_vin", "vin")
+    movable = resolved.dropna(subset=["target_fragment"])
+    moves = broadcast_if_small(movable.withColumnRenamed("old_vin", "vin"))
     rekeyed = {
         "vin": F.coalesce("final_vin", "vin"),
         FRAGMENT: F.coalesce("target_fragment", FRAGMENT),

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from piecework.fleet import LAYOUT
 from piecework.layout import Pieces
-from piecework.operators import audit
+from piecework.operators import audit, keyed
 from piecework.operators.fragment import split
-from piecework.operators.keyed import lookup
 from piecework.operators.ordering import number_rows
 from piecework.operators.rebuild import rebuild, rebuild_fragment
 from piecework.sources.bucketed import save_bucketed
@@ -101,9 +100,12 @@ def test_rebuild_splits_the_copies_of_a_hot_key(spark):
     assert "skew=true" in plan(rebuild(pieces))
 
 
-def test_lookup_in_an_aggregate_splits_a_hot_key(spark):
+def test_lookup_broadcasts_a_small_table_and_otherwise_splits_a_hot_key(spark, monkeypatch):
     readings = with_hot_third(generate_readings(spark, 10_000), "vin")
-    assert "skew=true" in plan(lookup(readings, readings.groupBy("vin").count(), ["vin"]))
+    counts = readings.groupBy("vin").count()
+    assert "BroadcastHashJoin" in plan(keyed.lookup(readings, counts, ["vin"]))
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 1000)
+    assert "skew=true" in plan(keyed.lookup(readings, counts, ["vin"]))
 
 
 def test_numbering_spreads_a_hot_vehicle(spark):
