@@ -81,6 +81,8 @@ class Snapshot:
         return self._read_with_files(name).select(*identity).distinct().drop("file_name")
 
     def _read_with_files(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self.store.root} has no table {name!r}, only {self.table_names}")
         spark, table = self.store.spark, self._tables[name]
         schema = StructType.fromJson(table.schema)
         if not table.paths:

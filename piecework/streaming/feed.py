@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from piecework.functions import clock
-from piecework.layout import FRAGMENT, Layout
+from piecework.layout import FRAGMENT, STORED_AT, Layout
 from piecework.operators.fragment import home_fragment, split
 from piecework.operators.keyed import absent_from, first_per_key, last_per_key, union_all
 from piecework.rules import TableRules
-from piecework.sources.pieces import append_pieces, read_pieces
+from piecework.sources.pieces import append_pieces, read_pieces, stamped
 from piecework.sources.scratch import materialize
 from piecework.sources.store import Snapshot, Store, Transaction
 from piecework.streaming.sink import into_store
 from piecework.workflows.loading import ARRIVAL_ORDER, MESSAGE, RECEIVED_DAY, received_day
 
+MESSAGES = "Messages"
 UNROUTED = "Unrouted"
 PASSED = "Passed"
 LATEST = "Latest"
@@ -30,21 +31,26 @@ LATEST = "Latest"
 def fragment_feed(
     feed: DataFrame, store: Store, rules: TableRules, layout: Layout
 ) -> DataStreamWriter:
-    """Write each message once to its pieces, or to ``Unrouted`` if it is invalid or in no range."""
+    """Write each message once to its pieces, or to ``Unrouted`` if it is invalid or in no range.
+
+    ``Messages`` lists those already handled. Pieces that this job creates keep each row's
+    ``message_id``; pieces that the store already has keep their own columns.
+    """
     is_routable = rules.is_valid() & home_fragment(layout).isNotNull()
     reason = F.when(rules.is_valid(), "uncovered").otherwise("invalid")
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         messages = materialize(batch.distinct().withColumn(RECEIVED_DAY, received_day()))
-        if UNROUTED in change:
+        if MESSAGES in change:
             # A message that comes again keeps its day of receipt, so Parquet can skip other days.
             days = (day for (day,) in messages.select(RECEIVED_DAY).distinct().collect())
-            stored = union_all(change.read(name) for name in (UNROUTED, layout.group_names[0]))
-            nearby = stored.where(F.col(RECEIVED_DAY).isin([*map(clock.calendar_day, days)]))
-            messages = materialize(absent_from(messages, nearby, [MESSAGE]))
-        routed = split(messages.where(is_routable), layout, shared=[MESSAGE, RECEIVED_DAY])
-        append_pieces(change, routed)
+            is_near = F.col(RECEIVED_DAY).isin([*map(clock.calendar_day, days)])
+            handled = change.read(MESSAGES).where(is_near)
+            messages = materialize(absent_from(messages, handled, [MESSAGE]))
+        routed = split(messages.where(is_routable), layout, shared=[MESSAGE])
+        append_pieces(change, routed.map(stamped))
         change.append(UNROUTED, messages.where(~is_routable).withColumn("destination", reason))
+        change.append(MESSAGES, messages.select(MESSAGE, RECEIVED_DAY))
 
     return into_store(feed, store, "fragment_feed", apply)
 
@@ -53,7 +59,7 @@ def destinations(snapshot: Snapshot, layout: Layout) -> DataFrame:
     """Every message that ``fragment_feed`` has stored, put together again, with where it went."""
     routed, *others = read_pieces(snapshot, layout).frames.values()
     for rows in others:
-        routed = routed.join(rows.drop(*layout.piece_key), MESSAGE)
+        routed = routed.join(rows.drop(*layout.piece_key, STORED_AT), MESSAGE)
     columns = [MESSAGE, "destination", *layout.columns]
     routed = routed.withColumnRenamed(FRAGMENT, "destination")
     return routed.select(*columns).union(snapshot.read(UNROUTED).select(*columns))

@@ -43,24 +43,21 @@ def pair_halves(
     trail the newest one of its stream by up to ``disorder``.
     """
     layout = streams.layout
+    first, second = layout.group_names
     arrival = F.col(STORED_AT)
+
+    def side(name: str, group: str, period: Column) -> DataFrame:
+        # A watermark needs a zoned time after 1970. Only differences matter, so any origin will do.
+        event_time = F.timestamp_micros(clock.micros(arrival)).alias(f"_{name}_time")
+        rows = streams[group].select("*", period.alias("_period"), event_time)
+        return rows.withWatermark(f"_{name}_time", _interval(disorder)).alias(name)
+
     # Joining within periods of arrival spreads a key that keeps coming over many tasks.
-    periods = {
-        "left": period_of(arrival, patience),
-        "right": F.explode(periods_in_reach(arrival, patience)),
-    }
-    # Watermarks need a zoned timestamp after 1970. Only differences matter, so any origin will do.
-    event_time = F.timestamp_micros(clock.micros(arrival))
-    left, right = (
-        streams[group]
-        .select("*", period.alias("_period"), event_time.alias(f"_{side}_time"))
-        .withWatermark(f"_{side}_time", f"{disorder.total_seconds()} seconds")
-        .alias(side)
-        for (side, period), group in zip(periods.items(), layout.group_names, strict=True)
-    )
+    left = side("left", first, period_of(arrival, patience))
+    right = side("right", second, F.explode(periods_in_reach(arrival, patience)))
     key = [*layout.piece_key, "_period"]
     same_key = all_of(F.col(f"left.{name}") == F.col(f"right.{name}") for name in key)
-    reach = F.expr(f"INTERVAL {patience.total_seconds()} SECONDS")
+    reach = F.expr(f"INTERVAL {_interval(patience)}")
     in_time = F.col("_right_time").between(F.col("_left_time") - reach, F.col("_left_time") + reach)
     pairs = left.join(right, same_key & in_time).select(
         *(f"left.{name}" if name in key else name for name in (FRAGMENT, *layout.columns)),
@@ -71,6 +68,10 @@ def pair_halves(
     )
 
 
+def _interval(length: timedelta) -> str:
+    return f"{length.total_seconds():f} seconds"
+
+
 def alert_on_orphans(
     streams: Pieces, store: Store, patience: timedelta = PATIENCE
 ) -> DataStreamWriter:
@@ -91,7 +92,7 @@ def alert_on_orphans(
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         rows = batch.unionByName(change.read(WAITING)) if WAITING in change else batch
-        is_overdue = _is_overdue(change, batch)
+        is_overdue = _is_overdue(_advance_clocks(change, batch))
         doubtful = materialize(_doubtful_keys(rows, layout, patience))
         copies = rows.groupBy(*row, "awaited", "due_at").agg(F.sum("unpaired").alias("unpaired"))
         suspects = materialize(copies.join(doubtful, layout.piece_key, "left_semi"))
@@ -128,11 +129,16 @@ def end_waits(store: Store, layout: Layout) -> None:
         change.create(WAITING, waiting.schema)
 
 
-def _is_overdue(change: Transaction, rows: DataFrame) -> Column:
-    """Advance each stream's clock to its newest row, and test deadlines against the awaited one."""
+def _advance_clocks(change: Transaction, rows: DataFrame) -> dict[str, str]:
+    """The time of each stream's newest row so far, which is saved with the transaction."""
     clocks = change.marks.setdefault(_CLOCKS, {})
     for group, newest in rows.groupBy(GROUP).agg(F.max(STORED_AT)).collect():
         clocks[group] = max(clocks.get(group, ""), newest.isoformat())
+    return clocks
+
+
+def _is_overdue(clocks: dict[str, str]) -> Column:
+    """Whether the stream that a row waits for has passed the row's deadline."""
     return any_of(
         (F.col("awaited") == group) & (F.col("due_at") < clock.moment(datetime.fromisoformat(now)))
         for group, now in clocks.items()

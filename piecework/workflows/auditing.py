@@ -6,11 +6,11 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from piecework.functions.logic import one_row_each, record
-from piecework.layout import FRAGMENT, GROUP, Layout, Pieces, piece_name
+from piecework.functions.logic import one_row_each, record, verdict
+from piecework.layout import FRAGMENT, GROUP, PIECE, Layout, Pieces, piece_name
 from piecework.operators import audit
 from piecework.operators.fragment import count_rows
 from piecework.operators.keyed import tally, union_all
@@ -74,7 +74,8 @@ def audit_alongside(
     """Run the named writes in turn and audit the store while each is under way, then once more.
 
     Every audit reads the version that was the latest when it began. No lock is taken, and rows
-    that are still being written cannot appear as losses.
+    that are still being written cannot appear as losses. ``validation_result`` says whether that
+    held: it is ``FAIL`` if a piece has more unexplained losses than in the audit before.
     """
 
     def findings(snapshot: Snapshot, activity: str) -> DataFrame:
@@ -87,4 +88,8 @@ def audit_alongside(
             writing = writer.submit(inheritable_thread_target(store.spark)(write))
             audits.append(findings(snapshot, activity))
             writing.result()
-    return union_all([*audits, findings(store.snapshot(), "nothing")])
+    history = union_all([*audits, findings(store.snapshot(), "nothing")])
+    unexplained = F.col("unexplained_count")
+    previous = F.lag(unexplained).over(Window.partitionBy(PIECE).orderBy("store_version"))
+    judged = history.select("*", verdict(unexplained <= F.coalesce(previous, unexplained)))
+    return judged.orderBy("store_version", PIECE)

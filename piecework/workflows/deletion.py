@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from piecework.functions import clock
-from piecework.layout import FRAGMENT, GROUP, Layout, Pieces, piece_name
+from piecework.layout import FRAGMENT, GROUP, PIECE, Layout, Pieces, piece_name
 from piecework.operators.keyed import broadcast_if_small, first_per_key, tally, union_all
 from piecework.sources.pieces import read_pieces
 from piecework.sources.scratch import materialize
@@ -121,7 +121,7 @@ def archive_balance(snapshot: Snapshot, layout: Layout, time: str) -> DataFrame:
     ]
     return (
         union_all(sides)
-        .groupBy("piece_name")
+        .groupBy(PIECE)
         .agg(
             F.count("_archived").alias("archived_count"),
             F.count("_live").alias("live_count"),

@@ -1,12 +1,14 @@
 """What each kind of damage does, and does not do, to the rebuild and the verdict."""
 
 from dataclasses import replace
+from itertools import pairwise
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from piecework.fleet import LAYOUT
-from piecework.layout import ColumnGroup, Pieces
+from piecework.layout import ColumnGroup, KeyRange, Pieces
 from piecework.operators import audit, verdicts
 from piecework.operators.fragment import count_rows, piece_counts, split
 from piecework.operators.rebuild import rebuild
@@ -109,3 +111,24 @@ def test_with_three_groups_each_absence_is_reported_by_the_first_witness(spark):
     ]
     assert_same_rows(report, expected)
     assert rebuild(pieces).count() == 6
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_under_any_layout_the_report_names_exactly_what_was_removed(spark, seed):
+    dice = Random(seed)
+    measures = dice.sample(LAYOUT.measures, 4)
+    groups = tuple(ColumnGroup(f"G{n}", tuple(measures[n :: seed + 1])) for n in range(seed + 1))
+    cuts = pairwise([0, *sorted(dice.sample(range(1, 30), 2 * seed)), 30])
+    ranges = tuple(KeyRange(f"R{a}", f"VIN{a:06d}", f"VIN{b - 1:06d}") for a, b in cuts)
+    layout = replace(LAYOUT, ranges=ranges, groups=groups)
+    readings = [reading(dice.randrange(30), minute, speed=minute) for minute in range(60)]
+    removed = {group.name: set(dice.sample(range(60), 20)) for group in groups}
+
+    intact = split(logs(spark, readings).repartition(seed + 1), layout)
+    pieces = Pieces(layout, {g.name: drop(*removed[g.name])(rows) for g, rows in intact})
+
+    somewhere, everywhere = set.union(*removed.values()), set.intersection(*removed.values())
+    assert_same_rows(rebuild(pieces), [r for n, r in enumerate(readings) if n not in somewhere])
+    lost_from = F.substring_index("missing_fragment", "_", -1)
+    report = audit.orphan_report(pieces).select(lost_from, F.minute("ts"))
+    assert_same_rows(report, [(g, n) for g, gone in removed.items() for n in gone - everywhere])

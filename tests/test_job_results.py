@@ -148,6 +148,7 @@ def test_writes_never_show_as_unexplained_losses(rows, ask):
     assert found["unexplained_count"] == found["missing_count"] == Counter(dict(losses))
     assert loaded["unexplained_count"] == loaded["missing_count"] == found["missing_count"]
     assert deleted["unexplained_count"] <= loaded["unexplained_count"]
+    assert all(row.validation_result == "PASS" for row in rows)
     if rows:
         assert found["record_count"] < loaded["record_count"] > deleted["record_count"]
 

@@ -8,14 +8,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from piecework.cli import jobs
-from piecework.fleet import LAYOUT
+from piecework.fleet import LAYOUT, RULES
 from piecework.layout import Pieces
+from piecework.operators.fragment import split
+from piecework.operators.rebuild import rebuild
 from piecework.plans import result_sql, streams
+from piecework.sources.pieces import read_pieces, save_pieces
 from piecework.sources.store import Store
 from piecework.sources.tables import SCHEMAS
 from piecework.streaming import halves
+from piecework.streaming.deletes import apply_deletes
+from piecework.streaming.feed import fragment_feed
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    feed,
+    frame,
+    logs,
+    reading,
+    write_tables,
+)
 
 STREAMING_JOBS = [name for name in jobs() if name.startswith("stream_")]
 
@@ -56,6 +70,28 @@ def test_batch_offered_again_after_a_crash_counts_once(crashed_and_restarted, jo
     assert_matches_sql(*crashed_and_restarted[job].result(), result_sql(job), data_dir)
 
 
+def test_feed_continues_existing_pieces_and_ignores_a_much_later_redelivery(spark, store, tmp_path):
+    save_pieces(store, split(logs(spark, [reading(1)]), LAYOUT))
+    first, second = (1, at(), reading(2)), (2, at(days=30), reading(3))
+    for messages in ([first], [second], [first, second]):
+        feed(spark, messages).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(SCHEMAS["reading_feed"]).parquet(str(tmp_path / "in"))
+        writer = fragment_feed(stream, store, RULES, LAYOUT)
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(rebuild(read_pieces(store.snapshot(), LAYOUT)), map(reading, (1, 2, 3)))
+
+
+def test_request_sent_again_keeps_its_first_receipt(spark, store, tmp_path):
+    save_pieces(store, split(logs(spark, [reading(1), reading(2)]), LAYOUT))
+    request = frame(spark, "delete_requests", [(7, "vehicle", None, None, "VIN000001", None, at())])
+    for _ in range(2):
+        request.write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(request.schema).parquet(str(tmp_path / "in"))
+        apply_deletes(stream, store, LAYOUT).trigger(availableNow=True).start().awaitTermination()
+        assert_same_rows(store.read("Receipts"), [(7, 1, 1)])
+        assert [row.vin for row in store.read("Diagnostic").collect()] == ["VIN000002"]
+
+
 class TwoStreams:
     """File streams of halves that a test feeds by hand with (vehicle, minute of arrival)."""
 
