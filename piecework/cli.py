@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Any, get_args, get_origin, get_type_hints
@@ -82,6 +83,8 @@ def _conversion(hint: Any) -> dict[str, Any]:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_dir, show = (options.pop(name) for name in ("job", "result_dir", "show"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("piecework").setLevel(logging.INFO)
     spark = build_session()
     result = jobs()[job](spark, **options)
     if result_dir:

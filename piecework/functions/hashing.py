@@ -1,4 +1,4 @@
-"""Repeatable randomness and row fingerprints.
+"""Repeatable randomness and digests of rows.
 
 ``rand`` depends on how rows are partitioned, so a retried task or a second read can draw other
 values. A seeded hash of the row's key gives the same draw on any cluster.
@@ -40,6 +40,13 @@ def lottery_ticket(seed: int, key: Sequence[StructField]) -> Column:
     return F.md5(F.concat_ws("|", F.lit(str(seed)), *parts))
 
 
-def fingerprint(seed: int, columns: Sequence[str]) -> Column:
-    """A 64-bit hash of a row. Spark's hash skips nulls, so their positions are hashed too."""
-    return F.xxhash64(F.lit(seed), *columns, *(F.col(name).isNull() for name in columns))
+def digest(columns: Sequence[str]) -> Column:
+    """Aggregates rows into a short text that depends on their values and number, not their order.
+
+    It covers the sums of two independent 64-bit row hashes. Sums, unlike exclusive or, notice a
+    row that is stored twice more, and they combine before the shuffle. Spark's hash skips nulls,
+    so their positions are hashed too.
+    """
+    row = [*columns, *(F.col(name).isNull() for name in columns)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(28,0)")) for seed in (1, 2))
+    return F.md5(F.concat_ws(":", F.count("*"), *sums)).alias("digest")

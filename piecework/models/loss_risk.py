@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piecework.layout import FRAGMENT
-from piecework.operators.keyed import broadcast_if_small
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 from piecework.sources.store import Snapshot, Store
 
 # The factors' columns and tables, from the broadest to the finest.

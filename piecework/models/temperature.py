@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from piecework import fleet
 from piecework.layout import GROUP, Pieces
-from piecework.operators.keyed import broadcast_if_small
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 from piecework.sources.store import Snapshot, Store
 
 VEHICLE_TERMS = "TemperatureByVehicle"

@@ -10,15 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piecework.operators.keyed import (
-    broadcast_if_small,
-    flag_present,
-    last_per_key,
-    lookup,
-    union_all,
-)
+from piecework.operators.keyed import flag_present, last_per_key, lookup, union_all
 from piecework.rules import TableRules
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 
 BATCH = "batch_id"
 CLAIMS_PER_TASK = 200_000
@@ -30,7 +24,7 @@ def invalid_rows(rows: DataFrame, rules: TableRules) -> DataFrame:
     return rows.where(~rules.is_valid()).withColumn("outcome", flaw)
 
 
-def judge_rows(
+def classify_rows(
     rows: DataFrame, stored: DataFrame, rules: TableRules, order: Sequence[str]
 ) -> DataFrame:
     """``rows``, which ``order`` tells apart, each with the first ``outcome`` that applies.
@@ -52,7 +46,7 @@ def judge_rows(
     return invalid_rows(rows, rules).union(valid.select(*rows.columns, outcome))
 
 
-def judge_updates(
+def classify_updates(
     rows: DataFrame, stored: DataFrame, rules: TableRules, order: Sequence[str]
 ) -> DataFrame:
     """The last valid row of each key by ``order``, if it would change the table.
@@ -61,7 +55,7 @@ def judge_updates(
     """
     key = list(rules.key)
     winners = materialize(last_per_key(rows.where(rules.is_valid()), key, order))
-    current = stored.join(winners, key, "left_semi").select(
+    current = stored.join(broadcast_if_small(winners), key, "left_semi").select(
         *key, F.struct(*rules.columns).alias("_stored")
     )
     action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
@@ -72,7 +66,7 @@ def judge_updates(
     )
 
 
-def judge_batches(
+def classify_batches(
     rows: DataFrame, stored: DataFrame, rules: TableRules, claims_per_task: int = CLAIMS_PER_TASK
 ) -> DataFrame:
     """Each batch's ``row_count`` and ``outcome`` if offered whole, in ascending ``batch_id``.

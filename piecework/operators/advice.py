@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from piecework.functions.logic import one_row_each, record
@@ -25,6 +25,8 @@ from piecework.sources.scratch import materialize
 
 IN_USE = "in use"
 
+_LOWEST_PRINTABLE = " "
+
 Grouping = Sequence[tuple[str, ...]]
 
 
@@ -134,12 +136,20 @@ def _even_ranges(load: DataFrame, current: Layout, fragment_counts: Sequence[int
         for basis, share in shares.items()
         for count in fragment_counts
     )
+    # Each range starts right after the one before, so that new vehicles do not fall between them.
+    in_order = Window.partitionBy(LAYOUT_NAME).orderBy("_first")
+    after_previous = F.concat(F.lag("_last").over(in_order), F.lit(_LOWEST_PRINTABLE))
+    low = F.coalesce(after_previous, F.lit(min(r.low for r in current.ranges)))
+    high = F.when(F.lead("_first").over(in_order).isNull(), max(r.high for r in current.ranges))
     return (
         running_totals(load.select("vin", rows, reads), ["vin"], {"_rows": rows, "_reads": reads})
         .where(rows > 0)
         .select("vin", one_row_each(placements))
         .groupBy(LAYOUT_NAME, FRAGMENT)
-        .agg(F.min("vin").alias(VIN_RANGE.low), F.max("vin").alias(VIN_RANGE.high))
+        .agg(F.min("vin").alias("_first"), F.max("vin").alias("_last"))
+        .withColumn(VIN_RANGE.low, F.least("_first", low))
+        .withColumn(VIN_RANGE.high, F.greatest("_last", high))
+        .drop("_first", "_last")
     )
 
 

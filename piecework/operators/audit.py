@@ -6,19 +6,19 @@ no orphan, so nothing here can see it; ``compare`` can.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from piecework.functions import clock
+from piecework.functions.hashing import digest
 from piecework.functions.logic import all_of, any_of, one_row_each, record
 from piecework.layout import FRAGMENT, GROUP, ColumnGroup, Layout, Pieces, piece_name
-from piecework.operators.fragment import home_fragment
-from piecework.operators.keyed import repeat_rows, tally, tally_colocated, union_all
+from piecework.operators.keyed import repeat_rows, tally, tally_colocated
 from piecework.operators.rebuild import rebuilt_rows
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 
 MISSING_PIECE = "missing_fragment"
 
@@ -87,29 +87,28 @@ def orphan_report(pieces: Pieces, without: DataFrame | None = None) -> DataFrame
     return repeat_rows(find_losses(pieces, without), "error_count")
 
 
+def damaged_slices(pieces: Pieces, slices: Sequence[Column]) -> Pieces:
+    """The rows of only those slices whose keys differ between the groups, and so all orphans.
+
+    ``slices`` are expressions of the key. Sums of key hashes are compared per slice, and these
+    combine as the pieces are scanned. Auditing the result thus shuffles no healthy slice.
+    """
+    layout = pieces.layout
+    named = {f"_slice_{number}": column for number, column in enumerate(slices)}
+    sliced, slice_key = pieces.map(lambda rows: rows.withColumns(named)), [FRAGMENT, *named]
+    digests = sliced.stacked(*named).groupBy(GROUP, *slice_key).agg(digest(layout.key))
+    is_healthy = (F.count("*") == len(layout.groups)) & (F.min("digest") == F.max("digest"))
+    verdicts = digests.groupBy(*slice_key).agg(is_healthy.alias("is_healthy"))
+    damaged = broadcast_if_small(materialize(verdicts.where("NOT is_healthy")))
+    return sliced.map(lambda rows: rows.join(damaged, slice_key, "left_semi").drop(*named))
+
+
 def loss_summary(losses: DataFrame) -> DataFrame:
     """Orphans per missing piece and error type, from a report or from ``find_losses``."""
     orphans = F.sum("error_count") if "error_count" in losses.columns else F.count("*")
     return losses.groupBy(MISSING_PIECE, "error_type").agg(orphans.alias("error_count"))
 
 
-def lenient_orphans(pieces: Pieces, column: str, normal_form: Column) -> DataFrame:
-    """The orphans left when a key ``column`` is compared by its ``normal_form``, keys as stored."""
-    layout = pieces.layout
-    lenient = replace(
-        layout,
-        columns=tuple("_normal" if name == column else name for name in layout.columns),
-        key=tuple("_normal" if name == column else name for name in layout.key),
-    )
-    normalized = Pieces(lenient, pieces.frames).map(lambda r: r.withColumn("_normal", normal_form))
-    key = lenient.piece_key
-    losses = materialize(find_losses(normalized).select(*key, MISSING_PIECE))
-    spellings = normalized.stacked(column).groupBy(*key, column).count()
-    # Spark moves the semi join ahead of the counting when the losses are few.
-    orphans = spellings.join(losses, key, "left_semi").join(losses, key)
-    return repeat_rows(orphans.select(*layout.piece_key, MISSING_PIECE, "count"), "count")
-
-
 def worst_hit(losses: DataFrame, by: str, time: str, top: int = 10) -> DataFrame:
     """For each missing piece, the ``top`` values of ``by`` with the most orphans, and when."""
     totals = losses.groupBy(MISSING_PIECE, by).agg(
@@ -123,45 +122,14 @@ def worst_hit(losses: DataFrame, by: str, time: str, top: int = 10) -> DataFrame
     return ranked.where(F.col("loss_rank") <= top)
 
 
-def repeated_keys(pieces: Pieces) -> DataFrame:
-    """Keys that repeat in a piece, the rows they rebuild to, and whether their copies differ."""
-    layout = pieces.layout
-
-    def copies(group: ColumnGroup) -> Column:
-        return F.count_if(F.col(GROUP) == group.name).alias(group.count_column)
-
-    def copies_differ(group: ColumnGroup) -> Column:
-        values = F.when(F.col(GROUP) == group.name, F.struct(*group.columns))
-        return ~F.min(values).eqNullSafe(F.max(values))
-
-    has_conflict = any_of(map(copies_differ, layout.groups)).alias("has_conflict")
-    counts = [group.count_column for group in layout.groups]
-    return (
-        pieces.stacked()
-        .groupBy(*layout.piece_key)
-        .agg(*map(copies, layout.groups), has_conflict)
-        .where(any_of(F.col(name) > 1 for name in counts))
-        .withColumn("rebuilt_rows", rebuilt_rows(layout))
-        .select(*layout.piece_key, *counts, "rebuilt_rows", "has_conflict")
-    )
-
-
-def misplaced_rows(pieces: Pieces) -> DataFrame:
-    """Keys stored outside the range that holds them, and whether a partner waits there."""
-    layout = pieces.layout
-    rows = pieces.stacked().withColumn("home_fragment", home_fragment(layout))
-    at_home = F.col("home_fragment").eqNullSafe(F.col(FRAGMENT))
-    strays = materialize(
-        rows.where(~at_home)
-        .groupBy(GROUP, *layout.piece_key, "home_fragment")
-        .agg(F.count("*").alias("row_count"))
-    )
-    settled = census(pieces.where(home_fragment(layout) == F.col(FRAGMENT))).drop(FRAGMENT)
-    waiting = settled.join(strays, list(layout.key), "left_semi")
-    has_partner = any_of((F.col(GROUP) != group.name) & holds(group) for group in layout.groups)
-    return strays.join(waiting, list(layout.key), "left").select(
-        *strays.columns, F.coalesce(has_partner, F.lit(False)).alias("partner_at_home")
-    )
+def first_arrivals(pieces: Pieces, arrival: str) -> DataFrame:
+    """Per fragment and key, a struct ``arrived`` with each group's first ``arrival``, or null."""
+    earliest = {
+        name: F.min(F.when(F.col(GROUP) == name, F.col(arrival)))
+        for name in pieces.layout.group_names
+    }
+    keys = pieces.stacked(arrival).groupBy(*pieces.layout.piece_key)
+    return keys.agg(record(**earliest).alias("arrived"))
 
 
 def compare_audits(pieces: Pieces, arrival: str, earlier: datetime, later: datetime) -> DataFrame:
@@ -170,12 +138,11 @@ def compare_audits(pieces: Pieces, arrival: str, earlier: datetime, later: datet
     An audit at a cut-off sees the rows whose ``arrival`` is before it.
     """
     layout = pieces.layout
-    first_seen = {group: f"_first_{group.name}" for group in layout.groups}
 
     def is_lost(group: ColumnGroup, cutoff: datetime) -> Column:
         seen = {
-            other: F.coalesce(F.col(name) < clock.moment(cutoff), F.lit(False))
-            for other, name in first_seen.items()
+            other: F.coalesce(F.col("arrived")[other.name] < clock.moment(cutoff), F.lit(False))
+            for other in layout.groups
         }
         return any_of(seen.values()) & ~seen[group]
 
@@ -184,42 +151,9 @@ def compare_audits(pieces: Pieces, arrival: str, earlier: datetime, later: datet
         status = F.when(before & after, "open").when(before, "healed").when(after, "new")
         return record(missing_fragment=piece_name(F.lit(group.name)), orphan_status=status)
 
-    arrivals = (
-        F.min(F.when(F.col(GROUP) == group.name, F.col(arrival))).alias(name)
-        for group, name in first_seen.items()
-    )
     return (
-        pieces.stacked(arrival)
-        .groupBy(*layout.piece_key)
-        .agg(*arrivals)
+        first_arrivals(pieces, arrival)
         .select(*layout.key, one_row_each(map(finding, layout.groups)))
         .where(F.col("orphan_status").isNotNull())
         .select(MISSING_PIECE, *layout.key, "orphan_status")
     )
-
-
-def explain_losses(pieces: Pieces, group: ColumnGroup, deletions: DataFrame) -> DataFrame:
-    """Reconcile the keys that ``group`` lacks with a log of ``deletions`` and their ``deleted_at``.
-
-    ``loss_status`` is ``unlogged_loss`` for a loss that the log does not explain. A logged key is
-    ``still_present``, a ``logged_loss``, or ``both_gone`` if no group has it any more.
-    """
-    key = pieces.layout.piece_key
-    deleted_at = F.col("last_deleted_at")
-    status = (
-        F.when(deleted_at.isNull(), "unlogged_loss")
-        .when(F.col("_own_rows") > 0, "still_present")
-        .when(F.col("_sibling_rows") > 0, "logged_loss")
-        .otherwise("both_gone")
-    )
-    return (
-        union_all([pieces.stacked(), deletions.select(*key, "deleted_at")])
-        .groupBy(*key)
-        .agg(
-            F.count_if(F.col(GROUP) == group.name).alias("_own_rows"),
-            F.count_if(F.col(GROUP) != group.name).alias("_sibling_rows"),
-            F.max("deleted_at").alias("last_deleted_at"),
-        )
-        .where(deleted_at.isNotNull() | (F.col("_own_rows") == 0))
-        .select(*key, status.alias("loss_status"), deleted_at)
-    )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from piecework.functions.hashing import fingerprint
+from piecework.functions.hashing import digest
 from piecework.functions.logic import all_of, any_of, one_row_each, record, verdict
 from piecework.layout import FRAGMENT, GROUP, Pieces, piece_name
 from piecework.operators.audit import census, holds, is_complete
@@ -115,16 +115,6 @@ def changed_values(source: DataFrame, pieces: Pieces) -> DataFrame:
     )
 
 
-def digest(columns: Sequence[str]) -> Column:
-    """Aggregates rows into a short text that depends on their values and number, not their order.
-
-    It covers the sums of two independent 64-bit row hashes. Sums, unlike exclusive or, notice a
-    row that is stored twice more, and they combine before the shuffle.
-    """
-    sums = (F.sum(fingerprint(seed, columns).cast("decimal(28,0)")) for seed in (1, 2))
-    return F.md5(F.concat_ws(":", F.count("*"), *sums)).alias("digest")
-
-
 def slice_digests(pieces: Pieces, slices: Mapping[str, Column]) -> DataFrame:
     """The ``row_count`` and ``digest`` of each piece and slice."""
     return (

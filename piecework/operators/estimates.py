@@ -12,10 +12,11 @@ from piecework.functions import clock
 from piecework.functions.hashing import DEFAULT_SEED, is_drawn
 from piecework.functions.logic import all_of, one_row_each, quotient, record
 from piecework.layout import FRAGMENT, GROUP, PIECE, Pieces, piece_name
-from piecework.operators.audit import MISSING_PIECE, is_complete
+from piecework.operators.audit import MISSING_PIECE, first_arrivals, is_complete
 from piecework.operators.compare import expected_keys
 from piecework.operators.fragment import split_rows
-from piecework.operators.keyed import broadcast_if_small, lookup, tally, union_all
+from piecework.operators.keyed import lookup, tally, union_all
+from piecework.sources.scratch import broadcast_if_small
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 _HLL_BITS = 14
@@ -129,21 +130,15 @@ def sampled_loss_rate(
 
 def pair_lag_percentiles(pieces: Pieces, arrival: str, percents: Sequence[int]) -> DataFrame:
     """Per fragment, percentiles of the time from a key's first group arriving to its last."""
-    layout = pieces.layout
-    arrivals = {
-        f"_first_{group.name}": F.min(F.when(F.col(GROUP) == group.name, F.col(arrival)))
-        for group in layout.groups
-    }
+    arrivals = [F.col("arrived")[name] for name in pieces.layout.group_names]
     lag = clock.micros(F.greatest(*arrivals)) - clock.micros(F.least(*arrivals))
     points = (
         record(percent_point=percent, key_count=F.col("_keys"), lag_micros=F.col("_lags")[index])
         for index, percent in enumerate(percents)
     )
     return (
-        pieces.stacked(arrival)
-        .groupBy(*layout.piece_key)
-        .agg(*(first.alias(name) for name, first in arrivals.items()))
-        .where(all_of(F.col(name).isNotNull() for name in arrivals))
+        first_arrivals(pieces, arrival)
+        .where(all_of(time.isNotNull() for time in arrivals))
         .groupBy(FRAGMENT)
         .agg(
             F.count("*").alias("_keys"),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from piecework.functions.logic import one_row_each, record
 from piecework.layout import FRAGMENT, PIECE, KeyRange, Layout, Pieces, in_key_order, piece_name
-from piecework.operators.keyed import broadcast_if_small, union_all
+from piecework.operators.keyed import union_all
+from piecework.sources.scratch import broadcast_if_small
 
 UNPLACED = "unplaced"
 

@@ -1,6 +1,7 @@
 """Work per key that stays balanced when one key holds a large share of all rows.
 
-Each function reduces the copies of a key inside the tasks that read them, before any shuffle.
+The copies of a key are either reduced inside the tasks that read them, before any shuffle, or
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from piecework.session import shuffle_partitions
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 
-BROADCAST_BYTES = 8 * 2**20
 COPIES_PER_CHUNK = 100_000
 
 
@@ -64,11 +64,12 @@ def _pick(rows: DataFrame, key: Sequence[str], choice: Column) -> DataFrame:
 def keys_present(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The distinct rows of ``wanted`` that occur in the same columns of a much larger ``table``.
 
-    When ``wanted`` is known to be small, Spark filters the table as it scans and shuffles only
+    When ``wanted`` is read from small files, Spark filters the table as it scans and shuffles only
     the hits. An anti join with the table on its right would shuffle all of it.
     """
     key = wanted.columns
-    return table.select(*key).distinct().join(wanted.distinct(), key, "left_semi")
+    distinct_keys = broadcast_if_small(wanted).distinct()
+    return table.select(*key).distinct().join(distinct_keys, key, "left_semi")
 
 
 def absent_from(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -83,12 +84,6 @@ def flag_present(rows: DataFrame, table: DataFrame, key: Sequence[str], flag: st
     return lookup(rows, present, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Rows read from files, marked for broadcast if those files are small enough for it."""
-    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a computed ``table`` with few rows per key.
 

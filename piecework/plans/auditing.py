@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piecework.fleet import CLOCK_DRIFT, LAYOUT, OPERATIONAL, RULES
+from piecework.fleet import CLOCK_DRIFT, DIAGNOSTIC, LAYOUT, OPERATIONAL, RULES
 from piecework.functions.text import ascii_upper
 from piecework.layout import GROUP, STORED_AT
-from piecework.operators import audit, mending, verdicts
+from piecework.operators import audit, triage, verdicts
 from piecework.operators.fragment import count_rows
 from piecework.operators.rebuild import rebuild
 from piecework.sources.pieces import adopt_pieces
@@ -54,6 +54,15 @@ def orphan_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Store(spark, output_dir).save(REPORT, report)
 
 
+def orphan_report_by_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report all orphans while matching only the keys of damaged vehicle days.
+
+    It scans the pieces twice and shuffles little, which suits routine audits of healthy pieces.
+    """
+    slices = [F.col("vin"), F.col("ts").cast("date")]
+    return audit.orphan_report(audit.damaged_slices(read_found_pieces(spark, data_dir), slices))
+
+
 def loss_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, language: str = "en"
 ) -> DataFrame:
@@ -92,7 +101,7 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report orphans as a database would that ignores case and trailing spaces in keys."""
     pieces = read_found_pieces(spark, data_dir)
-    return audit.lenient_orphans(pieces, "vin", ascii_upper(F.rtrim("vin")))
+    return triage.lenient_orphans(pieces, "vin", ascii_upper(F.rtrim("vin")))
 
 
 def worst_hit_vehicles(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -102,24 +111,30 @@ def worst_hit_vehicles(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 
 def duplicate_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find keys stored more than once, how they inflate the rebuild and whether copies disagree."""
-    return audit.repeated_keys(read_found_pieces(spark, data_dir))
+    return triage.repeated_keys(read_found_pieces(spark, data_dir))
 
 
 def misplaced_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows in the wrong fragment, and say whether moving them would reunite a reading."""
-    return audit.misplaced_rows(read_found_pieces(spark, data_dir))
+    return triage.misplaced_rows(read_found_pieces(spark, data_dir))
+
+
+def clock_shift_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find orphans whose other half is stored up to a second away, through rounding or drift."""
+    pieces = read_found_pieces(spark, data_dir)
+    return triage.shifted_partners(pieces, DIAGNOSTIC, OPERATIONAL, "ts", CLOCK_DRIFT)
 
 
 def orphans_against_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell losses of Operational rows that the kept copies explain from those they do not."""
     copies = read_table(spark, data_dir, "deleted_records")
-    return audit.explain_losses(read_found_pieces(spark, data_dir), OPERATIONAL, copies)
+    return triage.explain_losses(read_found_pieces(spark, data_dir), OPERATIONAL, copies)
 
 
 def orphan_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each loss its likely cause, to tell halves that are only mislaid from those now gone."""
     copies = read_table(spark, data_dir, "deleted_records")
-    return mending.loss_causes(
+    return triage.loss_causes(
         read_found_pieces(spark, data_dir),
         deletions=copies.withColumn(GROUP, F.lit(OPERATIONAL.name)),
         normal_form=ascii_upper(F.trim("vin")),

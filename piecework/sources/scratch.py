@@ -8,9 +8,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from piecework.sources.files import OwnFolder
 
+BROADCAST_BYTES = 8 * 2**20
+BROADCAST_ROWS = 1_000_000
+
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -43,6 +47,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Rows read from files, marked for broadcast if both their bytes and their number allow it.
+
+    Bytes alone prove little, because Parquet can pack very many similar rows into few.
+    """
+    size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = size <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
+    return F.broadcast(stored) if is_small else stored
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)

@@ -14,6 +14,7 @@ reader keeps the version that it started with. A store takes one writer at a tim
 from __future__ import annotations
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -29,13 +30,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from piecework.functions.text import from_folder_label, to_folder_label
 from piecework.sources.files import Location
-from piecework.sources.scratch import shared_folder
+from piecework.sources.scratch import broadcast_if_small, shared_folder
 
 _WRITE_ID = "write_id"
 _FILE = "_file"
 _FILE_FIELDS = "struct<file_path: string, file_name: string, file_size: bigint>"
 _CONCURRENT_WRITES = 6
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Nothing of this transaction became visible."""
@@ -173,7 +176,8 @@ class Transaction(Snapshot):
         return Snapshot(self.store, self.version, {"tables": detached}).read(name)
 
     def delete(self, name: str, keys: DataFrame) -> DataFrame:
-        """Remove the rows that equal a row of ``keys`` in its columns, and return them."""
+        """Remove the rows that equal a stored row of ``keys`` in its columns, and return them."""
+        keys = broadcast_if_small(keys)
         touched = self.detach(name, lambda rows: rows.join(keys, keys.columns, "left_semi"))
         if touched.inputFiles():
             self.append(name, touched.join(keys, keys.columns, "left_anti"))
@@ -235,6 +239,7 @@ class Store:
             self._version_file(change.version).publish_text(json.dumps(content))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during the transaction") from error
+        _log.info("%s is at version %d, with %s", self.root, change.version, change.table_names)
 
     def unused_files(self, keep_versions: int = 1) -> list[str]:
         """The data files that none of the newest versions needs. Removing them is up to the owner.

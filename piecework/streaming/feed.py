@@ -1,7 +1,7 @@
 """Jobs on the stream of incoming readings.
 
 None of them uses a watermark: a reading may be weeks late or carry a wrong clock and must still
-be judged correctly. What has been seen is looked up in the stored tables, which hold it anyway,
+be handled correctly. What has been seen is looked up in the stored tables, which hold it anyway,
 so no state grows on the executors.
 """
 

@@ -91,5 +91,5 @@ def audit_alongside(
     history = union_all([*audits, findings(store.snapshot(), "nothing")])
     unexplained = F.col("unexplained_count")
     previous = F.lag(unexplained).over(Window.partitionBy(PIECE).orderBy("store_version"))
-    judged = history.select("*", verdict(unexplained <= F.coalesce(previous, unexplained)))
-    return judged.orderBy("store_version", PIECE)
+    checked = history.select("*", verdict(unexplained <= F.coalesce(previous, unexplained)))
+    return checked.orderBy("store_version", PIECE)

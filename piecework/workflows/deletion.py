@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from piecework.functions import clock
 from piecework.layout import FRAGMENT, GROUP, PIECE, Layout, Pieces, piece_name
-from piecework.operators.keyed import broadcast_if_small, first_per_key, tally, union_all
+from piecework.operators.keyed import first_per_key, tally, union_all
 from piecework.sources.pieces import read_pieces
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 from piecework.sources.store import Snapshot, Store, Transaction
 
 REMOVED = "Removed"
@@ -79,10 +79,11 @@ def erase(
     if store.latest_version():
         raise ValueError(f"{store.root} has earlier versions, which could keep erased rows")
     doomed = materialize(targets.select(identity.alias("identity")).dropna().distinct())
+    erased = broadcast_if_small(doomed)
     identified = {name: rows.withColumn("identity", identity) for name, rows in tables.items()}
     with store.transaction() as change:
         for name, rows in tables.items():
-            kept = identified[name].join(broadcast_if_small(doomed), "identity", "left_anti")
+            kept = identified[name].join(erased, "identity", "left_anti")
             folders = [FRAGMENT] if FRAGMENT in rows.columns else []
             change.replace(name, kept.select(*rows.columns), partition_by=folders)
         receipts = doomed.join(tally(identified, ["identity"]), "identity", "left")

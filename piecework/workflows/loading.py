@@ -19,10 +19,10 @@ from piecework.operators.fragment import (
     split,
     split_rows,
 )
-from piecework.operators.keyed import absent_from, broadcast_if_small, first_per_key, tally
+from piecework.operators.keyed import absent_from, first_per_key, tally
 from piecework.rules import TableRules
 from piecework.sources.pieces import append_pieces, read_pieces, replace_pieces, stamped
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 from piecework.sources.store import Snapshot, Store, Transaction
 
 SOURCE = "Source"
@@ -72,7 +72,7 @@ def load(store: Store, rows: DataFrame, rules: TableRules) -> DataFrame:
 def load_batches(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
     """Append each batch of the feed whole or not at all, and return every batch's outcome."""
     with store.transaction() as change:
-        outcomes = materialize(admission.judge_batches(feed, change.read(SOURCE), rules))
+        outcomes = materialize(admission.classify_batches(feed, change.read(SOURCE), rules))
         accepted = broadcast_if_small(outcomes.where(F.col("outcome") == "accepted"))
         change.append(SOURCE, feed.join(accepted, admission.BATCH, "left_semi"))
     return outcomes
@@ -81,17 +81,17 @@ def load_batches(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
 def load_messages(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
     """Append the feed's good messages, quarantine the others whole, and return all outcomes so far.
 
-    A message that an earlier run has judged keeps its outcome.
+    A message that an earlier run has handled keeps its outcome.
     """
     with store.transaction() as change:
         messages = _unseen(feed, change, OUTCOMES)
-        judged = materialize(
-            admission.judge_rows(messages, change.read(SOURCE), rules, ARRIVAL_ORDER)
+        checked = materialize(
+            admission.classify_rows(messages, change.read(SOURCE), rules, ARRIVAL_ORDER)
         )
         is_loaded = F.col("outcome") == "loaded"
-        change.append(SOURCE, judged.where(is_loaded))
-        change.append(QUARANTINE, judged.where(~is_loaded))
-        change.append(OUTCOMES, judged.select(MESSAGE, *rules.key, "outcome"))
+        change.append(SOURCE, checked.where(is_loaded))
+        change.append(QUARANTINE, checked.where(~is_loaded))
+        change.append(OUTCOMES, checked.select(MESSAGE, *rules.key, "outcome"))
     return change.read(OUTCOMES)
 
 
@@ -105,7 +105,7 @@ def upsert(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
     with store.transaction() as change:
         change.append(QUARANTINE, admission.invalid_rows(_unseen(feed, change, QUARANTINE), rules))
         updates = materialize(
-            admission.judge_updates(feed, change.read(SOURCE), rules, ARRIVAL_ORDER)
+            admission.classify_updates(feed, change.read(SOURCE), rules, ARRIVAL_ORDER)
         )
         change.delete(SOURCE, updates.where(F.col("merge_action") == "updated").select(*key))
         change.append(SOURCE, updates)

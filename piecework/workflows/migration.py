@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from piecework.layout import FRAGMENT, GROUP, KeyRange, Layout, Pieces, first_overlap
 from piecework.operators import mending
 from piecework.operators.fragment import UNPLACED, home_fragment, split_columns
-from piecework.operators.keyed import broadcast_if_small, lookup, union_all
+from piecework.operators.keyed import lookup, union_all
 from piecework.operators.ranges import Between, range_join
 from piecework.sources.pieces import read_pieces, replace_pieces
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 from piecework.sources.store import Store, Transaction
 from piecework.workflows.repair import VerificationError
 
@@ -55,8 +55,9 @@ def _place(pieces: Pieces, ranges: DataFrame, between: Between) -> Pieces:
         home = home_fragment(replace(pieces.layout, ranges=few))
         return pieces.map(lambda rows: rows.withColumn(FRAGMENT, home))
     values = union_all(rows.select(between.value) for _, rows in pieces).distinct()
-    homes = materialize(range_join(values, ranges, between).select(between.value, FRAGMENT))
-    return pieces.map(lambda rows: rows.join(broadcast_if_small(homes), between.value, "left"))
+    memberships = range_join(values, ranges, between).select(between.value, FRAGMENT)
+    homes = broadcast_if_small(materialize(memberships))
+    return pieces.map(lambda rows: rows.join(homes, between.value, "left"))
 
 
 def _verify_counts(change: Transaction, layout: Layout) -> None:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from piecework.functions.hashing import digest
 from piecework.layout import FRAGMENT, GROUP, ColumnGroup, Layout, Pieces, piece_name
 from piecework.operators import mending
-from piecework.operators.compare import digest
 from piecework.operators.fragment import split_rows
-from piecework.operators.keyed import absent_from, broadcast_if_small, last_per_key
+from piecework.operators.keyed import absent_from, last_per_key
 from piecework.operators.rebuild import rebuild
 from piecework.sources.pieces import read_pieces, replace_pieces, stamped
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 from piecework.sources.store import Store
 
 REPLACED = "Replaced"

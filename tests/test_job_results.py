@@ -173,6 +173,8 @@ def test_advised_ranges_are_disjoint_and_cover_no_less(rows, ask, dataset):
     assert sum(row.record_count for row in rows) >= len(ask(result_sql("fragment_horizontal")))
     if dataset == "supplied":
         assert rows[0].read_cost_ratio < 0.75
+        for new_vehicle in (f"VIN{number:06d}NEW" for number in range(1, 10_000)):
+            assert any(row.vin_low <= new_vehicle <= row.vin_high for row in rows)
 
 
 @of_job("approx_range_bounds")

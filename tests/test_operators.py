@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from piecework.fleet import RULES
 from piecework.operators import balance, graph, keyed, ranges, sampling
-from piecework.operators.admission import judge_batches
+from piecework.operators.admission import classify_batches
 from piecework.operators.ordering import running_totals
 from piecework.operators.timeline import nearest_events
 from tests import brute_force
@@ -112,7 +112,7 @@ def test_overlapping_batches_are_settled_in_order(spark, dice, claims_per_task):
     rows = [(batch, *row) for batch, row in chain + crowd + tangle + giants]
     offered = frame(spark, "reading_feed", [(0, batch, at(), *row) for batch, *row in rows])
     stored = [reading(1, 20)]
-    outcomes = judge_batches(offered, logs(spark, stored), RULES, claims_per_task)
+    outcomes = classify_batches(offered, logs(spark, stored), RULES, claims_per_task)
     assert_same_rows(outcomes, brute_force.batch_outcomes(rows, [row[:2] for row in stored]))
 
 

@@ -12,10 +12,10 @@ from piecework.operators import audit, keyed
 from piecework.operators.fragment import split
 from piecework.operators.ordering import number_rows
 from piecework.operators.rebuild import rebuild, rebuild_fragment
+from piecework.sources import scratch
 from piecework.sources.bucketed import save_bucketed
 from piecework.sources.generator import generate_readings
 from piecework.sources.pieces import read_piece, save_pieces
-from piecework.sources.scratch import materialize
 from piecework.sources.tables import read_found_pieces, read_logs
 from tests.support import supplied
 
@@ -93,18 +93,19 @@ def test_bucketed_pieces_are_rebuilt_and_audited_without_a_shuffle(fresh, tmp_pa
 
 def test_rebuild_splits_the_copies_of_a_hot_key(spark):
     readings = generate_readings(spark, 10_000)
-    repeated = split(materialize(with_hot_third(readings, "vin", "ts")), LAYOUT)
+    repeated = split(scratch.materialize(with_hot_third(readings, "vin", "ts")), LAYOUT)
     pieces = Pieces(
         LAYOUT, {**split(readings, LAYOUT).frames, "Operational": repeated["Operational"]}
     )
     assert "skew=true" in plan(rebuild(pieces))
 
 
-def test_lookup_broadcasts_a_small_table_and_otherwise_splits_a_hot_key(spark, monkeypatch):
+@pytest.mark.parametrize("limit", ["BROADCAST_BYTES", "BROADCAST_ROWS"])
+def test_lookup_broadcasts_a_small_table_and_otherwise_splits_a_hot_key(spark, monkeypatch, limit):
     readings = with_hot_third(generate_readings(spark, 10_000), "vin")
     counts = readings.groupBy("vin").count()
     assert "BroadcastHashJoin" in plan(keyed.lookup(readings, counts, ["vin"]))
-    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(scratch, limit, 1000)
     assert "skew=true" in plan(keyed.lookup(readings, counts, ["vin"]))
 
 
