@@ -58,10 +58,13 @@ def count_rebuilt(pieces: Pieces, without: DataFrame | None = None) -> DataFrame
 
 def find_losses(pieces: Pieces, without: DataFrame | None = None) -> DataFrame:
     """One row per key and piece that lacks it; ``error_count`` is the orphans that it left."""
-    layout = pieces.layout
+    return losses_in(census(pieces, without), pieces.layout)
+
+
+def losses_in(counts: DataFrame, layout: Layout) -> DataFrame:
+    """``find_losses`` from a census that is already at hand."""
     return (
-        census(pieces, without)
-        .where(~is_complete(layout))
+        counts.where(~is_complete(layout))
         .select(*layout.piece_key, one_row_each(_loss(layout, group) for group in layout.groups))
         .where(F.col("error_count").isNotNull())
     )

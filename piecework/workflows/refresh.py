@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from piecework.functions import clock
 from piecework.functions.logic import any_of
 from piecework.layout import FRAGMENT, Pieces
-from piecework.operators.audit import orphan_report
+from piecework.operators.audit import census, losses_in, orphan_report
 from piecework.operators.fragment import count_rows
-from piecework.operators.keyed import tally, union_all
+from piecework.operators.keyed import repeat_rows, tally, union_all
 from piecework.operators.rebuild import join_partners, rebuild
 from piecework.sources import scratch
 from piecework.sources.pieces import append_pieces, read_pieces
@@ -39,14 +39,12 @@ def refresh(store: Store, step: int, arrivals: Pieces, time: str) -> None:
         stored, reported = read_pieces(change, layout), change.read(REPORT)
         append_pieces(change, arrivals)
         late = arrivals.stacked().where(micros <= progress["newest"])
-        late_keys = scratch.materialize(late.select(*key).distinct())
+        late_keys = scratch.broadcast_if_small(scratch.materialize(late.select(*key).distinct()))
         earlier = stored.map(lambda rows: rows.join(late_keys, key, "left_semi"))
-        touched = _together(earlier, arrivals)
-
         has_new_row = any_of(F.col(f"_new_{group}") for group in layout.group_names)
-        change.append(REBUILT, join_partners(touched).where(has_new_row))
-        untouched = reported.join(late_keys, key, "left_anti")
-        change.replace(REPORT, untouched.unionByName(orphan_report(touched)))
+        change.append(REBUILT, join_partners(_together(earlier, arrivals)).where(has_new_row))
+        change.replace(REPORT, _updated_report(reported, stored, arrivals, late_keys))
+
         arrived, newest = arrivals.stacked().agg(F.count("*"), F.max(micros)).first()
         figures = _figures(reported, change.read(REPORT), change.read(REBUILT), key)
         leading = F.lit(step).alias("step"), F.lit(arrived).cast("long").alias("arrived_count")
@@ -73,6 +71,20 @@ def _together(earlier: Pieces, arrivals: Pieces) -> Pieces:
     return Pieces(arrivals.layout, {group: combined(group) for group in arrivals.frames})
 
 
+def _updated_report(
+    reported: DataFrame, stored: Pieces, arrivals: Pieces, late_keys: DataFrame
+) -> DataFrame:
+    """The report with the arrivals' keys audited anew. Copies are counted before any join."""
+    layout, key = arrivals.layout, arrivals.layout.piece_key
+    earlier = census(stored).join(late_keys, key, "left_semi")
+    added = (rows.select(*key, F.lit(1).alias(group.count_column)) for group, rows in arrivals)
+    sums = (F.sum(group.count_column).alias(group.count_column) for group in layout.groups)
+    counts = union_all([earlier, *added]).groupBy(*key).agg(*sums).fillna(0)
+    known = reported.groupBy(*reported.columns).agg(F.count("*").alias("error_count"))
+    losses = known.join(late_keys, key, "left_anti").unionByName(losses_in(counts, layout))
+    return repeat_rows(losses, "error_count")
+
+
 def _figures(before: DataFrame, after: DataFrame, rebuilt: DataFrame, key: list[str]) -> DataFrame:
     """The sizes of the rebuild and the report, and the orphans that have left the report."""
     healed = F.when(F.col("orphan_count") == 0, F.col("_before"))
