@@ -6,8 +6,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from piecework.sources.files import OwnFolder
@@ -16,6 +17,7 @@ BROADCAST_BYTES = 8 * 2**20
 BROADCAST_ROWS = 1_000_000
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,18 +45,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = OwnFolder(spark, f"{shared_folder(spark)}/piecework/scratch")
     if (scoped := _scoped_folders.get()) is not None:
         scoped.append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _row_counts[stored] = written.get["rows"]
+    return stored
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Rows read from files, marked for broadcast if both their bytes and their number allow it.
+def row_count(rows: DataFrame) -> int:
+    """The number of rows. For a result of ``materialize`` it is known without a job."""
+    return _row_counts[rows] if rows in _row_counts else rows.count()
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether rows read from files may be broadcast, by both their bytes and their number.
 
     Bytes alone prove little, because Parquet can pack very many similar rows into few.
     """
     size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_small = size <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
-    return F.broadcast(stored) if is_small else stored
+    return size <= BROADCAST_BYTES and row_count(stored) <= BROADCAST_ROWS
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Rows read from files, marked for broadcast if they are measured to be small."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
