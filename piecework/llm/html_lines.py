@@ -90,8 +90,7 @@ def read_page(html: str) -> Page:
     reader = _Reader()
     reader.read(html)
     _settle(reader.regions, reader.lines)
-    visible = [line for line in reader.lines if not line.region.furniture and not _is_menu(line)]
-    lines = _main_part(visible)
+    lines = _main_part([line for line in reader.lines if not _is_furniture(line)])
     headline = next((line.text for line in lines if line.block == "h1"), "")
     vouched = [bool(line.region.article) and line.plain for line in lines]
     return Page(f"{reader.title}\n{headline}", [line.text for line in lines], vouched)
@@ -160,6 +159,9 @@ class _Reader:
             names += f" {named.get('id', '')}"
         if tag in _CONTROLS or _FURNITURE_WORDS & set(map(str.lower, _NAME_WORD.findall(names))):
             return "hinted"
+        if tag == "article" and self._open[tag]:
+            # By the HTML standard, an article within an article is a comment on it.
+            return "hinted"
         return "article" if tag == "article" or "articleBody" in named.get("itemprop", "") else None
 
     def _close(self, tag: str) -> None:
@@ -216,9 +218,14 @@ def _settle(regions: list[_Region], lines: list[_Line]) -> None:
         region.article = region.parent.article or (region if region.kind == "article" else None)
 
 
-def _is_menu(line: _Line) -> bool:
-    exempt = line.block == "h1" or line.region.article and line.plain and line.block not in _ITEMS
-    return line.link_chars > _MAX_LINK_SHARE * len(line.text) and not exempt
+def _is_furniture(line: _Line) -> bool:
+    """Whether a line lies in furniture or is mostly links. An article's headline never is."""
+    article = line.region.article
+    if line.block == "h1":
+        return (article or line.region).furniture
+    is_paragraph = article and line.plain and line.block not in _ITEMS
+    is_menu = line.link_chars > _MAX_LINK_SHARE * len(line.text) and not is_paragraph
+    return line.region.furniture or is_menu
 
 
 def _main_part(lines: list[_Line]) -> list[_Line]:

@@ -71,6 +71,8 @@ def extract_main_text(
         .groupBy("host", "content")
         .agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
     )
+    folder = F.xxhash64(F.regexp_extract("path", "(?s)^(.*)/.", 1))
+    outlines = outlines.withColumn("outline", F.col("outline").withField("folder", folder))
     paired = _with_neighbours(materialize(outlines), neighbours_per_side)
     shared = map_batches(paired, "host string, content long, shared array<boolean>", _difference)
 
@@ -145,11 +147,15 @@ def _difference(batches: Iterator[dict]) -> Iterator[Columns]:
 
 
 def _template_lines(page: dict, neighbours: Sequence[dict]) -> list[bool]:
-    votes, voters = Counter(), 0
+    """Which lines most neighbours share. Two or more in the page's own folder decide alone."""
+    alignments, in_folder = [], []
     for other in neighbours:
         aligned = common_subsequence(page["lines"], other["lines"])
         share = page["sizes"][aligned].sum() / max(page["sizes"].sum(), other["sizes"].sum())
         if page["title"] != other["title"] or share < COPY_SHARE:
-            votes.update(aligned)
-            voters += 1
-    return [2 * votes[n] > voters and not vouched for n, vouched in enumerate(page["vouched"])]
+            alignments.append(aligned)
+            if other["folder"] == page["folder"]:
+                in_folder.append(aligned)
+    voters = in_folder if len(in_folder) > 1 else alignments
+    votes = Counter(line for aligned in voters for line in aligned)
+    return [2 * votes[n] > len(voters) and not safe for n, safe in enumerate(page["vouched"])]
