@@ -12,6 +12,8 @@ from piecework.llm.arrays import sigmoid
 _BINS = 128
 _RIDGE = 1.0
 _MIN_LEAF_ROWS = 3
+# Each tree sees only this share of the features, so that no verdict rests on a single threshold.
+_FEATURE_SHARE = 0.6
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ def fit_boosted_trees(
     trees: int = 60,
     depth: int = 4,
     learning_rate: float = 0.2,
+    seed: int = 42,
 ) -> BoostedTrees:
     """Fit by Newton steps on the logistic loss, with splits at quantiles of each feature.
 
@@ -59,7 +62,9 @@ def fit_boosted_trees(
         return BoostedTrees(none, none, none, none, none, 0, np.inf if share else -np.inf)
     prior = float(np.log(share / (1 - share)))
     grower = _Grower(rows, labels, np.asarray(directions), prior, learning_rate)
-    roots = np.array([grower.add_tree(depth) for _ in range(trees)])
+    random, width = np.random.default_rng(seed), len(directions)
+    subsets = (random.permutation(width) < _FEATURE_SHARE * width for _ in range(trees))
+    roots = np.array([grower.add_tree(depth, usable) for usable in subsets])
     return BoostedTrees(roots, *map(np.array, zip(*grower.nodes)), depth, prior)
 
 
@@ -87,8 +92,10 @@ class _Grower:
         self._cuts = [_cuts(column) for column in rows.T]
         self._bins = np.array([np.searchsorted(c, column) for c, column in zip(self._cuts, rows.T)])
         self._margins = np.full(len(labels), prior)
+        self._usable = np.ones(len(directions), bool)
 
-    def add_tree(self, depth: int) -> int:
+    def add_tree(self, depth: int, usable: np.ndarray) -> int:
+        self._usable = usable
         predicted = sigmoid(self._margins)
         slopes = [self._labels - predicted, predicted * (1 - predicted), np.ones(len(predicted))]
         root = len(self.nodes)
@@ -124,7 +131,7 @@ class _Grower:
         left = np.cumsum([[np.bincount(b, s, _BINS) for b in bins] for s in slopes], axis=2)
         right = left[:, :, -1:] - left
         (left_step, left_gain), (right_step, right_gain) = _step(left, limits), _step(right, limits)
-        allowed = np.minimum(left[2], right[2]) >= _MIN_LEAF_ROWS
+        allowed = self._usable[:, None] & (np.minimum(left[2], right[2]) >= _MIN_LEAF_ROWS)
         allowed &= self._directions[:, None] * (right_step - left_step) >= 0
         gains = np.where(allowed, left_gain + right_gain - left_gain[:, -1:], 0)
         feature, cut = np.unravel_index(np.argmax(gains), gains.shape)
