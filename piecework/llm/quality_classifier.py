@@ -116,7 +116,7 @@ def _index_dimensions() -> np.ndarray:
     return (draws % DIMENSIONS).astype(np.uint8).reshape(len(_SIGNS), SLOTS)
 
 
-def _slots(words: Words) -> np.ndarray:
+def slots_of(words: Words) -> np.ndarray:
     return (words.hashes() & (SLOTS - 1)).astype(np.int64)
 
 
@@ -131,7 +131,7 @@ def _sum_contexts(batches: Iterator[dict]) -> Iterator[Columns]:
     for rows in batches:
         for part in text_slices(np.fromiter(map(len, rows["text"]), np.int64)):
             words = Words(rows["text"][part], WORDS_AND_MARKS)
-            slots = _slots(words)
+            slots = slots_of(words)
             uses += np.bincount(slots, minlength=SLOTS)
             first, _, _ = words.windows(2)
             left, right = slots[first], slots[first + 1]
@@ -146,7 +146,7 @@ def _sum_contexts(batches: Iterator[dict]) -> Iterator[Columns]:
 def _pool(word_vectors: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
     """Per text: each dimension's mean, spread and correlation between neighbours; its length."""
     words = Words(texts, WORDS_AND_MARKS)
-    slots = _slots(words)
+    slots = slots_of(words)
     sums, squares, products = np.zeros((3, len(texts), DIMENSIONS))
     for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
         for first in range(start, end, _WORDS_AT_ONCE):
