@@ -68,7 +68,8 @@ def test_hits_equal_brute_force_however_the_benchmark_is_cut(spark, block_bytes)
         documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes
     )
     rows = in_order(found.drop("text"))
-    assert [(r.hit_words, r.item_ids) for r in rows] == list(brute_force.benchmark_hits(texts, items))
+    expected = list(brute_force.benchmark_hits(texts, items))
+    assert [(row.hit_words, row.item_ids) for row in rows] == expected
     assert [r.n_words for r in rows] == [len(brute_force.alphanumeric_words(t)) for t in texts]
 
 

@@ -13,7 +13,9 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 
-GRANT = Template("grant", "you may {{copy this work}} for any purpose {{without charge}} whatsoever")
+GRANT = Template(
+    "grant", "you may {{copy this work}} for any purpose {{without charge}} whatsoever"
+)
 
 
 def matches(spark, texts, **options):

@@ -52,7 +52,8 @@ def test_main_text_is_the_article(spark):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.S)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
 
-    expected = [(n, text := article(page), len(text)) for n, page in column("pages", "html").items()]
+    articles = {n: article(page) for n, page in column("pages", "html").items()}
+    expected = [(n, text, len(text)) for n, text in articles.items()]
     assert_same_rows(queries.main_texts(spark, supplied("sf0.01")).drop("url"), expected)
 
 

@@ -33,7 +33,8 @@ def assert_even_and_gapless(rows, shards):
 def test_places_are_those_that_performing_the_swaps_gives(spark):
     buckets = spark.range(60).withColumn("size", F.expr("if(id = 0, 3000, id)"))
     steps = F.sequence(F.lit(0), F.col("size") - 1)
-    drawn = buckets.withColumn("partners", F.transform(steps, lambda n: swap_partner(buckets.id, n)))
+    partners = F.transform(steps, lambda step: swap_partner(F.col("id"), step))
+    drawn = buckets.withColumn("partners", partners)
     for bucket in with_fisher_yates_places(drawn, "size", F.col("id")).collect():
         deck = list(range(bucket.size))
         for step, partner in enumerate(bucket.partners):

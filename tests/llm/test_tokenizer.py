@@ -72,7 +72,8 @@ def test_documents_round_trip_through_both_operators(spark, tokenizer, library):
 
 
 def test_missing_and_impossible_ids_decode(spark, tokenizer):
-    rows = frame(spark, "doc_id long, token_ids array<int>", enumerate([None, [], [None, -1, 2**20]]))
+    ids = [None, [], [None, -1, 2**20]]
+    rows = frame(spark, "doc_id long, token_ids array<int>", enumerate(ids))
     assert [row.decoded for row in in_order(decode(rows, tokenizer))] == ["", "", " ⁇ " * 3]
 
 

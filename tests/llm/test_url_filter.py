@@ -49,7 +49,7 @@ def test_rules_are_the_smallest_combinations_with_enough_support_and_confidence(
     rules = mine_rules(urls, min_confidence=0.8, min_urls=5).collect()
     found = [(tuple(token[-1] for token in r.tokens), r.support, r.confidence) for r in rules]
     assert {("a",), ("b", "c")} <= set(minimal)
-    assert_same_rows(found, [(subset, bad[subset], bad[subset] / seen[subset]) for subset in minimal])
+    assert_same_rows(found, [(rule, bad[rule], bad[rule] / seen[rule]) for rule in minimal])
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
