@@ -39,6 +39,7 @@ LAYOUT = Layout(
         KeyRange("H4", "VIN007501", "VIN010000"),
     ),
     groups=(OPERATIONAL, DIAGNOSTIC),
+    time="ts",
 )
 
 # How far rounding or drift may move the time of one half of a reading.

@@ -55,16 +55,22 @@ def first_overlap(ranges: Iterable[KeyRange]) -> tuple[KeyRange, KeyRange] | Non
 
 @dataclass(frozen=True)
 class Layout:
-    """Disjoint ranges of ``key[0]``, and groups that hold every other column exactly once."""
+    """Disjoint ranges of ``key[0]``, and groups that hold every other column exactly once.
+
+    If the key has a ``time`` column, stored pieces are further divided by its days.
+    """
 
     columns: tuple[str, ...]
     key: tuple[str, ...]
     ranges: tuple[KeyRange, ...]
     groups: tuple[ColumnGroup, ...]
+    time: str | None = None
 
     def __post_init__(self) -> None:
         if not self.key or not set(self.key) <= set(self.columns):
             raise ValueError(f"the key {self.key} must be made of the columns {self.columns}")
+        if self.time and self.time not in self.key:
+            raise ValueError(f"the time column {self.time} must be part of the key {self.key}")
         if len(set(self.fragment_names)) < len(self.ranges):
             raise ValueError(f"fragment names repeat: {self.fragment_names}")
         if overlap := first_overlap(self.ranges):

@@ -106,12 +106,14 @@ def snapshot_table(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Take a snapshot of a working table, drop fragment H3 from the working table, and total both.
 
     The working table is replaced by a result read from itself, and the snapshot stays as it was.
+    The working table's first files, which this run wrote, are then removed.
     """
     store, by_fragment = Store(spark, output_dir), [FRAGMENT]
     working = store.save("working", read_table(spark, data_dir, "operational_pieces"), by_fragment)
     with store.transaction() as change:
         change.replace("snapshot", working, by_fragment)
         change.replace("working", working.where(F.col(FRAGMENT) != "H3"), by_fragment)
+    store.discard_replaced()
     tables = (
         change.read(name).withColumn("table_name", F.lit(name)) for name in ("snapshot", "working")
     )
@@ -124,5 +126,5 @@ def snapshot_table(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _store_with_source(spark: SparkSession, data_dir: str, output_dir: str | None) -> Store:
     store = Store(spark, output_dir)
-    store.adopt(loading.SOURCE, read_logs(spark, data_dir))
+    store.adopt(loading.SOURCE, read_logs(spark, data_dir), time="ts")
     return store

@@ -19,10 +19,13 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def last_match(self) -> str | None:
-        """Taking the path as a glob, the name of the match that sorts last."""
-        matches = self._file_system.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matches(self, last_parts: int) -> list[str]:
+        """Taking the path as a glob, the last few parts of the path of each match."""
+        found = self._file_system.globStatus(self._path) or []
+        return ["/".join(match.getPath().toString().split("/")[-last_parts:]) for match in found]
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -47,17 +50,22 @@ class Location:
             raise FileExistsError(self.path)
 
 
-class OwnFolder(Location):
-    """A folder with a new random name under ``parent``: the only kind that is ever removed.
-
-    It is removed on ``discard``, and at the latest when the application ends.
-    """
+class NewFolder(Location):
+    """A place with a new random name under ``parent``: the only kind that is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/{uuid4().hex}")
-        self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = prefix + uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def discard(self) -> None:
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
+
+
+class OwnFolder(NewFolder):
+    """A new folder that is removed on ``discard``, and at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)

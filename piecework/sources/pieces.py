@@ -1,9 +1,10 @@
-"""Pieces in a store: one table per group, named after it, with one folder per fragment."""
+"""Pieces in a store: one table per group, named after it, with folders by fragment and day."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piecework.layout import FRAGMENT, STORED_AT, Layout, Pieces
+from piecework.sources.periods import Periods
 from piecework.sources.store import Snapshot, Store, Transaction
 
 STORED_DAY = "stored_day"
@@ -24,14 +25,26 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(STORED_AT, F.localtimestamp())
 
 
-def replace_pieces(change: Transaction, pieces: Pieces) -> None:
+def periods_for(pieces: Pieces) -> Periods | None:
+    """The division by time that suits these pieces, if their layout has a time."""
+    layout = pieces.layout
+    return layout.time and Periods.fit(pieces[layout.group_names[0]], layout.time, [FRAGMENT])
+
+
+def replace_pieces(change: Transaction, pieces: Pieces, scattered: bool = False) -> None:
+    """Store the pieces in place of earlier ones. See ``Transaction.append`` for ``scattered``."""
+    periods = periods_for(pieces)
     for group, rows in pieces:
-        change.replace(group.name, rows, partition_by=[FRAGMENT])
+        change.create(group.name, rows.schema, [FRAGMENT], periods)
+        change.append(group.name, rows, scattered=scattered)
 
 
-def append_pieces(change: Transaction, pieces: Pieces) -> None:
+def append_pieces(change: Transaction, pieces: Pieces, scattered: bool = False) -> None:
+    """Add rows to the stored pieces, creating those that do not exist yet."""
+    all_exist = all(group in change for group in pieces.layout.group_names)
+    periods = None if all_exist else periods_for(pieces)
     for group, rows in pieces:
-        change.append(group.name, rows, partition_by=[FRAGMENT])
+        change.append(group.name, rows, [FRAGMENT], periods, scattered=scattered)
 
 
 def save_pieces(store: Store, pieces: Pieces) -> Pieces:
@@ -58,9 +71,10 @@ def adopt_pieces(store: Store, pieces: Pieces, daily_files: bool = False) -> Non
     if not missing:
         return
     folders = [FRAGMENT, STORED_DAY] if daily_files else [FRAGMENT]
+    periods = None if daily_files else periods_for(pieces)
     with store.transaction() as change:
         for name, rows in missing.items():
             if daily_files:
                 dated = rows.withColumn(STORED_DAY, F.col(STORED_AT).cast("date"))
                 rows = dated.hint("rebalance", *folders)
-            change.replace(name, rows, partition_by=folders)
+            change.replace(name, rows, folders, periods)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from piecework.sources.files import OwnFolder
@@ -52,6 +52,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def measure(rows: DataFrame, *aggregates: Column) -> list:
+    """A few aggregates of bounded size over all rows, taken as they are scanned, in one job."""
+    seen = Observation()
+    named = {f"_{number}": aggregate for number, aggregate in enumerate(aggregates)}
+    observed = rows.observe(seen, *(aggregate.alias(name) for name, aggregate in named.items()))
+    observed.write.format("noop").mode("append").save()
+    return [seen.get[name] for name in named]
+
+
 def row_count(rows: DataFrame) -> int:
     """The number of rows. For a result of ``materialize`` it is known without a job."""
     return _row_counts[rows] if rows in _row_counts else rows.count()

@@ -2,21 +2,23 @@
 
 Overwriting a Parquet folder destroys it before the new rows exist, and appending to two folders
 shows half a reading in between. So every write here goes to a new folder, and a small JSON file,
-published last, lists the paths that make up each table::
+published last, lists the partition folders that make up each table::
 
-    <root>/<table>/write_id=<random>/[fragment_name=H1/]part-*.parquet
+    <root>/<table>/write_id=<random>/[fragment_name=H1/][first_day=2025-03-12/]part-*.parquet
     <root>/_versions/000000000007.json
 
-Nothing is changed in place or removed, so a stopped job leaves the last version intact and a
-reader keeps the version that it started with. A store takes one writer at a time.
+A change swaps whole partition folders; single files are Spark's business. Nothing is changed in
+place, so a stopped job leaves the last version intact and a reader keeps the version that it
+started with. A store takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -29,12 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from piecework.functions.text import from_folder_label, to_folder_label
-from piecework.sources.files import Location
-from piecework.sources.scratch import broadcast_if_small, shared_folder
+from piecework.sources.files import Location, NewFolder
+from piecework.sources.periods import Periods
+from piecework.sources.scratch import is_small, measure, shared_folder
 
 _WRITE_ID = "write_id"
-_FILE = "_file"
-_FILE_FIELDS = "struct<file_path: string, file_name: string, file_size: bigint>"
+_FIRST_DAY = "first_day"
+# The name that Spark gives the folder of null partition values.
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _CONCURRENT_WRITES = 6
 
 _log = logging.getLogger(__name__)
@@ -49,14 +53,23 @@ class _Table:
     schema: dict[str, Any]
     partition_by: list[str]
     paths: list[str]
+    periods: Periods | None = None
 
-    def relabel(self, rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
-        texts = [c for c in self.partition_by if isinstance(rows.schema[c].dataType, StringType)]
-        return rows.withColumns({c: convert(F.col(c)) for c in texts}) if texts else rows
+    @classmethod
+    def from_json(cls, periods: dict[str, Any] | None = None, **fields: Any) -> _Table:
+        return cls(**fields, periods=periods and Periods(**periods))
 
+    @property
+    def levels(self) -> list[str]:
+        """The names of the partition folders, from the outermost."""
+        return [*self.partition_by, *([_FIRST_DAY] if self.periods else [])]
 
-def _within_table(file_uri: str) -> str:
-    return file_uri[file_uri.rindex(f"/{_WRITE_ID}=") + 1 :]
+    def labels(self, columns: Sequence[str]) -> dict[str, Column]:
+        """A row's folder at each of the levels that these columns determine."""
+        values = {name: F.col(name) for name in self.partition_by if name in columns}
+        if self.periods and self.periods.column in columns:
+            values[_FIRST_DAY] = self.periods.first_day()
+        return {level: to_folder_label(value.cast("string")) for level, value in values.items()}
 
 
 class Snapshot:
@@ -66,7 +79,7 @@ class Snapshot:
         self.store = store
         self.version = version
         self.marks: dict[str, Any] = content.get("marks", {})
-        self._tables = {name: _Table(**t) for name, t in content.get("tables", {}).items()}
+        self._tables = {n: _Table.from_json(**t) for n, t in content.get("tables", {}).items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -75,31 +88,74 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
+    def periods(self, name: str) -> Periods | None:
+        """How the table is divided by time, if it is."""
+        return self._tables[name].periods
+
+    def folders(self, name: str) -> list[str]:
+        """The table's partition folders, relative to the root."""
+        return sorted(f"{name}/{path}" for path in self._table(name).paths)
+
     def read(self, name: str) -> DataFrame:
-        return self._read_with_files(name).drop(_FILE)
+        return self._scan(name, self._table(name).paths)
 
-    def files(self, name: str) -> DataFrame:
-        """One row per file that holds rows of the table: its partition values and ``file_size``."""
-        identity = [*self._tables[name].partition_by, f"{_FILE}.file_name", f"{_FILE}.file_size"]
-        return self._read_with_files(name).select(*identity).distinct().drop("file_name")
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of just those folders in which a row of ``keys`` would lie.
 
-    def _read_with_files(self, name: str) -> DataFrame:
+        The table's partition and time columns count as far as ``keys`` has them. Other folders are
+        not even listed.
+        """
+        return self._scan(name, self._paths_near(name, keys))
+
+    def files(self, name: str) -> DataFrame:
+        """One row per data file, from a listing alone: its partition values and ``file_size``."""
+        table = self._table(name)
+        if not table.paths:
+            return self.read(name).select(*table.partition_by, F.lit(0).alias("file_size"))
+        folders = [f"{self.store.root}/{folder}" for folder in self.folders(name)]
+        listing = self.store.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        labels = {c: F.regexp_extract("path", f".*/{c}=([^/]*)/", 1) for c in table.partition_by}
+        values = (from_folder_label(label).alias(column) for column, label in labels.items())
+        return listing.select(*values, F.col("length").alias("file_size"))
+
+    def _table(self, name: str) -> _Table:
         if name not in self:
             raise KeyError(f"{self.store.root} has no table {name!r}, only {self.table_names}")
+        return self._tables[name]
+
+    def _paths_near(self, name: str, keys: DataFrame) -> list[str]:
+        table = self._table(name)
+        labels = table.labels(keys.columns)
+        if not labels or not table.paths:
+            return list(table.paths)
+        places = defaultdict(list)
+        for path in table.paths:
+            folders = dict(folder.split("=") for folder in path.split("/"))
+            places["/".join(folders[level] for level in labels)].append(path)
+        place = F.concat_ws("/", *(F.coalesce(own, F.lit(_NULL_LABEL)) for own in labels.values()))
+        known = keys.select(place.alias("place")).where(F.col("place").isin(list(places)))
+        (named,) = measure(known, F.collect_set("place"))
+        return [path for found in named for path in places[found]]
+
+    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         spark, table = self.store.spark, self._tables[name]
         schema = StructType.fromJson(table.schema)
-        if not table.paths:
-            types = {column.name: column.dataType for column in schema} | {_FILE: _FILE_FIELDS}
-            nulls = (F.lit(None).cast(kind).alias(column) for column, kind in types.items())
+        if not paths:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return spark.range(1).select(*nulls).limit(0)
+        in_files = [column for column in schema if column.name not in table.levels]
+        in_paths = [StructField(level, StringType()) for level in (_WRITE_ID, *table.levels)]
+        values = {
+            column: from_folder_label(F.col(column)).cast(schema[column].dataType).alias(column)
+            for column in table.partition_by
+        }
         folder = f"{self.store.root}/{name}"
-        rows = (
-            spark.read.schema(StructType([*schema, StructField(_WRITE_ID, StringType())]))
+        return (
+            spark.read.schema(StructType(in_files + in_paths))
             .option("basePath", folder)
-            .parquet(*(f"{folder}/{path}" for path in table.paths))
-            .select(*schema.fieldNames(), F.col("_metadata").alias(_FILE))
+            .parquet(*(f"{folder}/{path}" for path in sorted(paths)))
+            .select(*(values.get(column, column) for column in schema.names))
         )
-        return table.relabel(rows, from_folder_label)
 
 
 class Transaction(Snapshot):
@@ -112,12 +168,13 @@ class Transaction(Snapshot):
         self, store: Store, version: int, content: dict[str, Any], pool: ThreadPoolExecutor
     ):
         super().__init__(store, version, content)
+        self.new_folders: list[NewFolder] = []
         self._pool = pool
         self._writes: dict[str, list[Future]] = defaultdict(list)
 
-    def _read_with_files(self, name: str) -> DataFrame:
+    def _table(self, name: str) -> _Table:
         self.wait_for(name)
-        return super()._read_with_files(name)
+        return super()._table(name)
 
     def wait_for(self, *names: str) -> None:
         """Block until the writes to these tables are done, and raise if one failed."""
@@ -125,13 +182,25 @@ class Transaction(Snapshot):
             for write in self._writes[name]:
                 write.result()
 
-    def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def create(
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        periods: Periods | None = None,
+    ) -> None:
         """Start an empty table, in place of any earlier one of that name."""
-        self._tables[name] = _Table(schema.jsonValue(), list(partition_by), paths=[])
+        self._tables[name] = _Table(schema.jsonValue(), list(partition_by), [], periods)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        periods: Periods | None = None,
+    ) -> None:
         """Make ``rows`` the whole table. They may be read from the table itself."""
-        self.create(name, rows.schema, partition_by)
+        self.create(name, rows.schema, partition_by, periods)
         self.append(name, rows)
 
     def append(
@@ -139,48 +208,54 @@ class Transaction(Snapshot):
         name: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
+        periods: Periods | None = None,
         sort_by: Sequence[str] = (),
+        scattered: bool = False,
     ) -> None:
         """Add the table's columns of ``rows`` as new files, each ordered by ``sort_by``.
 
-        A table that does not exist yet is created, divided by ``partition_by``.
+        A table that does not exist yet is created, divided by ``partition_by`` and ``periods``.
+        Rows that a shuffle has ``scattered`` are first gathered by folder, or every task would
+        leave a small file in every folder. A large folder is still written by many tasks.
         """
         if name not in self:
-            self.create(name, rows.schema, partition_by)
-        table = self._tables[name]
+            self.create(name, rows.schema, partition_by, periods)
+        spark, table = self.store.spark, self._tables[name]
         columns = StructType.fromJson(table.schema).toNullable()
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
-        labelled = table.relabel(typed, to_folder_label)
+        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns))
+        if table.levels:
+            rows = rows.withColumns(table.labels(columns.names))
+            rows = rows.hint("rebalance", *table.levels) if scattered else rows
         if sort_by:
-            labelled = labelled.sortWithinPartitions(*table.partition_by, *sort_by)
-        path = f"{_WRITE_ID}={uuid4().hex}"
-        table.paths.append(path)
-        writer = labelled.write.partitionBy(*table.partition_by)
-        write = inheritable_thread_target(self.store.spark)(writer.parquet)
-        self._writes[name].append(self._pool.submit(write, f"{self.store.root}/{name}/{path}"))
+            rows = rows.sortWithinPartitions(*table.levels, *sort_by)
+        folder = NewFolder(spark, f"{self.store.root}/{name}", prefix=f"{_WRITE_ID}=")
+        self.new_folders.append(folder)
+
+        @inheritable_thread_target(spark)
+        def write() -> None:
+            rows.write.partitionBy(*table.levels).parquet(folder.path)
+            table.paths.extend(_partition_folders(spark, folder.path, table.levels))
+
+        self._writes[name].append(self._pool.submit(write))
 
-    def detach(self, name: str, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Take the files in which ``select`` finds a row out of the table; return all their rows.
+    def detach(self, name: str, keys: DataFrame) -> DataFrame:
+        """Take the folders of ``read_near`` out of the table, and return all their rows.
 
-        The caller appends what should stay, so a change costs only the files that it touches.
+        The caller appends what should stay, so a change costs only the folders that it names.
         """
-        rows = self._read_with_files(name)
-        table = self._tables[name]
-        hits = select(rows).select(f"{_FILE}.file_path").distinct().collect()
-        touched = {_within_table(hit.file_path) for hit in hits}
-        opened = {path.partition("/")[0] for path in touched}.intersection(table.paths)
-        files = (_within_table(uri) for uri in rows.inputFiles())
-        siblings = {path for path in files if path.partition("/")[0] in opened}
-        table.paths = sorted(siblings.union(table.paths) - opened - touched)
-        detached = {name: {**asdict(table), "paths": sorted(touched)}}
-        return Snapshot(self.store, self.version, {"tables": detached}).read(name)
+        table, named = self._table(name), self._paths_near(name, keys)
+        table.paths = sorted(set(table.paths) - set(named))
+        return self._scan(name, named)
 
     def delete(self, name: str, keys: DataFrame) -> DataFrame:
         """Remove the rows that equal a stored row of ``keys`` in its columns, and return them."""
-        keys = broadcast_if_small(keys)
-        touched = self.detach(name, lambda rows: rows.join(keys, keys.columns, "left_semi"))
-        if touched.inputFiles():
-            self.append(name, touched.join(keys, keys.columns, "left_anti"))
+        folders_before = len(self._table(name).paths)
+        touched = self.detach(name, keys)
+        if len(self._table(name).paths) == folders_before:
+            return touched
+        few = is_small(keys)
+        keys = F.broadcast(keys) if few else keys
+        self.append(name, touched.join(keys, keys.columns, "left_anti"), scattered=not few)
         return touched.join(keys, keys.columns, "left_semi").select(*touched.columns)
 
     def finish(self) -> dict[str, Any]:
@@ -195,15 +270,25 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{shared_folder(spark)}/piecework/runs/{uuid4().hex}").rstrip("/")
+        self._written: list[NewFolder] = []
 
     def new_folder(self, purpose: str) -> str:
         """An unused path under the root, for files that are not tables of the store."""
         return f"{self.root}/{purpose}/{uuid4().hex}"
 
     def latest_version(self) -> int:
-        """The number of transactions published so far."""
-        newest = Location(self.spark, f"{self.root}/_versions/*.json").last_match()
-        return int(newest.removesuffix(".json")) if newest else 0
+        """The number of transactions published so far.
+
+        Versions have no gaps, so a few probes find the last however many a stream has made.
+        """
+
+        def is_unused(version: int) -> bool:
+            return not self._version_file(version).exists()
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_unused) - 1
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, or the latest. Later writes never alter it."""
@@ -213,16 +298,23 @@ class Store:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store one table, in place of an earlier one, and return it as stored."""
+    def save(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), time: str | None = None
+    ) -> DataFrame:
+        """Store one table, in place of an earlier one, and return it as stored.
+
+        With ``time`` it is also divided into the ``Periods`` of that column that suit its rows.
+        """
         with self.transaction() as change:
-            change.replace(name, rows, partition_by)
+            change.replace(name, rows, partition_by, time and Periods.fit(rows, time, partition_by))
         return change.read(name)
 
-    def adopt(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def adopt(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), time: str | None = None
+    ) -> None:
         """Copy a table into the store, unless it already holds one of that name."""
         if name not in self.snapshot():
-            self.save(name, rows, partition_by)
+            self.save(name, rows, partition_by, time)
 
     @contextmanager
     def transaction(self, from_empty: bool = False) -> Iterator[Transaction]:
@@ -239,23 +331,46 @@ class Store:
             self._version_file(change.version).publish_text(json.dumps(content))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during the transaction") from error
+        self._written += change.new_folders
         _log.info("%s is at version %d, with %s", self.root, change.version, change.table_names)
 
-    def unused_files(self, keep_versions: int = 1) -> list[str]:
-        """The data files that none of the newest versions needs. Removing them is up to the owner.
+    def discard_replaced(self) -> None:
+        """Remove the writes that this very object made and of which no folder is in use any more.
+
+        Earlier versions that held them can no longer be read, so the caller must know that nobody
+        still does. What other runs wrote is never removed; ``unused_folders`` lists it.
+        """
+        in_use = {folder.split("/")[1] for folder in self._folders_in_use(keep_versions=1)}
+        for write in [write for write in self._written if write.name not in in_use]:
+            write.discard()
+            self._written.remove(write)
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders, relative to the root, that none of the newest versions needs.
 
-        Ask only while nothing writes, since files of an open transaction are not in use yet.
+        Removing them is up to the owner. Ask only while nothing writes, since the folders of an
+        open transaction are not in use yet.
         """
-        if not Location(self.spark, writes := f"{self.root}/*/{_WRITE_ID}=*").last_match():
-            return []
+        in_use = self._folders_in_use(keep_versions)
+        depths = {"/".join(folder.split("/")[:2]): folder.count("/") - 1 for folder in in_use}
+        unused = set()
+        for write in Location(self.spark, f"{self.root}/*/{_WRITE_ID}=*").matches(last_parts=2):
+            depth = depths.get(write, 0)
+            found = Location(self.spark, f"{self.root}/{write}" + "/*=*" * depth).matches(depth + 2)
+            unused |= set(found) - in_use
+        return sorted(unused)
+
+    def _folders_in_use(self, keep_versions: int) -> set[str]:
         kept = map(self.snapshot, range(self.latest_version(), 0, -1)[:keep_versions])
-        tables = (snapshot.read(name) for snapshot in kept for name in snapshot.table_names)
-        in_use = {_within_table(uri) for table in tables for uri in table.inputFiles()}
-        listing = self.spark.read.load(writes, format="binaryFile", recursiveFileLookup=True)
-        return sorted(uri for uri in listing.inputFiles() if _within_table(uri) not in in_use)
+        return {path for held in kept for name in held.table_names for path in held.folders(name)}
 
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:012d}.json")
 
     def _content(self, version: int) -> dict[str, Any]:
         return json.loads(self._version_file(version).read_text()) if version else {}
+
+
+def _partition_folders(spark: SparkSession, write: str, levels: Sequence[str]) -> list[str]:
+    pattern = "/".join([write, *(f"{level}=*" for level in levels)])
+    return Location(spark, pattern).matches(last_parts=len(levels) + 1)

@@ -32,6 +32,7 @@ def compact(store: Store, layout: Layout, target_bytes: int = TARGET_FILE_BYTES)
     """Rewrite each piece into files of about ``target_bytes`` that cover consecutive keys.
 
     No row changes. A piece never gains files, and it loses some if two of its files were small.
+    A piece that is divided by time stays so, and therefore keeps at least a file per period.
     """
     at_most = F.col("files") - (F.col("small_files") > 1).cast("int")
     wanted = F.least(F.ceil(F.col("bytes") / target_bytes), at_most).alias("wanted")
@@ -40,14 +41,16 @@ def compact(store: Store, layout: Layout, target_bytes: int = TARGET_FILE_BYTES)
         large = plan.where(F.col("wanted") > 1).collect()
         for group, rows in read_pieces(change, layout):
             files = {piece[FRAGMENT]: piece.wanted for piece in large if piece[GROUP] == group.name}
-            change.create(group.name, rows.drop(STORED_DAY).schema, partition_by=[FRAGMENT])
+            periods = change.periods(group.name)
+            order = [periods.first_day(), *layout.key] if periods else layout.key
+            change.create(group.name, rows.drop(STORED_DAY).schema, [FRAGMENT], periods)
             single_files = rows.where(~F.col(FRAGMENT).isin(list(files))).repartition(FRAGMENT)
             change.append(group.name, single_files, sort_by=layout.key)
             for fragment, count in files.items():
                 piece = rows.where(F.col(FRAGMENT) == fragment)
                 # The extra column lets the copies of one key span several files.
                 spread = piece.withColumn("_copy", F.monotonically_increasing_id())
-                in_ranges = spread.repartitionByRange(count, *layout.key, "_copy")
+                in_ranges = spread.repartitionByRange(count, *order, "_copy")
                 change.append(group.name, in_ranges, sort_by=layout.key)
     return change
 

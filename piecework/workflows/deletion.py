@@ -9,15 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from piecework.functions import clock
+from piecework.functions.hashing import digest
 from piecework.layout import FRAGMENT, GROUP, PIECE, Layout, Pieces, piece_name
 from piecework.operators.keyed import first_per_key, tally, union_all
 from piecework.sources.pieces import read_pieces
-from piecework.sources.scratch import broadcast_if_small, materialize
+from piecework.sources.scratch import broadcast_if_small, is_small, materialize, row_count
 from piecework.sources.store import Snapshot, Store, Transaction
 
 REMOVED = "Removed"
 RECEIPTS = "Receipts"
 
+_ERASURE = "erasure"
 _REQUEST_ORDER = ("requested_at", "request_id")
 
 
@@ -43,26 +45,34 @@ def apply_requests(change: Transaction, layout: Layout, requests: DataFrame) ->
 
     A ``reading`` request hits one key in one piece, and a ``vehicle`` request everything under one
     value of the range column. A row that several requests hit is credited to the earliest.
+    A key names its folder; only for vehicles do the pieces have to be searched.
     """
     requests = materialize(requests)
 
     def earliest(kind: str, target: list[str]) -> DataFrame:
         of_kind = requests.where(F.col("request_kind") == kind).dropna(subset=target)
         claims = of_kind.select(*target, F.struct(*_REQUEST_ORDER).alias(f"_{kind}"))
-        return broadcast_if_small(materialize(first_per_key(claims, target, [f"_{kind}"])))
+        return materialize(first_per_key(claims, target, [f"_{kind}"]))
 
     readings = earliest("reading", [GROUP, *layout.piece_key])
     vehicles = earliest("vehicle", [layout.range_column])
     request_id = F.least("_reading", "_vehicle")["request_id"]
+    few_readings, few_vehicles = broadcast_if_small(readings), broadcast_if_small(vehicles)
+    is_shuffled = not (is_small(readings) and is_small(vehicles))
 
     def remove_from(group: str) -> DataFrame:
-        def with_claims(rows: DataFrame) -> DataFrame:
-            by_key = rows.join(readings.where(F.col(GROUP) == group), layout.piece_key, "left")
-            return by_key.join(vehicles, layout.range_column, "left")
-
-        touched = change.detach(group, lambda rows: with_claims(rows).where(request_id.isNotNull()))
-        change.append(group, with_claims(touched).where(request_id.isNull()))
-        return with_claims(touched).select(request_id.alias("request_id")).dropna()
+        in_group = F.col(GROUP) == group
+        hits = readings.where(in_group).select(*layout.piece_key)
+        if row_count(vehicles):
+            found = change.read(group).join(few_vehicles, layout.range_column, "left_semi")
+            hits = hits.union(found.select(*layout.piece_key))
+        claimed = (
+            change.detach(group, hits)
+            .join(few_readings.where(in_group), layout.piece_key, "left")
+            .join(few_vehicles, layout.range_column, "left")
+        )
+        change.append(group, claimed.where(request_id.isNull()), scattered=is_shuffled)
+        return claimed.select(request_id.alias("request_id")).dropna()
 
     removed = {group.count_column: remove_from(group.name) for group in layout.groups}
     change.append(RECEIPTS, tally({**removed, "_asked": requests}, ["request_id"]).drop("_asked"))
@@ -74,11 +84,16 @@ def erase(
     """Store the tables without the rows whose ``identity`` is that of a row of ``targets``.
 
     Returns, per target ``identity``, the rows left out of each table under that table's name. The
-    store must be new, because earlier versions of a table stay readable.
+    store must be new, because earlier versions of a table stay readable. If it holds nothing but an
+    erasure of the same targets, that one's receipts are returned, so a retry is harmless.
     """
-    if store.latest_version():
-        raise ValueError(f"{store.root} has earlier versions, which could keep erased rows")
     doomed = materialize(targets.select(identity.alias("identity")).dropna().distinct())
+    erasure = {"tables": sorted(tables), "targets": doomed.agg(digest(doomed.columns)).first()[0]}
+    held = store.snapshot()
+    if held.version == 1 and held.marks.get(_ERASURE) == erasure:
+        return held.read(RECEIPTS)
+    if held.version:
+        raise ValueError(f"{store.root} has earlier versions, which could keep erased rows")
     erased = broadcast_if_small(doomed)
     identified = {name: rows.withColumn("identity", identity) for name, rows in tables.items()}
     with store.transaction() as change:
@@ -88,6 +103,7 @@ def erase(
             change.replace(name, kept.select(*rows.columns), partition_by=folders)
         receipts = doomed.join(tally(identified, ["identity"]), "identity", "left")
         change.replace(RECEIPTS, receipts.fillna(0, subset=list(tables)))
+        change.marks[_ERASURE] = erasure
     return change.read(RECEIPTS)
 
 
@@ -104,11 +120,9 @@ def archive(store: Store, layout: Layout, time: str, cutoff: datetime) -> Snapsh
     is_old = F.col(time) < clock.moment(cutoff)
     with store.transaction() as change:
         for group in layout.group_names:
-            touched = change.detach(group, lambda rows: rows.where(is_old))
+            touched = change.detach(group, change.read(group).where(is_old))
             old = touched.where(is_old).withColumn("day", F.col(time).cast("date"))
-            # Rebalancing gives each day few files, and still spreads a large day over many tasks.
-            by_day = old.hint("rebalance", FRAGMENT, "day")
-            change.append(archive_table(group), by_day, partition_by=[FRAGMENT, "day"])
+            change.append(archive_table(group), old, [FRAGMENT, "day"], scattered=True)
             change.append(group, touched.where(~is_old))
     return change
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +17,10 @@ from piecework.operators.fragment import (
     split,
     split_rows,
 )
-from piecework.operators.keyed import absent_from, first_per_key, tally
+from piecework.operators.keyed import absent_from, first_per_key, tally, union_all
 from piecework.rules import TableRules
 from piecework.sources.pieces import append_pieces, read_pieces, replace_pieces, stamped
-from piecework.sources.scratch import broadcast_if_small, materialize
+from piecework.sources.scratch import broadcast_if_small, is_small, materialize
 from piecework.sources.store import Snapshot, Store, Transaction
 
 SOURCE = "Source"
@@ -64,7 +62,7 @@ def load(store: Store, rows: DataFrame, rules: TableRules) -> DataFrame:
     """
     typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in rules.schema))
     with store.transaction() as change:
-        require_valid(typed, rules, change.read(SOURCE) if SOURCE in change else None)
+        require_valid(typed, rules, change.read_near(SOURCE, typed) if SOURCE in change else None)
         change.append(SOURCE, typed)
     return change.read(SOURCE)
 
@@ -72,9 +70,11 @@ def load(store: Store, rows: DataFrame, rules: TableRules) -> DataFrame:
 def load_batches(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
     """Append each batch of the feed whole or not at all, and return every batch's outcome."""
     with store.transaction() as change:
-        outcomes = materialize(admission.classify_batches(feed, change.read(SOURCE), rules))
-        accepted = broadcast_if_small(outcomes.where(F.col("outcome") == "accepted"))
-        change.append(SOURCE, feed.join(accepted, admission.BATCH, "left_semi"))
+        stored = change.read_near(SOURCE, feed)
+        outcomes = materialize(admission.classify_batches(feed, stored, rules))
+        accepted = broadcast_if_small(outcomes).where(F.col("outcome") == "accepted")
+        rows = feed.join(accepted, admission.BATCH, "left_semi")
+        change.append(SOURCE, rows, scattered=not is_small(outcomes))
     return outcomes
 
 
@@ -85,11 +85,10 @@ def load_messages(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame
     """
     with store.transaction() as change:
         messages = _unseen(feed, change, OUTCOMES)
-        checked = materialize(
-            admission.classify_rows(messages, change.read(SOURCE), rules, ARRIVAL_ORDER)
-        )
+        stored = change.read_near(SOURCE, feed)
+        checked = materialize(admission.classify_rows(messages, stored, rules, ARRIVAL_ORDER))
         is_loaded = F.col("outcome") == "loaded"
-        change.append(SOURCE, checked.where(is_loaded))
+        change.append(SOURCE, checked.where(is_loaded), scattered=True)
         change.append(QUARANTINE, checked.where(~is_loaded))
         change.append(OUTCOMES, checked.select(MESSAGE, *rules.key, "outcome"))
     return change.read(OUTCOMES)
@@ -98,17 +97,16 @@ def load_messages(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame
 def upsert(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
     """Merge each key's latest valid message into the source table and quarantine invalid ones.
 
-    Returns the whole table with each row's ``merge_action``. Only files that hold an updated row
-    are rewritten.
+    Returns the whole table with each row's ``merge_action``. Only the folders that hold an updated
+    row are rewritten.
     """
     key = list(rules.key)
     with store.transaction() as change:
         change.append(QUARANTINE, admission.invalid_rows(_unseen(feed, change, QUARANTINE), rules))
-        updates = materialize(
-            admission.classify_updates(feed, change.read(SOURCE), rules, ARRIVAL_ORDER)
-        )
+        stored = change.read_near(SOURCE, feed)
+        updates = materialize(admission.classify_updates(feed, stored, rules, ARRIVAL_ORDER))
         change.delete(SOURCE, updates.where(F.col("merge_action") == "updated").select(*key))
-        change.append(SOURCE, updates)
+        change.append(SOURCE, updates, scattered=True)
     merged = change.read(SOURCE).join(updates.select(*key, "merge_action"), key, "left")
     return merged.select(*rules.columns, "merge_action").fillna({"merge_action": "unchanged"})
 
@@ -124,7 +122,7 @@ def append_readings(store: Store, feed: DataFrame, rules: TableRules, layout: La
     """Add the feed's new keys to all groups of the stored pieces at once, rewriting nothing."""
     with store.transaction() as change:
         new = _new_readings(change, feed, rules, layout)
-        append_pieces(change, split(new, layout).map(stamped))
+        append_pieces(change, split(new, layout).map(stamped), scattered=True)
 
 
 def _new_readings(
@@ -133,15 +131,14 @@ def _new_readings(
     """The earliest valid message of each key that lies in a range and that no piece has yet."""
     eligible = feed.where(rules.is_valid() & home_fragment(layout).isNotNull())
     firsts = materialize(first_per_key(eligible, layout.key, ARRIVAL_ORDER))
-    return absent_from(firsts, read_pieces(snapshot, layout).stacked(), layout.key)
+    near = union_all(snapshot.read_near(group, firsts) for group in layout.group_names)
+    return absent_from(firsts, near, layout.key)
 
 
-def append_by_day(
-    store: Store, feed: DataFrame, rules: TableRules, layout: Layout, max_transactions: int = 31
-) -> DataFrame:
+def append_by_day(store: Store, feed: DataFrame, rules: TableRules, layout: Layout) -> DataFrame:
     """As ``append_readings``, with a transaction per day of receipt; returns ``intake_history``.
 
-    A backlog of more than ``max_transactions`` days is taken several whole days at a time.
+    A day that an earlier run has finished, and that brings nothing new, is passed over.
     """
     dated = feed.withColumn(RECEIVED_DAY, received_day())
     # A key goes to its earliest message, so one look at the stored keys settles all the days.
@@ -151,15 +148,16 @@ def append_by_day(
     slots = calendar.withColumn(FRAGMENT, F.explode(F.lit(layout.fragment_names)))
     counts = tally({"added_count": new, "_slots": slots}, [RECEIVED_DAY, FRAGMENT])
     intake = materialize(counts.drop("_slots"))
-    store.adopt(INTAKE, intake.limit(0))
-
-    days = sorted(day for (day,) in intake.select(RECEIVED_DAY).distinct().collect())
-    stride = math.ceil(len(days) / max_transactions) or 1
-    for start in range(0, len(days), stride):
-        is_due = F.col(RECEIVED_DAY).isin(*map(clock.calendar_day, days[start : start + stride]))
+    pending = intake
+    if INTAKE in (held := store.snapshot()):
+        unseen = intake.join(held.read(INTAKE), RECEIVED_DAY, "left_anti")
+        pending = unseen.unionByName(intake.where(F.col("added_count") > 0))
+    for (day,) in sorted(pending.select(RECEIVED_DAY).distinct().collect()):
+        is_due = F.col(RECEIVED_DAY) == clock.calendar_day(day)
         with store.transaction() as change:
             append_pieces(change, split(new.where(is_due), layout).map(stamped))
-            change.append(INTAKE, intake.where(is_due))
+            change.append(INTAKE, intake.where(is_due).coalesce(1))
+    store.adopt(INTAKE, intake)
     return intake_history(store.snapshot(), layout)
 
 

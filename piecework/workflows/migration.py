@@ -85,6 +85,7 @@ def regroup(store: Store, pieces: Pieces, layout: Layout) -> Pieces:
     regular = merged.where(F.col("reason").isNull())
     irregular = merged.where(F.col("reason").isNotNull()).select(*key, "reason")
     with store.transaction() as change:
-        replace_pieces(change, Pieces(layout, split_columns(regular, layout, [FRAGMENT])))
+        regrouped = Pieces(layout, split_columns(regular, layout, [FRAGMENT]))
+        replace_pieces(change, regrouped, scattered=True)
         change.replace(IRREGULAR, lookup(pieces.stacked_whole(), irregular, key))
     return read_pieces(change, layout)

@@ -27,9 +27,9 @@ def restore(store: Store, layout: Layout, group: ColumnGroup, copies: DataFrame)
     """Put back, and return, the latest copy by ``deleted_at`` of each key that the group lacks."""
     latest = materialize(last_per_key(copies, layout.piece_key, ["deleted_at", *group.columns]))
     with store.transaction() as change:
-        missing = absent_from(latest, change.read(group.name), layout.piece_key)
+        missing = absent_from(latest, change.read_near(group.name, latest), layout.piece_key)
         restored = materialize(missing.select(FRAGMENT, *layout.columns_of(group)))
-        change.append(group.name, stamped(restored))
+        change.append(group.name, stamped(restored), scattered=True)
     return restored
 
 
@@ -48,7 +48,8 @@ def repair_from_source(store: Store, layout: Layout, source: DataFrame) -> DataF
             wrong = steps.where(action != "insert").select(*layout.piece_key)
             wanted = steps.where(action != "delete")
             removed[group] = change.delete(group, wrong)
-            change.append(group, stamped(expected.join(wanted, layout.piece_key, "left_semi")))
+            correct = expected.join(wanted, layout.piece_key, "left_semi")
+            change.append(group, stamped(correct), scattered=True)
         change.append(REPLACED, Pieces(layout, removed).stacked_whole())
         rebuilt, checksum = rebuild(read_pieces(change, layout)), digest(layout.columns)
         found, wanted = rebuilt.agg(checksum).union(expected.agg(checksum)).collect()
@@ -61,7 +62,7 @@ def tidy(store: Store, pieces: Pieces, arrival: str) -> Pieces:
     """Store the pieces with every key once and at home; the other rows go to ``SetAside``."""
     kept, set_aside = mending.tidy(pieces, arrival)
     with store.transaction() as change:
-        replace_pieces(change, kept)
+        replace_pieces(change, kept, scattered=True)
         change.append(SET_ASIDE, set_aside.stacked_whole())
     return read_pieces(change, pieces.layout)
 
@@ -82,7 +83,8 @@ def apply_corrections(store: Store, layout: Layout, corrections: DataFrame) -> D
     with store.transaction() as change:
         sizes = read_pieces(change, layout).stacked().groupBy("vin").count()
         for group in layout.group_names:
-            touched = change.detach(group, lambda rows: rows.join(moves, "vin", "left_semi"))
-            change.append(group, touched.join(moves, "vin", "left").withColumns(rekeyed))
+            touched = change.detach(group, change.read(group).join(moves, "vin", "left_semi"))
+            corrected = touched.join(moves, "vin", "left").withColumns(rekeyed)
+            change.append(group, corrected, scattered=True)
     moved = sizes.join(moves, "vin", "left_semi").toDF("old_vin", "moved_rows")
     return resolved.join(moved, "old_vin", "left").fillna({"moved_rows": 0})

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import DataFrameReader
 
 from piecework.session import build_session
+from piecework.sources import periods
 from piecework.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
@@ -32,6 +34,20 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def daily_folders(monkeypatch):
+    """Divide even tiny tables by single days, as large ones are."""
+    monkeypatch.setattr(periods.Periods, "fit", lambda _, time, *__: periods.Periods(time))
+
+
+@pytest.fixture
+def opened_paths(monkeypatch):
+    """The paths of all Parquet reads from here on."""
+    paths, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda r, *p: paths.extend(p) or read(r, *p))
+    return paths
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

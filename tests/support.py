@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +72,32 @@ def data_files(store: Store, table: str) -> set[str]:
     return set(store.read(table).inputFiles())
 
 
+def days_of(paths: Iterable[str]) -> set[str]:
+    """The days whose folders these paths lie in."""
+    return {day for path in paths for day in re.findall(r"first_day=([\d-]+)", path)}
+
+
+@dataclass
+class Work:
+    jobs: int = 0
+    shuffled_rows: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """The Spark jobs that the block starts and the rows that they shuffle, known when it ends."""
+    context, group, work = spark.sparkContext, uuid4().hex, Work()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield work
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    work.jobs = len(jobs)
+    work.shuffled_rows = sum(history.lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """A data folder with the given rows; the other input tables are empty."""
     folder.mkdir(exist_ok=True)

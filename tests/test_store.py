@@ -4,9 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from piecework.plans.loading import snapshot_table
 from piecework.sources import scratch
+from piecework.sources.periods import Periods
 from piecework.sources.store import ConcurrentWriteError, Store
-from tests.support import assert_same_rows, data_files, frame
+from tests.support import assert_same_rows, at, data_files, frame, supplied
 
 SCHEMA = "part string, n int"
 ROWS = [("a", 1), ("a", 2), ("b", 3), ("b", 3)]
@@ -67,14 +69,52 @@ def test_any_text_survives_as_a_partition_value(spark, tmp_path):
     assert_same_rows(store.read("t"), rows)
 
 
-def test_delete_rewrites_only_the_files_that_it_hits(spark, store):
-    store.save("t", spark.range(100, numPartitions=10))
-    before = data_files(store, "t")
-    for doomed in (42, 43, 77, 1000):
-        with store.transaction() as change:
-            change.delete("t", frame(spark, "id long", [(doomed,), (doomed,), (None,)]))
-    assert len(before & data_files(store, "t")) == 8
-    assert_same_rows(store.read("t"), [(n,) for n in range(100) if n not in (42, 43, 77)])
+def test_one_key_is_deleted_from_a_thousand_files_by_swapping_one_folder(
+    spark, store, configure, daily_folders, opened_paths
+):
+    rows = [(f"H{n % 2}", at(days=n // 200), n) for n in range(1000)]
+    schema = "part string, ts timestamp_ntz, n int"
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    before = set(store.save("t", frame(spark, schema, rows), ["part"], time="ts").inputFiles())
+    configure({"spark.sql.files.maxRecordsPerFile": "0"})
+    opened_paths.clear()
+    with store.transaction() as change:
+        change.delete("t", frame(spark, schema, [rows[0], rows[0], (None, None, None)]))
+
+    (opened,) = opened_paths
+    assert opened.endswith("/part=H0/first_day=2025-03-12")
+    assert (len(before), len(before & data_files(store, "t"))) == (1000, 900)
+    assert all(path.stat().st_size < 1500 for path in Path(store.root).glob("_versions/*.json"))
+    assert_same_rows(store.read("t"), rows[1:])
+
+
+def test_keys_name_folders_by_whichever_columns_they_have(spark, store, daily_folders):
+    rows = [(part, time) for part in ("a", None) for time in (at(), at(days=1), None)]
+    store.save("t", frame(spark, "part string, ts timestamp_ntz", rows), ["part"], time="ts")
+
+    def near(schema, *keys):
+        return store.snapshot().read_near("t", frame(spark, schema, keys))
+
+    assert_same_rows(near("part string", (None,), ("unknown",)), rows[3:])
+    assert_same_rows(near("ts timestamp_ntz", (at(hours=15.9),)), rows[::3])
+    assert_same_rows(near("other int", (1,)), rows)
+    assert near("part string").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "rows, days, lengths",
+    [(0, 1, [1]), (200_000, 4, [1]), (10**5, 28, range(6, 9)), (10**5, 10**4, range(2000, 3000))],
+)
+def test_periods_are_days_unless_their_folders_would_be_tiny(spark, rows, days, lengths):
+    times = spark.range(rows).select(F.expr(f"date_from_unix_date(id % {days}) AS ts"))
+    assert Periods.fit(times, "ts").days in lengths
+
+
+def test_latest_version_is_found_at_any_length_of_history(store):
+    for version in range(10):
+        assert store.latest_version() == version
+        with store.transaction():
+            pass
 
 
 def test_transaction_from_empty_drops_earlier_tables_but_no_files(store, table):
@@ -84,13 +124,30 @@ def test_transaction_from_empty_drops_earlier_tables_but_no_files(store, table):
     assert_same_rows(table, ROWS)
 
 
-def test_unused_files_are_those_that_no_kept_version_reads(spark, store):
-    assert store.unused_files() == []
-    first = set(store.save("t", spark.range(9, numPartitions=3)).inputFiles())
+def test_unused_folders_are_those_that_no_kept_version_reads(spark, store, table):
+    first_a, first_b = store.snapshot().folders("t")
+    assert store.unused_folders() == []
     with store.transaction() as change:
-        change.delete("t", spark.range(1))
-    assert store.unused_files(keep_versions=2) == []
-    assert store.unused_files() == list(first - data_files(store, "t")) != []
+        change.delete("t", frame(spark, SCHEMA, ROWS[:1]))
+    assert (store.unused_folders(keep_versions=2), store.unused_folders()) == ([], [first_a])
+    store.save("t", table)
+    assert first_b.removesuffix("/part=b") in store.unused_folders()
+
+
+def test_only_a_stores_own_replaced_writes_are_discarded(spark, store, table):
+    later_run = Store(spark, store.root)
+    for _ in range(2):
+        later_run.save("t", table.where("part = 'b'"), ["part"])
+    later_run.discard_replaced()
+    assert spark.read.parquet(f"{store.root}/t").count() == len(ROWS) + 2
+    store.discard_replaced()
+    assert_same_rows(spark.read.parquet(f"{store.root}/t").select("part", "n"), ROWS[2:])
+
+
+def test_replaced_working_table_leaves_no_row_of_the_dropped_fragment(spark, store):
+    snapshot_table(spark, supplied("sf0.001"), store.root)
+    held = spark.read.parquet(f"{store.root}/working").select("fragment_name").distinct()
+    assert_same_rows(held, zip(["H1", "H2", "H4"]))
 
 
 def test_default_root_is_in_the_shared_folder(spark):
