@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piecework.operators.keyed import flag_present, last_per_key, lookup, union_all
+from piecework.operators.contests import BATCH, CLAIMS_PER_TASK, winners
+from piecework.operators.keyed import flag_present, last_per_key, lookup, tally, union_all
 from piecework.rules import TableRules
 from piecework.sources.scratch import broadcast_if_small, materialize
 
-BATCH = "batch_id"
-CLAIMS_PER_TASK = 200_000
-
 
 def invalid_rows(rows: DataFrame, rules: TableRules) -> DataFrame:
     """The rows that no table would take, with the ``outcome`` ``null_value`` or ``too_long``."""
@@ -54,13 +49,13 @@ def classify_updates(
     ``merge_action`` is ``inserted`` for a new key and ``updated`` for new values of a stored one.
     """
     key = list(rules.key)
-    winners = materialize(last_per_key(rows.where(rules.is_valid()), key, order))
-    current = stored.join(broadcast_if_small(winners), key, "left_semi").select(
+    latest = materialize(last_per_key(rows.where(rules.is_valid()), key, order))
+    current = stored.join(broadcast_if_small(latest), key, "left_semi").select(
         *key, F.struct(*rules.columns).alias("_stored")
     )
     action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")
     return (
-        winners.join(current, key, "left")
+        latest.join(current, key, "left")
         .where(~F.col("_stored").eqNullSafe(F.struct(*rules.columns)))
         .select(*rules.columns, action.alias("merge_action"))
     )
@@ -76,93 +71,30 @@ def classify_batches(
     ``accepted`` otherwise.
     """
     key = list(rules.key)
-    claims = materialize(
-        rows.groupBy(BATCH, *key).agg(
-            F.count("*").alias("_rows"), F.bool_and(rules.is_valid()).alias("_is_valid")
-        )
+    held = stored.join(rows.select(*key), key, "left_semi")
+    contests = (
+        tally({"_offers": rows, "_stored": held}, key)
+        .where(F.col("_offers") + F.col("_stored") > 1)
+        .select(*key, "_stored", F.monotonically_increasing_id().alias("contest"))
     )
-    own_fault = (
+    claims = materialize(lookup(rows, contests, key).groupBy(BATCH, "contest", "_stored").count())
+    fault = (
         F.when(~F.bool_and("_is_valid"), "invalid")
-        .when(F.max("_rows") > 1, "repeated_key")
-        .when(F.bool_or("_is_stored"), "stored_key")
+        .when(F.max("count") > 1, "repeated_key")
+        .when(F.max("_stored") > 0, "stored_key")
     )
     batches = materialize(
-        flag_present(claims, stored, key, "_is_stored")
+        union_all([rows.select(BATCH, rules.is_valid().alias("_is_valid")), claims])
         .groupBy(BATCH)
-        .agg(F.sum("_rows").alias("row_count"), own_fault.alias("_fault"))
-    )
-    faultless = broadcast_if_small(batches.where(F.col("_fault").isNull()))
-    sound = claims.join(faultless, BATCH, "left_semi")
-    beaten = _beaten_batches(sound.select(BATCH, *key), key, claims_per_task)
-    outcome = F.coalesce("_fault", "_beaten", F.lit("accepted")).alias("outcome")
-    return batches.join(beaten.withColumn("_beaten", F.lit("stored_key")), BATCH, "left").select(
-        BATCH, "row_count", outcome
-    )
-
-
-def _beaten_batches(claims: DataFrame, key: list[str], claims_per_task: int) -> DataFrame:
-    """The batches that lose a key to an earlier accepted batch.
-
-    Whether a batch is accepted depends on the fate of all earlier ones that share a key with it,
-    so only claims on contested keys matter. Each pass cuts them, in batch order, into blocks of
-    bounded size and settles what every block can settle alone. That is at least the whole first
-    block, and every batch without an unsettled earlier rival.
-    """
-    beaten = [claims.select(BATCH).limit(0)]
-    claims = _contested(claims, key)
-    while claim_count := claims.count():
-        accepted = materialize(
-            claims.repartitionByRange(math.ceil(claim_count / claims_per_task), BATCH, "contest")
-            .sortWithinPartitions(BATCH)
-            .select(BATCH, "contest", "first_batch", F.spark_partition_id().alias("block"))
-            .mapInPandas(_settle_block(), f"{BATCH} long, is_clear boolean")
-            .groupBy(BATCH)
-            .agg(F.bool_and("is_clear").alias("is_clear"))
-            .where("is_clear")
+        .agg(
+            F.count("_is_valid").alias("row_count"),
+            F.count("contest").alias("_contests"),
+            fault.alias("_fault"),
         )
-        taken = claims.join(accepted, BATCH, "left_semi").select("contest")
-        others = claims.join(accepted, BATCH, "left_anti")
-        losers = materialize(others.join(taken, "contest", "left_semi").select(BATCH).distinct())
-        beaten.append(losers)
-        claims = _contested(others.join(losers, BATCH, "left_anti"), ["contest"])
-    return union_all(beaten)
-
-
-def _contested(claims: DataFrame, key: list[str]) -> DataFrame:
-    """The claims on keys that several batches want, each such key numbered as a ``contest``."""
-    claims = claims.select(BATCH, *key)
-    contests = (
-        claims.groupBy(*key)
-        .agg(F.min(BATCH).alias("first_batch"), F.count("*").alias("_rivals"))
-        .where(F.col("_rivals") > 1)
-        .withColumn("_number", F.monotonically_increasing_id())
     )
-    contested = lookup(claims, contests, key)
-    return materialize(contested.select(BATCH, F.col("_number").alias("contest"), "first_batch"))
-
-
-def _settle_block() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task's function. Being nested, it is shipped whole and needs no install on executors."""
-
-    def settle_block(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        free, taken, unknown = "free", "taken", "unknown"
-        states: dict[int, str] = {}
-        verdicts = []
-        all_claims = (claim for chunk in chunks for claim in chunk.itertuples(index=False))
-        for batch_id, group in groupby(all_claims, key=lambda claim: claim.batch_id):
-            claims = list(group)
-            found = {
-                states.setdefault(c.contest, free if c.first_batch == batch_id else unknown)
-                for c in claims
-            }
-            is_clear = found == {free}
-            # The batch that opens a later block may have more claims in the block before.
-            is_whole = bool(verdicts) or claims[0].block == 0
-            if taken not in found:
-                state = taken if is_clear and is_whole else unknown
-                states.update((claim.contest, state) for claim in claims)
-            verdicts.append((batch_id, is_clear))
-        if verdicts:
-            yield pd.DataFrame(verdicts, columns=["batch_id", "is_clear"])
-
-    return settle_block
+    faultless = broadcast_if_small(batches).where(F.col("_fault").isNull())
+    sound = materialize(claims.join(faultless, BATCH, "left_semi").select(BATCH, "contest"))
+    won = winners(sound, claims_per_task).withColumn("_won", F.lit(True))
+    is_unbeaten = (F.col("_contests") == 0) | F.col("_won")
+    outcome = F.coalesce("_fault", F.when(is_unbeaten, "accepted").otherwise("stored_key"))
+    return batches.join(won, BATCH, "left").select(BATCH, "row_count", outcome.alias("outcome"))

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import materialize, row_count
 
 EDGES_PER_TASK = 200_000
 
@@ -25,7 +25,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     paths = materialize(links.select("node", "next", F.lit(1).cast("long").alias("hops")))
     starts = paths.select(F.col("node").alias("next"), F.lit(False).alias("ended"))
     paths = materialize(paths.join(starts, "next", "left").fillna(True, subset=["ended"]))
-    unfinished_before = paths.count()
+    unfinished_before = row_count(paths)
     while 0 < (unfinished := paths.where(~F.col("ended")).count()) < unfinished_before:
         unfinished_before = unfinished
         walker, ahead = paths.where(~F.col("ended")).alias("walker"), paths.alias("ahead")
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     node_type = edges.schema["a"].dataType.simpleString()
     contractions: list[DataFrame] = []
     edges = materialize(edges.select("a", "b").distinct())
-    while (edge_count := edges.count()) or not contractions:
+    while (edge_count := row_count(edges)) or not contractions:
         tasks = max(1, math.ceil(2 * edge_count / edges_per_task))
         ranks = {f"{end}_rank": F.xxhash64(F.lit(len(contractions)), end) for end in ("a", "b")}
         local = materialize(
