@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, TimestampNTZType
 
 from piecework.functions.logic import one_row_each, record
-from piecework.functions.text import from_folder_label, to_folder_label
 from piecework.rules import TableRules
+from piecework.sources.files import Location
+from piecework.sources.scratch import broadcast_if_small
 
 # A field is in double quotes, with inner quotes doubled, or has neither quote nor comma.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -23,27 +24,37 @@ _FORMATS = {
     TimestampNTZType(): r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}",
 }
 _BYTE_ORDER_MARK = "\ufeff"
+# Readers of the lines pass over folders whose names begin with an underscore.
+_NAMES = "_names/exports"
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write ``raw_text`` as UTF-8 text into a new folder, with a subfolder per ``file_name``.
 
-    An export is split over as many part files as there are tasks that hold its lines.
+    An export is split over as many part files as there are tasks that hold its lines. A name may
+    be too long for a folder, so folders are named by its digest, and a table keeps the real names.
     """
     text = F.coalesce("raw_text", F.lit(""))
     # Readers drop a byte order mark that opens a file; behind an empty line it stays in its line.
     guarded = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)
-    export = to_folder_label(F.col("file_name")).alias("export")
+    export = F.sha2("file_name", 256).alias("export")
     lines.select(export, guarded.alias("value")).write.partitionBy("export").text(folder)
+    lines.select("file_name").distinct().select(export, "*").write.parquet(f"{folder}/{_NAMES}")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``raw_text`` of each line, in plain files or from ``write_lines``."""
     lines = spark.read.schema("raw_text string").text(folder, recursiveFileLookup=True)
-    label = F.regexp_extract("_metadata.file_path", "/export=([^/]+)/[^/]+$", 1)
+    export = F.regexp_extract("_metadata.file_path", "/export=([^/]+)/[^/]+$", 1).alias("export")
     plain_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    file_name = F.when(label != "", from_folder_label(label)).otherwise(plain_name)
-    return lines.select(file_name.alias("file_name"), "raw_text")
+    if not Location(spark, f"{folder}/{_NAMES}").exists():
+        return lines.select(plain_name.alias("file_name"), "raw_text")
+    names = spark.read.schema("export string, file_name string").parquet(f"{folder}/{_NAMES}")
+    return (
+        lines.select(export, plain_name.alias("plain_name"), "raw_text")
+        .join(broadcast_if_small(names), "export", "left")
+        .select(F.coalesce("file_name", "plain_name").alias("file_name"), "raw_text")
+    )
 
 
 def parse_lines(lines: DataFrame, rules: TableRules) -> tuple[DataFrame, DataFrame]:

@@ -7,11 +7,23 @@ from piecework.fleet import LAYOUT, RULES
 from piecework.operators.constraints import ConstraintError
 from piecework.operators.fragment import split
 from piecework.operators.rebuild import rebuild
-from piecework.plans.loading import load_export_files
+from piecework.plans.loading import load_export_files, load_table
 from piecework.sources.pieces import read_pieces, save_pieces
+from piecework.sources.store import Store
 from piecework.workflows import loading
 from tests.awkward import HEADER
-from tests.support import assert_same_rows, at, data_files, feed, frame, logs, reading
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    feed,
+    frame,
+    logs,
+    measured,
+    reading,
+    supplied,
+    write_tables,
+)
 
 STORED = [reading(1), reading(5001)]
 
@@ -84,7 +96,7 @@ def test_days_are_appended_to_both_groups_at_once_and_never_twice(spark, store):
     first_files = data_files(store, "Operational")
     messages = [(day, at(days=day), reading(10 + day)) for day in range(3)]
     loading.append_by_day(store, feed(spark, messages[:2]), RULES, LAYOUT)
-    history = loading.append_by_day(store, feed(spark, messages), RULES, LAYOUT, max_transactions=2)
+    history = loading.append_by_day(store, feed(spark, messages), RULES, LAYOUT)
 
     expected = [(at(days=day).date(), "H1", 1, 2 + day) for day in range(3)]
     assert_same_rows(history.where("fragment_name = 'H1'"), expected)
@@ -95,6 +107,35 @@ def test_days_are_appended_to_both_groups_at_once_and_never_twice(spark, store):
         assert len({rows.count() for _, rows in read_pieces(store.snapshot(version), LAYOUT)}) == 1
 
 
+def test_forty_days_make_forty_commits_even_with_a_stop_between(spark, store):
+    class StoppingStore(Store):
+        def transaction(self, from_empty=False):
+            if self.latest_version() == 18:
+                raise KeyboardInterrupt
+            return super().transaction(from_empty)
+
+    save_pieces(store, split(logs(spark, STORED), LAYOUT))
+    messages = feed(spark, [(day, at(days=day), reading(10 + day)) for day in range(40)])
+    with pytest.raises(KeyboardInterrupt):
+        loading.append_by_day(StoppingStore(spark, store.root), messages, RULES, LAYOUT)
+    history = loading.append_by_day(store, messages, RULES, LAYOUT)
+    assert store.latest_version() == 1 + 40
+    expected = [(at(days=day).date(), "H1", 1, 2 + day) for day in range(40)]
+    assert_same_rows(history.where("fragment_name = 'H1'"), expected)
+
+
+def test_loading_the_supplied_batches_takes_few_jobs(spark):
+    with measured(spark) as work:
+        load_table(spark, supplied("sf0.01")).collect()
+    assert work.jobs <= 25
+
+
+def test_export_with_a_long_accented_name_is_loaded(spark, tmp_path):
+    name, line = "é ü" * 70, "2025-03-12 08:00:00.000,VIN000001,50,40,Quay,90"
+    data_dir = write_tables(tmp_path / "in", {"export_lines": [(1, name, line)]})
+    assert_same_rows(load_export_files(spark, data_dir), [(name, *reading(1))])
+
+
 def test_plain_csv_files_are_loaded_and_bad_lines_kept(spark, store, tmp_path):
     good = '2025-03-12 08:00:00.000,VIN000001,50,40,"Quay",90'
     # Made up for the test: a line cut short in transfer.
