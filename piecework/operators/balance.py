@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from piecework.functions.hashing import DEFAULT_SEED, is_drawn
 from piecework.functions.logic import any_of, one_row_each, quotient, record, verdict
 from piecework.layout import FRAGMENT
 from piecework.operators.ordering import number_rows, running_totals
@@ -17,10 +16,6 @@ from piecework.sources.scratch import materialize
 
 LAYOUT_NAME = "layout_name"
 
-# By the Dvoretzky-Kiefer-Wolfowitz inequality, a sample of this size puts any bound more than
-# 1% of the rows off with a probability below 1e-8.
-BOUNDS_SAMPLE_ROWS = 100_000
-
 
 def range_sizes(rows: DataFrame, ranges: DataFrame, between: Between) -> DataFrame:
     """``ranges`` with their ``record_count``, distinct ``value_count`` and those below."""
@@ -101,15 +96,15 @@ def rows_at(rows: DataFrame, key: Sequence[str], positions: Sequence[int]) -> Da
     return numbered.where(F.array_contains(wanted, position)).withColumn("row_position", position)
 
 
-def approx_range_bounds(
-    rows: DataFrame, key: Sequence[str], parts: int, sample_rows: int = BOUNDS_SAMPLE_ROWS
-) -> DataFrame:
-    """Upper bounds on ``key[0]`` for the first ``parts - 1`` of roughly equal fragments."""
-    column = key[0]
-    rate = min(1.0, sample_rows / max(rows.count(), 1))
-    counts = materialize(rows.where(is_drawn(rate, DEFAULT_SEED, *key)).groupBy(column).count())
-    drawn = counts.agg(F.sum("count")).first()[0] or 0
-    through, quota = F.col("_through"), F.col("cut_number").cast("long") * drawn
+def approx_range_bounds(rows: DataFrame, column: str, parts: int) -> DataFrame:
+    """Upper bounds on ``column`` for the first ``parts - 1`` of roughly equal fragments.
+
+    Every row counts, but only the counts per value are ordered. Fragments differ in size because
+    no value is split.
+    """
+    counts = materialize(rows.groupBy(column).count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    through, quota = F.col("_through"), F.col("cut_number").cast("long") * total
     return (
         running_totals(counts, [column], {"_through": F.col("count")})
         .withColumn("cut_number", F.explode(F.lit(list(range(1, parts))).cast("array<int>")))

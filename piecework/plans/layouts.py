@@ -49,8 +49,8 @@ def minimax_ranges(spark: SparkSession, data_dir: str, parts: int = 8) -> DataFr
 
 
 def approx_range_bounds(spark: SparkSession, data_dir: str, parts: int = 16) -> DataFrame:
-    """Propose bounds for roughly equal fragments from a sample, without ordering the table."""
-    return balance.approx_range_bounds(read_logs(spark, data_dir), LAYOUT.key, parts)
+    """Propose bounds for roughly equal fragments from the counts per vehicle alone."""
+    return balance.approx_range_bounds(read_logs(spark, data_dir), "vin", parts)
 
 
 def refragment_pieces(
