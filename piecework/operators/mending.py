@@ -13,8 +13,8 @@ from piecework.operators.audit import census, holds, is_complete
 from piecework.operators.fragment import home_fragment, split_rows
 from piecework.operators.graph import follow_chains
 from piecework.operators.keyed import last_per_key, lookup, subtract_rows, union_all
-from piecework.operators.rebuild import rebuild
-from piecework.operators.timeline import nearest_events
+from piecework.operators.rebuild import rebuild_unchecked
+from piecework.operators.timeline import latest_events
 from piecework.sources.scratch import materialize
 
 
@@ -93,19 +93,18 @@ def best_effort_rebuild(pieces: Pieces, carried: str, time: str, tolerance: time
     """
     layout, key = pieces.layout, pieces.layout.piece_key
     owner = next(group for group in layout.groups if carried in group.columns)
-    measured = pieces[owner.name].dropna(subset=[carried])
-    known = measured.groupBy(*key).agg(F.max(carried).alias("value"))
-    incomplete = census(pieces).where(~is_complete(layout))
+    known = pieces[owner.name].dropna(subset=[carried]).select(*key, F.col(carried).alias("value"))
+    incomplete = materialize(census(pieces).where(~is_complete(layout)))
     by = [name for name in key if name != time]
-    offers = nearest_events(incomplete, known, by, time, tolerance).select(
-        *key, F.when(~holds(owner), F.col("earlier.value")).alias("last_known")
-    )
+    served = latest_events(incomplete.where(~holds(owner)), known, by, time, tolerance)
+    offered = served.select(*key, F.col("earlier.value").alias("last_known"))
+    offers = union_all([offered, incomplete.where(holds(owner)).select(*key)])
     # Two inner joins in place of a full outer one, whose hot keys Spark cannot split.
     orphans = lookup(pieces.stacked(), offers, key).withColumn(
         "completeness", F.concat(F.lower(GROUP), F.lit("_only"))
     )
-    complete = rebuild(pieces, with_fragment=True).withColumn("completeness", F.lit("complete"))
-    return union_all([complete, orphans.drop(GROUP)])
+    complete = rebuild_unchecked(pieces, with_fragment=True)
+    return union_all([complete.withColumn("completeness", F.lit("complete")), orphans.drop(GROUP)])
 
 
 def resolve_corrections(corrections: DataFrame, layout: Layout) -> DataFrame:

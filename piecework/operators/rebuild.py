@@ -12,7 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from piecework.layout import FRAGMENT, Layout, Pieces
+from piecework.functions.hashing import DEFAULT_SEED
+from piecework.layout import FRAGMENT, GROUP, Layout, Pieces
+from piecework.operators.keyed import repeat_rows
+from piecework.session import shuffle_partitions
+from piecework.sources.scratch import broadcast_if_small, materialize, row_count
+
+HEAVY_COPIES = 1_000
+# A key with the heavy number of copies is expected to show this often in the sample.
+_SIGHTINGS = 10
 
 
 def join_partners(pieces: Pieces) -> DataFrame:
@@ -30,6 +38,44 @@ def rebuild(pieces: Pieces, with_fragment: bool = False) -> DataFrame:
     return join_partners(pieces).select(*leading, *pieces.layout.columns)
 
 
+def rebuild_unchecked(
+    pieces: Pieces, with_fragment: bool = False, heavy_copies: int = HEAVY_COPIES
+) -> DataFrame:
+    """``rebuild`` for pieces in which a key may repeat heavily in several groups at once.
+
+    Such a key's few bytes multiply to very many rows, which adaptive execution does not foresee. A
+    sample shows the keys with about ``heavy_copies`` or more, and those are multiplied out by many
+    tasks. The sample chooses only the plan; the rows are the same either way.
+    """
+    key = pieces.layout.piece_key
+    sample = pieces.stacked().sample(min(1.0, _SIGHTINGS / heavy_copies), DEFAULT_SEED)
+    sighted = sample.groupBy(GROUP, *key).count().where(2 * F.col("count") >= _SIGHTINGS)
+    if not row_count(sighted := materialize(sighted)):
+        return rebuild(pieces, with_fragment)
+    heavy = materialize(sighted.groupBy(*key).agg(F.max_by(GROUP, "count").alias("_heaviest")))
+    heavy = broadcast_if_small(heavy)
+    usual = rebuild(pieces.map(lambda rows: rows.join(heavy, key, "left_anti")), with_fragment)
+    multiplied = _multiply_out(pieces.map(lambda rows: rows.join(heavy, key)))
+    return usual.union(multiplied.select(*usual.columns))
+
+
+def _multiply_out(pieces: Pieces) -> DataFrame:
+    """Deal out each key's distinct rows in its heaviest group, and copy the others' to them."""
+    layout, salted = pieces.layout, []
+    for group, rows in pieces:
+        salts = shuffle_partitions(rows.sparkSession)
+        own = F.array(F.pmod(F.hash(*group.columns), F.lit(salts)))
+        every = F.sequence(F.lit(0), F.lit(salts - 1))
+        salt = F.explode(F.when(F.col("_heaviest") == group.name, own).otherwise(every))
+        versions = rows.groupBy(FRAGMENT, *layout.columns_of(group), "_heaviest")
+        counted = versions.agg(F.count("*").alias(group.count_column))
+        dealt = counted.withColumn("_salt", salt).repartition(salts, *layout.piece_key, "_salt")
+        salted.append(dealt.drop("_heaviest"))
+    joined = reduce(lambda a, b: a.join(b, [*layout.piece_key, "_salt"]), salted)
+    weighted = joined.select(FRAGMENT, *layout.columns, rebuilt_rows(layout).alias("copies"))
+    return repeat_rows(weighted, "copies")
+
+
 def rebuild_fragment(pieces: Pieces, fragment: str) -> DataFrame:
     """One fragment, rebuilt from its own pieces alone."""
     return rebuild(pieces.where(F.col(FRAGMENT) == fragment))

@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from piecework.functions import clock
+from piecework.operators.keyed import last_per_key
+from piecework.sources.scratch import broadcast_if_small, materialize
 
 # A period is this many tolerances long. Longer ones copy fewer events but make larger windows.
 _TOLERANCES_PER_PERIOD = 6
+_CELL = timedelta(seconds=1)
 
 
 def period_of(time: Column, tolerance: timedelta) -> Column:
@@ -64,6 +67,65 @@ def nearest_events(
     )
 
 
+def latest_events(
+    probes: DataFrame, events: DataFrame, by: Sequence[str], time: str, tolerance: timedelta
+) -> DataFrame:
+    """A few distinct ``probes`` with the ``earlier`` of ``nearest_events`` among very many events.
+
+    Of events at one time, the greatest counts. Events in periods without a probe are filtered out
+    first. The rest are searched within each second, and then among the last events of the seconds,
+    so even a key that fills every period is spread over as many windows as it has seconds.
+    """
+    at, cell = F.col(time), [*by, "_cell"]
+    wanted = materialize(
+        probes.select(*by, F.explode(periods_in_reach(at, tolerance)).alias("_period")).distinct()
+    )
+    events = events.withColumn("_period", period_of(at, tolerance))
+    near = events.join(broadcast_if_small(wanted), wanted.columns, "left_semi").drop("_period")
+    second = clock.period_number(at, _CELL)
+    probes = probes.withColumn("_cell", second)
+    near = materialize(last_per_key(near, [*by, time], []).withColumn("_cell", second))
+
+    openers = probes.groupBy(*cell).agg(F.min(time).alias(time))
+    closers = last_per_key(near, cell, [time]).drop("_cell")
+    carried = nearest_events(openers, closers, by, time, tolerance)
+    carried = carried.select(*cell, F.col("earlier").alias("_carried"))
+    in_reach = F.when(at - F.col("_carried")[time] <= F.lit(tolerance), F.col("_carried"))
+    return (
+        nearest_events(probes, near, cell, time, tolerance)
+        .join(carried, cell)
+        .withColumn("earlier", F.coalesce("earlier", in_reach))
+        .drop("_cell", "_carried", "later")
+    )
+
+
+def sole_matches(
+    rows: DataFrame, is_seeker: Column, by: Sequence[str], time: str, tolerance: timedelta
+) -> DataFrame:
+    """The seekers that have exactly one other row within reach, which has no other seeker in reach.
+
+    ``rows`` are distinct in ``by`` and ``time``, and ``match`` is the time of that other row.
+    Running counts stand in for pairs, so crowded times cost no more than sparse ones.
+    """
+    at, reach = F.col(time), tolerance // clock.MICROSECOND
+    in_order = Window.partitionBy(*by, "_period").orderBy(clock.micros(at))
+    through = in_order.rangeBetween(Window.unboundedPreceding, reach)
+    before = in_order.rangeBetween(Window.unboundedPreceding, -reach - 1)
+
+    def only(condition: Column) -> Column:
+        count = F.count_if(condition).over(through) - F.count_if(condition).over(before)
+        return F.when(count == 1, F.max(F.when(condition, at)).over(through))
+
+    matched = (
+        rows.withColumn("_period", F.explode(periods_in_reach(at, tolerance)))
+        .withColumn("_other", F.when(is_seeker, only(~is_seeker)).otherwise(only(is_seeker)))
+        .where((F.col("_period") == period_of(at, tolerance)) & F.col("_other").isNotNull())
+    )
+    seeker = F.when(is_seeker, at).otherwise(F.col("_other")).alias(time)
+    match = F.when(is_seeker, F.col("_other")).otherwise(at).alias("match")
+    return matched.groupBy(*by, seeker, match).count().where("count = 2").drop("count")
+
+
 def session_starts(spans: DataFrame, by: str, gap: timedelta) -> DataFrame:
     """For each ``by`` and ``period``, the period in which its session began, as ``session``.
 

@@ -13,7 +13,7 @@ from piecework.functions.logic import any_of
 from piecework.layout import FRAGMENT, GROUP, ColumnGroup, Pieces, piece_name
 from piecework.operators.audit import MISSING_PIECE, census, find_losses, holds, is_complete
 from piecework.operators.fragment import home_fragment
-from piecework.operators.keyed import repeat_rows, union_all
+from piecework.operators.keyed import lookup, repeat_rows, union_all
 from piecework.operators.rebuild import rebuilt_rows
 from piecework.operators.timeline import nearest_events
 from piecework.sources.scratch import materialize
@@ -23,20 +23,18 @@ def repeated_keys(pieces: Pieces) -> DataFrame:
     """Keys that repeat in a piece, the rows they rebuild to, and whether their copies differ."""
     layout = pieces.layout
 
-    def copies(group: ColumnGroup) -> Column:
-        return F.count_if(F.col(GROUP) == group.name).alias(group.count_column)
-
     def copies_differ(group: ColumnGroup) -> Column:
         values = F.when(F.col(GROUP) == group.name, F.struct(*group.columns))
         return ~F.min(values).eqNullSafe(F.max(values))
 
     has_conflict = any_of(map(copies_differ, layout.groups)).alias("has_conflict")
     counts = [group.count_column for group in layout.groups]
+    # Repeats are found from the keys alone, so only their few measures are ever compared.
+    repeated = census(pieces).where(any_of(F.col(name) > 1 for name in counts))
     return (
-        pieces.stacked()
-        .groupBy(*layout.piece_key)
-        .agg(*map(copies, layout.groups), has_conflict)
-        .where(any_of(F.col(name) > 1 for name in counts))
+        lookup(pieces.stacked(), repeated, layout.piece_key)
+        .groupBy(*layout.piece_key, *counts)
+        .agg(has_conflict)
         .withColumn("rebuilt_rows", rebuilt_rows(layout))
         .select(*layout.piece_key, *counts, "rebuilt_rows", "has_conflict")
     )

@@ -14,7 +14,7 @@ from piecework.layout import FRAGMENT, GROUP, PIECE, Layout, Pieces, piece_name
 from piecework.operators import audit
 from piecework.operators.fragment import count_rows
 from piecework.operators.keyed import tally, union_all
-from piecework.operators.rebuild import rebuild
+from piecework.operators.rebuild import rebuild, rebuild_unchecked
 from piecework.operators.verdicts import scorecard
 from piecework.sources.pieces import read_pieces
 from piecework.sources.scratch import materialize
@@ -26,17 +26,19 @@ REPORT = "Report"
 SUMMARY = "Summary"
 
 
-def store_audit(change: Transaction, pieces: Pieces, rebuilt_table: str = REBUILT) -> None:
+def store_audit(
+    change: Transaction, pieces: Pieces, rebuilt_table: str = REBUILT, keys_repeat: bool = False
+) -> None:
     """Store the rebuild, the orphan report and the loss summary, in place of earlier ones."""
-    change.replace(rebuilt_table, rebuild(pieces))
     change.replace(REPORT, audit.orphan_report(pieces))
+    change.replace(rebuilt_table, rebuild_unchecked(pieces) if keys_repeat else rebuild(pieces))
     change.replace(SUMMARY, audit.loss_summary(change.read(REPORT)))
 
 
 def audit_and_score(store: Store, source: DataFrame, pieces: Pieces) -> DataFrame:
     """Store an audit of pieces that lie elsewhere, and return its scorecard."""
     with store.transaction() as change:
-        store_audit(change, pieces)
+        store_audit(change, pieces, keys_repeat=not pieces.colocated)
     rebuilt = count_rows(change.read(REBUILT))
     return scorecard(count_rows(source), None, rebuilt, change.read(SUMMARY))
 

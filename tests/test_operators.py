@@ -1,6 +1,5 @@
 """The general operators against brute force, with task sizes so small that every path is taken."""
 
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 from hashlib import md5
@@ -14,7 +13,7 @@ from piecework.fleet import RULES
 from piecework.operators import balance, graph, keyed, ranges, sampling
 from piecework.operators.admission import classify_batches
 from piecework.operators.ordering import running_totals
-from piecework.operators.timeline import nearest_events
+from piecework.operators.timeline import latest_events, nearest_events, sole_matches
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, logs, reading
 
@@ -81,6 +80,30 @@ def test_nearest_events_look_across_period_borders(spark, dice):
     assert_same_rows(found, expected)
 
 
+def test_latest_events_are_found_within_and_across_crowded_seconds(spark, dice):
+    probes = [("a", at(milliseconds=100 * n)) for n in dice.sample(range(-900, 900), 300)]
+    events = [("a", at(milliseconds=100 * dice.randrange(-900, 2000)), n) for n in range(300)]
+    reach = timedelta(seconds=2)
+    expected = [
+        (t, max(((e, n) for _, e, n in events if t - reach <= e <= t), default=(None, None))[1])
+        for _, t in probes
+    ]
+    schema = "key string, t timestamp_ntz"
+    inputs = frame(spark, schema, probes), frame(spark, f"{schema}, n int", events)
+    assert_same_rows(latest_events(*inputs, ["key"], "t", reach).select("t", "earlier.n"), expected)
+
+
+def test_sole_matches_equal_those_from_all_pairs(spark, dice):
+    rows = [("a", at(seconds=n / 2), dice.random() < 0.5) for n in dice.sample(range(600), 200)]
+    reach = timedelta(seconds=1)
+    seekers, others = ([t for _, t, seeks in rows if seeks == side] for side in (True, False))
+    pairs = [(a, b) for a in seekers for b in others if abs(a - b) <= reach]
+    uses = Counter(time for pair in pairs for time in pair)
+    timeline = frame(spark, "key string, t timestamp_ntz, seeks boolean", rows)
+    found = sole_matches(timeline, F.col("seeks"), ["key"], "t", reach)
+    assert_same_rows(found, [("a", a, b) for a, b in pairs if uses[a] == uses[b] == 1])
+
+
 def test_long_chains_end_and_loops_do_not(spark):
     chain = list(pairwise(range(301)))
     endless = [*pairwise([*range(1000, 1040), 1020]), (2000, 2000)]
@@ -128,14 +151,12 @@ def test_equal_size_ranges_skip_empty_fragments(spark):
     assert_same_rows(found, [(6, 5, 5, 1), (11, 6, 6, 1), (16, 7, 7, 1)])
 
 
-def test_bounds_from_a_real_sample_stay_within_a_percent(spark):
-    size = 4 * balance.BOUNDS_SAMPLE_ROWS
-    rows = spark.range(size).select(F.expr("if(id % 3 = 0, 500, id div 400) AS x"), "id")
-    values = sorted(500 if n % 3 == 0 else n // 400 for n in range(size))
-    bounds = dict(balance.approx_range_bounds(rows, ["x", "id"], parts=16).collect())
-    for k in range(1, 16):
-        assert bisect_left(values, bounds[k]) <= (k / 16 + 0.01) * size
-        assert bisect_right(values, bounds[k]) >= (k / 16 - 0.01) * size
+def test_bounds_count_every_row_of_a_large_table(spark):
+    size = 400_000
+    rows = spark.range(size).select(F.expr("if(id % 3 = 0, 50000, id div 4) AS x"))
+    values = sorted(50_000 if n % 3 == 0 else n // 4 for n in range(size))
+    bounds = balance.approx_range_bounds(rows, "x", parts=16)
+    assert_same_rows(bounds, [(k, values[k * size // 16 - 1]) for k in range(1, 16)])
 
 
 @pytest.mark.parametrize("size", [0, 30, sampling.MERGED_SAMPLE_LIMIT + 1, 9000])
