@@ -10,8 +10,8 @@ from piecework.functions.hashing import DEFAULT_SEED
 from piecework.layout import FRAGMENT, GROUP, STORED_AT, piece_name
 from piecework.operators import fragment, sampling
 from piecework.operators.keyed import union_all
-from piecework.operators.rebuild import rebuild, rebuild_fragment
-from piecework.sources.piece_tables import read_piece_tables, write_piece_tables
+from piecework.operators.rebuild import rebuild_fragment, rebuild_unchecked
+from piecework.sources.piece_tables import gather_piece_tables, write_piece_tables
 from piecework.sources.pieces import save_pieces
 from piecework.sources.store import Store
 from piecework.sources.tables import read_found_pieces, read_logs
@@ -54,8 +54,9 @@ def union_fragments(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = Store(spark, output_dir)
 
     def through_separate_tables(rows: DataFrame) -> DataFrame:
-        paths = write_piece_tables(rows, store.new_folder("piece_tables"), LAYOUT.fragment_names)
-        return fragment.gather(read_piece_tables(spark, paths, rows.drop(FRAGMENT).schema))
+        folder = store.new_folder("piece_tables")
+        write_piece_tables(rows, folder, LAYOUT.fragment_names)
+        return gather_piece_tables(spark, folder, rows.drop(FRAGMENT).schema)
 
     pieces = read_found_pieces(spark, data_dir).map(lambda rows: rows.drop(STORED_AT))
     return pieces.map(through_separate_tables).stacked()
@@ -70,7 +71,7 @@ def reconstruct_vertical(
 
 def reconstruct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole table from the stored pieces; rows without their other half drop out."""
-    return rebuild(read_found_pieces(spark, data_dir))
+    return rebuild_unchecked(read_found_pieces(spark, data_dir))
 
 
 def sample_exact(

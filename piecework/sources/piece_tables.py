@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from piecework.functions.text import from_folder_label, to_folder_label
 from piecework.layout import FRAGMENT
+from piecework.sources.files import Location
 
 
-def write_piece_tables(rows: DataFrame, folder: str, always: Iterable[str] = ()) -> dict[str, str]:
-    """Write one group into a new folder, in one pass; return the path of each fragment's table.
+def write_piece_tables(rows: DataFrame, folder: str, always: Iterable[str] = ()) -> None:
+    """Write one group into a new folder, in one pass, as a table ``fragment_name=<name>`` each.
 
     The tables have no ``fragment_name`` column. Fragments in ``always`` get one even if empty.
     """
-    label = F.col(FRAGMENT)
-    rows.withColumn(FRAGMENT, to_folder_label(label)).write.partitionBy(FRAGMENT).parquet(folder)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    labels = written.select(from_folder_label(label), label).distinct().collect()
-    paths = {name: f"{folder}/{FRAGMENT}={label}" for name, label in labels}
-    for number, name in enumerate(always):
-        if name not in paths:
-            paths[name] = f"{folder}/empty-{number}"
-            rows.drop(FRAGMENT).limit(0).write.parquet(paths[name])
-    return paths
-
-
-def read_piece_tables(
-    spark: SparkSession, paths: Mapping[str, str], schema: StructType
-) -> dict[str, DataFrame]:
-    """Each fragment's table. With the schema declared, a table may have no files at all."""
-    return {name: spark.read.schema(schema).parquet(path) for name, path in paths.items()}
+    spark, label = rows.sparkSession, to_folder_label(F.col(FRAGMENT))
+    rows.withColumn(FRAGMENT, label).write.partitionBy(FRAGMENT).parquet(folder)
+    labels = F.transform(F.lit(list(always)).cast("array<string>"), to_folder_label)
+    for expected in spark.range(1, numPartitions=1).select(labels).first()[0]:
+        Location(spark, f"{folder}/{FRAGMENT}={expected}").make_folder()
+
+
+def gather_piece_tables(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """All of a folder's tables in one scan, each row tagged with the one that it came from.
+
+    With the schema declared, a table may have no files at all.
+    """
+    tagged = StructType([*schema, StructField(FRAGMENT, StringType())])
+    rows = spark.read.schema(tagged).parquet(folder)
+    return rows.select(from_folder_label(F.col(FRAGMENT)).alias(FRAGMENT), *schema.names)
