@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,14 +77,15 @@ def scorecard_colocated(
 ) -> DataFrame:
     """Split the source into bucketed catalog tables, and certify them without a join shuffle.
 
-    By default the tables get a random prefix, and as many buckets as there are shuffle partitions.
+    By default the tables are named after the output folder, or without one after the data folder,
+    so a rerun finds its buckets again. There are as many buckets as shuffle partitions.
     """
     store, source = Store(spark, output_dir), read_logs(spark, data_dir)
     require_valid(source, RULES)
     pieces = save_bucketed(
         split(source, LAYOUT),
         store.new_folder("bucketed"),
-        table_prefix or f"readings_{uuid4().hex}",
+        table_prefix or f"readings_{sha256((output_dir or data_dir).encode()).hexdigest()[:16]}",
         buckets or shuffle_partitions(spark),
     )
     return audit_and_score(store, source, pieces)
@@ -123,8 +124,9 @@ def reconstruct_after_loss(
 
 
 def deletion_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the drill and count the rows that it deleted and those left in the damaged piece."""
-    return _drill(spark, data_dir, output_dir).read(drill.DELETION_COUNTS)
+    """Do only the drill's deletion, and count the rows deleted and those left in that piece."""
+    source = read_logs(spark, data_dir)
+    return drill.damage_only(Store(spark, output_dir), source, RULES, LAYOUT, STANDARD_DAMAGE)
 
 
 def resume_stopped_run(

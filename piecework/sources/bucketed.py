@@ -5,27 +5,50 @@ every later rebuild and census runs without any. Unlike the tables of a ``Store`
 versions and cannot be changed together.
 """
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from piecework.functions.hashing import digest
 from piecework.functions.text import to_folder_label
 from piecework.layout import FRAGMENT, Pieces
 
+_CONTENT = "piecework.content"
+
 
 def save_bucketed(pieces: Pieces, folder: str, table_prefix: str, buckets: int) -> Pieces:
-    """Store each group as the new table ``<table_prefix>_<group>``, and return them as stored.
+    """Store each group as the table ``<table_prefix>_<group>``, and return them as stored.
 
-    Keys must be unique, as those of a checked source are: all copies of a key share one bucket.
+    A table that an earlier call filled with the same rows is reused, which saves its shuffle. One
+    with other rows is defined anew in ``folder``, and its old files stay. Any other table of that
+    name is an error. Keys must be unique, as those of a checked source are: all copies of a key
+    share one bucket.
     """
-    key, stored = pieces.layout.piece_key, {}
+    stored = {}
     for group, rows in pieces:
-        table = f"{table_prefix}_{group.name}"
-        (
-            rows.repartition(buckets, *key)
-            .withColumn("fragment_folder", to_folder_label(F.col(FRAGMENT)))
-            .write.partitionBy("fragment_folder")
-            .bucketBy(buckets, *key)
-            .sortBy(*key)
-            .saveAsTable(table, format="parquet", path=f"{folder}/{group.name}")
-        )
-        stored[group.name] = rows.sparkSession.table(table).select(*rows.columns)
+        spark, table = rows.sparkSession, f"{table_prefix}_{group.name}"
+        content = f"{buckets}:{rows.agg(digest(rows.columns)).first()[0]}"
+        held = _held_content(spark, table)
+        if held != content or spark.table(table).isEmpty():
+            if held:
+                spark.sql(f"DROP TABLE {table}")
+            _write(rows, table, f"{folder}/{group.name}", pieces.layout.piece_key, buckets)
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_CONTENT}' = '{content}')")
+        stored[group.name] = spark.table(table).select(*rows.columns)
     return Pieces(pieces.layout, stored, colocated=True)
+
+
+def _held_content(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(_CONTENT)
+
+
+def _write(rows: DataFrame, table: str, path: str, key: list[str], buckets: int) -> None:
+    (
+        rows.repartition(buckets, *key)
+        .withColumn("fragment_folder", to_folder_label(F.col(FRAGMENT)))
+        .write.partitionBy("fragment_folder")
+        .bucketBy(buckets, *key)
+        .sortBy(*key)
+        .saveAsTable(table, format="parquet", path=path)
+    )

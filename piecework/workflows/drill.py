@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from piecework.functions.hashing import DEFAULT_SEED
 from piecework.layout import FRAGMENT, Layout
 from piecework.operators.constraints import require_valid
-from piecework.operators.fragment import count_rows
+from piecework.operators.fragment import count_rows, split
 from piecework.operators.keyed import tally, union_all
 from piecework.operators.rebuild import rebuild
 from piecework.operators.sampling import sample_exact
 from piecework.operators.verdicts import compare_counts, scorecard
 from piecework.rules import TableRules
-from piecework.sources.pieces import read_piece, read_pieces
+from piecework.sources.pieces import read_piece, read_pieces, replace_pieces
 from piecework.sources.store import Snapshot, Store, Transaction
 from piecework.workflows.auditing import REBUILT, REPORT, SUMMARY, store_audit
 from piecework.workflows.loading import COUNTS, SOURCE, store_split
@@ -65,9 +65,7 @@ def run_drill(
     Raises ``ConstraintError``, before anything is stored, if the source breaks the rules.
     ``keep_source`` also stores a copy of the source. ``stop_after`` names a stage to halt at.
     """
-    if damage.fragment not in layout.fragment_names or damage.group not in layout.group_names:
-        raise ValueError(f"the layout has no piece {damage.fragment}_{damage.group}")
-    require_valid(source, rules)
+    _require_possible(source, rules, layout, damage)
     with store.transaction(from_empty=True) as change:
         store_split(change, source, layout, keep_source)
         change.marks[_PROGRESS] = {"damage": asdict(damage), "stages": [], "tables": {}}
@@ -96,6 +94,19 @@ def certify(store: Store, source: DataFrame, rules: TableRules, layout: Layout)
     return scorecard(_source_count(change), rebuilt, rebuilt, change.read(SUMMARY))
 
 
+def damage_only(
+    store: Store, source: DataFrame, rules: TableRules, layout: Layout, damage: Damage
+) -> DataFrame:
+    """The drill without rebuilds and audit: split, delete, and count what went and what is left."""
+    _require_possible(source, rules, layout, damage)
+    with store.transaction(from_empty=True) as change:
+        replace_pieces(change, split(source, layout))
+        _choose(change, layout, damage)
+        _delete(change, layout, damage)
+        _count_deletion(change, damage)
+    return change.read(DELETION_COUNTS)
+
+
 def has_drill(store: Store) -> bool:
     """Whether a drill, finished or not, has been started in the store."""
     return _PROGRESS in store.snapshot().marks
@@ -117,6 +128,12 @@ def drill_progress(drill: Snapshot) -> DataFrame:
     )
 
 
+def _require_possible(source: DataFrame, rules: TableRules, layout: Layout, damage: Damage) -> None:
+    if damage.fragment not in layout.fragment_names or damage.group not in layout.group_names:
+        raise ValueError(f"the layout has no piece {damage.fragment}_{damage.group}")
+    require_valid(source, rules)
+
+
 def _advance(store: Store, layout: Layout, attempt: int, stop_after: str | None) -> Snapshot:
     for stage in _STAGES:
         progress = store.snapshot().marks[_PROGRESS]
@@ -140,26 +157,33 @@ def _source_count(drill: Snapshot) -> DataFrame:
 
 def _prepare(change: Transaction, layout: Layout, damage: Damage) -> list[str]:
     """Rebuild and check the intact pieces, and keep a copy of the rows that are to go."""
-    pieces = read_pieces(change, layout)
-    change.replace(REBUILT_BEFORE, rebuild(pieces))
-    piece = pieces[damage.group].where(F.col(FRAGMENT) == damage.fragment)
-    change.replace(DELETED, sample_exact(piece, layout.key, damage.rows, damage.seed))
+    change.replace(REBUILT_BEFORE, rebuild(read_pieces(change, layout)))
+    _choose(change, layout, damage)
     rebuilt_count = count_rows(change.read(REBUILT_BEFORE))
     change.replace(COUNT_CHECK, compare_counts(_source_count(change), rebuilt_count))
     return [REBUILT_BEFORE, DELETED]
 
 
+def _choose(change: Transaction, layout: Layout, damage: Damage) -> None:
+    piece = change.read(damage.group).where(F.col(FRAGMENT) == damage.fragment)
+    change.replace(DELETED, sample_exact(piece, layout.key, damage.rows, damage.seed))
+
+
 def _delete(change: Transaction, layout: Layout, damage: Damage) -> list[str]:
     chosen = change.read(DELETED).where(F.col(FRAGMENT) == damage.fragment)
     change.delete(damage.group, chosen.select(*layout.piece_key))
     return [damage.group]
 
 
-def _audit(change: Transaction, layout: Layout, damage: Damage) -> list[str]:
-    """Find the losses from the pieces alone; the copy of the deleted rows is only counted."""
+def _count_deletion(change: Transaction, damage: Damage) -> None:
     remaining = read_piece(change, damage.fragment, damage.group)
     counts = tally({"deleted_count": change.read(DELETED), "remaining_count": remaining}, key=[])
     change.replace(DELETION_COUNTS, counts)
+
+
+def _audit(change: Transaction, layout: Layout, damage: Damage) -> list[str]:
+    """Find the losses from the pieces alone; the copy of the deleted rows is only counted."""
+    _count_deletion(change, damage)
     store_audit(change, read_pieces(change, layout), REBUILT_AFTER)
     return [REBUILT_AFTER, REPORT, SUMMARY]
 
