@@ -33,6 +33,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def bit(number: Column) -> Column:
+    """A 64-bit word in which only the bit chosen by the lowest six bits of ``number`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def record(**fields: Column | str | int) -> Column:
     """A struct with the given fields. Values that are not columns are taken as literals."""
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from piecework.functions import clock
 from piecework.functions.hashing import digest
-from piecework.functions.logic import all_of, any_of, one_row_each, record
+from piecework.functions.logic import all_of, any_of, bit, one_row_each, record
 from piecework.layout import FRAGMENT, GROUP, ColumnGroup, Layout, Pieces, piece_name
 from piecework.operators.keyed import repeat_rows, tally, tally_colocated
 from piecework.operators.rebuild import rebuilt_rows
-from piecework.sources.scratch import broadcast_if_small, materialize
+from piecework.sources.scratch import materialize
 
 MISSING_PIECE = "missing_fragment"
 
+# A bit for each of this many slices makes 4 MB, which can be broadcast for a table of any size.
+MAX_SLICES = 2**25
+
 
 def census(pieces: Pieces, without: DataFrame | None = None) -> DataFrame:
     """One row per fragment and key, with its row count in each group.
@@ -29,17 +32,48 @@ def census(pieces: Pieces, without: DataFrame | None = None) -> DataFrame:
     ``without`` lists keys, each with its ``column_group`` and fragment, to count as if deleted.
     The functions that build on a census take it too, to preview a deletion without doing it.
     """
-    key = pieces.layout.piece_key
-    stored = {group.count_column: rows for group, rows in pieces}
-    count = tally_colocated if pieces.colocated else tally
     if without is None:
-        return count(stored, key)
-    listed = {f"_listed_{g.count_column}": without.where(F.col(GROUP) == g.name) for g, _ in pieces}
-    left = (F.when(F.col(f"_listed_{n}") > 0, 0).otherwise(F.col(n)).alias(n) for n in stored)
-    remaining = count(stored | listed, key).select(*key, *left)
+        count = tally_colocated if pieces.colocated else tally
+        return count({group.count_column: rows for group, rows in pieces}, pieces.layout.piece_key)
+    remaining = _census_after(pieces, without).drop("rebuilt_before")
     return remaining.where(any_of(map(holds, pieces.layout.groups)))
 
 
+def _census_after(pieces: Pieces, deleted: DataFrame) -> DataFrame:
+    """The census with listed keys counted as 0, and the rows that each key ``rebuilt_before``."""
+    layout = pieces.layout
+    stored = {group.count_column: rows for group, rows in pieces}
+    listed = {f"_listed_{g.count_column}": deleted.where(F.col(GROUP) == g.name) for g, _ in pieces}
+    left = (F.when(F.col(f"_listed_{n}") > 0, 0).otherwise(F.col(n)).alias(n) for n in stored)
+    counts = (tally_colocated if pieces.colocated else tally)(stored | listed, layout.piece_key)
+    return counts.select(*layout.piece_key, *left, rebuilt_rows(layout).alias("rebuilt_before"))
+
+
+def preview_deletion(pieces: Pieces, deleted: DataFrame) -> DataFrame:
+    """Per fragment, from one census: what it rebuilds to before and after deleting listed keys.
+
+    ``losses`` holds the rows that ``loss_summary`` would then give for the fragment.
+    """
+    layout = pieces.layout
+    losses = (
+        record(
+            missing_fragment=piece_name(F.lit(group.name)),
+            error_type=_error_type(group),
+            error_count=F.sum(_orphans_left(layout, group)),
+        )
+        for group in layout.groups
+    )
+    return (
+        _census_after(pieces, deleted)
+        .groupBy(FRAGMENT)
+        .agg(
+            F.sum("rebuilt_before").alias("rebuilt_before"),
+            F.sum(rebuilt_rows(layout)).alias("rebuilt_after"),
+            F.filter(F.array(*losses), lambda loss: loss["error_count"] > 0).alias("losses"),
+        )
+    )
+
+
 def holds(group: ColumnGroup) -> Column:
     """On a census: whether the group has the key."""
     return F.col(group.count_column) > 0
@@ -73,18 +107,32 @@ def losses_in(counts: DataFrame, layout: Layout) -> DataFrame:
 def _loss(layout: Layout, absent: ColumnGroup) -> Column:
     """A key's loss from one group, as witnessed by the first group that still has the key."""
     witness = F.coalesce(*(F.when(holds(g), g.name) for g in layout.groups))
-    orphans = F.coalesce(*(F.when(holds(g), F.col(g.count_column)) for g in layout.groups))
     return record(
-        error_type=f"Missing {absent.name} Record",
+        error_type=_error_type(absent),
         missing_fragment=piece_name(F.lit(absent.name)),
         missing_column=absent.caption or ", ".join(absent.columns),
         description=F.concat(
             witness, F.lit(f" record exists, but matching {absent.name} record is missing.")
         ),
-        error_count=F.when(~holds(absent), orphans),
+        error_count=_orphans_left(layout, absent),
     )
 
 
+def _error_type(absent: ColumnGroup) -> str:
+    return f"Missing {absent.name} Record"
+
+
+def _orphans_left(layout: Layout, absent: ColumnGroup) -> Column:
+    """On a census: the rows that witness a key's loss from a group, or null if there is none."""
+    witnesses = F.coalesce(*(F.when(holds(g), F.col(g.count_column)) for g in layout.groups))
+    return F.when(~holds(absent), witnesses)
+
+
+def reported_rows(layout: Layout) -> Column:
+    """On a census: how many rows the orphan report has for a key."""
+    return sum(F.coalesce(_orphans_left(layout, group), F.lit(0)) for group in layout.groups)
+
+
 def orphan_report(pieces: Pieces, without: DataFrame | None = None) -> DataFrame:
     """One row per orphan and piece that lost its partner: the key, the piece and the columns."""
     return repeat_rows(find_losses(pieces, without), "error_count")
@@ -93,17 +141,27 @@ def orphan_report(pieces: Pieces, without: DataFrame | None = None) -> DataFrame
 def damaged_slices(pieces: Pieces, slices: Sequence[Column]) -> Pieces:
     """The rows of only those slices whose keys differ between the groups, and so all orphans.
 
-    ``slices`` are expressions of the key. Sums of key hashes are compared per slice, and these
-    combine as the pieces are scanned. Auditing the result thus shuffles no healthy slice.
+    A slice is the rows of a fragment that agree in the key expressions ``slices``, numbered by a
+    hash below ``MAX_SLICES``. Sums of key hashes are compared per slice, and these combine as the
+    pieces are scanned. A bitmap of the damaged slices then filters the rows where they are read,
+    so no row of a healthy slice is ever shuffled.
     """
     layout = pieces.layout
-    named = {f"_slice_{number}": column for number, column in enumerate(slices)}
-    sliced, slice_key = pieces.map(lambda rows: rows.withColumns(named)), [FRAGMENT, *named]
-    digests = sliced.stacked(*named).groupBy(GROUP, *slice_key).agg(digest(layout.key))
+    number = F.pmod(F.xxhash64(FRAGMENT, *slices), F.lit(MAX_SLICES))
+    digests = pieces.stacked().groupBy(GROUP, number.alias("_slice")).agg(digest(layout.piece_key))
     is_healthy = (F.count("*") == len(layout.groups)) & (F.min("digest") == F.max("digest"))
-    verdicts = digests.groupBy(*slice_key).agg(is_healthy.alias("is_healthy"))
-    damaged = broadcast_if_small(materialize(verdicts.where("NOT is_healthy")))
-    return sliced.map(lambda rows: rows.join(damaged, slice_key, "left_semi").drop(*named))
+    bitmap = (
+        digests.withColumn("digest", F.xxhash64("digest"))
+        .groupBy("_slice")
+        .agg(is_healthy.alias("is_healthy"))
+        .where("NOT is_healthy")
+        .groupBy(F.shiftright("_slice", 6).alias("_word"))
+        .agg(F.bit_or(bit(F.col("_slice"))).alias("_damaged"))
+    )
+    in_word = F.shiftright(number, 6) == F.col("_word")
+    is_damaged = in_word & (F.col("_damaged").bitwiseAND(bit(number)) != 0)
+    damaged = F.broadcast(materialize(bitmap))
+    return pieces.map(lambda rows: rows.join(damaged, is_damaged, "left_semi"))
 
 
 def loss_summary(losses: DataFrame) -> DataFrame:

@@ -18,8 +18,17 @@ from piecework.sources.scratch import checkpoint
 _BLOCK = "_block"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_position") -> DataFrame:
-    """``rows`` delivered in ascending ``order``, led by their position from 1."""
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str = "row_position", has_ties: bool = False
+) -> DataFrame:
+    """``rows`` delivered in ascending ``order``, led by their position from 1.
+
+    ``has_ties`` says that very many rows may be equal in all of ``order``, and lets those span
+    several blocks too.
+    """
+    if has_ties:
+        told_apart = checkpoint(rows.withColumn("_tie", F.monotonically_increasing_id()))
+        return number_rows(told_apart, [*order, "_tie"], name).drop("_tie")
     # Within a partition the increasing id has no gaps. The checkpoint fixes it against retries.
     ordered = checkpoint(
         _in_blocks(rows, order)

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from piecework.fleet import CLOCK_DRIFT, DIAGNOSTIC, LAYOUT, OPERATIONAL, RULES
+from piecework.functions import clock
 from piecework.functions.text import ascii_upper
-from piecework.layout import GROUP, STORED_AT
+from piecework.layout import FRAGMENT, GROUP, STORED_AT
 from piecework.operators import audit, triage, verdicts
 from piecework.operators.fragment import count_rows
-from piecework.operators.rebuild import rebuild
+from piecework.operators.keyed import union_all
+from piecework.operators.ordering import number_rows
+from piecework.operators.rebuild import rebuild_unchecked
+from piecework.sources.listings import read_listing, write_listings
 from piecework.sources.pieces import adopt_pieces
+from piecework.sources.scratch import materialize
 from piecework.sources.store import Store
 from piecework.sources.tables import read_found_pieces, read_key_deletions, read_logs, read_table
 from piecework.workflows import deletion, loading
@@ -30,7 +35,8 @@ def rebuild_and_verify(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the rebuilt table and check its row count against the source's."""
-    rebuilt = Store(spark, output_dir).save(REBUILT, rebuild(read_found_pieces(spark, data_dir)))
+    pieces = read_found_pieces(spark, data_dir)
+    rebuilt = Store(spark, output_dir).save(REBUILT, rebuild_unchecked(pieces))
     return verdicts.compare_counts(count_rows(read_logs(spark, data_dir)), count_rows(rebuilt))
 
 
@@ -55,11 +61,11 @@ def orphan_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def orphan_report_by_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report all orphans while matching only the keys of damaged vehicle days.
+    """Report all orphans while matching only the keys of damaged vehicle hours.
 
     It scans the pieces twice and shuffles little, which suits routine audits of healthy pieces.
     """
-    slices = [F.col("vin"), F.col("ts").cast("date")]
+    slices = [F.col("vin"), clock.period_number(F.col("ts"), clock.HOUR)]
     return audit.orphan_report(audit.damaged_slices(read_found_pieces(spark, data_dir), slices))
 
 
@@ -71,6 +77,31 @@ def loss_summary(
     return Store(spark, output_dir).save(SUMMARY, summary).orderBy(summary.columns[0])
 
 
+def export_audit_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Hand an audit over as ordered CSV listings: deleted rows, orphan report and loss summary.
+
+    They go to ``listings`` in the output folder. The first two are returned as read from the files.
+    """
+    order = [*LAYOUT.key, FRAGMENT, *OPERATIONAL.columns]
+    deleted = read_table(spark, data_dir, "deleted_records").select(*order)
+    report = materialize(audit.orphan_report(read_found_pieces(spark, data_dir)))
+    numbered = {
+        "deleted": number_rows(deleted, order, has_ties=True),
+        "report": number_rows(report, LAYOUT.piece_key, has_ties=True),
+    }
+    summary = audit.loss_summary(report).orderBy(audit.MISSING_PIECE)
+    folder = f"{Store(spark, output_dir).root}/listings"
+    write_listings(spark, {**numbered, "summary": summary}, folder)
+    written = (
+        read_listing(spark, f"{folder}/{name}", rows.schema).withColumn("listing_name", F.lit(name))
+        for name, rows in numbered.items()
+    )
+    columns = [*LAYOUT.piece_key, *OPERATIONAL.columns, audit.MISSING_PIECE]
+    return union_all(written).select("listing_name", "row_position", *columns)
+
+
 def loss_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say in one line of text where records were lost."""
     return verdicts.loss_locations(_summary(spark, data_dir))
@@ -90,12 +121,13 @@ def orphan_report_both_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pending key deletions without doing them: rebuilds before and after, and losses."""
     pieces, targets = read_found_pieces(spark, data_dir), read_key_deletions(spark, data_dir)
-    return verdicts.scorecard(
-        count_rows(read_logs(spark, data_dir)),
-        audit.count_rebuilt(pieces),
-        audit.count_rebuilt(pieces, without=targets),
-        audit.loss_summary(audit.find_losses(pieces, without=targets)),
+    fragments = materialize(audit.preview_deletion(pieces, targets))
+    before, after = (
+        fragments.agg(F.coalesce(F.sum(name), F.lit(0)).alias("record_count"))
+        for name in ("rebuilt_before", "rebuilt_after")
     )
+    summary = fragments.select(F.inline("losses"))
+    return verdicts.scorecard(count_rows(read_logs(spark, data_dir)), before, after, summary)
 
 
 def lenient_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
