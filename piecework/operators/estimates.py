@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from piecework.functions import clock
 from piecework.functions.hashing import DEFAULT_SEED, is_drawn
-from piecework.functions.logic import all_of, one_row_each, quotient, record
-from piecework.layout import FRAGMENT, GROUP, PIECE, Pieces, piece_name
-from piecework.operators.audit import MISSING_PIECE, first_arrivals, is_complete
+from piecework.functions.logic import all_of, one_row_each, record
+from piecework.layout import FRAGMENT, PIECE, Pieces, piece_name
+from piecework.operators.audit import first_arrivals, is_complete
 from piecework.operators.compare import expected_keys
 from piecework.operators.fragment import split_rows
-from piecework.operators.keyed import lookup, tally, union_all
-from piecework.sources.scratch import broadcast_if_small
 
 # 2^14 registers give a standard error of 0.8% in at most 16 kB.
 _HLL_BITS = 14
 
-# With this many keys to a 64-bit word and bits to a key, about 1 absent key in 500 seems present.
-_KEYS_PER_WORD = 3
-_BITS_PER_KEY = 7
-
 # The frequent-items sketch is off by less than 3.5 / _TRACKED_VALUES of the rows.
 _TRACKED_VALUES = 4096
 
@@ -50,62 +43,6 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def filter_sizes(pieces: Pieces) -> DataFrame:
-    """Per fragment, the number of 64-bit ``words`` in the key filter of each of its pieces."""
-    sizes = tally({group.count_column: rows for group, rows in pieces}, [FRAGMENT])
-    largest = F.array_max(F.array(*sizes.columns[1:]))
-    return sizes.select(FRAGMENT, (quotient(largest, _KEYS_PER_WORD) + 1).alias("words"))
-
-
-def key_filter(rows: DataFrame, key: Sequence[str], sizes: DataFrame) -> DataFrame:
-    """A Bloom filter of the keys in each fragment of one group, as a table with a row per word.
-
-    All bits of a key lie in one word (Putze, Sanders and Singler, "Cache-, hash- and
-    space-efficient Bloom filters", 2007). The filter is thus built by grouping and probed by a
-    join, and never has to fit on one machine. It takes about 21 bits per key.
-    """
-    words = rows.join(broadcast_if_small(sizes), FRAGMENT).groupBy(FRAGMENT, _word(key))
-    return words.agg(F.bit_or(_bits(key)).alias("bits"))
-
-
-def screen_for_orphans(
-    pieces: Pieces, sizes: DataFrame, filters: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Keys that a sibling's filter rules out: every one is a true loss, and few are missed.
-
-    The filters are first compared with each other. That leaves about one word per loss, holding
-    the bits that a piece lacks, and rows are checked against those words only.
-    """
-    key, word = pieces.layout.key, [FRAGMENT, "word"]
-
-    def gap(group: str) -> Column:
-        own_bits = F.bit_or(F.when(F.col(GROUP) == group, F.col("bits")).otherwise(0))
-        return record(lacking_group=group, lacked=F.bit_or("bits").bitwiseXOR(own_bits))
-
-    tagged = union_all(words.withColumn(GROUP, F.lit(group)) for group, words in filters.items())
-    gaps = tagged.groupBy(*word).agg(one_row_each(map(gap, filters))).where(F.col("lacked") != 0)
-    sized = pieces.stacked().join(broadcast_if_small(sizes), FRAGMENT)
-    probes = sized.select(FRAGMENT, *key, _word(key))
-    return (
-        lookup(probes, gaps, word)
-        .where(_bits(key).bitwiseAND(F.col("lacked")) != 0)
-        .select(piece_name(F.col("lacking_group")).alias(MISSING_PIECE), *key)
-        .distinct()
-    )
-
-
-def _word(key: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(F.lit("word"), *key), F.col("words")).alias("word")
-
-
-def _bits(key: Sequence[str]) -> Column:
-    """Each six bits of one hash choose a bit of the word."""
-    hashed, one = F.xxhash64(F.lit("bits"), *key), F.lit(1).cast("long")
-    choices = (F.shiftright(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", one, choice) for choice in choices)
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
-
-
 def sampled_loss_rate(
     source: DataFrame, pieces: Pieces, rate: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from piecework.fleet import LAYOUT
 from piecework.functions import clock
-from piecework.layout import STORED_AT
+from piecework.layout import GROUP, STORED_AT
 from piecework.models import growth, loss_risk, temperature
-from piecework.operators import estimates
+from piecework.operators import estimates, screening
 from piecework.operators.audit import is_complete
 from piecework.operators.compare import expected_rows
 from piecework.sources.scratch import materialize
@@ -34,13 +34,12 @@ def approx_orphan_screen(
 ) -> DataFrame:
     """Store a compact filter of each piece's keys, and find nearly all orphans with the filters."""
     pieces = read_found_pieces(spark, data_dir)
+    grid = screening.FilterGrid.fit(pieces, "ts")
     with Store(spark, output_dir).transaction() as change:
-        change.replace("KeyFilterSizes", estimates.filter_sizes(pieces))
-        sizes = change.read("KeyFilterSizes")
-        for group, rows in pieces:
-            change.replace(f"{group.name}KeyFilter", estimates.key_filter(rows, LAYOUT.key, sizes))
-    filters = {group: change.read(f"{group}KeyFilter") for group in LAYOUT.group_names}
-    return estimates.screen_for_orphans(pieces, sizes, filters)
+        change.marks["key_filter_seconds"] = grid.seconds
+        change.replace("KeyFilterSizes", grid.sizes)
+        change.replace("KeyFilters", screening.key_filters(pieces, grid), [GROUP])
+    return screening.screen_for_orphans(pieces, grid, change.read("KeyFilters"))
 
 
 def sampled_loss_rate(spark: SparkSession, data_dir: str, rate: float = 0.05) -> DataFrame:

@@ -1,6 +1,8 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
+from collections import Counter
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -11,13 +13,15 @@ from piecework.layout import Pieces
 from piecework.operators import audit, keyed
 from piecework.operators.fragment import split
 from piecework.operators.ordering import number_rows
-from piecework.operators.rebuild import rebuild, rebuild_fragment
+from piecework.operators.rebuild import rebuild, rebuild_fragment, rebuild_unchecked
+from piecework.plans import auditing, estimates, runs
 from piecework.sources import scratch
 from piecework.sources.bucketed import save_bucketed
 from piecework.sources.generator import generate_readings
+from piecework.sources.piece_tables import gather_piece_tables, write_piece_tables
 from piecework.sources.pieces import read_piece, save_pieces
-from piecework.sources.tables import read_found_pieces, read_logs
-from tests.support import supplied
+from piecework.sources.tables import read_found_pieces, read_key_deletions, read_logs
+from tests.support import assert_same_rows, frame, logs, measured, reading, supplied
 
 
 def plan(rows):
@@ -70,6 +74,65 @@ def test_audit_reads_only_keys_and_shuffles_once(found):
     assert text.count("Exchange") == 1 and "Join" not in text
 
 
+def test_previewing_a_deletion_shuffles_the_keys_once(spark, found):
+    text = plan(audit.preview_deletion(found, read_key_deletions(spark, supplied("sf0.001"))))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*vin", text)) == 1
+    assert text.count("_pieces.parquet") == 2
+
+
+def test_counting_a_deletion_rebuilds_nothing(spark, store):
+    runs.deletion_counts(spark, supplied("sf0.001"), store.root)
+    assert set(store.snapshot().table_names) == {"Deleted", "DeletionCounts", *LAYOUT.group_names}
+
+
+def test_healthy_slices_are_filtered_out_where_they_are_read(found, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)
+    text = plan(audit.damaged_slices(found, [F.col("vin")]).stacked())
+    assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
+def test_screen_shuffles_far_fewer_rows_than_the_exact_audit(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)
+    with measured(spark) as exact:
+        auditing.orphan_report(spark, supplied("sf0.01"))
+    with measured(spark) as screen:
+        estimates.approx_orphan_screen(spark, supplied("sf0.01")).collect()
+    assert 0 < 5 * screen.shuffled_rows < exact.shuffled_rows
+
+
+def test_any_number_of_piece_tables_are_gathered_by_one_scan(spark, tmp_path):
+    names, folder = [f"F {n}" for n in range(560)], tmp_path / "tables"
+    rows = frame(spark, "fragment_name string, n int", [(name, 1) for name in names[::8]])
+    write_piece_tables(rows, str(folder), always=names)
+    gathered = gather_piece_tables(spark, str(folder), rows.select("n").schema)
+    assert len(list(folder.glob("fragment_name=*"))) == 560
+    assert plan(gathered).count("FileScan") == 1
+    assert_same_rows(gathered, rows.collect())
+
+
+def test_rerun_reuses_its_bucketed_tables(spark, store):
+    def files():
+        tables = spark.catalog.listTables(pattern="readings_*")
+        return {table.name: set(spark.table(table.name).inputFiles()) for table in tables}
+
+    runs.scorecard_colocated(spark, supplied("sf0.001"), store.root, buckets=2)
+    first, written = files(), list(Path(store.root, "bucketed").iterdir())
+    runs.scorecard_colocated(spark, supplied("sf0.001"), store.root, buckets=2)
+    assert (files(), list(Path(store.root, "bucketed").iterdir())) == (first, written)
+    changed = runs.scorecard_colocated(spark, supplied("sf0.01"), store.root, buckets=2)
+    assert files().keys() == first.keys() and files() != first
+    assert dict(changed.collect())["Validation result"] == "PASS"
+
+
+def test_key_that_repeats_in_both_groups_is_multiplied_out_by_many_tasks(spark):
+    copies = [reading(1, speed=n, temp=n % 50) for n in range(150)]
+    pieces = split(logs(spark, [*copies, reading(2), reading(3), reading(3)]), LAYOUT)
+    rebuilt = rebuild_unchecked(pieces, heavy_copies=20).withColumn("task", F.spark_partition_id())
+    rows = rebuilt.collect()
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 6
+    assert_same_rows([row[:-1] for row in rows], rebuild(pieces).collect())
+
+
 def test_one_fragment_is_selected_in_both_scans(found):
     assert plan(rebuild_fragment(found, "H3")).count("EqualTo(fragment_name,H3)") == 2
 
