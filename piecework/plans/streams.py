@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from piecework.fleet import LAYOUT, RULES
 from piecework.layout import STORED_AT, Pieces
+from piecework.session import STATE_OFF_HEAP, configured
 from piecework.sources.pieces import adopt_pieces
 from piecework.sources.store import Store
 from piecework.sources.tables import read_found_pieces, read_logs, read_table
@@ -32,7 +33,9 @@ def stream_enforce_key(
 ) -> DataFrame:
     """Pass on only the first reading of each key that the source table does not have yet."""
     store, logs = Store(spark, output_dir), read_logs(spark, data_dir)
-    _replay_feed(store, data_dir, deliveries, lambda s: feed.enforce_key(s, logs, store, RULES))
+    _replay_feed(
+        store, data_dir, deliveries, lambda s: feed.enforce_key(s, logs, store, RULES, "ts")
+    )
     return store.read(feed.PASSED)
 
 
@@ -52,7 +55,8 @@ def stream_reconstruct(
 ) -> DataFrame:
     """Rebuild readings live, from halves that arrive within ten minutes of each other."""
     store = Store(spark, output_dir)
-    _replay_halves(store, data_dir, deliveries, lambda s: halves.pair_halves(s, store))
+    with configured(spark, STATE_OFF_HEAP):
+        _replay_halves(store, data_dir, deliveries, lambda s: halves.pair_halves(s, store))
     return store.read(halves.PAIRED)
 
 

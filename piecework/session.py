@@ -7,8 +7,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streaming state in RocksDB, with one instance per partition for both sides of a join.
+STATE_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 # Results never depend on these settings; speed and memory use do.
 RECOMMENDED_SETTINGS = {
+    **STATE_OFF_HEAP,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key even where the next step then needs a shuffle of its own.

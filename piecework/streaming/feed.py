@@ -17,7 +17,7 @@ from piecework.operators.fragment import home_fragment, split
 from piecework.operators.keyed import absent_from, first_per_key, last_per_key, union_all
 from piecework.rules import TableRules
 from piecework.sources.pieces import append_pieces, read_pieces, stamped
-from piecework.sources.scratch import materialize
+from piecework.sources.scratch import broadcast_if_small, materialize
 from piecework.sources.store import Snapshot, Store, Transaction
 from piecework.streaming.sink import into_store
 from piecework.workflows.loading import ARRIVAL_ORDER, MESSAGE, RECEIVED_DAY, received_day
@@ -25,6 +25,7 @@ from piecework.workflows.loading import ARRIVAL_ORDER, MESSAGE, RECEIVED_DAY, re
 MESSAGES = "Messages"
 UNROUTED = "Unrouted"
 PASSED = "Passed"
+EXISTING_KEYS = "ExistingKeys"
 LATEST = "Latest"
 
 
@@ -48,7 +49,7 @@ def fragment_feed(
             handled = change.read(MESSAGES).where(is_near)
             messages = materialize(absent_from(messages, handled, [MESSAGE]))
         routed = split(messages.where(is_routable), layout, shared=[MESSAGE])
-        append_pieces(change, routed.map(stamped))
+        append_pieces(change, routed.map(stamped), scattered=True)
         change.append(UNROUTED, messages.where(~is_routable).withColumn("destination", reason))
         change.append(MESSAGES, messages.select(MESSAGE, RECEIVED_DAY))
 
@@ -66,14 +67,21 @@ def destinations(snapshot: Snapshot, layout: Layout) -> DataFrame:
 
 
 def enforce_key(
-    feed: DataFrame, existing: DataFrame, store: Store, rules: TableRules
+    feed: DataFrame, existing: DataFrame, store: Store, rules: TableRules, time: str
 ) -> DataStreamWriter:
-    """Append to ``Passed`` the first valid message of each key that ``existing`` does not have."""
+    """Append to ``Passed`` the first valid message of each key that ``existing`` does not have.
+
+    The existing keys are copied once, when the store first sees the job. They and ``Passed`` are
+    divided by the days of the key column ``time``, so a batch reads only the days that it is about.
+    """
+    store.adopt(EXISTING_KEYS, existing.select(*rules.key), time=time)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         firsts = materialize(first_per_key(batch, rules.key, ARRIVAL_ORDER))
-        taken = union_all([existing, change.read(PASSED)]) if PASSED in change else existing
-        change.append(PASSED, absent_from(firsts, taken, rules.key).select(MESSAGE, *rules.columns))
+        tables = (name for name in (EXISTING_KEYS, PASSED) if name in change)
+        taken = union_all(change.read_near(name, firsts) for name in tables)
+        passed = absent_from(firsts, taken, rules.key).select(MESSAGE, *rules.columns)
+        change.append(PASSED, passed, periods=change.periods(EXISTING_KEYS), scattered=True)
 
     return into_store(feed.where(rules.is_valid()), store, "enforce_key", apply)
 
@@ -91,9 +99,10 @@ def track_latest(
         newest = last_per_key(batch, [by], order)
         if LATEST in change:
             arrived = materialize(newest)
-            touched = change.detach(LATEST, lambda rows: rows.join(arrived, by, "left_semi"))
-            newest = last_per_key(touched.unionByName(arrived), [by], order)
-        change.append(LATEST, newest)
+            known, renewed = change.read(LATEST), broadcast_if_small(arrived)
+            rivals = known.join(renewed, by, "left_semi").unionByName(arrived)
+            newest = last_per_key(rivals, [by], order).union(known.join(renewed, by, "left_anti"))
+        change.replace(LATEST, newest.select(*batch.columns))
 
     credible = feed.where(rules.is_valid() & (F.col(time) <= F.col("received_at")))
     return into_store(credible, store, "track_latest", apply)

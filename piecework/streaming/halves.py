@@ -15,13 +15,15 @@ from piecework.functions import clock
 from piecework.functions.logic import all_of, any_of, verdict
 from piecework.layout import FRAGMENT, GROUP, STORED_AT, Layout, Pieces, piece_name
 from piecework.operators.audit import MISSING_PIECE
-from piecework.operators.keyed import repeat_rows
+from piecework.operators.keyed import repeat_rows, union_all
 from piecework.operators.timeline import nearest_events, period_of, periods_in_reach
+from piecework.sources.periods import Periods
 from piecework.sources.scratch import materialize
 from piecework.sources.store import Store, Transaction
 from piecework.streaming.sink import into_store
 
 PAIRED = "Paired"
+LATE = "Late"
 WAITING = "Waiting"
 ALERTS = "Alerts"
 BALANCE = "HourlyBalance"
@@ -29,6 +31,9 @@ BALANCE = "HourlyBalance"
 PATIENCE = timedelta(minutes=10)
 
 _CLOCKS = "stream_clocks"
+_PAIRING = "pairing_clocks"
+# A fragment has 24 balances a day, so a month of them is still a small folder.
+_BALANCE_PERIODS = Periods("hour_start", days=32)
 
 
 def pair_halves(
@@ -40,7 +45,9 @@ def pair_halves(
     """Append to ``Paired`` the partners of two groups that arrive at most ``patience`` apart.
 
     A waiting half is forgotten once the watermark shows that it can no longer pair. A row may
-    trail the newest one of its stream by up to ``disorder``.
+    trail the newest one of its stream by up to ``disorder``. One that comes behind the watermark
+    of both streams is not paired; ``Late`` lists it, so that a batch rebuild can make up for it.
+    Start it with ``session.STATE_OFF_HEAP``, or all waiting halves lie on the executors' heap.
     """
     layout = streams.layout
     first, second = layout.group_names
@@ -63,9 +70,34 @@ def pair_halves(
         *(f"left.{name}" if name in key else name for name in (FRAGMENT, *layout.columns)),
         F.greatest(f"left.{STORED_AT}", f"right.{STORED_AT}").alias("completed_at"),
     )
-    return into_store(
-        pairs, store, "pair_halves", lambda change, batch: change.append(PAIRED, batch)
-    )
+    arrivals = streams.stacked(STORED_AT).select(GROUP, *layout.piece_key, STORED_AT)
+
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        batch, is_pair = materialize(batch), F.col(GROUP).isNull()
+        change.append(PAIRED, batch.where(is_pair).select(*pairs.columns))
+        arrived = batch.where(~is_pair).select(*arrivals.columns)
+        change.append(LATE, _behind_watermark(change, arrived, layout, disorder))
+
+    # Spark only counts the rows that a watermark drops, so all keys also travel beside the join.
+    return into_store(union_all([pairs, arrivals]), store, "pair_halves", apply)
+
+
+def _behind_watermark(
+    change: Transaction, arrived: DataFrame, layout: Layout, disorder: timedelta
+) -> DataFrame:
+    """The rows of a batch that the join has ignored.
+
+    The watermark trails the slower stream by ``disorder``, in whole milliseconds. Spark holds rows
+    against it from the second batch after the one that moved it.
+    """
+    start = {"newest": dict.fromkeys(layout.group_names, 0), "in_force": -1, "next": -1}
+    clocks, time = change.marks.setdefault(_PAIRING, start), clock.micros(F.col(STORED_AT))
+    ignored = arrived.where(time <= clocks["in_force"])
+    for group, newest in arrived.groupBy(GROUP).agg(F.max(time)).collect():
+        clocks["newest"][group] = max(clocks["newest"][group], newest // 1000 * 1000)
+    watermark = min(clocks["newest"].values()) - disorder // clock.MICROSECOND
+    clocks.update(in_force=clocks["next"], next=watermark)
+    return ignored
 
 
 def _interval(length: timedelta) -> str:
@@ -175,6 +207,6 @@ def balance_hours(
         if BALANCE in change:
             batch = materialize(batch)
             change.delete(BALANCE, batch.select(FRAGMENT, "hour_start"))
-        change.append(BALANCE, batch)
+        change.append(BALANCE, batch, periods=_BALANCE_PERIODS, scattered=True)
 
     return into_store(hours, store, "balance_hours", upsert).outputMode("update")

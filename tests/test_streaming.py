@@ -18,12 +18,13 @@ from piecework.sources.store import Store
 from piecework.sources.tables import SCHEMAS
 from piecework.streaming import halves
 from piecework.streaming.deletes import apply_deletes
-from piecework.streaming.feed import fragment_feed
+from piecework.streaming.feed import enforce_key, fragment_feed
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    days_of,
     feed,
     frame,
     logs,
@@ -32,6 +33,7 @@ from tests.support import (
 )
 
 STREAMING_JOBS = [name for name in jobs() if name.startswith("stream_")]
+THREE_DAYS = [reading(1, 1440 * day) for day in range(3)]
 
 
 class CrashingStore(Store):
@@ -92,6 +94,33 @@ def test_request_sent_again_keeps_its_first_receipt(spark, store, tmp_path):
         assert [row.vin for row in store.read("Diagnostic").collect()] == ["VIN000002"]
 
 
+def run_once(rows, folder, job):
+    rows.write.parquet(str(folder / "in"))
+    stream = rows.sparkSession.readStream.schema(rows.schema).parquet(str(folder / "in"))
+    job(stream).trigger(availableNow=True).start().awaitTermination()
+
+
+def test_deleting_a_key_reads_only_its_day(spark, store, tmp_path, daily_folders, opened_paths):
+    save_pieces(store, split(logs(spark, THREE_DAYS), LAYOUT))
+    request = (7, "reading", "H1", "Diagnostic", "VIN000001", at(days=1), at())
+    opened_paths.clear()
+    requests = frame(spark, "delete_requests", [request])
+    run_once(requests, tmp_path, lambda stream: apply_deletes(stream, store, LAYOUT))
+    assert days_of(opened_paths) == {"2025-03-13"}
+    assert_same_rows(store.read("Receipts"), [(7, 0, 1)])
+
+
+def test_checking_a_key_reads_only_its_day(spark, store, tmp_path, daily_folders, opened_paths):
+    def job(stream):
+        writer = enforce_key(stream, logs(spark, THREE_DAYS), store, RULES, "ts")
+        opened_paths.clear()
+        return writer
+
+    run_once(feed(spark, [(1, at(), THREE_DAYS[1]), (2, at(), reading(2, 1440))]), tmp_path, job)
+    assert days_of(opened_paths) == {"2025-03-13"}
+    assert_same_rows(store.read("Passed"), [(2, *reading(2, 1440))])
+
+
 class TwoStreams:
     """File streams of halves that a test feeds by hand with (vehicle, minute of arrival)."""
 
@@ -129,6 +158,17 @@ def test_waiting_halves_survive_restarts_and_are_forgotten_when_too_old(spark, s
     assert json.loads(query.lastProgress.json)["stateOperators"][0]["numRowsTotal"] == 3
 
 
+def test_halves_behind_the_watermark_are_listed_and_state_is_off_the_heap(spark, store, tmp_path):
+    inputs = TwoStreams(spark, tmp_path, lambda pieces: halves.pair_halves(pieces, store))
+    inputs.deliver(operational=[("slow", 0), ("close", 0), ("a", 4)], diagnostic=[("b", 4)])
+    query = inputs.deliver(diagnostic=[("slow", 1), ("on the mark", 3), ("close", 3.001)])
+    assert_same_rows(store.read("Paired").select("vin"), [("close",)])
+    assert_same_rows(store.read("Late").select("vin"), [("slow",), ("on the mark",)])
+    (state,) = json.loads(query.recentProgress[0].json)["stateOperators"]
+    assert state["numRowsDroppedByWatermark"] > 0
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+
+
 def test_alerts_come_when_the_awaited_stream_has_passed_the_deadline(spark, store, tmp_path):
     def alerted():
         return sorted(row.vin for row in store.read("Alerts").collect())
