@@ -1,4 +1,8 @@
-"""Keeping the stored rebuild and orphan report current as rows arrive."""
+"""Keeping the stored rebuild and orphan report current as rows arrive.
+
+A step costs what its arrivals cost, however long the history is. Only the folders of days that get
+late rows are read, only those of the report are rewritten, and the totals are carried forward.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,20 @@ from pyspark.sql import functions as F
 
 from piecework.functions import clock
 from piecework.functions.logic import any_of
-from piecework.layout import FRAGMENT, Pieces
-from piecework.operators.audit import census, losses_in, orphan_report
-from piecework.operators.fragment import count_rows
-from piecework.operators.keyed import repeat_rows, tally, union_all
-from piecework.operators.rebuild import join_partners, rebuild
+from piecework.layout import FRAGMENT, Layout, Pieces
+from piecework.operators.audit import losses_in, orphan_report, reported_rows
+from piecework.operators.keyed import repeat_rows, tally
+from piecework.operators.rebuild import join_partners, rebuild, rebuilt_rows
 from piecework.sources import scratch
-from piecework.sources.pieces import append_pieces, read_pieces
+from piecework.sources.pieces import append_pieces
 from piecework.sources.store import Store, Transaction
 from piecework.workflows.auditing import REBUILT, REPORT
 
 HISTORY = "RefreshHistory"
 
 _PROGRESS = "refresh"
+_BEFORE_ANY_STEP = {"step": 0, "newest": -1, "rebuilt_count": 0, "orphan_count": 0}
+_FIGURES = ("arrived_count", "rebuilt_count", "orphan_count", "healed_count")
 
 
 def refresh(store: Store, step: int, arrivals: Pieces, time: str) -> None:
@@ -29,36 +34,44 @@ def refresh(store: Store, step: int, arrivals: Pieces, time: str) -> None:
     go to ``RefreshHistory``. ``time`` is the key's time column: a row newer than all stored ones
     can have no stored partner, so only the few late arrivals are looked up.
     """
-    progress = store.snapshot().marks.get(_PROGRESS, {"step": 0, "newest": -1})
+    progress = store.snapshot().marks.get(_PROGRESS, _BEFORE_ANY_STEP)
     if step <= progress["step"]:
         return
-    layout, key, micros = arrivals.layout, arrivals.layout.piece_key, clock.micros(F.col(time))
+    layout, key = arrivals.layout, arrivals.layout.piece_key
     with scratch.scope(), store.transaction() as change:
-        if _PROGRESS not in change.marks:
-            _start_empty(change, arrivals)
-        stored, reported = read_pieces(change, layout), change.read(REPORT)
-        append_pieces(change, arrivals)
-        late = arrivals.stacked().where(micros <= progress["newest"])
-        late_keys = scratch.broadcast_if_small(scratch.materialize(late.select(*key).distinct()))
-        earlier = stored.map(lambda rows: rows.join(late_keys, key, "left_semi"))
+        if _PROGRESS in change.marks:
+            late = arrivals.stacked().where(clock.micros(F.col(time)) <= progress["newest"])
+            late_keys = scratch.materialize(late.select(*key).distinct())
+            earlier = _stored_under(change, layout, late_keys)
+            change.delete(REPORT, late_keys)
+            append_pieces(change, arrivals)
+        else:
+            earlier = arrivals.map(lambda rows: rows.limit(0))
+            _start(change, arrivals)
         has_new_row = any_of(F.col(f"_new_{group}") for group in layout.group_names)
         change.append(REBUILT, join_partners(_together(earlier, arrivals)).where(has_new_row))
-        change.replace(REPORT, _updated_report(reported, stored, arrivals, late_keys))
+        counts = scratch.materialize(_census_of_change(earlier, arrivals))
+        change.append(REPORT, repeat_rows(losses_in(counts, layout), "error_count"), scattered=True)
 
-        arrived, newest = arrivals.stacked().agg(F.count("*"), F.max(micros)).first()
-        figures = _figures(reported, change.read(REPORT), change.read(REBUILT), key)
-        leading = F.lit(step).alias("step"), F.lit(arrived).cast("long").alias("arrived_count")
-        change.append(HISTORY, figures.select(*leading, "*"))
-        change.marks[_PROGRESS] = {"step": step, "newest": max(newest or 0, progress["newest"])}
+        change.marks[_PROGRESS] = now = _advance(progress, counts, layout, time) | {"step": step}
+        figures = (F.lit(now[name]).cast("long").alias(name) for name in _FIGURES)
+        one_row = store.spark.range(1, numPartitions=1)
+        change.append(HISTORY, one_row.select(F.lit(step).alias("step"), *figures))
 
 
-def _start_empty(change: Transaction, arrivals: Pieces) -> None:
-    if any(group in change for group in arrivals.layout.group_names):
+def _start(change: Transaction, arrivals: Pieces) -> None:
+    groups = arrivals.layout.group_names
+    if any(group in change for group in groups):
         raise ValueError(f"{change.store.root} holds pieces that did not come through a refresh")
-    for group, rows in arrivals:
-        change.create(group.name, rows.schema, partition_by=[FRAGMENT])
+    append_pieces(change, arrivals)
     change.create(REBUILT, rebuild(arrivals).schema)
-    change.create(REPORT, orphan_report(arrivals).schema)
+    change.create(REPORT, orphan_report(arrivals).schema, [FRAGMENT], change.periods(groups[0]))
+
+
+def _stored_under(change: Transaction, layout: Layout, keys: DataFrame) -> Pieces:
+    wanted = scratch.broadcast_if_small(keys)
+    near = Pieces(layout, {group: change.read_near(group, keys) for group in layout.group_names})
+    return near.map(lambda rows: rows.join(wanted, keys.columns, "left_semi"))
 
 
 def _together(earlier: Pieces, arrivals: Pieces) -> Pieces:
@@ -71,26 +84,35 @@ def _together(earlier: Pieces, arrivals: Pieces) -> Pieces:
     return Pieces(arrivals.layout, {group: combined(group) for group in arrivals.frames})
 
 
-def _updated_report(
-    reported: DataFrame, stored: Pieces, arrivals: Pieces, late_keys: DataFrame
-) -> DataFrame:
-    """The report with the arrivals' keys audited anew. Copies are counted before any join."""
-    layout, key = arrivals.layout, arrivals.layout.piece_key
-    earlier = census(stored).join(late_keys, key, "left_semi")
-    added = (rows.select(*key, F.lit(1).alias(group.count_column)) for group, rows in arrivals)
-    sums = (F.sum(group.count_column).alias(group.count_column) for group in layout.groups)
-    counts = union_all([earlier, *added]).groupBy(*key).agg(*sums).fillna(0)
-    known = reported.groupBy(*reported.columns).agg(F.count("*").alias("error_count"))
-    losses = known.join(late_keys, key, "left_anti").unionByName(losses_in(counts, layout))
-    return repeat_rows(losses, "error_count")
-
-
-def _figures(before: DataFrame, after: DataFrame, rebuilt: DataFrame, key: list[str]) -> DataFrame:
-    """The sizes of the rebuild and the report, and the orphans that have left the report."""
-    healed = F.when(F.col("orphan_count") == 0, F.col("_before"))
-    reports = tally({"_before": before, "orphan_count": after}, key)
-    parts = union_all(
-        [count_rows(rebuilt, "rebuilt_count"), reports.withColumn("healed_count", healed)]
+def _census_of_change(earlier: Pieces, arrivals: Pieces) -> DataFrame:
+    """The census of the arrivals' keys as it now is, with what each key had given before."""
+    layout = arrivals.layout
+    old = {group.count_column: rows for group, rows in earlier}
+    new = {f"_new_{group.count_column}": rows for group, rows in arrivals}
+    return tally(old | new, layout.piece_key).select(
+        *layout.piece_key,
+        *((F.col(name) + F.col(f"_new_{name}")).alias(name) for name in old),
+        sum(map(F.col, new)).alias("arrived"),
+        rebuilt_rows(layout).alias("rebuilt_before"),
+        reported_rows(layout).alias("reported_before"),
+    )
+
+
+def _advance(progress: dict, counts: DataFrame, layout: Layout, time: str) -> dict:
+    reported = reported_rows(layout)
+    totals = scratch.measure(
+        counts,
+        F.max(clock.micros(F.col(time))),
+        F.sum("arrived"),
+        F.sum(rebuilt_rows(layout) - F.col("rebuilt_before")),
+        F.sum(reported - F.col("reported_before")),
+        F.sum(F.when(reported == 0, F.col("reported_before"))),
     )
-    names = ("rebuilt_count", "orphan_count", "healed_count")
-    return parts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
+    newest, arrived, rebuilt, orphans, healed = (total or 0 for total in totals)
+    return {
+        "newest": max(newest, progress["newest"]),
+        "arrived_count": arrived,
+        "rebuilt_count": progress["rebuilt_count"] + rebuilt,
+        "orphan_count": progress["orphan_count"] + orphans,
+        "healed_count": healed,
+    }
