@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from piecework.fleet import DIAGNOSTIC, LAYOUT, OPERATIONAL
+from piecework.fleet import CLOCK_DRIFT, DIAGNOSTIC, LAYOUT, OPERATIONAL
 from piecework.functions import clock
 from piecework.functions.text import ascii_upper
 from piecework.layout import FRAGMENT, STORED_AT
@@ -20,7 +20,7 @@ from piecework.operators.keyed import flag_present
 from piecework.sources.pieces import adopt_pieces, held_or
 from piecework.sources.store import Store
 from piecework.sources.tables import read_found_pieces, read_key_deletions, read_logs, read_table
-from piecework.workflows import compaction, deletion, refresh, repair
+from piecework.workflows import compaction, deletion, recovery, refresh, repair
 
 WEEKLY_CUTOFFS = tuple(datetime(2025, 3, day) for day in (10, 17, 24, 31))
 
@@ -65,7 +65,7 @@ def restore_deleted_records(
 ) -> DataFrame:
     """Put deleted Operational rows back from the kept copies, and say which regain a partner."""
     store, pieces = Store(spark, output_dir), read_found_pieces(spark, data_dir)
-    store.adopt(OPERATIONAL.name, pieces[OPERATIONAL.name], partition_by=[FRAGMENT])
+    store.adopt(OPERATIONAL.name, pieces[OPERATIONAL.name], [FRAGMENT], LAYOUT.time)
     copies = read_table(spark, data_dir, "deleted_records")
     restored = repair.restore(store, LAYOUT, OPERATIONAL, copies)
     flagged = flag_present(restored, pieces[DIAGNOSTIC.name], LAYOUT.piece_key, "has_partner")
@@ -87,6 +87,18 @@ def tidy_pieces(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return repair.tidy(store, pieces, STORED_AT).stacked()
 
 
+def recover_and_reaudit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Restore, reunite and deduplicate halves without the source, and show what each stage gained.
+
+    Vehicle numbers lose their outer spaces and become upper-case, and times may be a second off.
+    """
+    store, pieces = Store(spark, output_dir), read_found_pieces(spark, data_dir)
+    copies = read_table(spark, data_dir, "deleted_records")
+    return recovery.recover(store, pieces, copies, ascii_upper(F.trim("vin")), CLOCK_DRIFT)
+
+
 def apply_vin_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from piecework.fleet import LAYOUT
 from piecework.functions import clock
+from piecework.layout import Pieces
 from piecework.operators.audit import orphan_report
 from piecework.operators.fragment import split
 from piecework.operators.rebuild import rebuild
@@ -17,7 +18,16 @@ from piecework.sources.pieces import append_pieces, read_pieces, save_pieces
 from piecework.sources.tables import read_found_pieces, read_logs
 from piecework.workflows import auditing, compaction, refresh, repair
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, bag, data_files, logs, reading, supplied, write_tables
+from tests.support import (
+    assert_same_rows,
+    bag,
+    data_files,
+    days_of,
+    logs,
+    reading,
+    supplied,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -62,8 +72,9 @@ def test_erased_vehicles_are_in_no_file_of_the_output(spark, store, data_dir, ta
         assert_same_rows(store.read(name), kept)
         files = (tmp_path / "store" / name).rglob("*.parquet")
         assert sum(pq.read_metadata(path).num_rows for path in files) == len(kept)
+    assert_same_rows(maintenance.erase_vehicles(spark, data_dir, store.root), receipts)
     with pytest.raises(ValueError, match="earlier versions"):
-        maintenance.erase_vehicles(spark, data_dir, store.root)
+        maintenance.erase_vehicles(spark, supplied("sf0.001"), store.root)
 
 
 def test_archive_and_live_rows_make_up_the_input_after_any_number_of_runs(
@@ -137,6 +148,29 @@ def test_each_refresh_equals_a_full_recomputation(store, found):
         assert earlier_files < (earlier_files := data_files(store, "Rebuilt"))
 
 
+def test_refresh_reads_only_the_day_of_a_late_half(spark, store, daily_folders, opened_paths):
+    halves = split(logs(spark, [reading(1, 1440 * day) for day in range(3)]), LAYOUT)
+    nothing = halves.map(lambda rows: rows.limit(0)).frames
+    early, late = halves["Operational"], halves["Diagnostic"].where("day(ts) = 13")
+    refresh.refresh(store, 1, Pieces(LAYOUT, nothing | {"Operational": early}), "ts")
+    opened_paths.clear()
+    refresh.refresh(store, 2, Pieces(LAYOUT, nothing | {"Diagnostic": late}), "ts")
+    assert days_of(opened_paths) == {"2025-03-13"}
+    assert not any("Rebuilt" in path for path in opened_paths)
+    assert_same_rows(store.read("RefreshHistory"), [(1, 3, 0, 3, 0), (2, 1, 1, 2, 1)])
+
+
+def test_recovery_accounts_for_every_row_after_any_number_of_runs(spark, store, data_dir, found):
+    for _ in range(2):
+        *_, last = maintenance.recover_and_reaudit(spark, data_dir, store.root).collect()
+    stages = bag(store.read("RecoveryLog").select("stage_name"))
+    kept, aside = stored(store).stacked().count(), store.read("SetAside").count()
+    assert kept + aside == found.stacked().count() + stages["restored",]
+    assert stages["respelt",] and stages["moved",]
+    stored_counts = store.read("Report").count(), store.read("Rebuilt").count()
+    assert (last.orphan_count, last.rebuilt_count) == stored_counts
+
+
 @pytest.mark.parametrize("target_bytes", [1, 4_000, 2**30])
 def test_compacted_files_are_fewer_and_in_key_order(spark, store, target_bytes):
     for day in range(4):
