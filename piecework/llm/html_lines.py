@@ -6,9 +6,11 @@ It forgives what browsers forgive: unclosed and stray tags, markup inside script
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML element names, by the part that they play here.
@@ -24,11 +26,13 @@ _BLOCKS = _PROSE | _LANDMARKS | frozenset(f"{_CONTAINERS} ul ol dl table tr br h
 
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert adverts advertisement advertising aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related replies reply share sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
+_SITE_HEADER = re.compile(r"(?<![\w-])((site|main|top)[-_]?)?header(?![\w-])", re.I)
 _DISCUSSION = re.compile(
     r"(\d+ |reader |user )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)", re.I
 )
@@ -75,9 +79,11 @@ class _Element:
     region: _Region
     block: str
     plain: bool
+    first_line: int = 0
 
 
 class _Line(NamedTuple):
+    number: int
     text: str
     link_chars: int
     region: _Region
@@ -90,7 +96,8 @@ def read_page(html: str) -> Page:
     reader = _Reader()
     reader.read(html)
     _settle(reader.regions, reader.lines)
-    lines = _main_part([line for line in reader.lines if not _is_furniture(line)])
+    visible = [line for line in reader.lines if not _is_furniture(line)]
+    lines = _declared_part(visible) or _around_headline(visible, reader.headed_spans)
     headline = next((line.text for line in lines if line.block == "h1"), "")
     vouched = [bool(line.region.article) and line.plain for line in lines]
     return Page(f"{reader.title}\n{headline}", [line.text for line in lines], vouched)
@@ -101,6 +108,9 @@ class _Reader:
         self.title = ""
         self.lines: list[_Line] = []
         self.regions = [_Region("page", None)]
+        # The lines of each element that holds a headline, inner elements first.
+        self.headed_spans: list[range] = []
+        self._last_headline = -1
         self._stack = [_Element("", self.regions[0], "", False)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
@@ -127,6 +137,8 @@ class _Reader:
                 self._start(tag, attributes)
         self._add_text(html[position:])
         self._end_line()
+        while self._stack:
+            self._pop()
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -140,7 +152,7 @@ class _Reader:
             if kind:
                 self.regions.append(region := _Region(kind, region))
             plain = kind == "article" or tag in _PROSE and "class" not in named
-            self._stack.append(_Element(tag, region, tag, plain))
+            self._stack.append(_Element(tag, region, tag, plain, len(self.lines)))
         else:
             muted = kind == "landmark" or kind == "hinted" and not self._open["code"]
             block = _MUTED if muted else outer.block
@@ -157,7 +169,8 @@ class _Reader:
         names = f"{named.get('class', '')} {named.get('role', '')}"
         if tag not in _HEADINGS:
             names += f" {named.get('id', '')}"
-        if tag in _CONTROLS or _FURNITURE_WORDS & set(map(str.lower, _NAME_WORD.findall(names))):
+        words = set(map(str.lower, _NAME_WORD.findall(names)))
+        if tag in _CONTROLS or words & _FURNITURE_WORDS or _SITE_HEADER.search(names):
             return "hinted"
         if tag == "article" and self._open[tag]:
             # By the HTML standard, an article within an article is a comment on it.
@@ -168,11 +181,16 @@ class _Reader:
         while self._open[tag]:
             if self._stack[-1].tag in _BLOCKS and tag not in _BLOCKS:
                 return
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
+            if self._pop() == tag:
                 return
 
+    def _pop(self) -> str:
+        element = self._stack.pop()
+        self._open[element.tag] -= 1
+        if element.tag in _BLOCKS and element.first_line <= self._last_headline:
+            self.headed_spans.append(range(element.first_line, len(self.lines)))
+        return element.tag
+
     def _add_text(self, text: str) -> None:
         if self._stack[-1].block != _MUTED:
             self._parts.append(text := unescape(text))
@@ -185,8 +203,11 @@ class _Reader:
         if text := " ".join("".join(self._parts).split()):
             if element.block in _HEADINGS - {"h1"} and _DISCUSSION.fullmatch(text):
                 self._begin_discussion()
+            number = len(self.lines)
+            if element.block == "h1":
+                self._last_headline = number
             self.lines.append(
-                _Line(text, self._link_chars, element.region, element.block, element.plain)
+                _Line(number, text, self._link_chars, element.region, element.block, element.plain)
             )
         self._parts, self._link_chars = [], 0
 
@@ -228,11 +249,22 @@ def _is_furniture(line: _Line) -> bool:
     return line.region.furniture or is_menu
 
 
-def _main_part(lines: list[_Line]) -> list[_Line]:
-    """The article with the headline, or else weighty articles, the main element or everything."""
+def _declared_part(lines: list[_Line]) -> list[_Line]:
+    """The article with the headline, or else weighty articles, or else the main element."""
     articles = [line for line in lines if line.region.article]
     if headed := [line for line in articles if line.region.article.has_headline]:
         return headed
     if 4 * sum(len(line.text) for line in articles) > sum(len(line.text) for line in lines):
         return [x for x in lines if x.region.article or x.block == "h1" and x.region.in_main]
-    return [line for line in lines if line.region.in_main] or lines
+    return [line for line in lines if line.region.in_main]
+
+
+def _around_headline(lines: list[_Line], spans: list[range]) -> list[_Line]:
+    """The innermost element with a headline and most of the other text, or else everything."""
+    numbers = [line.number for line in lines]
+    before = [0, *accumulate(len(line.text) * (line.block != "h1") for line in lines)]
+    for span in spans:
+        first, end = bisect_left(numbers, span.start), bisect_left(numbers, span.stop)
+        if 2 * (before[end] - before[first]) > before[-1]:
+            return lines[first:end]
+    return lines

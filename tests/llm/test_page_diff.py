@@ -53,6 +53,9 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
         ("<div>out</div><article><h1>T</h1><p><a>link</a></article>", ["T", "link"]),
         ("<article><header><h1>T</h1></header><p>yes<footer>no</footer>", ["T", "yes"]),
         ("<article><h1>T</h1><p>yes</p><article>a comment</article></article>", ["T", "yes"]),
+        ("<div>an ad</div><div><h1>T</h1><p>the long story</div>a remark", ["T", "the long story"]),
+        ("<div><h1>T</h1><p>lead</div><div><p>the long story", ["T", "lead", "the long story"]),
+        ('<div id="header">Site</div><p>yes', ["yes"]),
         ("<div>out</div><main><p>in</main>", ["in"]),
         ('<form><div class="has-sidebar"><h1>T</h1><p>yes</div></form>', ["T", "yes"]),
         ("<div><p>yes</div><div><h3>2 Comments</h3><p>no</div><p>too", ["yes", "too"]),
