@@ -7,7 +7,7 @@ sweep over the vehicles and the requests' bounds; no request is ever paired with
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +40,19 @@ class Preferences:
     imbalance_weight: float = 0.5
     movement_weight: float = 0.25
 
+    def with_measured_costs(self, steps: DataFrame) -> Preferences:
+        """These preferences with the costs that the timed ``steps`` of real reads had.
+
+        A kind of step costs its median time per unit, which stalled steps hardly move. Steps
+        without a positive time and count are ignored, and a cost without steps stays as it is.
+        """
+        timed = steps.where((F.col("unit_count") > 0) & (F.col("elapsed_micros") > 0))
+        rate = F.col("elapsed_micros") / F.col("unit_count")
+        rates = (F.when(F.col("step_kind") == kind, rate) for kind in ("scan", "open", "join"))
+        scan, opening, join = timed.agg(*(F.percentile_approx(r, 0.5) for r in rates)).first()
+        costs = {"cost_per_opened_piece": opening, "cost_per_joined_row": join}
+        return replace(self, **{name: cost / scan for name, cost in costs.items() if cost and scan})
+
 
 def rank_designs(
     rows: DataFrame,

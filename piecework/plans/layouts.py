@@ -99,7 +99,8 @@ def advise_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def _designs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     requests = read_table(spark, data_dir, "read_requests")
     proposals = read_table(spark, data_dir, "fragment_ranges")
-    return advice.rank_designs(read_logs(spark, data_dir), requests, proposals, LAYOUT)
+    costs = advice.Preferences().with_measured_costs(read_table(spark, data_dir, "read_costs"))
+    return advice.rank_designs(read_logs(spark, data_dir), requests, proposals, LAYOUT, costs)
 
 
 def _counting_vehicles(figures: DataFrame) -> DataFrame:

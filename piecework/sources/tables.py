@@ -27,6 +27,9 @@ SCHEMAS = {
         "read_id bigint, requested_at timestamp_ntz, vin_low string, vin_high string, "
         "ts_from timestamp_ntz, ts_to timestamp_ntz, column_names array<string>"
     ),
+    "read_costs": (
+        "step_id bigint, read_id bigint, step_kind string, unit_count bigint, elapsed_micros bigint"
+    ),
     "fragment_ranges": "layout_name string, fragment_name string, vin_low string, vin_high string",
     "orders": (
         "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "

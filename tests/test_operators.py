@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from piecework.fleet import RULES
 from piecework.operators import balance, graph, keyed, ranges, sampling
 from piecework.operators.admission import classify_batches
+from piecework.operators.advice import Preferences
 from piecework.operators.ordering import running_totals
 from piecework.operators.timeline import latest_events, nearest_events, sole_matches
 from tests import brute_force
@@ -146,6 +147,13 @@ def test_minimax_search_is_exact_at_coarse_resolution(spark, dice, parts, heavy)
     assert_same_rows(found, brute_force.minimax_ranges(values, parts))
 
 
+def test_measured_costs_ignore_stalled_and_broken_steps(spark):
+    timings = [("scan", 10, 5), ("scan", 20, 10), ("scan", 10, 9000), ("open", 2, 100)]
+    timings += [("open", 0, 7), ("open", 1, -3), ("join", None, 4), ("write", 1, 1)]
+    steps = frame(spark, "read_costs", [(n, 0, *step) for n, step in enumerate(timings)])
+    assert Preferences().with_measured_costs(steps) == Preferences(cost_per_opened_piece=100)
+
+
 def test_equal_size_ranges_skip_empty_fragments(spark):
     found = balance.equal_size_ranges(frame(spark, "x int", [(7,), (5,), (6,)]), ["x"], parts=16)
     assert_same_rows(found, [(6, 5, 5, 1), (11, 6, 6, 1), (16, 7, 7, 1)])
