@@ -21,13 +21,16 @@ _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    It then gets a new temporary folder, which goes when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="piecework-")
+        folder = OwnFolder(spark, f"file://{tempfile.gettempdir()}/piecework").path
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
