@@ -9,7 +9,7 @@
 
 The first sort is cut into ranges on the place too, and the second into runs of bounded size, so a
 passage that a third of all documents share is spread like any other. ``suffix_array`` has the terms
-and the work within a task.
+and the work within a task. Lists of anchors and spans grow with the corpus and are never broadcast.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from piecework.llm.frames import (
 from piecework.llm.suffix_array import SparseSuffixes
 from piecework.llm.words import SPACED, Words
 from piecework.session import configured
-from piecework.sources.scratch import broadcast_if_small, materialize
+from piecework.sources.scratch import materialize
 
 PASSAGE_WORDS = 50
 HEAD_WORDS = 12
@@ -111,7 +111,7 @@ def remove_repeated_passages(
     """
     spans = find_repeated_spans(docs, id_column=id_column, text_column=text_column, **options)
     rows = docs.select(*identity(id_column, text_column), F.struct("*").alias("row"))
-    rows = rows.join(broadcast_if_small(spans), _DOC, "left")
+    rows = rows.join(spans.hint("merge"), _DOC, "left")
     text = F.col("row")[text_column]
     cut = annotate(rows, F.when(F.col("spans").isNotNull(), text), _CUT, _cut, "spans")
     added = {}
@@ -135,7 +135,7 @@ def _compare_heads(texts: DataFrame, steps: SparseSuffixes) -> DataFrame:
 def _extend_matches(texts: DataFrame, anchors: DataFrame, steps: SparseSuffixes) -> DataFrame:
     anchor = F.struct("run", "partial", "start", "anchor", "end")
     wanted = materialize(anchors.groupBy(*_DOC).agg(F.collect_list(anchor).alias("anchors")))
-    needed = texts.join(broadcast_if_small(wanted), _DOC)
+    needed = texts.join(wanted.hint("merge"), _DOC)
     fetched = annotate(needed, "text", _SUFFIXES, steps.fetch, "anchors")
     suffixes = fetched.select(*_DOC, F.inline("suffixes"))
     in_order = suffixes.repartition("run").sortWithinPartitions("run", "suffix")
