@@ -39,7 +39,7 @@ from piecework.sources.scratch import materialize
 
 PASSAGE_WORDS = 50
 HEAD_WORDS = 12
-RUN_LIMIT = 512
+RUN_LIMIT = 128
 
 _DOC = ["doc", "variant"]
 _BOUNDS = "start int, anchor int, end int"
