@@ -35,10 +35,10 @@ URL_RULES = (
 )
 
 _COLUMNS = {
-    "documents": ("doc_id", "text"),
-    "benchmark": ("item_id", "text"),
-    "labels": ("doc_id", "quality"),
-    "pages": ("page_id", "url", "html"),
+    "documents": {"doc_id": "long", "text": "string"},
+    "benchmark": {"item_id": "string", "text": "string"},
+    "labels": {"doc_id": "long", "quality": "int"},
+    "pages": {"page_id": "long", "url": "string", "html": "string"},
 }
 
 
@@ -49,7 +49,8 @@ def result_sql(query: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The columns of an input table that the operators use."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*_COLUMNS[name])
+    typed = (F.col(column).cast(kind) for column, kind in _COLUMNS[name].items())
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*typed)
 
 
 def is_held_out(doc_id: Column) -> Column:
