@@ -52,8 +52,9 @@ def rebuild_unchecked(
     sighted = sample.groupBy(GROUP, *key).count().where(2 * F.col("count") >= _SIGHTINGS)
     if not row_count(sighted := materialize(sighted)):
         return rebuild(pieces, with_fragment)
-    heavy = materialize(sighted.groupBy(*key).agg(F.max_by(GROUP, "count").alias("_heaviest")))
-    heavy = broadcast_if_small(heavy)
+    salts = F.least(F.max("count"), F.lit(shuffle_partitions(sample.sparkSession))).alias("_salts")
+    heaviest = F.max_by(GROUP, "count").alias("_heaviest")
+    heavy = broadcast_if_small(materialize(sighted.groupBy(*key).agg(heaviest, salts)))
     usual = rebuild(pieces.map(lambda rows: rows.join(heavy, key, "left_anti")), with_fragment)
     multiplied = _multiply_out(pieces.map(lambda rows: rows.join(heavy, key)))
     return usual.union(multiplied.select(*usual.columns))
@@ -63,14 +64,14 @@ def _multiply_out(pieces: Pieces) -> DataFrame:
     """Deal out each key's distinct rows in its heaviest group, and copy the others' to them."""
     layout, salted = pieces.layout, []
     for group, rows in pieces:
-        salts = shuffle_partitions(rows.sparkSession)
-        own = F.array(F.pmod(F.hash(*group.columns), F.lit(salts)))
-        every = F.sequence(F.lit(0), F.lit(salts - 1))
+        tasks = shuffle_partitions(rows.sparkSession)
+        own = F.array(F.pmod(F.hash(*group.columns), "_salts"))
+        every = F.sequence(F.lit(0), F.col("_salts") - 1)
         salt = F.explode(F.when(F.col("_heaviest") == group.name, own).otherwise(every))
-        versions = rows.groupBy(FRAGMENT, *layout.columns_of(group), "_heaviest")
+        versions = rows.groupBy(FRAGMENT, *layout.columns_of(group), "_heaviest", "_salts")
         counted = versions.agg(F.count("*").alias(group.count_column))
-        dealt = counted.withColumn("_salt", salt).repartition(salts, *layout.piece_key, "_salt")
-        salted.append(dealt.drop("_heaviest"))
+        dealt = counted.withColumn("_salt", salt).repartition(tasks, *layout.piece_key, "_salt")
+        salted.append(dealt.drop("_heaviest", "_salts"))
     joined = reduce(lambda a, b: a.join(b, [*layout.piece_key, "_salt"]), salted)
     weighted = joined.select(FRAGMENT, *layout.columns, rebuilt_rows(layout).alias("copies"))
     return repeat_rows(weighted, "copies")

@@ -95,7 +95,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     work.jobs = len(jobs)
-    work.shuffled_rows = sum(history.lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    attempts = map(history.lastStageAttempt, filter(tracker.getStageInfo, stages))
+    work.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
