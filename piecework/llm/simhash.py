@@ -86,7 +86,8 @@ def drop_near_duplicates(
     kept = materialize(leaders.select("leader.doc", "leader.variant"))
     rows = docs.select(*identity(id_column, text_column), F.struct("*").alias("row"))
     once = rows.dropDuplicates(kept.columns)
-    return once.join(broadcast_if_small(kept), kept.columns).select("row.*")
+    # The rows are already dealt out and sorted by this key, so a broadcast would save nothing.
+    return once.join(kept.hint("merge"), kept.columns).select("row.*")
 
 
 def link_fingerprints(
