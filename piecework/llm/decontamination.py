@@ -11,11 +11,10 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piecework.llm.arrays import owners_of
+from piecework.llm.arrays import SpanHasher, changes, owners_of
 from piecework.llm.frames import Columns, annotate, attach, quoted
 from piecework.llm.words import ALPHANUMERIC, Words
 from piecework.llm.wu_manber import WuManber
@@ -23,8 +22,8 @@ from piecework.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-# The search tables of a block take about thirty times its text.
-BLOCK_BYTES = 2 * 2**20
+# The search tables of a block take about eight times its text.
+BLOCK_BYTES = 8 * 2**20
 
 _FINDINGS = "n_words long, hit_words array<int>, item_ids array<string>"
 
@@ -97,12 +96,13 @@ class _BenchmarkBlock:
     def __init__(self, ids: Sequence[str | None], texts: Sequence[bytes], window_words: int):
         words = Words(texts, ALPHANUMERIC)
         first, end, per_item = words.windows(window_words, or_whole=True)
-        numbers, patterns = pd.factorize(np.fromiter(words.phrases(first, end), object))
-        order = np.argsort(numbers)
+        hashes = SpanHasher(words.hashes())(first, end)
+        order = np.argsort(hashes)
+        distinct = np.flatnonzero(changes(hashes[order]))
         self._ids = list(ids)
-        self._items = owners_of(per_item)[order]
-        self._item_bounds = np.searchsorted(numbers[order], np.arange(len(patterns) + 1))
-        self._searcher = WuManber(patterns)
+        self._items = owners_of(per_item)[order].astype(np.int32)
+        self._item_bounds = np.append(distinct, len(order)).astype(np.int32)
+        self._searcher = WuManber(words, first[order[distinct]], end[order[distinct]])
 
     def findings(self, texts: Sequence[bytes]) -> Columns:
         words = Words(texts, ALPHANUMERIC)

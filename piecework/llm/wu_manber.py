@@ -7,12 +7,12 @@ window can move before that block could lie inside any pattern, so most words ar
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 
 from piecework.llm.arrays import equal_ranges, mix
-from piecework.llm.words import SPACED, Words
+from piecework.llm.words import Words
 
 _BLOCK_WORDS = 3
 _SLOTS_PER_BLOCK = 8
@@ -31,19 +31,19 @@ def _block_hashes(words: Words, ends: np.ndarray, size: int) -> np.ndarray:
 class _Tables:
     """The tables for some patterns, built on as many leading words as the shortest one has."""
 
-    def __init__(self, patterns: Words, members: np.ndarray):
-        self.span = int(patterns.counts[members].min())
+    def __init__(self, patterns: Words, first: np.ndarray, sizes: np.ndarray, members: np.ndarray):
+        self.span = int(sizes[members].min())
         self.block = min(_BLOCK_WORDS, (self.span + 1) // 2)
         longest_shift = self.span - self.block + 1
         slot_bits = (_SLOTS_PER_BLOCK * len(members) * longest_shift).bit_length()
         self.slot_bits = min(slot_bits, _MAX_SLOT_BITS)
         self.shifts = np.full(2**self.slot_bits, longest_shift, np.min_scalar_type(longest_shift))
-        ends = patterns.bounds[members] + self.span
+        ends = first[members] + self.span
         for shift in reversed(range(longest_shift)):
             self.shifts[self._slots(patterns, ends - shift)] = shift
         buckets = self._buckets(patterns, ends)
         order = np.argsort(buckets)
-        self.buckets, self.members = buckets[order], members[order]
+        self.buckets, self.members = buckets[order], members[order].astype(np.int32)
 
     def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The first words of possible occurrences, and the pattern that each may be of."""
@@ -71,17 +71,19 @@ class _Tables:
 
 
 class WuManber:
-    """Finds patterns, given as one or more words joined by single spaces.
+    """Finds patterns, given as the spans of ``source`` from each ``first`` word up to its ``end``.
 
     A short pattern would cut every shift short, so patterns get tables of their own for each
     power of two of their length.
     """
 
-    def __init__(self, patterns: Sequence[bytes]):
-        words = Words(patterns, SPACED)
-        self._data, self._origins, self.sizes = words.data, words.origins, words.counts
+    def __init__(self, source: Words, first: np.ndarray, end: np.ndarray):
+        self.sizes = (end - first).astype(np.int32)
+        self._data = source.data
+        self._spans = np.array([source.starts[first], source.ends[end - 1]], np.uint32).T
         scales = np.log2(self.sizes).astype(int)
-        self._tables = [_Tables(words, np.flatnonzero(scales == s)) for s in np.unique(scales)]
+        classes = (np.flatnonzero(scales == scale) for scale in np.unique(scales))
+        self._tables = [_Tables(source, first, self.sizes, members) for members in classes]
 
     def search(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Every occurrence, as its text, its first word within that text, and its pattern."""
@@ -95,4 +97,4 @@ class WuManber:
                     yield text, start - origin, pattern
 
     def _pattern(self, number: int) -> bytes:
-        return self._data[self._origins[number] : self._origins[number + 1] - 1]
+        return b" ".join(self._data[slice(*self._spans[number])].split())

@@ -25,6 +25,11 @@ def benchmark(spark, items):
     return frame(spark, "item_id long, text string", items)
 
 
+def searcher_for(patterns):
+    source = Words([pattern.encode() for pattern in patterns], SPACED)
+    return WuManber(source, source.bounds[:-1], source.bounds[1:])
+
+
 @pytest.mark.parametrize("vocabulary", [2, 5, 50])
 def test_search_finds_every_occurrence_and_none_across_texts(vocabulary):
     dice = Random(vocabulary)
@@ -32,7 +37,7 @@ def test_search_finds_every_occurrence_and_none_across_texts(vocabulary):
     joined = [word for words in texts for word in words]
     starts = (dice.randrange(len(joined)) for _ in range(200))
     patterns = sorted({tuple(joined[start : start + dice.randint(1, 13)]) for start in starts})
-    searcher = WuManber([" ".join(pattern).encode() for pattern in patterns])
+    searcher = searcher_for(map(" ".join, patterns))
     found = searcher.search(Words([" ".join(words).encode() for words in texts], SPACED))
     assert sorted(found) == sorted(
         (text, start, number)
@@ -44,7 +49,7 @@ def test_search_finds_every_occurrence_and_none_across_texts(vocabulary):
 
 
 def test_search_skips_most_words(monkeypatch):
-    searcher, words = WuManber([ITEM.encode()]), Words([prose(1, 20_000).encode()], SPACED)
+    searcher, words = searcher_for([ITEM]), Words([prose(1, 20_000).encode()], SPACED)
     hashed, hashes = [], words.hashes
     monkeypatch.setattr(words, "hashes", lambda numbers: hashed.extend(numbers) or hashes(numbers))
     assert list(searcher.search(words)) == []
