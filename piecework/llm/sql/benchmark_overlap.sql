@@ -12,10 +12,13 @@ WITH docs AS (
     SELECT item_id, least(len(words), 13) AS size,
         unnest([words[n:n + 12] FOR n IN range(1, greatest(len(words) - 11, 2))]) AS phrase
     FROM items WHERE len(words) > 0
+), placed AS (
+    SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM docs
 ), runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([words[n:n + size - 1] FOR n IN range(1, len(words) - size + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT size FROM windows)
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id, size ORDER BY start ROWS BETWEEN CURRENT ROW AND size - 1 FOLLOWING
+    ) AS phrase
+    FROM placed, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids

@@ -4,10 +4,13 @@ WITH docs AS (
         [line FOR line IN string_split(whole, chr(10))
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM docs
 ), runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-        unnest([words[n:n + 2] FOR n IN range(1, len(words) - 1)]) AS phrase
-    FROM docs
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING
+    ) AS phrase
+    FROM placed QUALIFY len(phrase) = 3
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS repeated
     FROM (FROM runs QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1), range(3) steps (step)
