@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from piecework.functions.logic import one_row_each, record
 from piecework.layout import FRAGMENT, PIECE, KeyRange, Layout, Pieces, in_key_order, piece_name
-from piecework.operators.keyed import union_all
 from piecework.sources.scratch import broadcast_if_small
 
 UNPLACED = "unplaced"
@@ -59,11 +58,6 @@ def split(rows: DataFrame, layout: Layout, shared: Sequence[str] = ()) -> Pieces
     return Pieces(layout, split_columns(split_rows(rows, layout), layout, [FRAGMENT, *shared]))
 
 
-def gather(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack separately stored fragments, tagging each row with the name it was stored under."""
-    return union_all(rows.select(F.lit(name).alias(FRAGMENT), "*") for name, rows in tables.items())
-
-
 def follow_parent(
     children: DataFrame, parents: DataFrame, foreign_key: Mapping[str, str]
 ) -> DataFrame:
