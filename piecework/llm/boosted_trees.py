@@ -12,6 +12,7 @@ from piecework.llm.arrays import sigmoid
 _BINS = 128
 _RIDGE = 1.0
 _MIN_LEAF_ROWS = 3
+_MIN_CUT_WEIGHT = 0.1
 # Each tree sees only this share of the features, so that no verdict rests on a single threshold.
 _FEATURE_SHARE = 0.6
 
@@ -68,14 +69,20 @@ def fit_boosted_trees(
     return BoostedTrees(roots, *map(np.array, zip(*grower.nodes)), depth, prior)
 
 
-def _cuts(values: np.ndarray) -> np.ndarray:
-    """Candidate thresholds: halfway across the gaps at the quantiles, and across the widest."""
+def _cuts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Thresholds halfway across the gaps at the quantiles and the widest ones, and their weights.
+
+    A split's gain is weighted by the width of its gap. One that only just clears the good rows of
+    the sample would reject the next good row that lies a little further out.
+    """
     distinct = np.unique(values)
     quantiles = np.quantile(values, np.linspace(0, 1, _BINS // 2), method="lower")
     widest = np.argsort(np.diff(distinct), kind="stable")[1 - _BINS // 2 :]
     gaps = np.union1d(np.searchsorted(distinct, quantiles), widest)
     gaps = gaps[gaps < len(distinct) - 1]
-    return (distinct[gaps] + distinct[gaps + 1]) / 2
+    below, above = distinct[gaps], distinct[gaps + 1]
+    weights = np.clip((above - below) / values.std(), _MIN_CUT_WEIGHT, 1)
+    return (below + above) / 2, np.pad(weights, (0, _BINS - len(gaps)))
 
 
 class _Grower:
@@ -89,7 +96,7 @@ class _Grower:
     ):
         self.nodes: list[tuple[int, float, int, float] | None] = []
         self._labels, self._directions, self._rate = labels, directions, rate
-        self._cuts = [_cuts(column) for column in rows.T]
+        self._cuts, self._weights = zip(*map(_cuts, rows.T))
         self._bins = np.array([np.searchsorted(c, column) for c, column in zip(self._cuts, rows.T)])
         self._margins = np.full(len(labels), prior)
         self._usable = np.ones(len(directions), bool)
@@ -134,7 +141,7 @@ class _Grower:
         allowed = self._usable[:, None] & (np.minimum(left[2], right[2]) >= _MIN_LEAF_ROWS)
         allowed &= self._directions[:, None] * (right_step - left_step) >= 0
         gains = np.where(allowed, left_gain + right_gain - left_gain[:, -1:], 0)
-        feature, cut = np.unravel_index(np.argmax(gains), gains.shape)
+        feature, cut = np.unravel_index(np.argmax(gains * self._weights), gains.shape)
         if gains[feature, cut] <= 1e-6:
             return None
         return feature, cut, (left_step[feature, cut] + right_step[feature, cut]) / 2
