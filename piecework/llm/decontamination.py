@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from piecework.llm.arrays import SpanHasher, changes, owners_of
-from piecework.llm.frames import Columns, annotate, attach, quoted
+from piecework.llm.arrays import SpanHasher, changes, merge_spans, owners_of, ranges
+from piecework.llm.frames import Columns, annotate, attach, lists, quoted
 from piecework.llm.words import ALPHANUMERIC, Words
 from piecework.llm.wu_manber import WuManber
 from piecework.sources.scratch import materialize
@@ -106,20 +106,21 @@ class _BenchmarkBlock:
 
     def findings(self, texts: Sequence[bytes]) -> Columns:
         words = Words(texts, ALPHANUMERIC)
-        hit_words, patterns = [set() for _ in texts], [set() for _ in texts]
-        for text, start, pattern in self._searcher.search(words):
-            hit_words[text].update(range(start, start + self._searcher.sizes[pattern]))
-            patterns[text].add(pattern)
+        starts, patterns = self._searcher.search(words)
+        first, end = merge_spans(starts, starts + self._searcher.sizes[patterns])
+        hit = ranges(first, end - first)
+        positions = hit - words.bounds[words.text_of(hit)]
+        per_text = np.split(patterns, np.searchsorted(starts, words.bounds[1:-1]))
         return {
             "n_words": words.counts,
-            "hit_words": [sorted(positions) for positions in hit_words],
-            "item_ids": [self._item_ids(found) for found in patterns],
+            "hit_words": lists(positions, np.searchsorted(hit, words.bounds)),
+            "item_ids": [self._item_ids(np.unique(own)) if len(own) else [] for own in per_text],
         }
 
-    def _item_ids(self, patterns: set[int]) -> list[str]:
-        bounds = self._item_bounds
-        items = {item for p in patterns for item in self._items[bounds[p] : bounds[p + 1]].tolist()}
-        return sorted({self._ids[item] for item in items} - {None})
+    def _item_ids(self, patterns: np.ndarray) -> list[str]:
+        first, end = self._item_bounds[patterns], self._item_bounds[patterns + 1]
+        items = np.unique(self._items[ranges(first, end - first)])
+        return sorted({self._ids[item] for item in items.tolist()} - {None})
 
 
 def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_BenchmarkBlock]:

@@ -93,13 +93,16 @@ class Words:
 
     def phrases(self, first: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
         """``phrase`` for very many spans, at the price of one pass over all the texts."""
+        text, places = self.single_spaced()
+        spans = map(slice, places[first].tolist(), np.maximum(places[end] - 1, 0).tolist())
+        return map(text.__getitem__, spans)
+
+    def single_spaced(self) -> tuple[bytes, np.ndarray]:
+        """All words with one space after each, and the bounds of each word with its space."""
         data = np.frombuffer(self.data, np.uint8)
         kept = data != _SPACE
         kept[self.ends] = True
-        squeezed = data[kept].tobytes()
-        places = bounds_of(self.ends - self.starts + 1)
-        spans = map(slice, places[first].tolist(), np.maximum(places[end] - 1, 0).tolist())
-        return map(squeezed.__getitem__, spans)
+        return data[kept].tobytes(), bounds_of(self.ends - self.starts + 1)
 
     def _lanes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         at_any_byte = np.ndarray(len(self.data) - _LANE + 1, "<u8", self.data, strides=(1,))

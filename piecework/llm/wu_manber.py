@@ -3,10 +3,13 @@
 Wu and Manber, "A fast algorithm for multi-pattern searching" (1994), with words as the alphabet.
 The search looks at the last few words of a window, a *block*. The shift table says how far the
 window can move before that block could lie inside any pattern, so most words are never hashed.
+Where it cannot move, the block's hash picks a bucket of patterns. A bucket is ordered by a hash of
+the whole pattern, so thousands of questions that begin alike cost a probe no more than one does.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,12 +44,25 @@ class _Tables:
         ends = first[members] + self.span
         for shift in reversed(range(longest_shift)):
             self.shifts[self._slots(patterns, ends - shift)] = shift
-        buckets = self._buckets(patterns, ends)
-        order = np.argsort(buckets)
-        self.buckets, self.members = buckets[order], members[order].astype(np.int32)
-
-    def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first words of possible occurrences, and the pattern that each may be of."""
+        self._buckets = {}
+        for size in np.unique(sizes[members]).tolist():
+            of_size = members[sizes[members] == size].astype(np.int32)
+            keys = self._keys(patterns, first[of_size], size)
+            order = np.argsort(keys)
+            self._buckets[size] = keys[order], of_size[order]
+
+    def candidates(self, words: Words) -> Iterator[np.ndarray]:
+        """Batches of the first words of possible occurrences, and the pattern of each."""
+        stops = self._stops(words)
+        suffixes = self._suffixes(words, stops)
+        for size, (keys, members) in self._buckets.items():
+            nearest = keys.take(np.searchsorted(keys, suffixes), mode="clip")
+            starts = stops[((nearest ^ suffixes) >> 32 == 0) & (stops + size <= len(words))]
+            start, entry = equal_ranges(keys, self._keys(words, starts, size))
+            yield np.stack([starts[start], members[entry]])
+
+    def _stops(self, words: Words) -> np.ndarray:
+        """The first words of the windows that the shift table cannot rule out."""
         cursors = np.arange(self.span, len(words) + 1, _STRETCH_WORDS)
         limits = np.minimum(cursors + _STRETCH_WORDS, len(words) + 1)
         stops = [cursors[:0]]
@@ -56,18 +72,17 @@ class _Tables:
             cursors = cursors + np.maximum(shifts, 1)
             moving = cursors < limits
             cursors, limits = cursors[moving], limits[moving]
-        ends = np.concatenate(stops)
-        stop, entry = equal_ranges(self.buckets, self._buckets(words, ends))
-        return ends[stop] - self.span, self.members[entry]
+        return np.concatenate(stops) - self.span
 
     def _slots(self, words: Words, ends: np.ndarray) -> np.ndarray:
         return _block_hashes(words, ends, self.block) >> (64 - self.slot_bits)
 
-    def _buckets(self, words: Words, ends: np.ndarray) -> np.ndarray:
-        """The hash of a window's last block picks the bucket; that of its first orders it."""
-        suffix = _block_hashes(words, ends, self.block)
-        prefix = _block_hashes(words, ends - self.span + self.block, self.block)
-        return (suffix << 32) | (prefix >> 32)
+    def _suffixes(self, words: Words, starts: np.ndarray) -> np.ndarray:
+        return _block_hashes(words, starts + self.span, self.block) << 32
+
+    def _keys(self, words: Words, starts: np.ndarray, size: int) -> np.ndarray:
+        """The bucket in the upper half, and the place within it in the lower."""
+        return self._suffixes(words, starts) | _block_hashes(words, starts + size, size) >> 32
 
 
 class WuManber:
@@ -79,22 +94,20 @@ class WuManber:
 
     def __init__(self, source: Words, first: np.ndarray, end: np.ndarray):
         self.sizes = (end - first).astype(np.int32)
-        self._data = source.data
-        self._spans = np.array([source.starts[first], source.ends[end - 1]], np.uint32).T
+        self._text, places = source.single_spaced()
+        self._spans = np.array([places[first], places[end] - 1], np.uint32)
         scales = np.log2(self.sizes).astype(int)
         classes = (np.flatnonzero(scales == scale) for scale in np.unique(scales))
         self._tables = [_Tables(source, first, self.sizes, members) for members in classes]
 
-    def search(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Every occurrence, as its text, its first word within that text, and its pattern."""
-        for tables in self._tables:
-            starts, patterns = tables.candidates(words)
-            texts, ends = words.text_of(starts), starts + self.sizes[patterns]
-            within = ends <= words.bounds[texts + 1]
-            found = np.column_stack([texts, starts, ends, patterns, words.bounds[texts]])[within]
-            for text, start, end, pattern, origin in found.tolist():
-                if words.phrase(start, end) == self._pattern(pattern):
-                    yield text, start - origin, pattern
-
-    def _pattern(self, number: int) -> bytes:
-        return b" ".join(self._data[slice(*self._spans[number])].split())
+    def search(self, words: Words) -> np.ndarray:
+        """Two rows: the ascending first words of all occurrences, and the pattern of each."""
+        batches = (batch for tables in self._tables for batch in tables.candidates(words))
+        starts, patterns = found = np.hstack([np.empty((2, 0), np.int64), *batches])
+        if not len(starts):
+            return found
+        ends = starts + self.sizes[patterns]
+        wanted = map(self._text.__getitem__, map(slice, *self._spans[:, patterns].tolist()))
+        equal = np.fromiter(map(operator.eq, words.phrases(starts, ends), wanted), bool)
+        found = found[:, equal & (words.text_of(starts) == words.text_of(ends - 1))]
+        return found[:, np.argsort(found[0])]

@@ -30,6 +30,12 @@ def searcher_for(patterns):
     return WuManber(source, source.bounds[:-1], source.bounds[1:])
 
 
+def occurrences(searcher, words):
+    starts, patterns = searcher.search(words)
+    texts = words.text_of(starts)
+    return list(zip(texts.tolist(), (starts - words.bounds[texts]).tolist(), patterns.tolist()))
+
+
 @pytest.mark.parametrize("vocabulary", [2, 5, 50])
 def test_search_finds_every_occurrence_and_none_across_texts(vocabulary):
     dice = Random(vocabulary)
@@ -38,7 +44,7 @@ def test_search_finds_every_occurrence_and_none_across_texts(vocabulary):
     starts = (dice.randrange(len(joined)) for _ in range(200))
     patterns = sorted({tuple(joined[start : start + dice.randint(1, 13)]) for start in starts})
     searcher = searcher_for(map(" ".join, patterns))
-    found = searcher.search(Words([" ".join(words).encode() for words in texts], SPACED))
+    found = occurrences(searcher, Words([" ".join(words).encode() for words in texts], SPACED))
     assert sorted(found) == sorted(
         (text, start, number)
         for text, words in enumerate(texts)
@@ -52,10 +58,21 @@ def test_search_skips_most_words(monkeypatch):
     searcher, words = searcher_for([ITEM]), Words([prose(1, 20_000).encode()], SPACED)
     hashed, hashes = [], words.hashes
     monkeypatch.setattr(words, "hashes", lambda numbers: hashed.extend(numbers) or hashes(numbers))
-    assert list(searcher.search(words)) == []
+    assert occurrences(searcher, words) == []
     assert len(hashed) < 0.4 * len(words)
 
 
+def test_patterns_that_begin_alike_are_not_all_compared(monkeypatch):
+    stem = "which of the following is the best description"
+    patterns = [stem, *(f"{stem} of topic{n} in our time" for n in range(3000))]
+    searcher, words = searcher_for(patterns), Words([" ".join(patterns).encode()], SPACED)
+    compared, phrases = [], words.phrases
+    monkeypatch.setattr(words, "phrases", lambda *span: compared.extend(span[0]) or phrases(*span))
+    found = [pattern for _, _, pattern in occurrences(searcher, words)]
+    assert sorted(found) == [0] * 3000 + list(range(3001))
+    assert len(compared) < 1.1 * len(found)
+
+
 @pytest.mark.parametrize("block_bytes", [2**20, 250])
 def test_hits_equal_brute_force_however_the_benchmark_is_cut(spark, block_bytes):
     long = prose("long", 40)
