@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from piecework.llm.arrays import changes, owners_of, ranges
+from piecework.llm.arrays import changes, mix, owners_of, ranges
 
 _FAN_OUT = 4
 _PROBES_AT_ONCE = 2**16
+# One fingerprint in so many has had its turn to probe by the end of each pass.
+_PASSES = (256, 64, 16, 4, 1)
 
 
 def gray_rank(fingerprints: np.ndarray) -> np.ndarray:
@@ -63,19 +65,49 @@ class GrayIndex:
         return _Level(masks, patterns, below.last_leaves[children[1:] - 1], children)
 
     def links(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of the pairs within the distance, as positions in ``fingerprints``.
+        """Batches of all pairs within the distance, as ascending positions in ``fingerprints``."""
+        positions = np.arange(len(self.fingerprints))
+        return self._search(positions, positions, max_distance)
 
-        Every fingerprint probes its tree for those after it. The descent is depth first, so memory
-        stays small however many probes survive.
+    def spanning_links(self, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of fingerprints that connect what ``links`` does, but only one per fingerprint.
+
+        A crowd of near copies has far more pairs than it takes to connect it. So fingerprints probe
+        in growing samples, and once most of a tree is connected, that majority probes no more. The
+        others then search the whole tree, which finds every link into the majority (Sutton,
+        Ben-Nun and Barak, "Optimizing parallel graph connectivity computation via subgraph
+        sampling", 2018).
         """
-        probes = np.arange(len(self.fingerprints))
-        pending = [(len(self._levels) - 1, probes, self._trees, np.zeros(len(probes), np.uint8))]
+        positions = np.arange(len(self.fingerprints))
+        roots, lots = positions.copy(), mix(self.fingerprints)
+        tree_sizes = np.bincount(self._trees)[self._trees]
+        searched_after = np.full(len(positions), len(positions))
+        for one_in in _PASSES:
+            in_majority = 2 * np.bincount(roots)[roots] > tree_sizes
+            has_majority = np.bincount(self._trees, in_majority)[self._trees] > 0
+            after = np.where(has_majority, -1, positions)
+            probes = np.flatnonzero((lots % one_in == 0) & ~in_majority & (after < searched_after))
+            searched_after[probes] = after[probes]
+            for a, b in self._search(probes, after, max_distance):
+                roots = _unite(roots, a, b)
+        linked = roots != positions
+        return self.fingerprints[linked], self.fingerprints[roots[linked]]
+
+    def _search(
+        self, probes: np.ndarray, after: np.ndarray, max_distance: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each probe with the near fingerprints of its tree beyond the position ``after[probe]``.
+
+        The descent is depth first, so memory stays small however many probes survive.
+        """
+        no_differences = np.zeros(len(probes), np.uint8)
+        pending = [(len(self._levels) - 1, probes, self._trees[probes], no_differences)]
         while pending:
             height, probes, nodes, distances = pending.pop()
             level = self._levels[height]
             differing = (self.fingerprints[probes] ^ level.patterns[nodes]) & level.masks[nodes]
             distances = distances + np.bitwise_count(differing)
-            alive = (distances <= max_distance) & (level.last_leaves[nodes] > probes)
+            alive = (distances <= max_distance) & (level.last_leaves[nodes] > after[probes])
             probes, nodes, distances = probes[alive], nodes[alive], distances[alive]
             if height == 0:
                 yield probes, nodes
@@ -87,14 +119,12 @@ class GrayIndex:
                 repeated = probes[part].repeat(sizes), distances[part].repeat(sizes)
                 pending.append((height - 1, repeated[0], ranges(first, sizes), repeated[1]))
 
-    def spanning_links(self, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of fingerprints that connect what ``links`` does, but only one per fingerprint."""
-        roots = np.arange(len(self.fingerprints))
-        for a, b in self.links(max_distance):
-            while (apart := roots[a] != roots[b]).any():
-                a, b = roots[a[apart]], roots[b[apart]]
-                np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-                while (roots != (above := roots[roots])).any():
-                    roots = above
-        linked = roots != np.arange(len(roots))
-        return self.fingerprints[linked], self.fingerprints[roots[linked]]
+
+def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each position's lowest connected one, once these pairs are connected too."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != (above := roots[roots])).any():
+            roots = above
+    return roots

@@ -3,6 +3,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from piecework.llm import gray_index
 from piecework.llm.gray_index import GrayIndex, gray_rank
 from piecework.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from piecework.sources import scratch
@@ -42,6 +43,25 @@ def test_index_finds_exactly_the_near_pairs_within_each_group(distance):
     assert sorted(found) == [(a, b) for a, b in near if held[a] % 3 == held[b] % 3]
 
 
+@pytest.mark.parametrize("centres, bits", [(1, 12), (1, 24), (1, 64), (2, 14), (7, 10)])
+def test_spanning_links_connect_what_all_near_pairs_do(centres, bits):
+    values = clustered(1200, centres, range(bits))
+    groups = np.array([value % 7 == 0 for value in values])
+    a, b = GrayIndex(groups, np.array(values, np.uint64)).spanning_links(3)
+    near = brute_force.near_pairs(dict(zip(values, values)))
+    in_one_group = [(x, y) for x, y in near if (x % 7 == 0) == (y % 7 == 0)]
+    expected = brute_force.components(values, in_one_group)
+    assert brute_force.components(values, zip(a.tolist(), b.tolist())) == expected
+
+
+def test_a_crowd_of_near_copies_is_connected_by_few_of_its_pairs(monkeypatch):
+    index = GrayIndex(np.zeros(2**12), np.arange(2**12, dtype=np.uint64))
+    seen, unite = [], gray_index._unite
+    monkeypatch.setattr(gray_index, "_unite", lambda r, a, b: seen.append(len(a)) or unite(r, a, b))
+    assert len(index.spanning_links(3)[0]) == 2**12 - 1
+    assert 20 * sum(seen) < sum(len(a) for a, _ in index.links(3))
+
+
 def test_dividing_crowded_cells_loses_no_link(spark):
     values = np.array(clustered(500, 1, range(20, 64)) + clustered(60, 9), np.uint64)
     values = values.view(np.int64).tolist()
