@@ -11,7 +11,7 @@ leaves those out where the markup names them.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -29,6 +29,7 @@ NEIGHBOURS_PER_SIDE = 2
 COPY_SHARE = 0.8
 
 _BLOCK_PAGES = 16
+_STRIP_LINES = 8192
 _PAGE = "title string, lines array<string>, vouched array<boolean>"
 
 
@@ -100,12 +101,26 @@ def common_subsequence(ours: np.ndarray, theirs: np.ndarray) -> list[int]:
 
 
 def _subsequence_lengths(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest common subsequence with each prefix of ``theirs``."""
-    lengths = np.zeros(len(theirs) + 1, np.int32)
-    for value in ours:
-        matched = lengths[:-1] + (theirs == value)
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], matched))
-    return lengths
+    """The length of the longest common subsequence with each prefix of ``theirs``.
+
+    A row of the usual table is one integer, whose set bits are where the length stays level
+    (Hyyrö, "Bit-parallel LCS-length computation revisited", 2004). Taking ``theirs`` in strips
+    bounds the memory for its bit masks.
+    """
+    values, carries, rises = ours.tolist(), [0] * len(ours), [np.zeros(1, np.uint8)]
+    for start in range(0, len(theirs), _STRIP_LINES):
+        strip = theirs[start : start + _STRIP_LINES].tolist()
+        width, places = len(strip), defaultdict(int)
+        for bit, value in enumerate(strip):
+            places[value] |= 1 << bit
+        level = ones = (1 << width) - 1
+        for row, value in enumerate(values):
+            if (matched := level & places.get(value, 0)) or carries[row]:
+                total = level + matched + carries[row]
+                level, carries[row] = (total & ones) | (level ^ matched), total >> width
+        packed = np.frombuffer((level ^ ones).to_bytes(width // 8 + 1, "little"), np.uint8)
+        rises.append(np.unpackbits(packed, count=width, bitorder="little"))
+    return np.concatenate(rises).cumsum()
 
 
 def _read(htmls: Sequence[bytes]) -> Columns:
