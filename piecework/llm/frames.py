@@ -119,19 +119,27 @@ def identity(id_column: str, text_column: str) -> list[Column]:
 
 
 def attach(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "left"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column,
+    how: str = "left",
+    stored_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``rows``, any share of which may have the same key.
 
     Facts that are measured to be small are broadcast. Otherwise a key's rows are spread over all
-    tasks by ``spread_by``, and its facts are copied to just the salts that its rows drew.
+    tasks by ``spread_by``, and its facts are copied to just the salts that its rows drew. Those are
+    read from ``stored_keys`` if given, so that costly rows are not computed twice. It needs the
+    keys and ``spread_by`` of every row that has facts.
     """
     facts = materialize(facts)
     if is_small(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    drawn = (rows if stored_keys is None else stored_keys).select(*keys, salt.alias("_salt"))
+    copies = materialize(drawn.distinct().join(facts, list(keys)))
     salted = rows.withColumn("_salt", salt)
-    copies = materialize(salted.select(*keys, "_salt").distinct().join(facts, list(keys)))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -17,10 +17,12 @@ from typing import NamedTuple
 _UNREAD = frozenset("script style title textarea noscript template iframe svg".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SUBHEADINGS = _HEADINGS - {"h1"}
 _ITEMS = frozenset("li dt dd td th".split())
 _PROSE = _HEADINGS | _ITEMS | frozenset("p blockquote pre caption figcaption article".split())
 _LANDMARKS = frozenset("nav header footer aside menu dialog".split())
 _CONTROLS = frozenset("form button select label".split())
+_TELLING = _LANDMARKS | _CONTROLS | {"main", "article"}
 _CONTAINERS = "html body main section div center address figure details summary fieldset form"
 _BLOCKS = _PROSE | _LANDMARKS | frozenset(f"{_CONTAINERS} ul ol dl table tr br hr".split())
 
@@ -160,7 +162,7 @@ class _Reader:
         self._open[tag] += 1
 
     def _kind(self, tag: str, named: dict[str, str]) -> str | None:
-        if tag in ("html", "body"):
+        if tag in ("html", "body") or not named and tag not in _TELLING:
             return None
         if tag in _LANDMARKS or "hidden" in named or _INVISIBLE.search(named.get("style", "")):
             return "landmark"
@@ -201,7 +203,7 @@ class _Reader:
             return
         element = self._stack[-1]
         if text := " ".join("".join(self._parts).split()):
-            if element.block in _HEADINGS - {"h1"} and _DISCUSSION.fullmatch(text):
+            if element.block in _SUBHEADINGS and _DISCUSSION.fullmatch(text):
                 self._begin_discussion()
             number = len(self.lines)
             if element.block == "h1":

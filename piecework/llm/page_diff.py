@@ -66,19 +66,18 @@ def extract_main_text(
         F.transform("lines", lambda line: F.length(line)).alias("sizes"),
         "vouched",
     )
-    outlines = (
-        read.where((F.col("host") != "") & (F.size("lines") > 0))
-        .select("host", "content", "path", outline.alias("outline"))
-        .groupBy("host", "content")
-        .agg(F.min("path").alias("path"), F.first("outline").alias("outline"))
+    comparable = read.where((F.col("host") != "") & (F.size("lines") > 0))
+    seen = materialize(comparable.select("id", "host", "content", "path", outline.alias("outline")))
+    outlines = seen.groupBy("host", "content").agg(
+        F.min("path").alias("path"), F.first("outline").alias("outline")
     )
     folder = F.xxhash64(F.regexp_extract("path", "(?s)^(.*)/.", 1))
     outlines = outlines.withColumn("outline", F.col("outline").withField("folder", folder))
-    paired = _with_neighbours(materialize(outlines), neighbours_per_side)
+    paired = _with_neighbours(outlines, neighbours_per_side)
     shared = map_batches(paired, "host string, content long, shared array<boolean>", _difference)
 
     kept = F.filter("lines", lambda _, number: ~F.get("shared", number).eqNullSafe(True))
-    extracted = attach(read, shared, ["host", "content"], F.col("id"))
+    extracted = attach(read, shared, ["host", "content"], F.col("id"), stored_keys=seen)
     return extracted.select("row.*", F.array_join(kept, "\n").alias("text"))
 
 
