@@ -45,6 +45,9 @@ _MARKUP = re.compile(
            | (/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>? )""",
     re.S | re.X,
 )
+_END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.I) for tag in _UNREAD}
+# Eight digits are beyond Unicode already, and Python refuses to read some thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -63,7 +66,7 @@ class Page(NamedTuple):
 
 @dataclass(eq=False)
 class _Region:
-    """An element that says what its content is: landmark, hinted, main or article."""
+    """An element that says what its content is: landmark, discussion, hinted, main or article."""
 
     kind: str
     parent: _Region | None
@@ -131,7 +134,7 @@ class _Reader:
             if closing:
                 self._close(tag)
             elif tag in _UNREAD and not attributes.endswith("/"):
-                end = re.compile(rf"</{tag}(?![^\s/>])|\Z", re.I).search(html, position).start()
+                end = _END_OF[tag].search(html, position).start()
                 if tag == "title":
                     self.title = html[position:end]
                 position = end
@@ -195,7 +198,9 @@ class _Reader:
 
     def _add_text(self, text: str) -> None:
         if self._stack[-1].block != _MUTED:
-            self._parts.append(text := unescape(text))
+            if "&" in text:
+                text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+            self._parts.append(text)
             self._link_chars += len(text.strip()) if self._open["a"] else 0
 
     def _end_line(self) -> None:
@@ -215,8 +220,10 @@ class _Reader:
 
     def _begin_discussion(self) -> None:
         """A heading such as "3 comments" makes furniture of the rest of its container."""
-        self.regions.append(region := _Region("landmark", self._stack[-1].region))
+        self.regions.append(region := _Region("discussion", self._stack[-1].region))
         for element in reversed(self._stack):
+            if element.region.kind == "discussion":
+                break
             element.region = region
             if element.block not in _HEADINGS:
                 break
@@ -235,7 +242,8 @@ def _settle(regions: list[_Region], lines: list[_Line]) -> None:
         region.parent.has_content |= region.has_content
     for region in regions[1:]:
         dominant = region.has_headline and 2 * region.chars > regions[0].chars
-        declared = region.kind == "landmark" or region.kind == "hinted" and not dominant
+        hinted = region.kind == "hinted" and not dominant
+        declared = hinted or region.kind in ("landmark", "discussion")
         region.furniture = region.parent.furniture or declared and not region.has_content
         region.in_main = region.parent.in_main or region.kind == "main"
         region.article = region.parent.article or (region if region.kind == "article" else None)

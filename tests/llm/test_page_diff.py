@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from piecework.llm import page_diff
 from piecework.llm.html_lines import read_page
 from piecework.llm.page_diff import common_subsequence, extract_main_text
 from piecework.sources import scratch
@@ -39,6 +40,24 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs):
     assert len(aligned) == brute_force.subsequence_length(ours, theirs)
 
 
+@pytest.mark.parametrize("strip_lines", [1, 7, 8, 64])
+def test_alignment_does_not_depend_on_the_strips(monkeypatch, strip_lines):
+    monkeypatch.setattr(page_diff, "_STRIP_LINES", strip_lines)
+    for ours, theirs in np.random.default_rng(strip_lines).integers(0, 12, (10, 2, 100)):
+        longest = brute_force.subsequence_length(ours.tolist(), theirs.tolist())
+        assert len(common_subsequence(ours, theirs)) == longest
+
+
+def test_very_long_pages_are_aligned():
+    ours, theirs = np.arange(60_000), np.arange(60_000)
+    theirs[[10, 59_000]] = 59_000, 10
+    assert common_subsequence(ours, theirs) == np.delete(ours, [10, 59_000]).tolist()
+
+
+def test_references_of_any_length_are_decoded():
+    assert read_page(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#0;").lines == ["\ufffd A \ufffd"]
+
+
 @pytest.mark.parametrize(
     "html, lines",
     [
@@ -67,7 +86,9 @@ def test_markup_is_read_like_a_browser_and_declared_furniture_left_out(html, lin
     assert read_page(html).lines == lines
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<", '<a b="', "<!--", "<b></i>", "<li><i>", "<aside>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<", '<a b="', "<!--", "<b></i>", "<li><i>", "<aside>", "<h2>Comments"]
+)
 def test_very_long_broken_markup_is_read(piece):
     assert read_page("<p>text</p>" + piece * 50_000).lines[0] == "text"
 
