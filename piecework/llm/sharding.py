@@ -125,7 +125,9 @@ def with_fisher_yates_places(rows: DataFrame, size: str, stream: Column) -> Data
         return F.transform(targets, lambda target: F.get(targets, target.cast("int")))
 
     picks = F.transform(steps, lambda step: event(swap_partner(stream, step), step))
-    arrivals = F.transform(steps, lambda step: event(step, step))
+    # Not left to array_union: it hashes a long by the XOR of its halves, which is 0 for all these.
+    swapping = F.filter(steps, lambda step: swap_partner(stream, step) != step)
+    arrivals = F.transform(swapping, lambda step: event(step, step))
     arrived = F.filter("_moves", lambda m: m["position"] == m["step"])
     picked = F.filter("_moves", lambda m: m["position"] == swap_partner(stream, m["step"]))
     hops = F.transform(arrived, lambda m: F.coalesce(m["to"], m["position"]))
@@ -135,7 +137,7 @@ def with_fisher_yates_places(rows: DataFrame, size: str, stream: Column) -> Data
         lambda m: F.coalesce(F.get("_ends", m["to"].cast("int")), m["position"]),
     )
     return (
-        rows.withColumn("_events", F.sort_array(F.array_union(picks, arrivals)))
+        rows.withColumn("_events", F.sort_array(F.concat(picks, arrivals)))
         .withColumn("_moves", F.transform("_events", move))
         .withColumn("_ends", F.aggregate(doublings, hops.cast("array<long>"), doubled))
         # The generator keeps the optimizer from moving the doubling into the loop that reads it.

@@ -42,6 +42,12 @@ def test_places_are_those_that_performing_the_swaps_gives(spark):
         assert [deck[place] for place in bucket.places] == list(range(bucket.size))
 
 
+def test_a_full_bucket_of_the_narrowest_rows_is_permuted(spark):
+    bucket = spark.range(1).withColumn("size", F.col("id") + 500_000)
+    places = with_fisher_yates_places(bucket, "size", F.col("id")).first().places
+    assert sorted(places) == list(range(500_000)) != places
+
+
 def test_all_orders_are_equally_likely(spark):
     buckets = spark.range(12_000).withColumn("size", F.lit(4))
     shuffled = with_fisher_yates_places(buckets, "size", F.col("id"))
