@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -88,6 +88,12 @@ def test_many_copies_of_a_long_url_do_not_give_all_its_combinations(spark):
     assert mine_rules(labelled(spark, [(f"x://{LONG_PATH}", True)] * 30)).count() == 64
 
 
+def test_a_url_of_very_many_tokens_is_mined_to_its_end(spark):
+    path = "/".join(map("".join, product("abcdefghijklmn", repeat=4)))
+    rows = [(f"x:///{path}/prize", True), ("x:///prize", True), ("x:///prize", True)]
+    assert [rule.tokens for rule in mine_rules(labelled(spark, rows)).collect()] == [["path:prize"]]
+
+
 def test_empty_tables(spark):
     no_rules = mine_rules(labelled(spark, []))
     assert filter_urls(pages(spark, ["http://a.b/"]), [], no_rules).first().verdict == "allow"
