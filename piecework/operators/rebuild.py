@@ -78,8 +78,8 @@ def _multiply_out(pieces: Pieces) -> DataFrame:
 
 
 def rebuild_fragment(pieces: Pieces, fragment: str) -> DataFrame:
-    """One fragment, rebuilt from its own pieces alone."""
-    return rebuild(pieces.where(F.col(FRAGMENT) == fragment))
+    """One fragment, rebuilt from its own pieces alone, in which keys may repeat heavily."""
+    return rebuild_unchecked(pieces.where(F.col(FRAGMENT) == fragment))
 
 
 def rebuilt_rows(layout: Layout) -> Column:

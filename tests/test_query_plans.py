@@ -133,6 +133,13 @@ def test_key_that_repeats_in_both_groups_is_multiplied_out_by_many_tasks(spark):
     assert_same_rows([row[:-1] for row in rows], rebuild(pieces).collect())
 
 
+def test_heavy_key_of_one_fragment_is_multiplied_out_by_many_tasks(spark):
+    copies = [reading(1, speed=n % 40, temp=n % 30) for n in range(1500)]
+    rebuilt = rebuild_fragment(split(logs(spark, [*copies, reading(9000)]), LAYOUT), "H1")
+    per_task = [size for _, size in rebuilt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500**2 and max(per_task) < sum(per_task) / 6
+
+
 def test_one_fragment_is_selected_in_both_scans(found):
     assert plan(rebuild_fragment(found, "H3")).count("EqualTo(fragment_name,H3)") == 2
 
