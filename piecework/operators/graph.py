@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from piecework.operators.keyed import lookup
 from piecework.sources.scratch import materialize, row_count
 
 EDGES_PER_TASK = 200_000
@@ -59,24 +60,23 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while (edge_count := row_count(edges)) or not contractions:
         tasks = max(1, math.ceil(2 * edge_count / edges_per_task))
         ranks = {f"{end}_rank": F.xxhash64(F.lit(len(contractions)), end) for end in ("a", "b")}
-        local = materialize(
+        local = (
             edges.union(edges.select("b", "a"))
             .repartitionByRange(tasks, "a", "b")
             .withColumns(ranks)
             .mapInPandas(_local_roots(), f"node {node_type}, root {node_type}")
         )
-        chosen = local.groupBy("node").agg(F.min("root").alias("component"))
-        contractions.append(chosen)
-        edges = materialize(
-            local.join(chosen, "node")
-            .where(F.col("root") != F.col("component"))
-            .select(F.col("root").alias("a"), F.col("component").alias("b"))
-            .distinct()
-        )
+        # However many edges a node has, each task gives it at most one root.
+        least_root = F.min("root").over(Window.partitionBy("node"))
+        roots = materialize(local.withColumn("component", least_root).distinct())
+        chosen = F.col("root") == F.col("component")
+        contractions.append(roots.where(chosen).select("node", "component"))
+        rivals = roots.where(~chosen).select("root", "component")
+        edges = materialize(rivals.toDF("a", "b").distinct())
     components = contractions.pop()
     for earlier in reversed(contractions):
-        merged = materialize(components).toDF("component", "merged_into")
-        components = earlier.join(merged, "component", "left").select(
+        merged = components.toDF("component", "merged_into")
+        components = lookup(earlier, merged, ["component"], "left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
     return components

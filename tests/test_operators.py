@@ -127,6 +127,17 @@ def test_components_are_found_across_many_small_tasks(spark, dice):
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
+@pytest.mark.parametrize("edges", [[], [(1, 1), (2, 3), (3, 2), (2, 3), (3, 4), (5, 6)]])
+def test_each_node_has_one_component_despite_loops_and_repeats(spark, edges):
+    members = defaultdict(list)
+    found = graph.connected_components(frame(spark, "a long, b long", edges), edges_per_task=2)
+    for node, component in found.collect():
+        members[component].append(node)
+    expected = brute_force.components({node for edge in edges for node in edge}, edges)
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
+    assert all(component in nodes for component, nodes in members.items())
+
+
 @pytest.mark.parametrize("claims_per_task", [45, 10_000])
 def test_overlapping_batches_are_settled_in_order(spark, dice, claims_per_task):
     chain = [(n, reading(1, minute)) for n in range(60) for minute in (n, n + 1)]
