@@ -53,21 +53,27 @@ def scan_licences(
 
 
 class _Wording(NamedTuple):
+    """Each ``optional`` word comes with the number of a key phrase and its distance from that."""
+
     template: Template
     words: list[bytes]
     key_phrases: list[tuple[int, tuple[bytes, ...]]]
+    optional: list[tuple[bytes, int, int]]
 
 
 def _parse(template: Template) -> _Wording:
-    words, key_phrases = [], []
+    words, key_phrases, between = [], [], []
     for number, part in enumerate(re.split(r"\{\{(.*?)\}\}", template.wording, flags=re.S)):
         own = part.encode().translate(ALPHANUMERIC.spelling).split()
         if number % 2 and own:
             key_phrases.append((len(words), tuple(own)))
+        else:
+            between += [(len(words) + n, max(len(key_phrases) - 1, 0)) for n in range(len(own))]
         words += own
     if not key_phrases:
         raise ValueError(f"a template for {template.label} has no key phrase")
-    return _Wording(template, words, key_phrases)
+    optional = [(words[offset], n, offset - key_phrases[n][0]) for offset, n in between]
+    return _Wording(template, words, key_phrases, optional)
 
 
 class _LicenceIndex:
@@ -106,15 +112,16 @@ class _LicenceIndex:
         places = np.flatnonzero(self._filter[hashes >> (64 - _FILTER_BITS)])
         probe, entry = equal_ranges(self._keys, hashes[places])
         numbers, offsets = self._postings[entry].T
-        places = places[probe]
-        proposals = np.column_stack([places - offsets, numbers, words.text_of(places)])
-        proposals, votes = np.unique(proposals, axis=0, return_counts=True)
-        starts = defaultdict(lambda: defaultdict(list))
-        for start, number, text in proposals[votes == self._votes_needed[proposals[:, 1]]].tolist():
+        proposals = (places[probe] - offsets) * len(self._phrases) + numbers
+        proposals, votes = np.unique(proposals, return_counts=True)
+        firsts, numbers = np.divmod(proposals, len(self._phrases))
+        agreed = (votes == self._votes_needed[numbers]) & (firsts >= 0)
+        candidates = np.column_stack([firsts, numbers, words.text_of(firsts)])[agreed]
+        starts, bounds = defaultdict(lambda: defaultdict(list)), words.bounds.tolist()
+        for start, number, text in candidates.tolist():
             phrase = self._phrases[number]
             end = start + len(phrase)
-            inside = words.bounds[text] <= start and end <= words.bounds[text + 1]
-            if inside and words.phrase(start, end) == b" ".join(phrase):
+            if end <= bounds[text + 1] and words.phrase(start, end) == b" ".join(phrase):
                 starts[text][phrase].append(start)
         return starts
 
@@ -144,12 +151,11 @@ class _LicenceIndex:
         return places
 
     def _score(self, wording: _Wording, places: list[int], words: Words, text: range) -> float:
-        shifts = {offset: place - offset for (offset, _), place in zip(wording.key_phrases, places)}
-        shift, found, total = shifts[min(shifts)], 0.0, 0.0
-        for offset, word in enumerate(wording.words):
-            shift = shifts.get(offset, shift)
-            first = max(offset + shift - self._slack, text.start)
-            end = min(offset + shift + self._slack + 1, text.stop)
-            found += self._idf[word] * (first < end and word in words.phrase(first, end).split())
-            total += self._idf[word]
-        return found / total
+        """The share of the wording's weight that the text has. Its key phrases are known to."""
+        missing = 0.0
+        for word, phrase, distance in wording.optional:
+            first = max(places[phrase] + distance - self._slack, text.start)
+            end = min(places[phrase] + distance + self._slack + 1, text.stop)
+            if first >= end or word not in words.phrase(first, end).split():
+                missing += self._idf[word]
+        return 1 - missing / sum(map(self._idf.get, wording.words))

@@ -43,6 +43,16 @@ def test_every_place_of_a_name_is_found_and_none_across_texts(spark):
     ]
 
 
+def test_the_end_of_a_name_alone_is_no_match(spark):
+    assert matches(spark, ["General Public License"]) == [[]]
+
+
+def test_a_text_of_nothing_but_names_gives_every_place(spark):
+    (found,) = matches(spark, ["MIT License, CC BY. " * 10_000])
+    assert [match.start for match in found] == list(range(0, 40_000, 2))
+    assert [(match.label, match.score) for match in found] == [("mit", 1), ("cc-by", 1)] * 10_000
+
+
 def test_key_phrases_must_all_stand_at_about_their_distance(spark):
     exact, edited, *misses = matches(
         spark,
