@@ -34,6 +34,7 @@ from piecework.functions.text import from_folder_label, to_folder_label
 from piecework.sources.files import Location, NewFolder
 from piecework.sources.periods import Periods
 from piecework.sources.scratch import is_small, measure, shared_folder
+from piecework.sources.sieve import sift
 
 _WRITE_ID = "write_id"
 _FIRST_DAY = "first_day"
@@ -248,13 +249,19 @@ class Transaction(Snapshot):
         return self._scan(name, named)
 
     def delete(self, name: str, keys: DataFrame) -> DataFrame:
-        """Remove the rows that equal a stored row of ``keys`` in its columns, and return them."""
+        """Remove the rows that equal a stored row of ``keys`` in its columns, and return them.
+
+        Keys that are too many to broadcast are joined only to the rows that ``sift`` leaves.
+        """
         folders_before = len(self._table(name).paths)
         touched = self.detach(name, keys)
         if len(self._table(name).paths) == folders_before:
             return touched
-        few = is_small(keys)
-        keys = F.broadcast(keys) if few else keys
+        if few := is_small(keys):
+            keys = F.broadcast(keys)
+        else:
+            touched, cleared = sift(touched, keys)
+            self.append(name, cleared)
         self.append(name, touched.join(keys, keys.columns, "left_anti"), scattered=not few)
         return touched.join(keys, keys.columns, "left_semi").select(*touched.columns)
 

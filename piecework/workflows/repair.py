@@ -13,6 +13,7 @@ from piecework.operators.keyed import absent_from, last_per_key
 from piecework.operators.rebuild import rebuild
 from piecework.sources.pieces import read_pieces, replace_pieces, stamped
 from piecework.sources.scratch import broadcast_if_small, materialize
+from piecework.sources.sieve import rows_with_keys
 from piecework.sources.store import Store
 
 REPLACED = "Replaced"
@@ -46,9 +47,9 @@ def repair_from_source(store: Store, layout: Layout, source: DataFrame) -> DataF
         for group in layout.group_names:
             steps = plan.where(F.col(GROUP) == group)
             wrong = steps.where(action != "insert").select(*layout.piece_key)
-            wanted = steps.where(action != "delete")
+            wanted = steps.where(action != "delete").select(*layout.piece_key)
             removed[group] = change.delete(group, wrong)
-            correct = expected.join(wanted, layout.piece_key, "left_semi")
+            correct = rows_with_keys(expected, wanted)
             change.append(group, stamped(correct), scattered=True)
         change.append(REPLACED, Pieces(layout, removed).stacked_whole())
         rebuilt, checksum = rebuild(read_pieces(change, layout)), digest(layout.columns)

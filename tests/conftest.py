@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from piecework.session import build_session
-from piecework.sources import periods
+from piecework.sources import periods, scratch
 from piecework.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
@@ -64,3 +64,10 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def nothing_is_small(configure, monkeypatch):
+    """Treat even a few keys as too many to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 0)
