@@ -5,6 +5,7 @@ Every row has ``stored_at``, the time at which its piece got it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,7 @@ def pair_halves(
     store: Store,
     patience: timedelta = PATIENCE,
     disorder: timedelta = timedelta(minutes=1),
+    cuts: Sequence[int] | None = None,
 ) -> DataStreamWriter:
     """Append to ``Paired`` the partners of two groups that arrive at most ``patience`` apart.
 
@@ -48,16 +50,63 @@ def pair_halves(
     trail the newest one of its stream by up to ``disorder``. One that comes behind the watermark
     of both streams is not paired; ``Late`` lists it, so that a batch rebuild can make up for it.
     Start it with ``session.STATE_OFF_HEAP``, or all waiting halves lie on the executors' heap.
+
+    Keeping a half in the state costs far more than joining it. If both streams come in order and
+    in step, in batches that end only at known times, give those as ``cuts``, in ``clock.micros``.
+    Only halves within ``patience`` of a cut then enter the state; the others have all their
+    partners in their own batch, and are paired there.
     """
     layout = streams.layout
+    pairs = _pairs(streams, patience, disorder, cuts, of_waiting=True)
+    listed = [GROUP, *layout.piece_key, STORED_AT]
+    carried = listed if cuts is None else [*listed, *layout.measures]
+    arrivals = streams.stacked(STORED_AT).select(*carried)
+
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        batch, is_pair = materialize(batch), F.col(GROUP).isNull()
+        change.append(PAIRED, batch.where(is_pair).select(*pairs.columns))
+        if cuts is not None:
+            frames = {
+                group.name: batch.where(F.col(GROUP) == group.name).select(*listed, *group.columns)
+                for group in layout.groups
+            }
+            prompt = _pairs(Pieces(layout, frames), patience, disorder, cuts, of_waiting=False)
+            change.append(PAIRED, prompt)
+        arrived = batch.where(~is_pair).select(*listed)
+        change.append(LATE, _behind_watermark(change, arrived, layout, disorder))
+
+    # Spark only counts the rows that a watermark drops, so all keys also travel beside the join.
+    return into_store(union_all([pairs, arrivals]), store, "pair_halves", apply)
+
+
+def _pairs(
+    halves: Pieces,
+    patience: timedelta,
+    disorder: timedelta,
+    cuts: Sequence[int] | None,
+    of_waiting: bool,
+) -> DataFrame:
+    """The pairs of which both halves may have to wait for another batch, or else all the others."""
+    layout = halves.layout
     first, second = layout.group_names
     arrival = F.col(STORED_AT)
 
+    def may_wait(name: str) -> Column:
+        if cuts is None:
+            return F.lit(True)
+        time, wait = F.unix_micros(f"_{name}_time"), patience // clock.MICROSECOND
+        known = F.lit(list(cuts)).cast("array<long>")
+        return F.exists(known, lambda cut: F.abs(time - cut) <= wait)
+
     def side(name: str, group: str, period: Column) -> DataFrame:
         # A watermark needs a zoned time after 1970. Only differences matter, so any origin will do.
         event_time = F.timestamp_micros(clock.micros(arrival)).alias(f"_{name}_time")
-        rows = streams[group].select("*", period.alias("_period"), event_time)
-        return rows.withWatermark(f"_{name}_time", _interval(disorder)).alias(name)
+        rows = halves[group].select("*", event_time)
+        if of_waiting:
+            rows = rows.withWatermark(f"_{name}_time", _interval(disorder)).where(may_wait(name))
+        else:
+            rows = rows.withColumn(f"_{name}_waits", may_wait(name))
+        return rows.select("*", period.alias("_period")).alias(name)
 
     # Joining within periods of arrival spreads a key that keeps coming over many tasks.
     left = side("left", first, period_of(arrival, patience))
@@ -66,20 +115,13 @@ def pair_halves(
     same_key = all_of(F.col(f"left.{name}") == F.col(f"right.{name}") for name in key)
     reach = F.expr(f"INTERVAL {_interval(patience)}")
     in_time = F.col("_right_time").between(F.col("_left_time") - reach, F.col("_left_time") + reach)
-    pairs = left.join(right, same_key & in_time).select(
+    joined = left.join(right, same_key & in_time)
+    if not of_waiting:
+        joined = joined.where(~(F.col("_left_waits") & F.col("_right_waits")))
+    return joined.select(
         *(f"left.{name}" if name in key else name for name in (FRAGMENT, *layout.columns)),
         F.greatest(f"left.{STORED_AT}", f"right.{STORED_AT}").alias("completed_at"),
     )
-    arrivals = streams.stacked(STORED_AT).select(GROUP, *layout.piece_key, STORED_AT)
-
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        batch, is_pair = materialize(batch), F.col(GROUP).isNull()
-        change.append(PAIRED, batch.where(is_pair).select(*pairs.columns))
-        arrived = batch.where(~is_pair).select(*arrivals.columns)
-        change.append(LATE, _behind_watermark(change, arrived, layout, disorder))
-
-    # Spark only counts the rows that a watermark drops, so all keys also travel beside the join.
-    return into_store(union_all([pairs, arrivals]), store, "pair_halves", apply)
 
 
 def _behind_watermark(

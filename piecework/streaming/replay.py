@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping
 
@@ -46,12 +47,21 @@ def replay(
         for name, rows in tables.items()
     }
     writer = job(streams).trigger(availableNow=True)
-    for number in range(int(Location(spark, f"{folder.path}/deliveries").read_text())):
-        for name in tables:
-            parcel = Location(spark, f"{folder.path}/outbox/{name}/delivery={number}")
-            if parcel.exists():
-                Location(spark, f"{folder.path}/inbox/{name}/{number}").publish(parcel)
-        writer.start().awaitTermination()
+    count = int(Location(spark, f"{folder.path}/deliveries").read_text())
+    for number in range(count):
+        outbox = {n: Location(spark, f"{folder.path}/outbox/{n}/delivery={number}") for n in tables}
+        parcels = {name: parcel for name, parcel in outbox.items() if parcel.exists()}
+        for name, parcel in parcels.items():
+            Location(spark, f"{folder.path}/inbox/{name}/{number}").publish(parcel)
+        # A stop may have left a later delivery half moved, and the job must see it only whole.
+        if parcels or number == count - 1:
+            writer.start().awaitTermination()
+
+
+def delivery_cuts(store: Store) -> list[int] | None:
+    """For the job of a ``replay``: the only times, in ``clock.micros``, at which batches end."""
+    cuts = Location(store.spark, f"{store.root}/_replay/cuts")
+    return json.loads(cuts.read_text()) if cuts.exists() else None
 
 
 def _cut(
@@ -65,11 +75,12 @@ def _cut(
         needed = math.ceil(times.count() / _ROWS_PER_TASK / shuffle_partitions(spark))
         deliveries = max(needed, _MIN_DELIVERIES)
     shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = F.lit(times.approxQuantile("time", shares, 0.1 / deliveries)).cast("array<long>")
-    delivery = F.size(F.filter(cuts, lambda cut: cut < time))
+    cuts = [int(cut) for cut in times.approxQuantile("time", shares, 0.1 / deliveries)]
+    delivery = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < time))
     for name, rows in tables.items():
         parcels = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         parcels.parquet(f"{folder}/outbox/{name}")
         # With an empty file to read, the job creates its tables even if no row ever comes.
         rows.limit(0).write.parquet(f"{folder}/inbox/{name}")
+    Location(spark, f"{folder}/cuts").publish_text(json.dumps(cuts))
     Location(spark, f"{folder}/deliveries").publish_text(str(deliveries))

@@ -1,18 +1,22 @@
 """Streaming results must not depend on where the stream is cut, stopped or repeated."""
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from piecework.cli import jobs
 from piecework.fleet import LAYOUT, RULES
+from piecework.functions import clock
 from piecework.layout import Pieces
 from piecework.operators.fragment import split
 from piecework.operators.rebuild import rebuild
 from piecework.plans import result_sql, streams
+from piecework.sources.files import Location
 from piecework.sources.pieces import read_pieces, save_pieces
 from piecework.sources.store import Store
 from piecework.sources.tables import SCHEMAS
@@ -169,6 +173,37 @@ def test_halves_behind_the_watermark_are_listed_and_state_is_off_the_heap(spark,
     assert any(name.startswith("rocksdb") for name in state["customMetrics"])
 
 
+def test_only_halves_near_a_known_cut_enter_the_state(spark, store, tmp_path):
+    cuts = [(at(100) - datetime.min) // clock.MICROSECOND]
+    inputs = TwoStreams(spark, tmp_path, lambda both: halves.pair_halves(both, store, cuts=cuts))
+    early = [(f"early {n}", n) for n in range(50)]
+    query = inputs.deliver(
+        operational=[*early, ("one near", 85), ("both near", 95), ("across", 91), ("last", 100)],
+        diagnostic=[*early, ("one near", 95), ("both near", 96), ("too late", 90)],
+    )
+    assert json.loads(query.recentProgress[0].json)["stateOperators"][0]["numRowsUpdated"] == 6
+    inputs.deliver(operational=[("too late", 100.001)], diagnostic=[("across", 101), ("last", 110)])
+    paired = [*early, ("one near", 95), ("both near", 96), ("across", 101), ("last", 110)]
+    found = store.read("Paired").select("vin", "completed_at")
+    assert_same_rows(found, [(vin, at(minute)) for vin, minute in paired])
+
+
+def test_stop_in_the_middle_of_a_delivery_loses_no_pair(spark, store, data_dir, monkeypatch):
+    publish, calls = Location.publish, []
+
+    def stop_at_fourth_parcel(target, draft):
+        calls.extend(re.findall("/inbox/", target.path))
+        if len(calls) == 4:
+            raise OSError("connection lost")
+        publish(target, draft)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(Location, "publish", stop_at_fourth_parcel)
+        streams.stream_reconstruct(spark, data_dir, store.root)
+    found = streams.stream_reconstruct(spark, data_dir, store.root)
+    assert_matches_sql(found.dtypes, found.collect(), result_sql("stream_reconstruct"), data_dir)
+
+
 def test_alerts_come_when_the_awaited_stream_has_passed_the_deadline(spark, store, tmp_path):
     def alerted():
         return sorted(row.vin for row in store.read("Alerts").collect())
