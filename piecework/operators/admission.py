@@ -11,6 +11,7 @@ from piecework.operators.contests import BATCH, CLAIMS_PER_TASK, winners
 from piecework.operators.keyed import flag_present, last_per_key, lookup, tally, union_all
 from piecework.rules import TableRules
 from piecework.sources.scratch import broadcast_if_small, materialize
+from piecework.sources.sieve import rows_with_keys
 
 
 def invalid_rows(rows: DataFrame, rules: TableRules) -> DataFrame:
@@ -50,7 +51,7 @@ def classify_updates(
     """
     key = list(rules.key)
     latest = materialize(last_per_key(rows.where(rules.is_valid()), key, order))
-    current = stored.join(broadcast_if_small(latest), key, "left_semi").select(
+    current = rows_with_keys(stored, latest.select(*key)).select(
         *key, F.struct(*rules.columns).alias("_stored")
     )
     action = F.when(F.col("_stored").isNull(), "inserted").otherwise("updated")

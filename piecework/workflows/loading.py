@@ -21,6 +21,7 @@ from piecework.operators.keyed import absent_from, first_per_key, tally, union_a
 from piecework.rules import TableRules
 from piecework.sources.pieces import append_pieces, read_pieces, replace_pieces, stamped
 from piecework.sources.scratch import broadcast_if_small, is_small, materialize
+from piecework.sources.sieve import sift
 from piecework.sources.store import Snapshot, Store, Transaction
 
 SOURCE = "Source"
@@ -98,7 +99,7 @@ def upsert(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
     """Merge each key's latest valid message into the source table and quarantine invalid ones.
 
     Returns the whole table with each row's ``merge_action``. Only the folders that hold an updated
-    row are rewritten.
+    row are rewritten, and hardly any row that the feed does not name is shuffled.
     """
     key = list(rules.key)
     with store.transaction() as change:
@@ -107,7 +108,12 @@ def upsert(store: Store, feed: DataFrame, rules: TableRules) -> DataFrame:
         updates = materialize(admission.classify_updates(feed, stored, rules, ARRIVAL_ORDER))
         change.delete(SOURCE, updates.where(F.col("merge_action") == "updated").select(*key))
         change.append(SOURCE, updates, scattered=True)
-    merged = change.read(SOURCE).join(updates.select(*key, "merge_action"), key, "left")
+    table, actions = change.read(SOURCE), updates.select(*key, "merge_action")
+    if is_small(updates):
+        merged = table.join(F.broadcast(actions), key, "left")
+    else:
+        named, others = sift(table, updates.select(*key))
+        merged = union_all([named.join(actions, key, "left"), others])
     return merged.select(*rules.columns, "merge_action").fillna({"merge_action": "unchanged"})
 
 

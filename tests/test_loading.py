@@ -91,6 +91,18 @@ def test_merging_the_same_feed_again_changes_nothing(spark, loaded):
         assert [row.message_id for row in loaded.read("Quarantine").collect()] == [9]
 
 
+def test_merging_a_large_feed_does_not_shuffle_the_table(spark, store, nothing_is_small):
+    rows = [reading(n) for n in range(1, 3001)]
+    store.save("Source", logs(spark, rows), time="ts")
+    sent = [reading(1, speed=2), reading(2), reading(5001)]
+    messages = feed(spark, [(n, at(), row) for n, row in enumerate(sent)])
+    with measured(spark) as work:
+        merged = loading.upsert(store, messages, RULES).collect()
+    unchanged = [(*row, "unchanged") for row in rows[1:]]
+    assert_same_rows(merged, [(*sent[0], "updated"), (*sent[2], "inserted"), *unchanged])
+    assert work.shuffled_rows < len(rows) / 10
+
+
 def test_days_are_appended_to_both_groups_at_once_and_never_twice(spark, store):
     save_pieces(store, split(logs(spark, STORED), LAYOUT))
     first_files = data_files(store, "Operational")
