@@ -1,6 +1,7 @@
 """Recovering from a failed audit without the source, in stages that each reunite more halves.
 
-The stages are worked out on a census of the keys. The rows themselves are rewritten once.
+One census shows the keys that a stage can affect. The stages are worked out on those alone, and
+the rows of all other keys are copied as they are read. Every row is rewritten once.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from piecework.functions.logic import one_row_each, record, verdict
+from piecework.functions.logic import all_of, one_row_each, record, verdict
 from piecework.layout import FRAGMENT, GROUP, STORED_AT, Layout, Pieces
 from piecework.operators import mending
 from piecework.operators.audit import census, holds, is_complete, reported_rows
@@ -18,8 +19,9 @@ from piecework.operators.fragment import home_fragment, split_rows
 from piecework.operators.keyed import absent_from, last_per_key, union_all
 from piecework.operators.rebuild import rebuilt_rows
 from piecework.operators.timeline import sole_matches
-from piecework.sources.pieces import read_pieces, replace_pieces
-from piecework.sources.scratch import broadcast_if_small, materialize
+from piecework.sources.pieces import periods_for, read_pieces
+from piecework.sources.scratch import broadcast_if_small, materialize, row_count
+from piecework.sources.sieve import sift
 from piecework.sources.store import Store
 from piecework.workflows.auditing import store_audit
 from piecework.workflows.repair import SET_ASIDE
@@ -46,9 +48,14 @@ def recover(
     """
     layout, key = found.layout, found.layout.piece_key
     first, second = layout.groups
-    counts = {"found": materialize(census(found))}
-
     latest = materialize(last_per_key(copies, key, ["deleted_at", *first.columns]))
+    affected = _affected_keys(found, latest, spelling)
+    doubtful, sound = {}, {}
+    for group, rows in found:
+        doubtful[group.name], sound[group.name] = sift(rows, affected)
+    sound_pairs = found[first.name].count() - row_count(doubtful[first.name])
+    counts = {"found": materialize(census(Pieces(layout, doubtful)))}
+
     lacking = absent_from(latest, counts["found"].where(holds(first)), key)
     restored = materialize(lacking.withColumnRenamed("deleted_at", STORED_AT))
     regained = restored.select(*key, F.lit(1).alias(first.count_column))
@@ -70,21 +77,45 @@ def recover(
     own = {g: counts["moved"].where(holds(g)).select(*key, g.count_column) for g in layout.groups}
     counts["retimed"] = _merged(layout, own[first], retimed(own[second]))
 
-    whole = Pieces(layout, {**found.frames, first.name: found[first.name].unionByName(restored)})
+    whole = Pieces(layout, {**doubtful, first.name: doubtful[first.name].unionByName(restored)})
     placed = whole.map(lambda rows: _placed(rows, layout, spelling))
     rekeyed = Pieces(layout, {**placed.frames, second.name: retimed(placed[second.name])})
     kept, set_aside = mending.tidy(rekeyed.map(lambda rows: rows.drop("keys")), STORED_AT)
+    figures = [_figures(layout, *stage, sound_pairs) for stage in counts.items()]
+    periods = periods_for(found)
     with store.transaction(from_empty=True) as change:
-        replace_pieces(change, kept, scattered=True)
+        for group, rows in kept:
+            change.append(group.name, rows, [FRAGMENT], periods, scattered=True)
+            change.append(group.name, sound[group.name])
         change.replace(SET_ASIDE, set_aside.stacked_whole())
         change.replace(RECOVERY_LOG, _log(rekeyed, restored))
         recovered = read_pieces(change, layout)
         counts["deduplicated"] = census(recovered)
-        change.replace(STAGES, union_all(_figures(layout, *stage) for stage in counts.items()))
+        figures.append(_figures(layout, "deduplicated", counts["deduplicated"]))
+        change.replace(STAGES, union_all(figures))
         store_audit(change, recovered)
     return change.read(STAGES).orderBy(F.array_position(F.lit(list(counts)), F.col("stage_name")))
 
 
+def _affected_keys(found: Pieces, copies: DataFrame, spelling: Column) -> DataFrame:
+    """The keys that a stage may change, and those on which it may make another row land.
+
+    Any other key is well spelt, lies in its own fragment and has one row in each group.
+    """
+    layout, key = found.layout, found.layout.piece_key
+    is_sound = all_of(
+        [
+            *(F.col(group.count_column) == 1 for group in layout.groups),
+            *(F.col(name).isNotNull() for name in key),
+            spelling.eqNullSafe(F.col(layout.range_column)),
+            home_fragment(layout).eqNullSafe(F.col(FRAGMENT)),
+        ]
+    )
+    origins = materialize(census(found).where(~is_sound).select(*key).union(copies.select(*key)))
+    targets = split_rows(origins.withColumn(layout.range_column, spelling), layout)
+    return materialize(origins.unionByName(targets).distinct())
+
+
 def _merged(layout: Layout, *parts: DataFrame) -> DataFrame:
     """One census from parts in which keys may have come to coincide."""
     sums = (F.sum(group.count_column).alias(group.count_column) for group in layout.groups)
@@ -113,8 +144,12 @@ def _log(rekeyed: Pieces, restored: DataFrame) -> DataFrame:
     return union_all([changed, restored.select(one_row_each([entry]))])
 
 
-def _figures(layout: Layout, stage: str, counts: DataFrame) -> DataFrame:
+def _figures(layout: Layout, stage: str, counts: DataFrame, sound_pairs: int = 0) -> DataFrame:
+    """The figures of a census, and of ``sound_pairs`` more keys that each group holds once."""
     terms = {f"{group.name.lower()}_count": F.col(group.count_column) for group in layout.groups}
     terms |= {"orphan_count": reported_rows(layout), "rebuilt_count": rebuilt_rows(layout)}
-    totals = counts.agg(*(F.coalesce(F.sum(t), F.lit(0)).alias(name) for name, t in terms.items()))
+    more = dict.fromkeys(terms, sound_pairs) | {"orphan_count": 0}
+    totals = counts.agg(
+        *((F.coalesce(F.sum(t), F.lit(0)) + more[name]).alias(name) for name, t in terms.items())
+    )
     return totals.select(F.lit(stage).alias("stage_name"), "*", verdict(F.col("orphan_count") == 0))

@@ -8,7 +8,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from piecework.fleet import LAYOUT
+from piecework.fleet import CLOCK_DRIFT, LAYOUT
 from piecework.layout import Pieces
 from piecework.operators import audit, keyed
 from piecework.operators.fragment import split
@@ -19,8 +19,9 @@ from piecework.sources import scratch
 from piecework.sources.bucketed import save_bucketed
 from piecework.sources.generator import generate_readings
 from piecework.sources.piece_tables import gather_piece_tables, write_piece_tables
-from piecework.sources.pieces import read_piece, save_pieces
+from piecework.sources.pieces import read_piece, save_pieces, stamped
 from piecework.sources.tables import read_found_pieces, read_key_deletions, read_logs
+from piecework.workflows.recovery import recover
 from tests.support import assert_same_rows, frame, logs, measured, reading, supplied
 
 
@@ -100,6 +101,22 @@ def test_screen_shuffles_far_fewer_rows_than_the_exact_audit(spark, monkeypatch)
     assert 0 < 5 * screen.shuffled_rows < exact.shuffled_rows
 
 
+def test_recovery_stages_shuffle_only_the_keys_that_they_affect(spark, store, nothing_is_small):
+    rows = [reading(n) for n in range(1, 3001)]
+    pieces = split(logs(spark, rows), LAYOUT).map(stamped)
+    stray = pieces["Operational"].where("vin = 'VIN000007'")
+    stray = stray.withColumns({"vin": F.lower("vin"), "fragment_name": F.lit("H4")})
+    found = Pieces(LAYOUT, {**pieces.frames, "Operational": pieces["Operational"].union(stray)})
+    copies = frame(spark, "deleted_records", [])
+    with measured(spark) as work:
+        stages = recover(store, found, copies, F.upper("vin"), CLOCK_DRIFT).collect()
+    apart, together = (3001, 3000, 1, 3000, "FAIL"), (3001, 3000, 0, 3001, "PASS")
+    expected = [*[apart] * 3, *[together] * 2, (3000, 3000, 0, 3000, "PASS")]
+    assert [stage[1:] for stage in stages] == expected
+    assert_same_rows(store.read("Rebuilt"), rows)
+    assert work.shuffled_rows < 9 * len(rows)
+
+
 def test_any_number_of_piece_tables_are_gathered_by_one_scan(spark, tmp_path):
     names, folder = [f"F {n}" for n in range(560)], tmp_path / "tables"
     rows = frame(spark, "fragment_name string, n int", [(name, 1) for name in names[::8]])
