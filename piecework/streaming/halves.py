@@ -20,6 +20,7 @@ from piecework.operators.keyed import repeat_rows, union_all
 from piecework.operators.timeline import nearest_events, period_of, periods_in_reach
 from piecework.sources.periods import Periods
 from piecework.sources.scratch import materialize
+from piecework.sources.sieve import rows_with_keys
 from piecework.sources.store import Store, Transaction
 from piecework.streaming.sink import into_store
 
@@ -168,8 +169,8 @@ def alert_on_orphans(
         rows = batch.unionByName(change.read(WAITING)) if WAITING in change else batch
         is_overdue = _is_overdue(_advance_clocks(change, batch))
         doubtful = materialize(_doubtful_keys(rows, layout, patience))
-        copies = rows.groupBy(*row, "awaited", "due_at").agg(F.sum("unpaired").alias("unpaired"))
-        suspects = materialize(copies.join(doubtful, layout.piece_key, "left_semi"))
+        copies = rows_with_keys(rows, doubtful).groupBy(*row, "awaited", "due_at")
+        suspects = materialize(copies.agg(F.sum("unpaired").alias("unpaired")))
         examined = _clear_paired(suspects, layout, patience)
         paired = rows.join(doubtful, layout.piece_key, "left_anti").withColumn("unpaired", F.lit(0))
         change.append(ALERTS, _alerts(examined.where(is_overdue), layout))

@@ -8,6 +8,7 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from piecework.cli import jobs
 from piecework.fleet import LAYOUT, RULES
@@ -32,6 +33,7 @@ from tests.support import (
     feed,
     frame,
     logs,
+    measured,
     reading,
     write_tables,
 )
@@ -218,3 +220,16 @@ def test_alerts_come_when_the_awaited_stream_has_passed_the_deadline(spark, stor
     for _ in range(2):
         halves.end_waits(store, LAYOUT)
         assert alerted() == ["last", "lost", "lost", "lost", "stray"]
+
+
+def test_alerts_shuffle_the_prompt_halves_only_once(spark, store, monkeypatch, nothing_is_small):
+    monkeypatch.setattr(halves, "into_store", lambda rows, _store, _name, apply: (rows, apply))
+    pieces = split(logs(spark, [reading(n) for n in range(1, 3001)]), LAYOUT)
+    arrival = F.col("ts") + F.make_dt_interval(mins=F.substring("vin", 4, 6).cast("int"))
+    frames = pieces.map(lambda rows: rows.withColumn("stored_at", arrival)).frames
+    frames["Diagnostic"] = frames["Diagnostic"].where("vin != 'VIN000007'")
+    batch, apply = halves.alert_on_orphans(Pieces(LAYOUT, frames), store)
+    with measured(spark) as work, store.transaction() as change:
+        apply(change, batch)
+    assert_same_rows(store.read("Alerts"), [("H1_Diagnostic", "VIN000007", at(), at(17))])
+    assert work.shuffled_rows < 1.2 * batch.count()
