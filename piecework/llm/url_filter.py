@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from piecework.llm.frames import attach, quoted
-from piecework.sources.scratch import materialize
+from piecework.operators.keyed import repeat_rows, union_all
+from piecework.session import shuffle_partitions
+from piecework.sources.scratch import broadcast_if_small, materialize, row_count
 
 MIN_SUPPORT = 0.002
 MIN_URLS = 3
@@ -28,8 +30,8 @@ MAX_RULE_TOKENS = 3
 SPAM_WORDS = ("casino", "bets", "poker", "adult", "porn", "xxx", "pills", "viagra", "ads", "spam")
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-# A URL of n tokens has 2^n combinations. It is mined as overlapping stretches of this many.
-_STRETCH_TOKENS = 8
+# Spark's FP-growth lists all 2^n sets of a path. Longer paths than this are grown level by level.
+_SHORT_PATH_TOKENS = 8
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def mine_rules(
 ) -> DataFrame:
     """Blocking rules from all rows of ``url`` and ``unwanted``; null labels are ignored.
 
-    A rule is up to ``max_rule_tokens`` sorted ``tokens`` that stand near each other in URLs. Its
+    A rule is up to ``max_rule_tokens`` sorted ``tokens``, wherever in a URL they stand. Its
     ``support`` is the number of unwanted rows that hold them all: at least ``min_urls``, and at
     least the share ``min_support`` of all unwanted rows. Its ``confidence`` is their share of all
     rows that hold the tokens. A rule that contains another is dropped. ``key`` is its rarest token.
@@ -105,14 +107,18 @@ def mine_rules(
         labelled.where(F.col("unwanted").isNotNull())
         .groupBy(tokens_of(F.col("url")).alias("basket"))
         .agg(F.count("*").alias("rows"), F.count_if(F.col("unwanted").cast("boolean")).alias("bad"))
+        .withColumn("basket_id", F.monotonically_increasing_id())
     )
-    stretches = F.size(_stretches("basket")) * F.col("bad")
-    unwanted_rows, transactions = baskets.agg(F.sum("bad"), F.sum(stretches)).first()
+    (unwanted_rows,) = baskets.agg(F.sum("bad")).first()
     needed = max(min_urls, math.ceil(min_support * (unwanted_rows or 0)), 1)
-    frequent = _frequent_sets(labelled, transactions or 0, needed)
+    tokens = baskets.select("basket_id", F.explode("basket").alias("token"), "rows", "bad")
+    token_rows = materialize(
+        tokens.groupBy("token")
+        .agg(F.sum("rows").alias("rows"), F.sum("bad").alias("support"))
+        .where(F.col("support") >= needed)
+    )
+    frequent = _frequent_sets(_paths(tokens, token_rows, min_confidence), needed, max_rule_tokens)
 
-    tokens = baskets.select(F.explode("basket").alias("token"), "rows")
-    token_rows = tokens.groupBy("token").agg(F.sum("rows").alias("rows"))
     candidates = (
         frequent.where(F.size("tokens") <= max_rule_tokens)
         .withColumn("token", F.explode("tokens"))
@@ -178,28 +184,69 @@ def _listed_rule(host: Column, path: Column, listed: Sequence[ListedRule]) -> Co
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _stretches(tokens: Column | str) -> Column:
-    stride = _STRETCH_TOKENS // 2
-    last_start = F.greatest(F.size(tokens) - stride, F.lit(1))
-    starts = F.sequence(F.lit(1), last_start, F.lit(stride))
+def _paths(tokens: DataFrame, token_rows: DataFrame, min_confidence: float) -> DataFrame:
+    """The frequent tokens of unwanted URLs as ``items``, commonest first, and their ``bad`` rows.
 
-    def stretch(start: Column) -> Column:
-        # Inside a lambda, slice would copy all the tokens each time.
-        places = F.sequence(start, start + _STRETCH_TOKENS - 1)
-        return F.array_compact(F.transform(places, lambda place: F.try_element_at(tokens, place)))
+    ``weak`` are the items that make no rule alone. Only they can be part of a longer rule.
+    """
+    is_weak = (F.col("support") / F.col("rows") < min_confidence).alias("is_weak")
+    ranked = F.sort_array(F.collect_list(F.struct("support", "token", is_weak)), asc=False)
+    weak = F.filter("ranked", lambda item: item["is_weak"])
+    return materialize(
+        tokens.where(F.col("bad") > 0)
+        .drop("rows")
+        .join(broadcast_if_small(token_rows), "token")
+        .groupBy("basket_id", "bad")
+        .agg(ranked.alias("ranked"))
+        .groupBy(F.col("ranked.token").alias("items"), weak["token"].alias("weak"))
+        .agg(F.sum("bad").alias("bad"))
+        .withColumn("is_long", F.size("items") > _SHORT_PATH_TOKENS)
+    )
 
-    return F.transform(starts, stretch)
 
+def _frequent_sets(paths: DataFrame, needed: int, max_tokens: int) -> DataFrame:
+    """The sorted ``tokens`` of sets that ``needed`` unwanted URLs hold, among them every rule.
 
-def _frequent_sets(labelled: DataFrame, transactions: int, needed: int) -> DataFrame:
-    """The sorted ``tokens`` of every set that at least ``needed`` unwanted stretches hold."""
-    unwanted = labelled.where(F.col("unwanted").cast("boolean"))
-    baskets = unwanted.select(tokens_of(F.col("url")).alias("basket"))
-    if transactions < needed:
-        return baskets.toDF("tokens").limit(0)
-    items = materialize(baskets.select(F.explode(_stretches("basket")).alias("items")))
-    model = FPGrowth(minSupport=(needed - 0.5) / transactions).fit(items)
-    return model.freqItemsets.select(F.array_sort("items").alias("tokens"))
+    Such a set is either frequent among the short paths alone, or lies on a long one.
+    """
+    short, long = paths.where(~F.col("is_long")), paths.where("is_long")
+    urls = dict(paths.groupBy("is_long").agg(F.sum("bad")).collect())
+    found = [long.select(F.explode("items").alias("item")).select(F.array("item").alias("items"))]
+    if urls.get(False, 0) >= needed:
+        transactions = materialize(repeat_rows(short.select("items", "bad"), "bad"))
+        model = FPGrowth(minSupport=(needed - 0.5) / urls[False]).fit(transactions)
+        found.append(model.freqItemsets.select("items"))
+    if True in urls:
+        found += _sets_on_long_paths(paths, needed, max_tokens)
+    return union_all(found).select(F.array_sort("items").alias("tokens")).distinct()
+
+
+def _sets_on_long_paths(paths: DataFrame, needed: int, max_tokens: int) -> list[DataFrame]:
+    """Per size, the frequent sets of weak ``items`` that a long path holds, counted on all paths.
+
+    This is FP-growth with a limit on depth: a frequent set is extended by the items that precede
+    it on its paths, which are its conditional pattern base.
+    """
+    nothing, tasks = F.array().cast("array<string>"), shuffle_partitions(paths.sparkSession)
+    bases, levels = paths.withColumn("items", nothing), []
+    for _ in range(max_tokens):
+        grown = (
+            bases.repartition(tasks, "items", "weak")
+            .select("*", F.posexplode("weak").alias("place", "item"))
+            .select(
+                F.array_append("items", F.col("item")).alias("items"),
+                F.slice("weak", 1, F.col("place")).alias("weak"),
+                "bad",
+                "is_long",
+            )
+        )
+        is_wanted = ((F.sum("bad") >= needed) & F.bool_or("is_long")).alias("is_wanted")
+        sets = materialize(grown.groupBy("items").agg(is_wanted).where("is_wanted").select("items"))
+        if not row_count(sets):
+            break
+        levels.append(sets)
+        bases = grown.join(broadcast_if_small(sets), "items", "left_semi")
+    return levels
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:

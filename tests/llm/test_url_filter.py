@@ -94,6 +94,33 @@ def test_a_url_of_very_many_tokens_is_mined_to_its_end(spark):
     assert [rule.tokens for rule in mine_rules(labelled(spark, rows)).collect()] == [["path:prize"]]
 
 
+@pytest.mark.parametrize("between", [LONG_PATH, "/{0}a/{0}b/{0}c/{0}d/{0}e/{0}f/{0}g/{0}h"])
+def test_tokens_far_apart_make_a_rule(spark, between):
+    ends = [("free", "prize", True), ("free", "news", False), ("shop", "prize", False)]
+    rows = [(f"x://{a}{between.format(n)}/{b}", bad) for a, b, bad in ends for n in "xyz"]
+    assert [r.tokens for r in mine_rules(labelled(spark, rows)).collect()] == [
+        ["host:free", "path:prize"]
+    ]
+
+
+def test_support_adds_up_over_short_and_long_urls(spark):
+    dice, rows, seen, bad = Random(5), [], Counter(), Counter()
+    for _ in range(80):
+        words = dice.sample("abcdefghijklmnopqrst", dice.choice([4, 7, 13]))
+        unwanted = "a" in words or dice.random() < 0.4
+        rows.append(("x:///" + "/".join(words), unwanted))
+        subsets = [subset for size in (1, 2, 3) for subset in combinations(sorted(words), size)]
+        seen.update(subsets)
+        bad.update(subsets * unwanted)
+    strong = [subset for subset, count in bad.items() if count >= 5 and count / seen[subset] >= 0.9]
+    minimal = [ours for ours in strong if not any(set(other) < set(ours) for other in strong)]
+
+    rules = mine_rules(labelled(spark, rows), min_urls=5).collect()
+    found = [(tuple(token[-1] for token in rule.tokens), rule.support) for rule in rules]
+    assert {len(rule) for rule in minimal} == {1, 2, 3}
+    assert_same_rows(found, [(rule, bad[rule]) for rule in minimal])
+
+
 def test_empty_tables(spark):
     no_rules = mine_rules(labelled(spark, []))
     assert filter_urls(pages(spark, ["http://a.b/"]), [], no_rules).first().verdict == "allow"
