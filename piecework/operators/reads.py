@@ -6,20 +6,22 @@ A request has a ``read_id``, an inclusive range ``vin_low`` to ``vin_high``, a p
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import timedelta
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from piecework import fleet
 from piecework.functions import clock
-from piecework.functions.logic import one_row_each, record
+from piecework.functions.logic import one_row_each, quotient, record
 from piecework.layout import FRAGMENT, GROUP, Layout, Pieces, in_key_order, piece_name
-from piecework.operators.keyed import lookup
+from piecework.operators.keyed import lookup, union_all
 from piecework.operators.ranges import Between, into_blocks
-from piecework.sources.scratch import materialize
+from piecework.session import shuffle_partitions
+from piecework.sources.scratch import broadcast_if_small, materialize
 
 VIN_RANGE = Between("vin", "vin_low", "vin_high")
 
@@ -27,7 +29,10 @@ VIN_RANGE = Between("vin", "vin_low", "vin_high")
 _VEHICLE_FANOUT = 16
 _TIME_FANOUT = 8
 
-_TIME_GRAINS = (timedelta(days=1), timedelta(hours=1), timedelta(minutes=1), timedelta(seconds=1))
+COPIES_PER_TASK = 1_000_000
+# The middle half of the readings spans this many cells of time. No window holds more than a cell.
+_MIDDLE_CELLS = 256
+
 _END_OF_TIME = timedelta(days=366 * 10_000) // clock.MICROSECOND
 
 
@@ -87,7 +92,7 @@ def answer_requests(requests: DataFrame, pieces: Pieces) -> DataFrame:
     A wide request matches a fixed share of the table, so pairing requests with their rows would
     be quadratic. This is a two-level range tree instead. Requests are cut into blocks of
     vehicles, each block's timeline into blocks of time, and a request adds up the totals of a
-    logarithmic number of those.
+    logarithmic number of those. Readings that no request tells apart are added up beforehand.
     """
     readings = materialize(_totals_per_key(pieces))
     periods = requests.select(
@@ -98,30 +103,21 @@ def answer_requests(requests: DataFrame, pieces: Pieces) -> DataFrame:
         F.coalesce(clock.micros(F.col("ts_to")), F.lit(_END_OF_TIME)).alias("end"),
     ).where(F.col("start") < F.col("end"))
     vehicles, parts = into_blocks(
-        readings.select("vin").distinct(), periods, VIN_RANGE, _VEHICLE_FANOUT
+        readings.groupBy("vin").count(), periods, VIN_RANGE, _VEHICLE_FANOUT
     )
 
     def on_timeline(time: Column) -> Column:
         return record(vehicles=F.col("block"), time=time)
 
-    time = F.col("time")
-    moments = (
-        lookup(readings, lookup(vehicles, _time_demand(parts), ["block"]), ["vin"])
-        .where((time >= F.col("start")) & (time < F.col("end")))
-        .groupBy("block", (time - time % F.col("grain")).alias("time"))
-        .agg(*_combined_totals())
-        .withColumn("moment", on_timeline(time))
-        .drop("block", "time")
-    )
+    stretches = materialize(_totals_between_bounds(readings, vehicles, parts))
+    moments = stretches.withColumn("moment", on_timeline(F.col("time"))).drop("block", "time")
     spans = parts.select(
         "read_id",
         on_timeline(F.col("start")).alias("first"),
         on_timeline(F.col("end") - 1).alias("last"),
     )
     members, covers = into_blocks(moments, spans, Between("moment", "first", "last"), _TIME_FANOUT)
-    used = materialize(covers.select("block").distinct())
-    all_totals = members.groupBy("block").agg(*_combined_totals())
-    block_totals = all_totals.join(used, "block", "left_semi")
+    block_totals = members.groupBy("block").agg(*_combined_totals())
     answers = lookup(covers, block_totals, ["block"]).groupBy("read_id").agg(*_combined_totals())
     return requests.join(answers, "read_id", "left").select(
         "read_id",
@@ -154,12 +150,39 @@ def _combined_totals() -> list[Column]:
     return [*sums, F.max("max_engine_temp").alias("max_engine_temp")]
 
 
-def _time_demand(parts: DataFrame) -> DataFrame:
-    """Per vehicle block: the time that its requests span, and a grain that none of them cuts."""
-    lengths = (grain // clock.MICROSECOND for grain in _TIME_GRAINS)
-    fitting = (F.when((F.col("start") % n == 0) & (F.col("end") % n == 0), n) for n in lengths)
-    return parts.groupBy("block").agg(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.min(F.coalesce(*fitting, F.lit(1))).alias("grain"),
+def _totals_between_bounds(readings: DataFrame, vehicles: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per vehicle block, the totals of stretches from ``time`` on that none of its requests cuts.
+
+    The copies of the readings are dealt out to as many tasks as their number calls for, and only
+    then added up. The task that makes them would otherwise hold nearly all of them in memory.
+    """
+    time, length = F.col("time"), _cell_length(readings)
+    demand = parts.groupBy("block").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    wanted = materialize(lookup(vehicles, demand, ["block"]))
+    needed = math.ceil((wanted.agg(F.sum("count")).first()[0] or 0) / COPIES_PER_TASK)
+    copies = (
+        readings.join(broadcast_if_small(wanted), "vin")
+        .where((time >= F.col("start")) & (time < F.col("end")))
+        .drop("vin", "count", "start", "end")
+    )
+    bounds = parts.select("block", F.explode(F.array("start", "end")).alias("time")).distinct()
+    is_reading = F.col("record_count").isNotNull()
+    in_order = Window.partitionBy("block", "cell").orderBy(time, is_reading)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    since = F.coalesce(F.max(F.when(~is_reading, time)).over(so_far), F.col("cell") * length)
+    return (
+        union_all([copies, bounds])
+        .withColumn("cell", quotient(time, length))
+        .repartition(max(needed, shuffle_partitions(readings.sparkSession)), "block", "cell")
+        .withColumn("time", since)
+        .where(is_reading)
+        .groupBy("block", "cell", "time")
+        .agg(*_combined_totals())
+        .drop("cell")
     )
+
+
+def _cell_length(readings: DataFrame) -> int:
+    """Microseconds that suit the readings' spread. Any other length gives the same answers."""
+    low, high = readings.approxQuantile("time", [0.25, 0.75], 0.05) or (0, 0)
+    return int(high - low) // _MIDDLE_CELLS + 1

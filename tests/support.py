@@ -81,6 +81,7 @@ def days_of(paths: Iterable[str]) -> set[str]:
 class Work:
     jobs: int = 0
     shuffled_rows: int = 0
+    most_tasks: int = 0
 
 
 @contextmanager
@@ -95,7 +96,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     work.jobs = len(jobs)
-    attempts = map(history.lastStageAttempt, filter(tracker.getStageInfo, stages))
+    attempts = [*map(history.lastStageAttempt, filter(tracker.getStageInfo, stages))]
+    work.most_tasks = max((attempt.numTasks() for attempt in attempts), default=0)
     work.shuffled_rows = sum(attempt.shuffleWriteRecords() for attempt in attempts)
 
 
