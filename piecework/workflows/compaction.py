@@ -12,6 +12,8 @@ from piecework.sources.store import Snapshot, Store
 
 TARGET_FILE_BYTES = 128 * 2**20
 SMALL_FILE_BYTES = 2**20
+# One task sorts a file's rows, which take ten or more times their stored bytes in memory.
+TARGET_FILE_ROWS = 3_000_000
 
 
 def file_inventory(snapshot: Snapshot, layout: Layout) -> DataFrame:
@@ -28,23 +30,34 @@ def file_inventory(snapshot: Snapshot, layout: Layout) -> DataFrame:
     )
 
 
-def compact(store: Store, layout: Layout, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
+def compact(
+    store: Store,
+    layout: Layout,
+    target_bytes: int = TARGET_FILE_BYTES,
+    target_rows: int = TARGET_FILE_ROWS,
+) -> Snapshot:
     """Rewrite each piece into files of about ``target_bytes`` that cover consecutive keys.
 
+    Files are smaller where that size would take more than about ``target_rows``.
     No row changes. A piece never gains files, and it loses some if two of its files were small.
     A piece that is divided by time stays so, and therefore keeps at least a file per period.
     """
     at_most = F.col("files") - (F.col("small_files") > 1).cast("int")
-    wanted = F.least(F.ceil(F.col("bytes") / target_bytes), at_most).alias("wanted")
+    fill = F.greatest(F.col("bytes") / target_bytes, F.col("count") / target_rows)
+    wanted = F.least(F.ceil(fill), at_most).alias("wanted")
     with store.transaction() as change:
-        plan = file_inventory(change, layout).select(GROUP, FRAGMENT, wanted)
-        large = plan.where(F.col("wanted") > 1).collect()
+        sizes = read_pieces(change, layout).stacked().groupBy(GROUP, FRAGMENT).count()
+        inventory = file_inventory(change, layout).join(sizes, [GROUP, FRAGMENT], "left")
+        plan = inventory.select(GROUP, FRAGMENT, wanted).collect()
         for group, rows in read_pieces(change, layout):
-            files = {piece[FRAGMENT]: piece.wanted for piece in large if piece[GROUP] == group.name}
+            own = [piece for piece in plan if piece[GROUP] == group.name]
+            files = {piece[FRAGMENT]: piece.wanted for piece in own if piece.wanted > 1}
             periods = change.periods(group.name)
             order = [periods.first_day(), *layout.key] if periods else layout.key
             change.create(group.name, rows.drop(STORED_DAY).schema, [FRAGMENT], periods)
-            single_files = rows.where(~F.col(FRAGMENT).isin(list(files))).repartition(FRAGMENT)
+            small = rows.where(~F.col(FRAGMENT).isin(list(files)))
+            # With ranges to spare, no task gets several full-sized pieces, as it could by hash.
+            single_files = small.repartitionByRange(2 * (len(own) - len(files)) or 1, FRAGMENT)
             change.append(group.name, single_files, sort_by=layout.key)
             for fragment, count in files.items():
                 piece = rows.where(F.col(FRAGMENT) == fragment)

@@ -187,6 +187,20 @@ def test_compacted_files_are_fewer_and_in_key_order(spark, store, target_bytes):
         assert all(a <= b for a, b in pairwise(key for of_file in keys for key in of_file))
 
 
+def test_rows_that_compress_well_are_not_all_sorted_by_one_task(spark, store):
+    for minute in range(6):
+        readings = logs(spark, [reading(vin, minute) for vin in range(1, 101)]).coalesce(1)
+        with store.transaction() as change:
+            append_pieces(change, split(readings, LAYOUT))
+    before = bag(stored(store).stacked())
+    compaction.compact(store, LAYOUT, target_rows=200)
+    assert bag(stored(store).stacked()) == before
+    for group in LAYOUT.group_names:
+        paths = (path.removeprefix("file://") for path in data_files(store, group))
+        sizes = [pq.read_metadata(path).num_rows for path in paths]
+        assert len(sizes) == 3 and max(sizes) < 250
+
+
 @pytest.mark.parametrize("layout_name", ["current", "fine"])
 def test_refragmented_rows_lie_in_their_new_range_or_are_set_aside(spark, store, layout_name):
     data_dir = supplied("sf0.001")
